@@ -1,0 +1,50 @@
+"""Jobs that build all models from today's export and test them."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelmart.models.lineage import ALL_TABLES
+from reelmart.operators.merge import union_all
+from reelmart.plans.layers import build_all_models
+from reelmart.quality.declarations import ACCEPTED_RANGE, declared_for
+from reelmart.quality.testing import RESULTS_TABLE, audit_table, record_results, run_tests, tested_value
+from reelmart.sources.tables import Export, current_export
+from reelmart.storage.warehouse import Snapshot, Warehouse
+
+
+def build_and_test(warehouse: Warehouse, export: Export) -> Snapshot:
+    """Build the six models without a gate, then store the results and failures of all tests."""
+    with warehouse.transaction() as tx:
+        record_results(tx, run_tests(tx, build_all_models(tx, export)), export.run_at)
+    return warehouse.snapshot()
+
+
+def failure_overview(snapshot: Snapshot) -> DataFrame:
+    """The stored failures of all eight tables in one common shape."""
+
+    def overview(table: str) -> DataFrame:
+        audit = snapshot.read(audit_table(table))
+        range_tests = [test for test in declared_for(table) if test.kind == ACCEPTED_RANGE]
+        return audit.select(
+            F.lit(table).alias("table_name"),
+            F.substring_index("test", ".", 1).alias("column_name"),
+            F.substring_index("test", ".", -1).alias("test_name"),
+            (F.col("id") if "id" in audit.columns else F.lit(None).cast("string")).alias("title_id"),
+            F.col("failing_value").alias("text_value"),
+            tested_value(range_tests, "double").alias("number_value"),
+            "n_records",
+        )
+
+    return union_all(overview(table) for table in ALL_TABLES)
+
+
+def data_test_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The outcome of every declared test on today's raw, stage and fact tables."""
+    export = current_export(spark, data_dir)
+    results = build_and_test(Warehouse(spark, warehouse_dir), export).read(RESULTS_TABLE)
+    return results.where(F.col("run_at") == export.run_at).drop("run_at")
+
+
+def failure_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The rows and values behind today's failed and warning tests, read from the audit tables."""
+    return failure_overview(build_and_test(Warehouse(spark, warehouse_dir), current_export(spark, data_dir)))
