@@ -4,6 +4,7 @@ import math
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -41,11 +42,13 @@ def to_whole(text: Column | str, data_type: str = "int") -> Column:
     return F.when(is_number(text), rounded).try_cast(data_type)
 
 
-def to_number(text: Column | str, data_type: str) -> Column:
-    """The text as ``double``, ``int`` or ``bigint``; null if it does not convert."""
-    return to_double(text) if data_type == "double" else to_whole(text, data_type)
+@cache
+def to_number(column: str, data_type: str) -> Column:
+    """A text column as ``double``, ``int`` or ``bigint``; null where it does not convert."""
+    return to_double(column) if data_type == "double" else to_whole(column, data_type)
 
 
+@cache
 def require_number(column: str, data_type: str) -> Column:
     """Like :func:`to_number`, but text that is neither blank nor convertible fails the Spark job."""
     message = F.concat(F.lit(f"{_FAILURE_PREFIX}{column}: '"), column, F.lit("'"))

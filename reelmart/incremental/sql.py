@@ -1,6 +1,6 @@
 """What the merges, refreshes, diffs and histories return, in plain DuckDB SQL."""
 
-from reelmart.models.sql import BOTH_DAYS_MODELS, TITLE_TEXT, TITLE_VERSIONS, TODAY, YESTERDAY, upper
+from reelmart.models.sql import BOTH_DAYS_MODELS, SHARE_FIGURES, TITLE_TEXT, TITLE_VERSIONS, TODAY, YESTERDAY, parts, upper
 from reelmart.schemas import TITLE_COLUMNS
 
 _MERGE_SOURCES = f"""{BOTH_DAYS_MODELS},
@@ -70,6 +70,14 @@ SELECT id, title, type, genres, imdb_score, tmdb_popularity, row_id,
 FROM versions QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC, row_id DESC) = 1
 """
 
+SHARE_WATERMARK_MERGE = f"""
+SELECT genre, {SHARE_FIGURES},
+    CASE WHEN max(loaded_at) > {TODAY} THEN {TODAY} + INTERVAL 6 HOUR ELSE {TODAY} END AS updated_at
+FROM (SELECT *, unnest({parts("genres")}) AS genre FROM titles_raw)
+WHERE id IS NOT NULL AND title IS NOT NULL AND type IS NOT NULL AND loaded_at <= {TODAY} + INTERVAL 6 HOUR
+GROUP BY genre
+"""
+
 
 def _refreshed(fact: str, key: str, contributions: str, contributor: str) -> str:
     return f"""

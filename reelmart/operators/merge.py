@@ -23,9 +23,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     This is an aggregation rather than a window, so a key with very many rows shrinks to one row
     per task before the shuffle.
     """
-    values = [column for column in rows.columns if column not in key]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_latest"))
-    return latest.select(*key, "_latest.*").select(rows.columns)
+    values = ", ".join(column for column in rows.columns if column not in key)
+    latest = rows.groupBy(*key).agg(F.expr(f"max_by(struct({values}), struct({', '.join(order)})) AS _latest"))
+    return latest.selectExpr(*[column if column in key else f"_latest.{column}" for column in rows.columns])
 
 
 def require_unique_key(rows: DataFrame, key: Sequence[str]) -> None:
@@ -42,17 +42,14 @@ def classify_merge(target: DataFrame, source: DataFrame, key: Sequence[str], sta
     sides must have unique keys, so the one full join cannot be skewed. A null key matches nothing.
     """
     values = [column for column in target.columns if column not in key]
-    old = target.select(*key, F.struct(*values).alias("_old"))
-    new = source.select(*key, F.struct(*values).alias("_new"))
-    equal = [F.col(f"_old.{column}").eqNullSafe(F.col(f"_new.{column}")) for column in values if column != stamp]
-    action = (
-        F.when(F.isnull("_new"), UNTOUCHED)
-        .when(F.isnull("_old"), INSERTED)
-        .when(reduce(lambda left, right: left & right, equal, F.lit(True)), RESTAMPED)
-        .otherwise(CHANGED)
+    old = target.selectExpr(*key, f"struct({', '.join(values)}) AS _old")
+    new = source.selectExpr(*key, f"struct({', '.join(values)}) AS _new")
+    equal = " AND ".join(f"_old.{column} <=> _new.{column}" for column in values if column != stamp) or "true"
+    return old.join(new, list(key), "full").selectExpr(
+        *[name if name in key else f"if(_new IS NULL, _old.{name}, _new.{name}) AS {name}" for name in target.columns],
+        f"""CASE WHEN _new IS NULL THEN '{UNTOUCHED}' WHEN _old IS NULL THEN '{INSERTED}'
+            WHEN {equal} THEN '{RESTAMPED}' ELSE '{CHANGED}' END AS {ACTION}""",
     )
-    merged = old.join(new, list(key), "full").select(*key, F.coalesce("_new", "_old").alias("_row"), action.alias(ACTION))
-    return merged.select(*key, "_row.*", ACTION).select(*target.columns, ACTION)
 
 
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

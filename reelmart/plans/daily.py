@@ -9,13 +9,14 @@ from reelmart.errors import DataError
 from reelmart.models.lineage import ACTORS, ALL_TABLES, FACT_MODELS, STAGE_MODELS
 from reelmart.plans.layers import merge_facts, rebuild
 from reelmart.plans.load import replace_raw_tables
-from reelmart.plans.report import Run, record_run
+from reelmart.plans.report import Run, environment_warehouse, record_run
 from reelmart.quality.declarations import WARN
 from reelmart.quality.testing import FAIL, require_passed, run_tests, with_status
 from reelmart.schemas import small_frame
 from reelmart.session import concurrently
 from reelmart.sources.archive import restore_landing
 from reelmart.sources.landing import Landing, require_all_sources, run_time
+from reelmart.storage.scratch import work_folder
 from reelmart.storage.warehouse import Snapshot, Warehouse
 
 _UNFINISHED_RUN = "daily_run"
@@ -78,6 +79,11 @@ def run_day(warehouse: Warehouse, landing: Landing, run_date: date, env: str = "
     return run
 
 
+def run_environment(spark: SparkSession, env: str, landing_dir: str, warehouse_dir: str, run_date: date) -> Run:
+    """The entry point for a scheduler: :func:`run_day` for ``dev``, ``staging`` or ``prod``."""
+    return run_day(environment_warehouse(spark, warehouse_dir, env), Landing(spark, landing_dir), run_date, env)
+
+
 def _summary(run: Run, after: Snapshot) -> tuple:
     has_actors = after.row_count(ACTORS.name) > 0
     performances = after.read(ACTORS.name).agg(F.sum("total_performances")).first()[0] if has_actors else 0
@@ -88,7 +94,11 @@ def _summary(run: Run, after: Snapshot) -> tuple:
 def daily_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, env: str = "dev") -> DataFrame:
     """Backfill a warehouse from the delivery archive: one run per date, and how each one ended."""
     landing, _, run_dates = restore_landing(spark, data_dir)
-    warehouse = Warehouse(spark, warehouse_dir)
-    runs = {run_date: (run_day(warehouse, landing, run_date, env), warehouse.snapshot()) for run_date in run_dates}
+    warehouse_dir = work_folder(spark, warehouse_dir)
+    warehouse = environment_warehouse(spark, warehouse_dir, env)
+    runs = {
+        run_date: (run_environment(spark, env, str(landing.root), warehouse_dir, run_date), warehouse.snapshot())
+        for run_date in run_dates
+    }
     summaries = concurrently(spark, lambda run_date: _summary(*runs[run_date]), run_dates)
     return small_frame(spark, summaries.values(), _SUMMARY_SCHEMA)

@@ -1,5 +1,6 @@
 """The gated build: each table is tested as soon as it is written, and bad data goes no further."""
 
+from collections.abc import Collection
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -9,8 +10,7 @@ from reelmart.errors import UnconvertibleNumber
 from reelmart.models.lineage import FACT_MODELS, STAGE_MODELS, Model
 from reelmart.plans.layers import merge_into, rebuild
 from reelmart.plans.load import LOADED, load_day
-from reelmart.quality.declarations import declared_for
-from reelmart.quality.testing import FAIL, Result, record_results, run_table_tests, verdict, with_status
+from reelmart.quality.testing import FAIL, Result, record_results, run_tests, verdict, with_status
 from reelmart.schemas import RAW_TABLES, small_frame
 from reelmart.session import concurrently
 from reelmart.sources.archive import restore_landing
@@ -33,30 +33,33 @@ class Built(NamedTuple):
         return len(with_status(self.results, FAIL)) if self.results else None
 
 
-def _test(tx: Transaction, table: str) -> Built:
-    results = tuple(run_table_tests(tx, tx.read(table), declared_for(table)))
-    return Built(FAILED if verdict(results) == FAIL else PASSED, results)
+def _write(tx: Transaction, model: Model, run_at: datetime) -> bool:
+    """Write one model; false if it met a number that it cannot convert."""
+    try:
+        if model.key:
+            # The inputs have passed their tests of uniqueness, so the source repeats no key.
+            merge_into(tx, model, model.build(tx.read, run_at))
+        else:
+            rebuild(tx, [model], run_at)
+    except UnconvertibleNumber:
+        return False
+    return True
 
 
-def build_behind_gates(tx: Transaction, run_at: datetime) -> dict[str, Built]:
-    """Test the stored raw tables, then write and test every model whose inputs have all passed."""
-    built = concurrently(tx.spark, lambda table: _test(tx, table), RAW_TABLES.values())
-
-    def build(model: Model) -> Built:
-        if any(built[table].status != PASSED for table in model.inputs):
-            return Built(SKIPPED)
-        try:
-            if model.key:
-                # The inputs have passed their tests of uniqueness, so the source repeats no key.
-                merge_into(tx, model, model.build(tx.read, run_at))
-            else:
-                rebuild(tx, [model], run_at)
-        except UnconvertibleNumber:
-            return Built(ERRORED)
-        return _test(tx, model.name)
+def _test(tx: Transaction, tables: Collection[str]) -> dict[str, Built]:
+    results = run_tests(tx, {table: tx.read(table) for table in tables})
+    by_table = {table: tuple(result for result in results if result.test.table == table) for table in tables}
+    return {table: Built(FAILED if verdict(own) == FAIL else PASSED, own) for table, own in by_table.items()}
+
 
+def build_behind_gates(tx: Transaction, run_at: datetime) -> dict[str, Built]:
+    """Test the stored raw tables, then write and test, layer by layer, the models whose inputs all passed."""
+    built = _test(tx, RAW_TABLES.values())
     for layer in (STAGE_MODELS, FACT_MODELS):
-        built |= {model.name: outcome for model, outcome in concurrently(tx.spark, build, layer).items()}
+        ready = [model for model in layer if all(built[table].status == PASSED for table in model.inputs)]
+        written = concurrently(tx.spark, lambda model: _write(tx, model, run_at), ready)
+        built |= {model.name: Built(ERRORED if model in ready else SKIPPED) for model in layer}
+        built |= _test(tx, [model.name for model in ready if written[model]])
     return built
 
 

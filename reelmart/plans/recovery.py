@@ -31,10 +31,10 @@ class CutOffWarehouse(Warehouse):
         super().__init__(spark, root)
         self._fatal_tables = fatal_tables
 
-    def write_part(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
+    def write_part(self, name: str, rows: DataFrame) -> Part:
         if name in self._fatal_tables:
             raise RunCutOff(name)
-        return super().write_part(name, rows, partition_by)
+        return super().write_part(name, rows)
 
 
 def cut_off_run(warehouse: Warehouse, landing: Landing, run_date: date, layer: Collection[str], written: str) -> None:

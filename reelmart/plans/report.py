@@ -17,6 +17,7 @@ from reelmart.quality.testing import FAIL, Result, record_results, require_passe
 from reelmart.schemas import small_frame
 from reelmart.session import concurrently
 from reelmart.sources.tables import current_export
+from reelmart.storage.scratch import work_folder
 from reelmart.storage.warehouse import Transaction, Warehouse
 
 ENVIRONMENTS = ("dev", "staging", "prod")
@@ -31,6 +32,13 @@ _HISTORY_SCHEMA = (
 _NOTICE_SCHEMA = "env string, run_at timestamp, run_status string, step string, text string"
 
 
+def environment_warehouse(spark: SparkSession, warehouse_dir: str, env: str) -> Warehouse:
+    """The warehouse of one environment. Each has its own folder, so a trial cannot touch production."""
+    if env not in ENVIRONMENTS:
+        raise ValueError(f"the environment must be one of {', '.join(ENVIRONMENTS)}, not {env!r}")
+    return Warehouse(spark, f"{warehouse_dir}/{env}")
+
+
 @dataclass
 class Run:
     """One run of an environment, filled in as it goes."""
@@ -42,10 +50,6 @@ class Run:
     step_seconds: dict[str, float] = field(default_factory=dict)
     results: list[Result] = field(default_factory=list)
 
-    def __post_init__(self):
-        if self.env not in ENVIRONMENTS:
-            raise ValueError(f"the environment must be one of {', '.join(ENVIRONMENTS)}, not {self.env!r}")
-
     @contextmanager
     def step(self, name: str) -> Iterator[None]:
         """Time a step, and remember it and its error if it fails."""
@@ -104,7 +108,7 @@ def run_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
     """Build and test everything from today's export, and return the run's report."""
     export = current_export(spark, data_dir)
     run = Run(env, export.run_at)
-    with Warehouse(spark, warehouse_dir).transaction() as tx:
+    with environment_warehouse(spark, work_folder(spark, warehouse_dir), env).transaction() as tx:
         with run.step("stage"):
             stage_export(tx, export)
         with run.step("facts"):

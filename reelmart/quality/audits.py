@@ -1,6 +1,6 @@
 """Audits for faults that the declared tests do not cover."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import is_number, to_number
@@ -14,6 +14,8 @@ from reelmart.sources.csv_syntax import ends_inside_quotes, field_count, header_
 from reelmart.sources.landing import WAIT_HOURS
 from reelmart.sources.tables import read_table
 
+MIN_VOLUME_SHARE = 0.5
+
 
 def audit_deliveries(files: DataFrame, records: DataFrame) -> DataFrame:
     """Per landed file: whether it was late, how its header drifted, and how many records are broken."""
@@ -48,6 +50,22 @@ def audit_deliveries(files: DataFrame, records: DataFrame) -> DataFrame:
     return by_file.agg(total(F.col("count")).alias("record_count"), *by_kind)
 
 
+def volume_changes(files: DataFrame, records: DataFrame, min_share: float = MIN_VOLUME_SHARE) -> DataFrame:
+    """Each file's records against the largest of its source in the week before.
+
+    A full export that is cut off between two records is valid CSV and passes every test, yet loading
+    it would empty most of a raw table. Only its size gives it away.
+    """
+    counts = records.where(has_text("record_text")).groupBy("file_id").agg(F.count("*").alias("records"))
+    known = files.where(F.col("source_name").isin(*SOURCE_COLUMNS)).select("file_id", "source_name", "run_date")
+    # A partition holds one row per file, not per record.
+    week_before = Window.partitionBy("source_name").orderBy(F.unix_date("run_date")).rangeBetween(-7, -1)
+    sized = known.join(counts, "file_id", "left").fillna({"records": 0})
+    compared = sized.withColumn("recent_peak", F.max("records").over(week_before))
+    share = F.try_divide("records", "recent_peak")
+    return compared.withColumns({"peak_share": share, "cut_short": F.coalesce(share < min_share, F.lit(False))})
+
+
 def unconvertible_values(titles: DataFrame) -> DataFrame:
     """Each distinct value that the stage models would fail on, with why and how widespread it is."""
     offenders = [
@@ -106,6 +124,11 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_deliveries(read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "csv_records"))
 
 
+def delivery_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the archived CSV files that are too short to be a full export."""
+    return volume_changes(read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "csv_records"))
+
+
 def number_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values in the title feed that would fail staging."""
     return unconvertible_values(read_table(spark, data_dir, "title_feed"))

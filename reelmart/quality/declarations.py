@@ -36,8 +36,7 @@ class DataTest:
 
     @property
     def name(self) -> str:
-        """Tells the test from the others on its table."""
-        return f"{self.column}.{self.kind}"
+        return f"{self.table}.{self.column}.{self.kind}"
 
     @property
     def counts_values(self) -> bool:

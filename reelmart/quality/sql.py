@@ -142,6 +142,18 @@ FROM headers LEFT JOIN records USING (file_id)
 GROUP BY ALL
 """
 
+DELIVERY_VOLUME_CHECK = """
+WITH sized AS (
+    SELECT file_id, source_name, run_date, count(*) FILTER (trim(record_text, ' ') <> '') AS records
+    FROM csv_files LEFT JOIN csv_records USING (file_id) WHERE source_name IN ('titles', 'credits') GROUP BY ALL
+)
+SELECT own.*, max(earlier.records) AS recent_peak, own.records / nullif(recent_peak, 0) AS peak_share,
+    coalesce(peak_share < 0.5, false) AS cut_short
+FROM sized own LEFT JOIN sized earlier
+    ON earlier.source_name = own.source_name AND own.run_date - earlier.run_date BETWEEN 1 AND 7
+GROUP BY own.file_id, own.source_name, own.run_date, own.records
+"""
+
 NUMBER_CAST_AUDIT = f"""
 WITH cells AS (
     UNPIVOT title_feed ON release_year, runtime, seasons, imdb_votes, imdb_score, tmdb_popularity, tmdb_score

@@ -1,16 +1,23 @@
 """Jobs that build all models from today's export and test them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.models.lineage import ALL_TABLES
 from reelmart.operators.merge import union_all
 from reelmart.plans.layers import build_all_models
-from reelmart.quality.declarations import ACCEPTED_RANGE, declared_for
-from reelmart.quality.testing import RESULTS_TABLE, audit_table, record_results, run_tests, tested_value
+from reelmart.quality.declarations import ACCEPTED_RANGE, CATALOGUE_TESTS, DataTest
+from reelmart.quality.testing import RESULTS_TABLE, audit_table, record_results, run_tests
+from reelmart.schemas import small_frame
 from reelmart.sources.tables import Export, current_export
 from reelmart.storage.warehouse import Snapshot, Warehouse
 
+_OVERVIEW_SCHEMA = (
+    "table_name string, column_name string, test_name string, "
+    "title_id string, text_value string, number_value double, n_records bigint"
+)
+
 
 def build_and_test(warehouse: Warehouse, export: Export) -> Snapshot:
     """Build the six models without a gate, then store the results and failures of all tests."""
@@ -19,23 +26,22 @@ def build_and_test(warehouse: Warehouse, export: Export) -> Snapshot:
     return warehouse.snapshot()
 
 
-def failure_overview(snapshot: Snapshot) -> DataFrame:
-    """The stored failures of all eight tables in one common shape."""
+def failure_overview(snapshot: Snapshot, tests: Sequence[DataTest] = CATALOGUE_TESTS) -> DataFrame:
+    """The audit tables of the given tests in one common shape."""
 
-    def overview(table: str) -> DataFrame:
-        audit = snapshot.read(audit_table(table))
-        range_tests = [test for test in declared_for(table) if test.kind == ACCEPTED_RANGE]
-        return audit.select(
-            F.lit(table).alias("table_name"),
-            F.substring_index("test", ".", 1).alias("column_name"),
-            F.substring_index("test", ".", -1).alias("test_name"),
-            (F.col("id") if "id" in audit.columns else F.lit(None).cast("string")).alias("title_id"),
-            F.col("failing_value").alias("text_value"),
-            tested_value(range_tests, "double").alias("number_value"),
-            "n_records",
-        )
+    def overview(test: DataTest) -> DataFrame:
+        audit = snapshot.read(audit_table(test))
+        columns = [f"'{test.table}' AS table_name", f"'{test.column}' AS column_name", f"'{test.kind}' AS test_name"]
+        if test.counts_values:
+            return audit.selectExpr(*columns, f"string({test.column}) AS text_value", "n_records")
+        if "id" in audit.columns:
+            columns.append("id AS title_id")
+        if test.kind == ACCEPTED_RANGE:
+            columns.append(f"double({test.column}) AS number_value")
+        return audit.selectExpr(*columns, "1L AS n_records")
 
-    return union_all(overview(table) for table in ALL_TABLES)
+    failed = [test for test in tests if snapshot.row_count(audit_table(test))]
+    return union_all([small_frame(snapshot.spark, [], _OVERVIEW_SCHEMA), *map(overview, failed)])
 
 
 def data_test_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,18 +1,21 @@
-"""Running data tests: one write per table stores what failed and counts it."""
+"""Running data tests, and keeping their results and what failed them."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from functools import cache, reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmart.errors import FailedDataTests
 from reelmart.operators.merge import union_all
-from reelmart.quality.declarations import ACCEPTED_VALUES, CATALOGUE_TESTS, WARN, DataTest
+from reelmart.quality.declarations import ACCEPTED_RANGE, ACCEPTED_VALUES, CATALOGUE_TESTS, NOT_NULL, UNIQUE, WARN, DataTest
 from reelmart.schemas import small_frame
 from reelmart.session import concurrently
-from reelmart.storage.warehouse import Snapshot, Transaction
+from reelmart.storage.warehouse import Transaction
 
 PASS, FAIL = "pass", "fail"
 RESULTS_TABLE = "test_results"
@@ -21,6 +24,14 @@ _RESULTS_SCHEMA = (
     "severity string, failures bigint, status string"
 )
 
+# How a test's failures follow from the ``count`` of suspect rows per value.
+_FAILURES_BY_KIND = {
+    NOT_NULL: "sum(count)",
+    ACCEPTED_RANGE: "sum(count)",
+    ACCEPTED_VALUES: "count(*)",
+    UNIQUE: "count_if(count > 1)",
+}
+
 
 class Result(NamedTuple):
     """How many rows or values failed one test."""
@@ -49,81 +60,77 @@ def require_passed(results: Iterable[Result]) -> None:
     """Raise :class:`FailedDataTests` if any test failed. Warnings do not count."""
     failed = with_status(results, FAIL)
     if failed:
-        raise FailedDataTests("failed tests: " + ", ".join(f"{test.table}.{test.name}" for test in failed))
-
-
-def _per_suspicion(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
-    """Each row once for every ``test`` that suspects it. The filter reaches the Parquet scan."""
-    suspects = {test.name: test.suspect() for test in tests}
-    any_suspect = F.lit(False)
-    for suspect in suspects.values():
-        any_suspect |= suspect
-    names = F.array(*[F.when(suspect, name) for name, suspect in suspects.items()])
-    return rows.where(any_suspect).withColumn("test", F.explode(names)).where(F.isnotnull("test"))
-
-
-def _failing_values(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
-    value = tested_value(tests, "string").alias("failing_value")
-    counts = _per_suspicion(rows, tests).groupBy("test", value).agg(F.count("*").alias("n_records"))
-    unlisted = F.col("test").isin([test.name for test in tests if test.kind == ACCEPTED_VALUES])
-    return counts.where(unlisted | (F.col("n_records") > 1))
+        raise FailedDataTests("failed tests: " + ", ".join(test.name for test in failed))
 
 
-def tested_value(tests: Sequence[DataTest], data_type: str) -> Column:
-    """In a row labelled with one of the tests, the value of that test's column."""
-    values = [F.when(F.col("test") == test.name, F.col(test.column).cast(data_type)) for test in tests]
-    return F.coalesce(*values, F.lit(None).cast(data_type))
+@cache
+def _suspicions(tests: tuple[DataTest, ...]) -> tuple[Column, Column]:
+    """For one table: a filter for the rows that any test suspects, and a row per ``test`` that does."""
+    suspects = [test.suspect() for test in tests]
+    entries = [
+        F.when(suspect, F.struct(F.lit(test.name).alias("test"), value.cast("string").alias("value")))
+        for test, suspect in zip(tests, suspects)
+        for value in [F.col(test.column) if test.counts_values else F.lit(None)]
+    ]
+    return reduce(or_, suspects), F.inline(F.array(*entries))
 
 
-def failures(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
-    """One row per failure of any of a table's tests, labelled with the ``test``.
+def count_failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest] = CATALOGUE_TESTS) -> list[Result]:
+    """Evaluate all tests declared for the given tables in one query.
 
-    Row tests give the whole row. Value tests give the ``failing_value`` and its ``n_records``.
-    However many tests there are, this takes two scans and one pre-aggregated shuffle.
+    Each table is scanned once, in the tested columns only, and counts are combined before the shuffle.
     """
+    tests = [test for test in tests if test.table in tables]
     if len({test.name for test in tests}) < len(tests):
         raise ValueError("a column can have only one test of each kind")
-    row_tests = [test for test in tests if not test.counts_values]
-    value_tests = [test for test in tests if test.counts_values]
-    found = []
-    if row_tests:
-        no_value = {"failing_value": F.lit(None).cast("string"), "n_records": F.lit(1).cast("bigint")}
-        found.append(_per_suspicion(rows, row_tests).withColumns(no_value))
-    if value_tests:
-        found.append(_failing_values(rows, value_tests))
-    return union_all(found)
+    if not tests:
+        return []
 
+    def suspects_in(table: str) -> DataFrame:
+        any_suspect, per_test = _suspicions(tuple(test for test in tests if test.table == table))
+        return tables[table].where(any_suspect).select(per_test)
 
-def audit_table(table: str) -> str:
-    """The name of the table that keeps a tested table's failures, one partition per test."""
-    return f"{table}_failures"
+    suspects = union_all(map(suspects_in, dict.fromkeys(test.table for test in tests))).where("test IS NOT NULL")
+    figures = [F.expr(f"{aggregate} AS {kind}") for kind, aggregate in _FAILURES_BY_KIND.items()]
+    per_test = suspects.groupBy("test", "value").count().groupBy("test").agg(*figures)
+    found = {row["test"]: row for row in per_test.collect()}
+    return [Result(test, found[test.name][test.kind] if test.name in found else 0) for test in tests]
 
 
-def stored_failures(snapshot: Snapshot, test: DataTest) -> DataFrame:
-    """What failed when the test last ran; empty if it passed."""
-    return snapshot.read(audit_table(test.table)).where(F.col("test") == test.name)
+def failures(rows: DataFrame, test: DataTest) -> DataFrame:
+    """What fails a test: whole rows, or for a test of values each value with its ``n_records``."""
+    suspects = rows.where(test.suspect())
+    if not test.counts_values:
+        return suspects
+    values = suspects.groupBy(test.column).agg(F.count("*").alias("n_records"))
+    return values.where(F.col("n_records") > 1) if test.kind == UNIQUE else values
 
 
-def run_table_tests(tx: Transaction, rows: DataFrame, tests: Sequence[DataTest]) -> list[Result]:
-    """Run the tests of one table on ``rows``, replacing its stored failures."""
-    observation = Observation()
-    counts = [F.count_if(F.col("test") == test.name).alias(test.name) for test in tests]
-    part = tx.replace(audit_table(tests[0].table), failures(rows, tests).observe(observation, *counts), ["test"])
-    failed = observation.get
-    for test in tests:
-        if not failed[test.name]:
-            (tx.warehouse.root / part.folder / f"test={test.name}").make_folder()
-    return [Result(test, failed[test.name]) for test in tests]
+def audit_table(test: DataTest) -> str:
+    """The name of the table that holds what failed when the test last ran."""
+    return f"audit/{test.name}"
 
 
 def run_tests(
     tx: Transaction, tables: Mapping[str, DataFrame], tests: Sequence[DataTest] = CATALOGUE_TESTS
 ) -> list[Result]:
-    """Run every test declared for the given tables. A failing test does not stop the others."""
-    declared = {table: [test for test in tests if test.table == table] for table in tables}
-    tested = [table for table in tables if declared[table]]
-    by_table = concurrently(tx.spark, lambda table: run_table_tests(tx, tables[table], declared[table]), tested)
-    return [result for results in by_table.values() for result in results]
+    """Run every test declared for the given tables and replace each one's audit table.
+
+    A failing test does not stop the others. A passing one gets an empty table without a second scan.
+    """
+
+    def audit(result: Result) -> None:
+        test, rows = result.test, tables[result.test.table]
+        if result.failures:
+            tx.replace(audit_table(test), failures(rows, test))
+        elif test.counts_values:
+            tx.clear(audit_table(test), StructType([rows.schema[test.column]]).add("n_records", "long"))
+        else:
+            tx.clear(audit_table(test), rows.schema)
+
+    results = count_failures(tables, tests)
+    concurrently(tx.spark, audit, results)
+    return results
 
 
 def record_results(tx: Transaction, results: Iterable[Result], run_at: datetime) -> None:

@@ -1,4 +1,4 @@
-"""Joining the lines of CSV files into records, in parallel within each file.
+"""Joining the lines of a large CSV file into records, with many tasks.
 
 Spark's ``multiLine`` option gives a whole file to one task, because a reader that starts in the
 middle cannot know whether it is inside quotes. Here a file is read as splittable text. Each line
@@ -6,29 +6,18 @@ keeps, flips or fixes the state "inside quotes", and so does each block of lines
 with one row per block then tells every block which state it starts in.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelmart.sources.csv_syntax import ends_inside_quotes
 from reelmart.storage.scratch import checkpoint
 
-_BLOCK = ["file_id", "piece", "offset"]
-
-
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give each line of a text scan its place: piece of the file, block offset and order in the block."""
-    return text.select(
-        "file_id",
-        F.col("_metadata.file_name").alias("piece"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
-
 
 def _with_quote_effect(lines: DataFrame) -> DataFrame:
     """A line ``fixes`` the state if it ends the same from both starts; otherwise it keeps or ``flips`` it."""
-    line = F.col("line")
+    line = F.col("text")
     tried = lines.withColumns(
         {"from_outside": ends_inside_quotes(line), "from_inside": ends_inside_quotes(F.concat(F.lit('"'), line))}
     )
@@ -41,22 +30,18 @@ def _with_quote_effect(lines: DataFrame) -> DataFrame:
     )
 
 
-def _starts_inside(order: WindowSpec) -> Column:
-    """The state before each row: the last fixed state, turned over by every flip since."""
+def _with_start_state(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add ``starts_inside``: the last state that an earlier row fixed, turned over by every flip since."""
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("earlier_flips", F.coalesce(F.sum("flips").over(earlier), F.lit(0)))
     fixed = F.last(F.col("fixes") - F.col("earlier_flips"), ignorenulls=True).over(earlier)
-    return F.pmod(F.coalesce(fixed, F.lit(0)) + F.col("earlier_flips"), 2) == 1
-
+    return rows.withColumn("starts_inside", F.pmod(F.coalesce(fixed, F.lit(0)) + F.col("earlier_flips"), 2) == 1)
 
-def _with_start_state(rows: DataFrame, order: WindowSpec) -> DataFrame:
-    flips = F.sum("flips").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return rows.withColumn("earlier_flips", flips - F.col("flips")).withColumn("starts_inside", _starts_inside(order))
 
-
-def _summarise_blocks(lines: DataFrame) -> DataFrame:
-    """One row per block: the state it starts in, and the ``chunk`` that begins in it or runs through it."""
+def _summarise_blocks(lines: DataFrame, file: Sequence[str]) -> DataFrame:
+    """One row per block: up to which line it finishes an earlier record, and the ``chunk`` of its other lines."""
     line_no = F.col("line_no")
-    blocks = lines.groupBy(_BLOCK).agg(
+    blocks = lines.groupBy(*file, "offset").agg(
         F.max(F.when(F.isnotnull("fixes"), F.struct("line_no", "fixes"))).alias("last_fix"),
         F.collect_list(F.when(F.col("flips") == 1, line_no)).alias("flipping_lines"),
         F.min(F.when(F.col("closes"), line_no)).alias("first_close"),
@@ -64,32 +49,30 @@ def _summarise_blocks(lines: DataFrame) -> DataFrame:
     later_flips = F.filter("flipping_lines", lambda flip: flip > F.coalesce("last_fix.line_no", F.lit(-1)))
     blocks = blocks.withColumns({"fixes": F.col("last_fix.fixes"), "flips": F.size(later_flips)})
 
-    in_file = Window.partitionBy("file_id").orderBy(F.length("piece"), "piece", "offset")
+    in_file = Window.partitionBy(*file).orderBy("offset")
     begins_chunk = ~F.col("starts_inside") | F.isnotnull("first_close")
     return _with_start_state(blocks, in_file).select(
-        *_BLOCK,
+        *file,
+        "offset",
         F.count_if(begins_chunk).over(in_file).alias("chunk"),
         F.when(F.col("starts_inside"), F.col("first_close")).alias("carried_until"),
     )
 
 
-def join_lines(lines: DataFrame) -> DataFrame:
-    """The ``file_id`` and ``record`` of everything after each file's first line.
+def join_lines(lines: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Each ``record`` of the files, and whether it ``is_first`` in its file.
 
-    Takes the output of :func:`number_lines`. A task holds one block and the rest of its last record.
+    ``lines`` comes straight from a text scan, with each line's ``text``, the ``offset`` of its block
+    and the columns that identify its ``file``. A task holds one block and the rest of its last record.
     """
     # Both passes below must see the same blocks, even if the cluster's size changes in between.
-    lines = checkpoint(_with_quote_effect(lines))
+    lines = checkpoint(_with_quote_effect(lines.withColumn("line_no", F.monotonically_increasing_id())))
     finishes_earlier_record = F.coalesce(F.col("line_no") <= F.col("carried_until"), F.lit(False))
     chunk = F.col("chunk") - finishes_earlier_record.cast("int")
-    chunked = lines.join(_summarise_blocks(lines), _BLOCK).withColumn("chunk", chunk)
+    chunked = lines.join(_summarise_blocks(lines, file), [*file, "offset"]).withColumn("chunk", chunk)
 
-    in_chunk = Window.partitionBy("file_id", "chunk").orderBy(F.length("piece"), "piece", "offset", "line_no")
-    numbered = _with_start_state(chunked, in_chunk).withColumns(
-        {"record_no": F.count_if(~F.col("starts_inside")).over(in_chunk), "position": F.row_number().over(in_chunk)}
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))
-    records = numbered.groupBy("file_id", "chunk", "record_no").agg(F.array_join(in_order["line"], "\n").alias("record"))
-    # A header with a line break has swallowed records; it stays, so that the fault is found.
-    is_header = (F.col("chunk") == 1) & (F.col("record_no") == 1) & ~F.col("record").contains("\n")
-    return records.where(~is_header).select("file_id", "record")
+    in_chunk = Window.partitionBy(*file, "chunk").orderBy("offset", "line_no")
+    numbered = _with_start_state(chunked, in_chunk).withColumn("record_no", F.count_if(~F.col("starts_inside")).over(in_chunk))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "line_no", "text")))
+    records = numbered.groupBy(*file, "chunk", "record_no").agg(F.array_join(in_order["text"], "\n").alias("record"))
+    return records.select(*file, "record", ((F.col("chunk") == 1) & (F.col("record_no") == 1)).alias("is_first"))

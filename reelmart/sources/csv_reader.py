@@ -3,6 +3,7 @@
 import csv
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import has_text
 from reelmart.schemas import text_schema
 from reelmart.session import concurrently
-from reelmart.sources.csv_lines import join_lines, number_lines
-from reelmart.sources.csv_syntax import ends_inside_quotes, field_count, has_runaway_quote
+from reelmart.sources.csv_lines import join_lines
+from reelmart.sources.csv_syntax import ends_inside_quotes, field_count, has_runaway_quote, split_records
 from reelmart.sources.landing import Delivery, Landing
 
 # Field values that stand for a missing value: the default markers of pandas, which suppliers export from.
@@ -40,45 +41,70 @@ NULL_TOKENS = (
 UNCLOSED_QUOTE = "unclosed quote"
 TOO_MANY_FIELDS = "more fields than the header"
 
+# An uncompressed piece up to this size is cut into records by the one task that reads it.
+SMALL_PIECE_BYTES = 16 * 2**20
+
 
 def column_names(header: str) -> list[str]:
     """The names in a header line, in lower case like all column names in this library."""
     return [name.lower() for name in next(csv.reader([header.removesuffix("\r")]))] or [""]
 
 
-class _Headers:
-    """The first line of each file, and expressions that depend on it."""
+class _File(NamedTuple):
+    file_id: int
+    folder: str
+    first_piece: str
+    header: str
+    has_small_pieces: bool
+
 
-    def __init__(self, landing: Landing, deliveries: Sequence[Delivery]):
-        def first_line(delivery: Delivery) -> str:
-            # Spark's line reader drops a leading byte-order mark.
-            row = landing.spark.read.text(landing.pieces(delivery)[0], lineSep="\n").first()
-            return row["value"] if row else ""
+def _inspect(landing: Landing, delivery: Delivery) -> _File:
+    folder = landing.root / delivery.folder
+    sizes = folder.file_sizes()
+    first_piece = min(sizes, key=lambda name: (len(name), name))
+    # Spark's line reader drops a leading byte-order mark.
+    first_line = landing.spark.read.text(str(folder / first_piece), lineSep="\n").first()
+    small = all(size <= SMALL_PIECE_BYTES and name.endswith((".csv", ".txt")) for name, size in sizes.items())
+    return _File(delivery.file_id, str(folder), first_piece, first_line["value"] if first_line else "", small)
 
-        self._files = defaultdict(list)
-        for delivery, header in concurrently(landing.spark, first_line, deliveries).items():
-            self._files[header].append(delivery.file_id)
-        self.width = max(len(column_names(header)) for header in self._files)
 
-    def choose(self, expression_for: Callable[[str], Column]) -> Column:
-        """For each row, the expression that fits the header of its file."""
-        *others, (header, _) = self._files.items()
-        chosen = expression_for(header)
-        for header, file_ids in others:
-            chosen = F.when(F.col("file_id").isin(file_ids), expression_for(header)).otherwise(chosen)
-        return chosen
+def _by_header(files: Sequence[_File], expression_for: Callable[[str], Column]) -> Column:
+    """For each row, the expression that fits the header of its file."""
+    file_ids = defaultdict(list)
+    for file in files:
+        file_ids[file.header].append(file.file_id)
+    chosen = expression_for(file_ids.popitem()[0])
+    for header, ids in file_ids.items():
+        chosen = F.when(F.col("file_id").isin(ids), expression_for(header)).otherwise(chosen)
+    return chosen
 
 
-def _read_records(landing: Landing, deliveries: Sequence[Delivery], headers: _Headers) -> DataFrame:
-    """The unparsed records of the files. Files with one record per line need no shuffle."""
+def _scan(landing: Landing, files: Sequence[_File], whole_pieces: bool) -> DataFrame:
     reader = landing.spark.read.schema("value string, file_id bigint").option("basePath", str(landing.root))
-    text = reader.text([str(landing.root / delivery.folder) for delivery in deliveries], lineSep="\n")
-    line = F.col("value")
-    is_header = line == headers.choose(F.lit)
-    open_lines, header_lines = text.agg(F.count_if(ends_inside_quotes(line)), F.count_if(is_header)).first()
-    if open_lines or header_lines != len(deliveries):
-        return join_lines(number_lines(text))
-    return text.where(~is_header).select("file_id", line.alias("record"))
+    return reader.text([file.folder for file in files], wholetext=whole_pieces, lineSep="\n").selectExpr(
+        "file_id", "file_id || '/' || _metadata.file_name AS piece", "_metadata.file_block_start AS offset", "value AS text"
+    )
+
+
+def _read_records(landing: Landing, files: Sequence[_File]) -> DataFrame:
+    """The unparsed records after the headers. Only large files with quoted line breaks need a shuffle."""
+    text = F.col("text")
+    if all(file.has_small_pieces for file in files):
+        pieces = _scan(landing, files, whole_pieces=True)
+        records = pieces.select("file_id", "piece", F.posexplode(split_records(text)).alias("index", "record"))
+        is_first = F.col("index") == 0
+    else:
+        lines = _scan(landing, files, whole_pieces=False)
+        like_header = text == _by_header(files, F.lit)
+        open_lines, header_lines = lines.agg(F.count_if(ends_inside_quotes(text)), F.count_if(like_header)).first()
+        if not open_lines and header_lines == len(files):
+            return lines.where(~like_header).select("file_id", text.alias("record"))
+        records = join_lines(lines, ["file_id", "piece"])
+        is_first = F.col("is_first")
+
+    # A header with a line break has swallowed records; it stays, so that the fault is found.
+    in_first_piece = F.col("piece").isin([f"{file.file_id}/{file.first_piece}" for file in files])
+    return records.where(~(is_first & in_first_piece) | F.col("record").contains("\n"))
 
 
 def read_deliveries(
@@ -89,7 +115,7 @@ def read_deliveries(
     Each file's own header decides which field feeds which column, so files may differ in column
     order, lack columns or bring unknown ones. ``fault`` is null for a sound record.
     """
-    headers = _Headers(landing, deliveries)
+    files = list(concurrently(landing.spark, lambda delivery: _inspect(landing, delivery), deliveries).values())
     record = F.col("record")
 
     def without_line_end(header: str) -> Column:
@@ -97,21 +123,19 @@ def read_deliveries(
 
     def declared_fields(header: str) -> Column:
         names = column_names(header)
-        fields = [f"fields._{names.index(column)}" if column in names else "string(null)" for column in columns]
-        return F.expr(f"array({', '.join(fields)})")
+        fields = {column: f"fields._{names.index(column)}" if column in names else "string(null)" for column in columns}
+        return F.expr(f"struct({', '.join(f'{field} AS {column}' for column, field in fields.items())})")
 
-    width = headers.choose(lambda header: F.lit(len(column_names(header))))
+    width = _by_header(files, lambda header: F.lit(len(column_names(header))))
     fault = F.when(has_runaway_quote(record), UNCLOSED_QUOTE).when(field_count(record) > width, TOO_MANY_FIELDS)
-    positional = text_schema(f"_{position}" for position in range(headers.width))
+    positional = text_schema(f"_{index}" for index in range(max(len(column_names(file.header)) for file in files)))
     parsed = (
-        _read_records(landing, deliveries, headers)
-        .withColumn("record", headers.choose(without_line_end))
+        _read_records(landing, files)
+        .select("file_id", _by_header(files, without_line_end).alias("record"))
         .where(has_text(record))
-        .withColumn("fields", F.from_csv(record, positional, {"escape": '"'}))
-        .select("file_id", headers.choose(declared_fields).alias("values"), fault.alias("fault"))
-    )
-    tokens = [F.lit(token) for token in null_tokens]
-    values = {column: F.col("values")[position] for position, column in enumerate(columns)}
-    return parsed.select(
-        "file_id", *[F.when(~value.isin(tokens), value).alias(column) for column, value in values.items()], "fault"
+        .select("file_id", F.from_csv(record, positional, {"escape": '"'}).alias("fields"), fault.alias("fault"))
+        .select("file_id", _by_header(files, declared_fields).alias("raw"), "fault")
     )
+    tokens = ", ".join(map(repr, null_tokens))
+    values = [f"if(raw.{column} IN ({tokens}), NULL, raw.{column}) AS {column}" for column in columns]
+    return parsed.selectExpr("file_id", *values, "fault")

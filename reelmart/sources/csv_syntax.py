@@ -15,6 +15,12 @@ _QUOTED_LINE = r'(?:[^"\n]++|"")*+'
 _PLAIN_FIELD = r'(?!")[^,]*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"[^,]*+|{_PLAIN_FIELD})'
 _SOUND_FIELD = rf'(?:"{_QUOTED_LINE}"[^,]*+|"{_QUOTED_TEXT}"|{_PLAIN_FIELD})'
+_FIELD_IN_FILE = rf'(?:"{_QUOTED_TEXT}"?)?[^,\n]*+'
+
+
+def split_records(text: Column) -> Column:
+    """The records in CSV text, cut at the line feeds that lie outside quotes."""
+    return F.regexp_extract_all(text, F.lit(rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\n|\z)"))
 
 
 def ends_inside_quotes(text: Column) -> Column:

@@ -5,7 +5,7 @@ Each file has a folder of its own::
     source_name=titles/run_date=2024-01-02/file_id=17/titles.csv
     source_name=titles/run_date=2024-01-02/file_id=17.arrived
 
-A long file may come in pieces cut at line ends and numbered in order; only the first has the header.
+A long file may come in pieces cut between records and numbered in order; only the first has the header.
 The ``.arrived`` marker is written last and holds the time of arrival in ISO format. Without it a
 file is still being uploaded, and nothing reads it.
 """
@@ -73,11 +73,6 @@ class Landing:
         """Mark a file as complete."""
         (self.root / f"{delivery.folder}{MARKER_SUFFIX}").create_text(delivery.arrived_at.isoformat())
 
-    def pieces(self, delivery: Delivery) -> list[str]:
-        """The paths that make up a file, in order."""
-        paths = [str(path) for path in (self.root / delivery.folder).glob("[!._]*")]
-        return sorted(paths, key=lambda path: (len(path), path))
-
     def in_time(self, run_date: date) -> dict[str, Delivery]:
         """Per source, the date's last file to arrive before the wait ended, if there is one."""
         markers = self.root.glob(f"source_name=*/run_date={run_date}/file_id=*{MARKER_SUFFIX}")

@@ -45,6 +45,11 @@ class SharedPath:
         matches = self._file_system.globStatus((self / pattern)._path) or []
         return [SharedPath(self._spark, name) for name in sorted(match.getPath().toString() for match in matches)]
 
+    def file_sizes(self) -> dict[str, int]:
+        """The size in bytes of each file in this folder that Spark would read, by name."""
+        matches = self._file_system.globStatus((self / "[^._]*")._path) or []
+        return {match.getPath().getName(): match.getLen() for match in matches}
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 

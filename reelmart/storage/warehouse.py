@@ -111,12 +111,16 @@ class Transaction(Snapshot):
         super().__init__(start.warehouse, start.number, start.tables, start.progress)
         self.start = start
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
+    def replace(self, name: str, rows: DataFrame) -> Part:
         """Make ``rows`` the whole content of the table, creating it if need be."""
-        part = self.warehouse.write_part(name, rows, partition_by)
+        part = self.warehouse.write_part(name, rows)
         self.tables[name] = Table(rows.schema.jsonValue(), (part,))
         return part
 
+    def clear(self, name: str, schema: StructType) -> None:
+        """Make the table an empty one with the given columns."""
+        self.tables[name] = Table(schema.jsonValue(), ())
+
     def append(self, name: str, rows: DataFrame) -> Part:
         """Add rows to the table, creating it if need be."""
         if name not in self:
@@ -211,16 +215,19 @@ class Warehouse:
             tx.replace(name, rows)
         return self.read(name)
 
-    def write_part(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
+    def write_part(self, name: str, rows: DataFrame) -> Part:
         """Write rows to a new, unpublished folder, counting them on the way."""
         folder = f"{name}/{uuid4().hex}"
         observation = Observation()
         counted = rows.observe(observation, F.count("*").alias("rows"))
-        counted.write.parquet(str(self.root / folder), partitionBy=list(partition_by) or None)
+        # The manifest tells that a folder is complete, so it needs no marker of its own.
+        counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(self.root / folder))
         return Part(folder, observation.get["rows"])
 
     def read_parts(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         """Read written folders, published or not."""
+        if not parts:
+            return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*[str(self.root / part.folder) for part in parts])
 
     def _manifest(self, number: int) -> SharedPath:

@@ -18,10 +18,10 @@ FRESHNESS_ALERTS = "freshness_alerts"
 
 # The declared tests of raw credits, and the column in which each one's failing rows are counted.
 _FAULT_COLUMNS = {
-    "id.not_null": "null_ids",
-    "name.not_null": "null_names",
-    "role.not_null": "null_roles",
-    "role.accepted_values": "unlisted_roles",
+    "credits_raw.id.not_null": "null_ids",
+    "credits_raw.name.not_null": "null_names",
+    "credits_raw.role.not_null": "null_roles",
+    "credits_raw.role.accepted_values": "unlisted_roles",
 }
 
 
