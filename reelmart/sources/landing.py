@@ -11,9 +11,9 @@ file is still being uploaded, and nothing reads it.
 """
 
 import re
-import time as clock
 from collections.abc import Mapping
 from datetime import date, datetime, time, timedelta, timezone
+from time import sleep
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -91,4 +91,4 @@ class Landing:
             deliveries = self.in_time(run_date)
             if len(deliveries) == len(SOURCE_COLUMNS) or remaining < timedelta(0):
                 return deliveries
-            clock.sleep(min(poll_interval, remaining).total_seconds())
+            sleep(min(poll_interval, remaining).total_seconds())
