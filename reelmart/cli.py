@@ -1,5 +1,7 @@
 """The command line. It exits with 1 when the data is at fault, so that a scheduler can alert."""
 
+import inspect
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -9,22 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.errors import DataError
+from reelmart.functions.times import parse_instant
 from reelmart.incremental.merges import run_fact_layer
-from reelmart.jobs import JOBS
+from reelmart.jobs import JOB_GROUPS, JOBS
 from reelmart.models.lineage import ALL_TABLES, FACT_MODELS
 from reelmart.plans.builds import run_stage_layer
-from reelmart.plans.daily import run_environment
+from reelmart.plans.daily import run_day
 from reelmart.plans.gated import PASSED, build_day
 from reelmart.plans.layers import rebuild
 from reelmart.plans.load import LOADED, load_day
 from reelmart.plans.report import ENVIRONMENTS, environment_warehouse
 from reelmart.quality.declarations import ERROR
 from reelmart.quality.freshness import freshness
+from reelmart.quality.quarantine import quarantine, quarantine_table
 from reelmart.quality.testing import record_results, require_passed, run_tests
 from reelmart.schemas import RAW_TABLES
 from reelmart.session import build_session
-from reelmart.sources.landing import Landing, run_time
-from reelmart.sources.tables import Export
+from reelmart.sources.landing import DropFolder, Landing, run_time
+from reelmart.sources.tables import DEFAULT_TIMES, Export, RunTimes
 from reelmart.storage.warehouse import Warehouse
 from reelmart.streaming import credits, monitors, titles
 from reelmart.streaming.files import watch_landing
@@ -45,8 +49,16 @@ _FEED_JOBS = {
 }
 
 
-def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return environment_warehouse(spark, options.warehouse, options.env)
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _warehouse(options: Namespace) -> Warehouse:
+    return environment_warehouse(_spark(), options.warehouse, options.env)
+
+
+def _landing(options: Namespace) -> Landing:
+    return (DropFolder if options.drop_folder else Landing)(_spark(), options.landing)
 
 
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
@@ -56,17 +68,17 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
         rows.show(PREVIEW_ROWS, truncate=60)
 
 
-def _daily(spark: SparkSession, options: Namespace) -> None:
+def _daily(options: Namespace) -> None:
     """Wait for the day's files, load, stage, merge the facts, test and report."""
-    run = run_environment(spark, options.env, options.landing, options.warehouse, options.date)
+    run = run_day(_warehouse(options), _landing(options), options.date, options.env)
     if run.error:
         raise DataError(run.notice)
     print(run.notice)
 
 
-def _gated(spark: SparkSession, options: Namespace) -> None:
+def _gated(options: Namespace) -> None:
     """Like daily, but test each table before anything is built from it."""
-    built = build_day(_warehouse(spark, options), Landing(spark, options.landing), options.date)
+    built = build_day(_warehouse(options), _landing(options), options.date)
     if not built:
         raise DataError("the day's files were not loaded")
     summary = "\n".join(f"{name}: {table.status}" for name, table in built.items())
@@ -75,24 +87,24 @@ def _gated(spark: SparkSession, options: Namespace) -> None:
     print(summary)
 
 
-def _load(spark: SparkSession, options: Namespace) -> None:
+def _load(options: Namespace) -> None:
     """Replace both raw tables by the day's files."""
-    outcome = load_day(_warehouse(spark, options), Landing(spark, options.landing), options.date)
+    outcome = load_day(_warehouse(options), _landing(options), options.date)
     if outcome != LOADED:
         raise DataError(outcome)
     print(outcome)
 
 
-def _stage(spark: SparkSession, options: Namespace) -> None:
+def _stage(options: Namespace) -> None:
     """Rebuild the stage tables from the stored raw tables."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _warehouse(options)
     raw_tables = map(warehouse.snapshot().read, RAW_TABLES.values())
     _deliver(run_stage_layer(warehouse, Export(*raw_tables, run_time(options.date))))
 
 
-def _facts(spark: SparkSession, options: Namespace) -> None:
+def _facts(options: Namespace) -> None:
     """Merge the facts from the stored stage tables."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _warehouse(options)
     if options.full_refresh:
         with warehouse.transaction() as tx:
             rebuild(tx, FACT_MODELS, run_time(options.date))
@@ -101,91 +113,139 @@ def _facts(spark: SparkSession, options: Namespace) -> None:
         _deliver(run_fact_layer(warehouse, run_time(options.date)))
 
 
-def _test(spark: SparkSession, options: Namespace) -> None:
+def _test(options: Namespace) -> None:
     """Run the data tests on the stored tables."""
-    with _warehouse(spark, options).transaction() as tx:
+    with _warehouse(options).transaction() as tx:
         results = run_tests(tx, {name: tx.read(name) for name in options.tables})
-        record_results(tx, results, run_time(options.date))
+        record_results(tx, results, datetime.now(timezone.utc))
     print("\n".join(f"{result.status:4} {result.failures:>8} {result.test.name}" for result in results))
     require_passed(results)
 
 
-def _freshness(spark: SparkSession, options: Namespace) -> None:
+def _quarantine(options: Namespace) -> None:
+    """Move the rows that fail a source test out of the stored raw tables."""
+    with _warehouse(options).transaction() as tx:
+        quarantine(tx, {name: tx.read(name) for name in RAW_TABLES.values()})
+    print("\n".join(f"{name}: {tx.row_count(name)} rows" for name in map(quarantine_table, RAW_TABLES.values())))
+
+
+def _freshness(options: Namespace) -> None:
     """Check how long ago the raw tables were loaded."""
-    snapshot = _warehouse(spark, options).snapshot()
+    snapshot = _warehouse(options).snapshot()
     report = freshness({name: snapshot.read(name) for name in RAW_TABLES.values()}, [datetime.now(timezone.utc)])
     _deliver(report)
     if not report.where(F.col("status") == ERROR).isEmpty():
         raise DataError("a raw table is out of date")
 
 
-def _watch(spark: SparkSession, options: Namespace) -> None:
+def _watch(options: Namespace) -> None:
     """Append CSV files to the raw tables as they land."""
-    watch_landing(_warehouse(spark, options), Landing(spark, options.landing), options.interval).awaitTermination()
+    watch_landing(_warehouse(options), Landing(_spark(), options.landing), options.interval).awaitTermination()
 
 
-def _follow(spark: SparkSession, options: Namespace) -> None:
+def _follow(options: Namespace) -> None:
     """Keep a live table current from the feed files that arrive in an inbox."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _warehouse(options)
     job = _FEED_JOBS.get(options.live_table) or credits.appearance_counts(warehouse.read(RAW_TABLES["titles"]))
     job.start(warehouse, options.inbox, options.interval).awaitTermination()
 
 
-def _show(spark: SparkSession, options: Namespace) -> None:
+def _tables(options: Namespace) -> None:
+    """List the stored tables with their sizes."""
+    warehouse = _warehouse(options)
+    if options.folders:
+        print("\n".join(warehouse.folders_in_use()))
+    else:
+        snapshot = warehouse.snapshot()
+        print("\n".join(f"{snapshot.row_count(name):>14} {name}" for name in sorted(snapshot.tables)))
+
+
+def _show(options: Namespace) -> None:
     """Print or export a stored table."""
-    _deliver(_warehouse(spark, options).read(options.table), options.output)
+    _deliver(_warehouse(options).read(options.table), options.output)
+
 
+def _jobs(options: Namespace) -> None:
+    """List the jobs, or describe one."""
+    if options.name:
+        print(inspect.getdoc(JOBS[options.name]))
+        return
+    for heading, jobs in JOB_GROUPS.items():
+        print(f"\n{heading}")
+        print("\n".join(f"  {job.__name__:30} {job.__doc__.splitlines()[0]}" for job in jobs))
 
-def _job(spark: SparkSession, options: Namespace) -> None:
+
+def _job(options: Namespace) -> None:
     """Run any job on a data folder."""
-    _deliver(JOBS[options.job](spark, options.data), options.output)
+    job = JOBS[options.job]
+    offered = {
+        "warehouse_dir": options.store,
+        "export_dir": options.store,
+        "times": RunTimes(options.prior_run_at, options.run_at),
+    }
+    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    _deliver(job(_spark(), options.data, **taken), options.output)
+
+
+_ARGUMENTS = {
+    "--warehouse": dict(required=True, help="folder that holds one warehouse per environment"),
+    "--env": dict(choices=ENVIRONMENTS, default=ENVIRONMENTS[0]),
+    "--landing": dict(required=True, help="folder in which the CSV files arrive"),
+    "--drop-folder": dict(action="store_true", help="that folder simply holds titles.csv and credits.csv"),
+    "--date": dict(type=date.fromisoformat, default=datetime.now(timezone.utc).date(), help="default: today in UTC"),
+    "--full-refresh": dict(action="store_true", help="rebuild instead, which drops keys that have vanished"),
+    "--tables": dict(nargs="+", choices=ALL_TABLES, default=ALL_TABLES, metavar="TABLE", help="default: all eight"),
+    "--folders": dict(action="store_true", help="list the folders that are in use instead"),
+    "--inbox": dict(required=True, help="folder with one subfolder of Parquet files per feed"),
+    "--interval": dict(help='keep running with a batch every so often, such as "5 minutes"'),
+    "--data": dict(required=True, help="folder with the input tables as <name>.parquet"),
+    "--store": dict(help="folder for what the job stores; default: a new one under spark.checkpoint.dir"),
+    "--run-at": dict(type=parse_instant, default=DEFAULT_TIMES.current, help="time of today's run"),
+    "--prior-run-at": dict(type=parse_instant, default=DEFAULT_TIMES.prior, help="time of yesterday's run"),
+    "--output": dict(help="new folder for the whole result as Parquet; default: print the first rows"),
+    "live_table": dict(choices=[*_FEED_JOBS, credits.LIVE_APPEARANCES]),
+    "table": dict(help="as listed by the tables command"),
+    "job": dict(choices=JOBS, metavar="JOB", help="as listed by the jobs command"),
+    "name": dict(nargs="?", choices=JOBS, metavar="JOB"),
+}
+_STORED = ("--warehouse", "--env")
+_DELIVERED = (*_STORED, "--landing", "--drop-folder", "--date")
+_COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
+    "daily": (_daily, _DELIVERED),
+    "gated": (_gated, _DELIVERED),
+    "load": (_load, _DELIVERED),
+    "quarantine": (_quarantine, _STORED),
+    "stage": (_stage, [*_STORED, "--date"]),
+    "facts": (_facts, [*_STORED, "--date", "--full-refresh"]),
+    "test": (_test, [*_STORED, "--tables"]),
+    "freshness": (_freshness, _STORED),
+    "watch": (_watch, [*_STORED, "--landing", "--interval"]),
+    "follow": (_follow, ["live_table", *_STORED, "--inbox", "--interval"]),
+    "tables": (_tables, [*_STORED, "--folders"]),
+    "show": (_show, ["table", *_STORED, "--output"]),
+    "jobs": (_jobs, ["name"]),
+    "job": (_job, ["job", "--data", "--store", "--run-at", "--prior-run-at", "--output"]),
+}
 
 
 def _parser() -> ArgumentParser:
-    arguments = {
-        "--warehouse": dict(required=True, help="folder that holds one warehouse per environment"),
-        "--env": dict(choices=ENVIRONMENTS, default=ENVIRONMENTS[0]),
-        "--landing": dict(required=True, help="folder in which the CSV files arrive"),
-        "--date": dict(type=date.fromisoformat, default=datetime.now(timezone.utc).date(), help="default: today in UTC"),
-        "--full-refresh": dict(action="store_true", help="rebuild instead, which drops keys that have vanished"),
-        "--tables": dict(nargs="+", choices=ALL_TABLES, default=ALL_TABLES, metavar="TABLE", help="default: all eight"),
-        "--inbox": dict(required=True, help="folder with one subfolder of Parquet files per feed"),
-        "--interval": dict(help='keep running with a batch every so often, such as "5 minutes"'),
-        "--data": dict(required=True, help="folder with the input tables as <name>.parquet"),
-        "--output": dict(help="new folder for the whole result as Parquet; default: print the first rows"),
-        "live_table": dict(choices=[*_FEED_JOBS, credits.LIVE_APPEARANCES]),
-        "table": dict(),
-        "job": dict(choices=JOBS, metavar="JOB", help=", ".join(JOBS)),
-    }
-    stored = ["--warehouse", "--env"]
-    commands: dict[Callable, list[str]] = {
-        _daily: [*stored, "--landing", "--date"],
-        _gated: [*stored, "--landing", "--date"],
-        _load: [*stored, "--landing", "--date"],
-        _stage: [*stored, "--date"],
-        _facts: [*stored, "--date", "--full-refresh"],
-        _test: [*stored, "--date", "--tables"],
-        _freshness: stored,
-        _watch: [*stored, "--landing", "--interval"],
-        _follow: ["live_table", *stored, "--inbox", "--interval"],
-        _show: ["table", *stored, "--output"],
-        _job: ["job", "--data", "--output"],
-    }
     parser = ArgumentParser(prog="reelmart", description="Daily ELT for a catalogue of films and shows.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command, names in commands.items():
-        subparser = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
+    for name, (command, arguments) in _COMMANDS.items():
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for name in names:
-            subparser.add_argument(name, **arguments[name])
+        for argument in arguments:
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("reelmart").setLevel(logging.INFO)
     try:
-        options.command(SparkSession.getActiveSession() or build_session(), options)
+        options.command(options)
     except DataError as error:
         print(error, file=sys.stderr)
         return 1

@@ -13,6 +13,10 @@ class BrokenDelivery(DataError):
     """A delivered file holds a record that is not valid CSV."""
 
 
+class MissingTable(DataError):
+    """A step needs a table that no earlier step has written."""
+
+
 class UnconvertibleNumber(DataError):
     """A number column holds text that is no number, or a number that is too large."""
 

@@ -48,6 +48,11 @@ def to_number(column: str, data_type: str) -> Column:
     return to_double(column) if data_type == "double" else to_whole(column, data_type)
 
 
+def is_unconvertible(column: str, data_type: str) -> Column:
+    """Whether a text column holds something other than spaces that :func:`to_number` cannot convert."""
+    return has_text(column) & F.isnull(to_number(column, data_type))
+
+
 @cache
 def require_number(column: str, data_type: str) -> Column:
     """Like :func:`to_number`, but text that is neither blank nor convertible fails the Spark job."""

@@ -29,3 +29,9 @@ def next_utc_midnight(time: Column | str) -> Column:
 def from_micros(micros: int) -> datetime:
     """The instant for a collected ``unix_micros`` value. Collected timestamps lose their zone."""
     return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+
+
+def parse_instant(text: str) -> datetime:
+    """A time in ISO format. One without a zone is taken as UTC."""
+    time = datetime.fromisoformat(text.strip())
+    return time.replace(tzinfo=time.tzinfo or timezone.utc)

@@ -46,11 +46,19 @@ def set_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def titles_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each title's raw text changed since yesterday."""
+    """Tell for each title id how its raw text changed between yesterday's export and today's.
+
+    ``change_kind`` is ``inserted``, ``deleted``, ``same``, ``updated`` with the ``changed_columns``, or
+    ``conflict`` where one export holds different rows for the id. Plain copies count as one version.
+    """
     prior, current = both_exports(spark, data_dir)
     return keyed_diff(prior.titles, current.titles, "id", [column for column in TITLE_COLUMNS if column != "id"])
 
 
 def credits_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned credits that came or went since yesterday."""
-    return set_diff(*[usable_credits(export.credits).select(*CREDIT_COLUMNS) for export in both_exports(spark, data_dir)])
+    """List the cleaned credits that were ``added`` or ``removed`` between yesterday's export and today's.
+
+    Applying the list to yesterday's stage table gives today's. A renamed character is one of each.
+    """
+    old, new = (usable_credits(export.credits).select(*CREDIT_COLUMNS) for export in both_exports(spark, data_dir))
+    return set_diff(old, new)

@@ -1,17 +1,21 @@
 """The feeds over time: when each version of a title held, and how far out of order rows arrive.
 
-One id may own a large part of a feed, so neither job puts an id into a single window partition.
+One id may own a large part of a feed, so no job here puts an id into a single window partition.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmart.frames import union_all
 from reelmart.functions.times import hours_between, utc_date
+from reelmart.models.facts import SHARE_TOTALS, type_totals, typed_genre_parts, with_percentages
+from reelmart.models.stage import usable_credits
 from reelmart.models.views import title_versions
-from reelmart.operators.merge import latest_per_key, union_all
-from reelmart.operators.ordered import into_bands, with_preceding
+from reelmart.operators.merge import latest_per_key
+from reelmart.operators.ordered import as_of_join, into_bands, with_preceding
+from reelmart.schemas import CREDIT_COLUMNS
 from reelmart.sources.landing import WAIT_HOURS
 from reelmart.sources.tables import FEEDS, read_table
 from reelmart.storage.scratch import checkpoint
@@ -20,7 +24,9 @@ from reelmart.storage.warehouse import Warehouse
 TRACKED_COLUMNS = ("title", "type", "genres", "age_certification")
 
 
-def validity_periods(versions: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS, bands: int | None = None) -> DataFrame:
+def validity_periods(
+    versions: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS, bands: int | None = None
+) -> DataFrame:
     """A type 2 history: per id, one numbered period for each stretch of equal ``tracked`` values.
 
     Versions are ordered by ``exported_at``; of those with the same time the greatest ``row_id`` wins.
@@ -38,6 +44,24 @@ def validity_periods(versions: DataFrame, tracked: Sequence[str] = TRACKED_COLUM
     return periods.select("id", version_no, "state.*", "valid_from", "valid_to")
 
 
+def shares_by_day(periods: DataFrame) -> DataFrame:
+    """The share fact at the end of each day that changed it. A period is counted in once, and out once."""
+    listed = typed_genre_parts(periods, "valid_from", "valid_to")
+    moves = listed.selectExpr("genre", "type", "stack(2, valid_from, 1, valid_to, -1) AS (time, sign)").dropna()
+    changes = moves.groupBy("genre", utc_date("time").alias("as_of_date")).agg(*type_totals(F.col("sign")))
+    changes = changes.where(" OR ".join(f"{total} <> 0" for total in SHARE_TOTALS))
+    # A partition holds at most one row per calendar day.
+    so_far = Window.partitionBy("genre").orderBy("as_of_date")
+    return with_percentages(changes.withColumns({total: F.sum(total).over(so_far) for total in SHARE_TOTALS}))
+
+
+def credits_in_period(credits: DataFrame, periods: DataFrame, bands: int | None = None) -> DataFrame:
+    """Each distinct dated credit, with when it was first exported and its title's period at that moment."""
+    dated = usable_credits(credits).where(F.isnotnull("exported_at"))
+    first_sent = dated.groupBy(*CREDIT_COLUMNS).agg(F.min("exported_at").alias("credited_at"))
+    return as_of_join(first_sent, periods.drop("valid_to"), ["id"], "credited_at", "valid_from", bands)
+
+
 def lateness(feeds: Mapping[str, DataFrame], bands: int | None = None) -> DataFrame:
     """Per feed and day of loading: how long rows took, and how many came after a newer row of their id."""
     rows = union_all(
@@ -65,12 +89,41 @@ def lateness(feeds: Mapping[str, DataFrame], bands: int | None = None) -> DataFr
     return delays.join(overtaken, ["table_name", "load_date"], "left").fillna({"overtaken_rows": 0})
 
 
+def _title_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validity_periods(title_versions(read_table(spark, data_dir, "title_feed")))
+
+
 def title_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the history of every title in the feed, for reports as of any moment."""
-    versions = title_versions(read_table(spark, data_dir, "title_feed"))
-    return Warehouse(spark, warehouse_dir).store("title_history", validity_periods(versions))
+    """Store the history of every title in the feed, for reports as of any moment.
+
+    One row per stretch in which a title's name, type, genres and certification stayed the same, by
+    time of export. ``valid_to`` is exclusive, and null for the current one. New scores start no period.
+    """
+    return Warehouse(spark, warehouse_dir).store("title_history", _title_periods(spark, data_dir))
+
+
+def genre_share_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the feed's films and shows per genre developed, where the share fact keeps only the present.
+
+    One row per genre and UTC day on which its totals changed, as they stood at the end of that day.
+    A genre that its last title has left gets a row of zeros without percentages.
+    """
+    return shares_by_day(_title_periods(spark, data_dir))
+
+
+def credits_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach to each credit in the feed the version of its title that held when the credit was first exported.
+
+    Counts made from these rows do not shift when a title is later renamed or moves to other genres.
+    The title's columns are null if the feed had no version of it yet. Undated credits are left out.
+    """
+    return credits_in_period(read_table(spark, data_dir, "credit_feed"), _title_periods(spark, data_dir))
 
 
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how safe it is to merge the two feeds in the order of loading."""
+    """Show per feed and UTC day of loading how late rows came, and so how safe a merge in load order is.
+
+    A row's lag runs from its export to its load, and it is late beyond six hours. It is overtaken if a
+    newer row of its id had been loaded before it, which a merge in load order would overwrite.
+    """
     return lateness({name: read_table(spark, data_dir, name) for name in FEEDS})

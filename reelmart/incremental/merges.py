@@ -1,21 +1,20 @@
 """Upserting each day's export into the stored facts. Merges replace and insert; they never delete."""
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.frames import small_frame
 from reelmart.functions.numbers import to_number
-from reelmart.models.facts import genre_details, performances, popularity, stamped
+from reelmart.models.facts import actor_appearances, actors_of, genre_details, popularity, shares_of, stamped
 from reelmart.models.lineage import ACTORS, DETAILS, POPULARITY, SCORES, SHARES, Model
 from reelmart.models.stage import clean_details, clean_scores, usable_credits
-from reelmart.operators.merge import changed_rows
+from reelmart.operators.merge import changed_rows, update_where
 from reelmart.operators.skew import lookup_join
-from reelmart.plans.builds import actors_of, shares_of
-from reelmart.plans.layers import merge_facts, merge_into, screened_popularity, stage_export
-from reelmart.schemas import CREDIT_COLUMNS, TITLE_COLUMNS, small_frame
-from reelmart.sources.tables import Export, both_exports
+from reelmart.plans.layers import merge_facts, merge_into, stage_export, write_screened_popularity
+from reelmart.schemas import CREDIT_COLUMNS, TITLE_COLUMNS
+from reelmart.sources.tables import DEFAULT_TIMES, Export, RunTimes, both_exports
 from reelmart.storage.scratch import stash
 from reelmart.storage.warehouse import Transaction, Warehouse
 
@@ -35,26 +34,31 @@ def run_fact_layer(warehouse: Warehouse, run_at: datetime) -> DataFrame:
 
 def merge_changed_popularity(tx: Transaction, run_at: datetime) -> int:
     """Write only the staged titles that are new or really differ; returns how many those were."""
-    source, _ = screened_popularity(tx, run_at)
-    if POPULARITY.name in tx:
-        source = changed_rows(tx.read(POPULARITY.name), source, POPULARITY.key)
-    return tx.patch(POPULARITY.name, source, POPULARITY.key).rows
 
+    def write_changes(source: DataFrame) -> int:
+        if POPULARITY.name in tx:
+            source = changed_rows(tx.read(POPULARITY.name), source, POPULARITY.key)
+        return tx.patch(POPULARITY.name, source, POPULARITY.key).rows
 
-def merge_recent(tx: Transaction, model: Model, source: DataFrame, run_at: datetime, within: timedelta = RECENCY) -> None:
+    written, _ = write_screened_popularity(tx, run_at, write_changes)
+    return written
+
+
+def merge_recent(
+    tx: Transaction, model: Model, source: DataFrame, run_at: datetime, within: timedelta = RECENCY
+) -> None:
     """Refresh only the keys that the stored fact updated less than ``within`` before the run.
 
     New keys never enter this way, and a key that misses one run stays behind for good.
     """
-    recent = tx.read(model.name).where(F.col("updated_at") > run_at - within)
-    merge_into(tx, model, source.join(recent, list(model.key), "left_semi"))
+    is_recent = F.col("updated_at") > run_at - within
+    tx.replace(model.name, update_where(tx.read(model.name), source, model.key, is_recent))
 
 
 def actors_as_loaded(export: Export) -> DataFrame:
     """The actors fact with each pair dated by the newest raw credit behind it."""
     credits = usable_credits(export.credits).groupBy(*CREDIT_COLUMNS).agg(F.max("loaded_at").alias("loaded_at"))
-    by_pair = performances(genre_details(export.titles), credits).groupBy(*ACTORS.key)
-    return by_pair.agg(F.sum("listings").alias("total_performances"), F.max("loaded_at").alias("updated_at"))
+    return actor_appearances(genre_details(export.titles), credits, F.max("loaded_at").alias("updated_at"))
 
 
 def id_census(titles: DataFrame) -> DataFrame:
@@ -88,67 +92,93 @@ def merge_unless_conflicting(warehouse: Warehouse, export: Export) -> DataFrame:
     return tx.read(KEY_CONFLICTS)
 
 
-def _run_both_days(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, fact: Model, run: Callable[[Transaction, Export], object]
+def popularity_fact_merge(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, times: RunTimes = DEFAULT_TIMES
 ) -> DataFrame:
+    """Merge yesterday's and then today's titles into the stored popularity fact, and return it.
+
+    One row per id, stamped with the last run that delivered it, whether or not it changed. An id that
+    an export repeats is set aside in ``popularity_fact_rejected`` and keeps its stored row, as does one
+    that has vanished.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    for export in both_exports(spark, data_dir):
+    for export in both_exports(spark, data_dir, times):
         with warehouse.transaction() as tx:
-            run(tx, export)
-    return warehouse.read(fact.name)
-
-
-def popularity_fact_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The popularity fact after merging yesterday's and today's export, repeated ids set aside."""
-
-    def run(tx: Transaction, export: Export) -> None:
-        stage_export(tx, export, [DETAILS, SCORES])
-        merge_facts(tx, export.run_at, [POPULARITY], set_aside_repeats=True)
-
-    return _run_both_days(spark, data_dir, warehouse_dir, POPULARITY, run)
+            stage_export(tx, export, [DETAILS, SCORES])
+            merge_facts(tx, export.run_at, [POPULARITY], set_aside_repeats=True)
+    return warehouse.read(POPULARITY.name)
 
 
-def popularity_changed_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Like :func:`popularity_fact_merge`, but ``updated_at`` moves only when a row's values do."""
-
-    def run(tx: Transaction, export: Export) -> None:
-        stage_export(tx, export, [DETAILS, SCORES])
-        merge_changed_popularity(tx, export.run_at)
-
-    return _run_both_days(spark, data_dir, warehouse_dir, POPULARITY, run)
+def popularity_changed_merge(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, times: RunTimes = DEFAULT_TIMES
+) -> DataFrame:
+    """Like :func:`popularity_fact_merge`, but write only the titles that are new or have changed.
 
+    Values are compared after cleaning, so another spelling of the same number or list is no change.
+    ``updated_at`` thus tells when a title last changed, and a quiet day writes next to nothing.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    for export in both_exports(spark, data_dir, times):
+        with warehouse.transaction() as tx:
+            stage_export(tx, export, [DETAILS, SCORES])
+            merge_changed_popularity(tx, export.run_at)
+    return warehouse.read(POPULARITY.name)
 
-def actors_dominating_fact_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The actors fact after merging yesterday's and today's counts."""
 
-    def run(tx: Transaction, export: Export) -> None:
-        merge_into(tx, ACTORS, actors_of(export))
+def actors_dominating_fact_merge(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, times: RunTimes = DEFAULT_TIMES
+) -> DataFrame:
+    """Merge yesterday's and then today's appearances into the stored actors fact, and return it.
 
-    return _run_both_days(spark, data_dir, warehouse_dir, ACTORS, run)
+    One row per genre and actor. A new count replaces the stored one rather than adding to it; a pair
+    that today's export lacks keeps yesterday's count and time.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    for export in both_exports(spark, data_dir, times):
+        with warehouse.transaction() as tx:
+            merge_into(tx, ACTORS, actors_of(export))
+    return warehouse.read(ACTORS.name)
 
 
-def content_type_share_fact_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The share fact after merging yesterday's and today's shares."""
+def content_type_share_fact_merge(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, times: RunTimes = DEFAULT_TIMES
+) -> DataFrame:
+    """Merge yesterday's and then today's shares into the stored share fact, and return it.
 
-    def run(tx: Transaction, export: Export) -> None:
-        merge_into(tx, SHARES, shares_of(export))
+    One row per genre. A genre that today's export lacks keeps yesterday's figures and time.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    for export in both_exports(spark, data_dir, times):
+        with warehouse.transaction() as tx:
+            merge_into(tx, SHARES, shares_of(export))
+    return warehouse.read(SHARES.name)
 
-    return _run_both_days(spark, data_dir, warehouse_dir, SHARES, run)
 
+def fact_layer_merge(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, times: RunTimes = DEFAULT_TIMES
+) -> DataFrame:
+    """Run the stage and fact layers for yesterday and today, and tell what today's merges did.
 
-def fact_layer_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run the stage and fact layers for yesterday and today, and tell what today's merges did."""
+    One row per fact: the keys that were inserted, updated (and how many of those really changed),
+    untouched, or rejected for being repeated. The three facts are published together.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    for export in both_exports(spark, data_dir):
+    for export in both_exports(spark, data_dir, times):
         with warehouse.transaction() as tx:
             stage_export(tx, export)
         report = run_fact_layer(warehouse, export.run_at)
     return report
 
 
-def actors_recent_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Yesterday's actors fact after today's counts were merged into its recently updated pairs only."""
-    prior, current = both_exports(spark, data_dir)
+def actors_recent_merge(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, times: RunTimes = DEFAULT_TIMES
+) -> DataFrame:
+    """Merge today's counts into only those pairs of yesterday's actors fact that are under a day old.
+
+    Each pair starts out dated by the newest raw credit behind it. This rule limits what a run touches,
+    but lets the fact drift from the catalogue; ``actors_affected_refresh`` does not.
+    """
+    prior, current = both_exports(spark, data_dir, times)
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.store(ACTORS.name, actors_as_loaded(prior))
     with warehouse.transaction() as tx:
@@ -156,9 +186,16 @@ def actors_recent_merge(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return tx.read(ACTORS.name)
 
 
-def merge_key_guard(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store yesterday's unambiguous titles, then offer today's export; returns the ids that refuse it."""
-    prior, current = both_exports(spark, data_dir)
+def merge_key_guard(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, times: RunTimes = DEFAULT_TIMES
+) -> DataFrame:
+    """Offer today's export to yesterday's popularity fact, and list the ids that refuse the merge.
+
+    One row per repeated id: its raw rows, the rows it would make in the fact, its distinct ``versions``
+    (1 for plain copies) and whether the fact already holds it. Any such id leaves the stored fact
+    untouched; without one the result is empty and the merge has been made.
+    """
+    prior, current = both_exports(spark, data_dir, times)
     repeated = id_census(prior.titles).where(F.col("raw_rows") > 1)
     unambiguous = lookup_join(prior.titles, repeated, ["id"], "left_anti")
     warehouse = Warehouse(spark, warehouse_dir)

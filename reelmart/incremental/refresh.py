@@ -4,18 +4,28 @@ Unlike a merge, a refresh ends equal to a full rebuild, while writing only the k
 touches. :func:`stale_rows` shows what the merges get wrong in comparison.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.frames import union_all
 from reelmart.incremental.merges import id_census
-from reelmart.models.facts import genre_details, genre_parts, stamped, type_totals, typed_genre_parts, with_percentages
+from reelmart.models.facts import (
+    actors_of,
+    genre_details,
+    genre_parts,
+    shares_of,
+    stamped,
+    type_totals,
+    typed_genre_parts,
+    with_percentages,
+)
 from reelmart.models.lineage import ACTORS, POPULARITY, SHARES, Model
 from reelmart.models.stage import named_titles, usable_credits
-from reelmart.operators.merge import count_on_both_sides, union_all
+from reelmart.operators.merge import count_on_both_sides, keys_with_changes
 from reelmart.operators.skew import lookup_join
-from reelmart.plans.builds import actors_of, shares_of
 from reelmart.schemas import ACTOR
-from reelmart.sources.tables import Export, both_exports
+from reelmart.sources.tables import DEFAULT_TIMES, Export, RunTimes, both_exports
+from reelmart.storage.scratch import stash
 from reelmart.storage.warehouse import REMOVED, Transaction, Warehouse
 
 
@@ -29,21 +39,24 @@ def refresh_shares(tx: Transaction, old: Export, new: Export) -> None:
 
 
 def performance_changes(old: Export, new: Export) -> DataFrame:
-    """The net ``change`` of each genre and actor to which some title contributes differently.
+    """The net ``change`` of each genre and actor to which some title contributes differently; it may be 0.
 
-    Only titles whose genres or cast changed are joined. The net change may be 0.
+    A first pass finds the titles whose genres or cast changed, and only their rows are shuffled.
     """
-    listings = count_on_both_sides(*[genre_parts(genre_details(export.titles), "id") for export in (old, new)])
-    acting = [usable_credits(export.credits).where(F.col("role") == ACTOR) for export in (old, new)]
-    credits = count_on_both_sides(*[rows.select("id", "name", "character") for rows in acting])
+    details = [genre_details(export.titles).select("id", "genres") for export in (old, new)]
+    acting = [
+        usable_credits(export.credits).where(F.col("role") == ACTOR).select("id", "name", "character")
+        for export in (old, new)
+    ]
+    changed_ids = stash(keys_with_changes(*details, "id").union(keys_with_changes(*acting, "id")))
+
+    listings = count_on_both_sides(*[genre_parts(rows.join(changed_ids, "id", "left_semi"), "id") for rows in details])
+    credits = count_on_both_sides(*[rows.join(changed_ids, "id", "left_semi") for rows in acting])
     casts = credits.groupBy("id", F.col("name").alias("actor_name")).agg(
         F.count_if(F.col("old_rows") > 0).alias("old_parts"), F.count_if(F.col("new_rows") > 0).alias("new_parts")
     )
-
-    changed_ids = listings.where("old_rows <> new_rows").select("id").union(casts.where("old_parts <> new_parts").select("id"))
-    changed_listings = listings.join(changed_ids.distinct(), "id")
     change = F.col("new_rows") * F.col("new_parts") - F.col("old_rows") * F.col("old_parts")
-    contributions = lookup_join(casts, changed_listings, ["id"]).where(change != 0)
+    contributions = lookup_join(casts, listings, ["id"]).where(change != 0)
     return contributions.groupBy(*ACTORS.key).agg(F.sum(change).alias("change"))
 
 
@@ -62,24 +75,29 @@ def refresh_actors(tx: Transaction, old: Export, new: Export) -> None:
 def stale_rows(old: Export, new: Export) -> DataFrame:
     """The keys that merging ``new`` over ``old`` leaves in each fact although ``new`` no longer has them."""
 
-    def left_behind(fact: Model, stored: DataFrame, rebuilt: DataFrame, count: Column) -> DataFrame:
-        return stored.join(rebuilt, list(fact.key), "left_anti").select(
-            F.lit(fact.name).alias("table_name"), F.concat_ws("|", *fact.key).alias("fact_key"), count.alias("stale_count")
-        )
+    def left_behind(fact: Model, stored: DataFrame, rebuilt: DataFrame, key_text: str, count: str) -> DataFrame:
+        stale = stored.join(rebuilt, list(fact.key), "left_anti")
+        return stale.selectExpr(f"'{fact.name}' AS table_name", f"{key_text} AS fact_key", f"{count} AS stale_count")
 
     merged_ids = id_census(old.titles).where(F.col("source_rows") == 1)
     return union_all(
         [
-            left_behind(POPULARITY, merged_ids, named_titles(new.titles).select("id").distinct(), F.col("source_rows")),
-            left_behind(ACTORS, actors_of(old), actors_of(new), F.col("total_performances")),
-            left_behind(SHARES, shares_of(old), shares_of(new), F.col("total_content")),
+            left_behind(POPULARITY, merged_ids, named_titles(new.titles).select("id").distinct(), "id", "source_rows"),
+            left_behind(ACTORS, actors_of(old), actors_of(new), "genre || '|' || actor_name", "total_performances"),
+            left_behind(SHARES, shares_of(old), shares_of(new), "genre", "total_content"),
         ]
     )
 
 
-def share_affected_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Yesterday's share fact, refreshed to today."""
-    prior, current = both_exports(spark, data_dir)
+def share_affected_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, times: RunTimes = DEFAULT_TIMES
+) -> DataFrame:
+    """Store yesterday's share fact and refresh just the genres that a title entered or left today.
+
+    The figures equal those of a rebuild, and a genre without titles is removed. Only the affected
+    genres get today's ``updated_at``.
+    """
+    prior, current = both_exports(spark, data_dir, times)
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.store(SHARES.name, shares_of(prior))
     with warehouse.transaction() as tx:
@@ -87,9 +105,16 @@ def share_affected_refresh(spark: SparkSession, data_dir: str, warehouse_dir: st
     return tx.read(SHARES.name)
 
 
-def actors_affected_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Yesterday's actors fact, refreshed to today."""
-    prior, current = both_exports(spark, data_dir)
+def actors_affected_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, times: RunTimes = DEFAULT_TIMES
+) -> DataFrame:
+    """Store yesterday's actors fact and refresh just the pairs that today's changes touch.
+
+    A pair of genre and actor is affected if some title counts for it differently, through its genres or
+    its cast. The counts equal those of a rebuild, and a pair that falls to zero is removed. Only the
+    affected pairs get today's ``updated_at``.
+    """
+    prior, current = both_exports(spark, data_dir, times)
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.store(ACTORS.name, actors_of(prior))
     with warehouse.transaction() as tx:
@@ -98,5 +123,9 @@ def actors_affected_refresh(spark: SparkSession, data_dir: str, warehouse_dir: s
 
 
 def stale_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows of yesterday that survive today's merges but not a rebuild."""
+    """List yesterday's fact rows that survive today's merges but would not survive a rebuild.
+
+    Merges never delete, so these rows pile up; the list tells when a full refresh is due. Each row
+    names the fact, the key as text, and the titles or performances that it still counts.
+    """
     return stale_rows(*both_exports(spark, data_dir))

@@ -1,6 +1,16 @@
 """What the merges, refreshes, diffs and histories return, in plain DuckDB SQL."""
 
-from reelmart.models.sql import BOTH_DAYS_MODELS, SHARE_FIGURES, TITLE_TEXT, TITLE_VERSIONS, TODAY, YESTERDAY, parts, upper
+from reelmart.models.sql import (
+    BOTH_DAYS_MODELS,
+    PERCENTAGES,
+    SHARE_FIGURES,
+    TITLE_TEXT,
+    TITLE_VERSIONS,
+    TODAY,
+    YESTERDAY,
+    parts,
+    upper,
+)
 from reelmart.schemas import TITLE_COLUMNS
 
 _MERGE_SOURCES = f"""{BOTH_DAYS_MODELS},
@@ -106,10 +116,13 @@ UNION ALL
 SELECT 'content_type_share_fact', genre, max(total_content) FROM shares GROUP BY genre HAVING max(run_at) = {YESTERDAY}
 """
 
-_DIFFERING = ", ".join(f"CASE WHEN o.v.{column} IS DISTINCT FROM n.v.{column} THEN '{column}' END" for column in TITLE_COLUMNS)
+_DIFFERING = ", ".join(
+    f"CASE WHEN o.v.{column} IS DISTINCT FROM n.v.{column} THEN '{column}' END" for column in TITLE_COLUMNS
+)
 
 TITLES_SNAPSHOT_DIFF = f"""
-WITH o AS (SELECT id, count(*) AS k, any_value(v) AS v FROM (SELECT DISTINCT {TITLE_TEXT} FROM titles_prior) v GROUP BY id),
+WITH
+o AS (SELECT id, count(*) AS k, any_value(v) AS v FROM (SELECT DISTINCT {TITLE_TEXT} FROM titles_prior) v GROUP BY id),
 n AS (SELECT id, count(*) AS k, any_value(v) AS v FROM (SELECT DISTINCT {TITLE_TEXT} FROM titles_raw) v GROUP BY id),
 compared AS (
     SELECT id, coalesce(o.k, 0) AS old_versions, coalesce(n.k, 0) AS new_versions,
@@ -142,6 +155,37 @@ SELECT id, (row_number() OVER timeline)::INTEGER AS version_no, title, type, gen
 FROM starts WINDOW timeline AS (PARTITION BY id ORDER BY exported_at)
 """
 
+GENRE_SHARE_HISTORY = f"""
+WITH listed AS (
+    SELECT type, unnest({parts("genres")}) AS genre, make_timestamp(epoch_us(valid_from))::DATE AS first_day,
+        make_timestamp(epoch_us(valid_to))::DATE AS end_day
+    FROM ({TITLE_HISTORY}) WHERE type IS NOT NULL
+),
+days AS (SELECT DISTINCT genre, unnest([first_day, coalesce(end_day, first_day)]) AS as_of_date FROM listed),
+totals AS (
+    SELECT days.genre, as_of_date, count(*) FILTER (type = 'MOVIE') AS total_movies,
+        count(*) FILTER (type = 'SHOW') AS total_shows, count(type) AS total_content
+    FROM days LEFT JOIN listed
+        ON days.genre = listed.genre AND first_day <= as_of_date AND (end_day IS NULL OR as_of_date < end_day)
+    GROUP BY ALL
+)
+SELECT *, {PERCENTAGES} FROM totals
+QUALIFY [total_movies, total_shows, total_content]
+    <> lag([total_movies, total_shows, total_content], 1, [0, 0, 0]) OVER (PARTITION BY genre ORDER BY as_of_date)
+"""
+
+CREDITS_AS_OF = f"""
+WITH first_sent AS (
+    SELECT id, {upper("name")} AS name, role, character, min(exported_at) AS credited_at
+    FROM credit_feed
+    WHERE id IS NOT NULL AND name IS NOT NULL AND role IN ('ACTOR', 'DIRECTOR') AND exported_at IS NOT NULL
+    GROUP BY ALL
+)
+SELECT first_sent.*, version_no, title, type, genres, age_certification, valid_from
+FROM first_sent LEFT JOIN ({TITLE_HISTORY}) periods
+    ON first_sent.id = periods.id AND valid_from <= credited_at AND (valid_to IS NULL OR credited_at < valid_to)
+"""
+
 LATE_ROWS_REPORT = """
 WITH feeds AS (
     SELECT 'title_feed' AS table_name, id, exported_at, loaded_at FROM title_feed

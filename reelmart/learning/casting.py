@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from reelmart.models.stage import named_titles
 from reelmart.models.views import credited_people, per_genre
-from reelmart.operators.graph import commonest_label, propagate_labels
-from reelmart.operators.merge import union_all
+from reelmart.operators.graph import propagate_labels
 from reelmart.operators.ordered import into_bands, with_preceding
 from reelmart.operators.skew import lookup_join, salted_join
 from reelmart.schemas import ACTOR, DIRECTOR
@@ -24,7 +23,7 @@ from reelmart.sources.tables import current_export
 from reelmart.storage.scratch import checkpoint
 
 SUGGESTIONS = 10
-CIRCLE_ROUNDS = 6
+CIRCLE_ITERATIONS = 6
 # Every pool counts this many titles more than it has, so that a tiny pool is weak evidence.
 PRIOR_TITLES = 10
 PLACES_PER_PAGE = 64
@@ -32,15 +31,12 @@ DIRECTORS_PER_SLICE = 10_000
 
 
 def title_pools(titles: DataFrame, credits: DataFrame) -> DataFrame:
-    """Each credited title's ``id`` with every ``pool`` that it belongs to."""
-    links = credits.select(F.col("name").alias("member"), F.col("id").alias("group")).distinct()
-    votes = lookup_join(links, propagate_labels(links, CIRCLE_ROUNDS), ["member"])
-    circles = commonest_label(votes, "group").toDF("id", "circle")
-    own_pools = F.array(F.concat(F.lit("circle of "), "circle"), F.lit("catalogue"))
+    """Each credited title's ``id`` with every ``pool`` that it belongs to. A circle is called after a title."""
+    links = credits.select(F.col("id").alias("member"), F.col("name").alias("group")).distinct()
+    circles = propagate_labels(links, CIRCLE_ITERATIONS).toDF("id", "circle")
     genres = per_genre(named_titles(titles), "id").distinct().join(circles, "id", "left_semi")
-    return union_all(
-        [circles.select("id", F.explode(own_pools).alias("pool")), genres.select("id", F.concat(F.lit("genre "), "genre").alias("pool"))]
-    )
+    own_pools = circles.selectExpr("id", "explode(array('circle of ' || circle, 'catalogue')) AS pool")
+    return own_pools.union(genres.selectExpr("id", "'genre ' || genre"))
 
 
 def _ranked_actors(acting: DataFrame, pools: DataFrame) -> DataFrame:
@@ -80,14 +76,21 @@ def recommend_actors(titles: DataFrame, credits: DataFrame, suggestions: int = S
     read = salted_join(wanted, pages, ["pool", "page"], rows_per_slice=DIRECTORS_PER_SLICE)
     chance = F.struct((F.col("leaning") * F.col("presence")).alias("score"), F.col("pool").alias("reason"))
     pair = ["director_name", "actor_name"]
-    candidates = read.where("ahead < depth AND actor_name <> director_name").groupBy(pair).agg(F.max(chance).alias("best"))
+    offers = read.where("ahead < depth AND actor_name <> director_name")
+    candidates = offers.groupBy(pair).agg(F.max(chance).alias("best"))
 
     new = candidates.join(directing.join(acting, "id"), pair, "left_anti")
     place = F.row_number().over(Window.partitionBy("director_name").orderBy(F.desc("best.score"), "actor_name"))
-    return new.select("director_name", place.alias("place"), "actor_name", "best.*").where(F.col("place") <= suggestions)
+    placed = new.select("director_name", place.alias("place"), "actor_name", "best.*")
+    return placed.where(F.col("place") <= suggestions)
 
 
 def casting_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten actors for each of today's directors to consider."""
+    """Suggest to each of today's directors ten actors with whom they have not worked yet.
+
+    One row per director and ``place``. ``score`` estimates the actor's chance of being in the
+    director's next title, and ``reason`` names the circle of collaborators, or the genre, that it stems
+    from.
+    """
     export = current_export(spark, data_dir)
     return recommend_actors(export.titles, export.credits)

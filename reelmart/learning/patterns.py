@@ -3,7 +3,7 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +28,9 @@ SEGMENT_CENTRES = "segment_centres"
 SEEDS = (1, 2)
 
 
-def genre_rules(titles: DataFrame, min_support: Fraction = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def genre_rules(
+    titles: DataFrame, min_support: Fraction = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """The rules "titles with these genres also have that one" that are frequent and reliable enough."""
     listed = checkpoint(per_genre(named_titles(titles), "id").distinct())
     basket_count = listed.select("id").distinct().count()
@@ -61,36 +63,49 @@ def standard_points(titles: DataFrame) -> DataFrame:
         "reach": F.log1p(measured("imdb_votes")),
         "popularity": F.log1p(measured("tmdb_popularity")),
     }
-    points = checkpoint(unambiguous_titles(titles).select("id", *[value.alias(axis) for axis, value in axes.items()]))
-    points = points.dropna()
+    points = checkpoint(unambiguous_titles(titles).withColumns(axes).select("id", *axes)).dropna()
     moments = points.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
-    scaled = {axis: (F.col(axis) - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments)}
+    scaled = {
+        axis: (F.col(axis) - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments)
+    }
     return points.withColumns(scaled)
 
 
+def _tightest_fit(points: DataFrame, segments: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, predictionCol="segment").fit(points)
+
+    return min(concurrently(points.sparkSession, fit, SEEDS).values(), key=lambda model: model.summary.trainingCost)
+
+
 def segment_titles(tx: Transaction, titles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Group the titles by k-means, store each segment's centre and size, and give each title's distance."""
     points, size = counted_checkpoint(standard_points(titles))
     axes = points.columns[1:]
     points = points.withColumn("features", array_to_vector(F.array(*axes)))
-    if size:
-        fits = concurrently(tx.spark, lambda seed: KMeans(k=segments, seed=seed, predictionCol="segment").fit(points), SEEDS)
-        assigned = min(fits.values(), key=lambda model: model.summary.trainingCost).transform(points)
-    else:
-        assigned = points.withColumn("segment", F.lit(0))
+    assigned = _tightest_fit(points, segments).transform(points) if size else points.withColumn("segment", F.lit(0))
 
     means = [F.avg(axis).alias(f"mean_{axis}") for axis in axes]
     tx.replace(SEGMENT_CENTRES, assigned.groupBy("segment").agg(F.count("*").alias("titles"), *means))
     distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in axes))
-    return assigned.join(F.broadcast(tx.read(SEGMENT_CENTRES)), "segment").select("id", "segment", distance.alias("distance"))
+    beside_centre = assigned.join(F.broadcast(tx.read(SEGMENT_CENTRES)), "segment")
+    return beside_centre.select("id", "segment", distance.alias("distance"))
 
 
 def genre_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules from today's genre lists, by which a missing genre can be suggested."""
+    """Mine today's genre lists for rules by which a missing genre can be suggested.
+
+    A rule says that titles with all genres of the ``antecedent`` also have the ``consequent``. It is
+    listed if it covers half a percent of all titles with genres and holds at least half the time.
+    """
     return genre_rules(read_table(spark, data_dir, "titles_raw"))
 
 
 def title_segments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Today's titles in eight segments of similar rating, length, reach and popularity."""
+    """Group today's titles into eight segments of similar rating, length, reach and popularity.
+
+    One row per title that has all four figures, with its segment and its distance from that segment's
+    centre in standard deviations. The centres and sizes are stored in ``segment_centres``.
+    """
     with Warehouse(spark, warehouse_dir).transaction() as tx:
         return segment_titles(tx, read_table(spark, data_dir, "titles_raw"))

@@ -102,7 +102,8 @@ def predict_genres(tx: Transaction, titles: DataFrame) -> DataFrame:
         rows = fit_and_store(tx, GENRE_MODEL, stages, labelled(examples, "genre", labels)).transform(rows)
     else:
         rows = rows.withColumn("predicted_genre", F.lit(None).cast("string"))
-    tx.replace(GENRE_MODEL, rows.select("id", "held_out", (F.size("genres") > 0).alias("has_genres"), "predicted_genre", "genres"))
+    has_genres = (F.size("genres") > 0).alias("has_genres")
+    tx.replace(GENRE_MODEL, rows.select("id", "held_out", has_genres, "predicted_genre", "genres"))
 
     scored = tx.read(GENRE_MODEL)
     if labels:
@@ -121,7 +122,8 @@ def predict_certifications(tx: Transaction, titles: DataFrame) -> DataFrame:
     if len(labels) > 1:
         regression = LogisticRegression(family="multinomial", regParam=0.01, maxIter=20)
         stages = [*_feature_stages(), regression, label_decoder(labels, "predicted_certification")]
-        rows = fit_and_store(tx, CERTIFICATION_MODEL, stages, labelled(examples, "age_certification", labels)).transform(rows)
+        model = fit_and_store(tx, CERTIFICATION_MODEL, stages, labelled(examples, "age_certification", labels))
+        rows = model.transform(rows)
     else:
         rows = rows.withColumn("predicted_certification", commonest)
     tx.replace(CERTIFICATION_MODEL, rows.select("id", "held_out", "age_certification", "predicted_certification"))
@@ -133,18 +135,30 @@ def predict_certifications(tx: Transaction, titles: DataFrame) -> DataFrame:
 
 
 def imdb_score_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """A predicted score for each of today's titles, so that unrated ones can be placed too."""
+    """Predict a score for each of today's titles, so that unrated ones can be placed too.
+
+    The model learns from the other site's score, votes, popularity, runtime, year, type and genres. One
+    row per id that occurs once, with its own score and the prediction, which lies from 0 to 10.
+    """
     with Warehouse(spark, warehouse_dir).transaction() as tx:
         return predict_scores(tx, read_table(spark, data_dir, "titles_raw"))
 
 
 def genre_tagger(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """A predicted genre for each of today's described titles, above all for those that list none."""
+    """Predict a genre from the description of each of today's titles, above all for those that list none.
+
+    One row per described id that occurs once. Where ``has_genres`` is false, the prediction is a
+    proposal.
+    """
     with Warehouse(spark, warehouse_dir).transaction() as tx:
         return predict_genres(tx, read_table(spark, data_dir, "titles_raw"))
 
 
 def age_certification_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """A predicted age certification for each of today's titles, beside its own if it has one."""
+    """Propose an age certification for each of today's titles, since many are delivered without one.
+
+    The model learns from type, genres and the title's figures. One row per id that occurs once, with
+    its own certification, if any, beside the prediction.
+    """
     with Warehouse(spark, warehouse_dir).transaction() as tx:
         return predict_certifications(tx, read_table(spark, data_dir, "titles_raw"))

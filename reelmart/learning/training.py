@@ -47,7 +47,9 @@ def stored_model(snapshot: Snapshot, name: str) -> PipelineModel:
     return PipelineModel.load(str(snapshot.warehouse.root / snapshot.progress[f"model:{name}"]))
 
 
-def fit_and_store(tx: Transaction, name: str, stages: Sequence[Estimator | Transformer], rows: DataFrame) -> PipelineModel:
+def fit_and_store(
+    tx: Transaction, name: str, stages: Sequence[Estimator | Transformer], rows: DataFrame
+) -> PipelineModel:
     """Fit a model, store it as part of the transaction, and return it as read back."""
     folder = f"_models/{name}/{uuid4().hex}"
     Pipeline(stages=list(stages)).fit(rows).save(str(tx.warehouse.root / folder))

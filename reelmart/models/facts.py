@@ -8,13 +8,21 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.frames import COPIES
 from reelmart.functions.numbers import percent
 from reelmart.functions.text import clean_list, list_parts
-from reelmart.models.stage import named_titles
+from reelmart.models.stage import clean_credits, named_titles
 from reelmart.operators.merge import count_on_both_sides
+from reelmart.operators.skew import lookup_join, salted_join
 from reelmart.schemas import ACTOR, MOVIE, SHOW
+from reelmart.sources.tables import Export
 
+# The name comes first because merges sort by this key, and a sort is slow on a first column of few values.
+APPEARANCE_KEY = ("actor_name", "genre")
 SHARE_TOTALS = ("total_movies", "total_shows", "total_content")
+
+# A repeated id multiplies rows in the popularity join, so it is sliced much finer than an ordinary hot key.
+DETAILS_PER_SLICE = 500
 _POPULARITY_DETAILS = ("title", "type", "description", "release_year", "genres", "runtime_minutes", "age_certification")
 
 
@@ -43,6 +51,24 @@ def popularity(details: DataFrame, scores: DataFrame) -> DataFrame:
     return details.select("id", *_POPULARITY_DETAILS).join(scores, "id", "left")
 
 
+def spread_popularity(details: DataFrame, scores: DataFrame) -> DataFrame:
+    """:func:`popularity` for stored stage tables that may repeat an id, whose pairs many tasks then share."""
+    # Its position in the scan lets even exact copies of a row land in different slices.
+    numbered = details.select("id", *_POPULARITY_DETAILS, F.monotonically_increasing_id().alias("_position"))
+    return salted_join(numbered, scores, ["id"], "left", DETAILS_PER_SLICE).drop("_position")
+
+
+def popularity_sides(details: DataFrame, scores: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The details and the scores of :func:`popularity` unjoined, each with its number of ``COPIES`` in it."""
+
+    def rows_per_id(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(F.count("*").alias(COPIES))
+
+    details = details.select("id", *_POPULARITY_DETAILS)
+    weighted_details = lookup_join(details, rows_per_id(scores), ["id"], "left").fillna({COPIES: 1})
+    return weighted_details, lookup_join(scores, rows_per_id(details), ["id"])
+
+
 def repeated_title_ids(details: DataFrame, scores: DataFrame) -> DataFrame:
     """The ids that either stage table repeats, and the ``source_rows`` that :func:`popularity` would give them.
 
@@ -62,10 +88,11 @@ def performances(details: DataFrame, credits: DataFrame) -> DataFrame:
     return acting.join(genre_listings(details), "id")
 
 
-def actor_appearances(details: DataFrame, credits: DataFrame) -> DataFrame:
-    """How often each actor appears in each genre."""
-    by_pair = performances(details, credits).groupBy("genre", "actor_name")
-    return by_pair.agg(F.sum("listings").alias("total_performances"))
+def actor_appearances(details: DataFrame, credits: DataFrame, *figures: Column) -> DataFrame:
+    """How often each actor appears in each genre, with any further aggregates over the credits behind that."""
+    by_pair = performances(details, credits).groupBy(*APPEARANCE_KEY)
+    counted = by_pair.agg(F.sum("listings").alias("total_performances"), *figures)
+    return counted.select("genre", "actor_name", *counted.columns[len(APPEARANCE_KEY) :])
 
 
 def type_totals(weight: Column) -> list[Column]:
@@ -88,3 +115,13 @@ def typed_genre_parts(details: DataFrame, *columns: str) -> DataFrame:
 def type_shares(details: DataFrame) -> DataFrame:
     """Films against shows in each genre."""
     return with_percentages(typed_genre_parts(details).groupBy("genre").agg(*type_totals(F.lit(1))))
+
+
+def actors_of(export: Export) -> DataFrame:
+    """The actors fact of one export, without storing stage tables on the way."""
+    return stamped(actor_appearances(genre_details(export.titles), clean_credits(export.credits)), export.run_at)
+
+
+def shares_of(export: Export) -> DataFrame:
+    """The share fact of one export, without storing stage tables on the way."""
+    return stamped(type_shares(genre_details(export.titles)), export.run_at)

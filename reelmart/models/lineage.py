@@ -1,4 +1,7 @@
-"""Which tables there are, what each is built from, and by which key a fact is merged."""
+"""Which tables there are, what each is built from, and by which key a fact is merged.
+
+To add a model, declare it here and list it in its layer. The daily run and the gated build then write it.
+"""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -32,8 +35,8 @@ DETAILS = Model("show_details_stage", ("titles_raw",), stage.clean_details)
 CREDITS = Model("credits_stage", ("credits_raw",), lambda credits, run_at: stage.clean_credits(credits))
 SCORES = Model("scores_votes_stage", ("titles_raw",), lambda titles, run_at: stage.clean_scores(titles))
 
-POPULARITY = _fact("popularity_fact", (DETAILS, SCORES), facts.popularity, key=("id",))
-ACTORS = _fact("actors_dominating_fact", (DETAILS, CREDITS), facts.actor_appearances, key=("genre", "actor_name"))
+POPULARITY = _fact("popularity_fact", (DETAILS, SCORES), facts.spread_popularity, key=("id",))
+ACTORS = _fact("actors_dominating_fact", (DETAILS, CREDITS), facts.actor_appearances, key=facts.APPEARANCE_KEY)
 SHARES = _fact("content_type_share_fact", (DETAILS,), facts.type_shares, key=("genre",))
 
 STAGE_MODELS = (DETAILS, CREDITS, SCORES)

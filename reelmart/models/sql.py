@@ -51,8 +51,8 @@ def limited(value: str, low: int, high: int) -> str:
     return f"(CASE WHEN {value} BETWEEN {low} AND {high} THEN {value} END)"
 
 
-PERCENTAGES = """((2000 * total_movies + total_content) // (2 * total_content))::DOUBLE / 10 AS movie_pct,
-        ((2000 * total_shows + total_content) // (2 * total_content))::DOUBLE / 10 AS show_pct"""
+PERCENTAGES = """((2000 * total_movies + total_content) // nullif(2 * total_content, 0))::DOUBLE / 10 AS movie_pct,
+        ((2000 * total_shows + total_content) // nullif(2 * total_content, 0))::DOUBLE / 10 AS show_pct"""
 
 SHARE_FIGURES = f"""count(*) FILTER (type = 'MOVIE') AS total_movies, count(*) FILTER (type = 'SHOW') AS total_shows,
         count(*) AS total_content, {PERCENTAGES}"""

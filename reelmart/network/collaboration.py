@@ -1,4 +1,7 @@
-"""The network that shared titles make of actors and directors."""
+"""The network that shared titles make of actors and directors.
+
+People are known by their normalised name, and a title by its id, whether or not the export lists it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +11,10 @@ from reelmart.operators.graph import components, distances, page_rank, propagate
 from reelmart.operators.skew import lookup_join
 from reelmart.schemas import ACTOR
 from reelmart.sources.tables import read_table
-from reelmart.storage.scratch import checkpoint
 
-INFLUENCE_ROUNDS = 20
+INFLUENCE_ITERATIONS = 20
 DAMPING = 0.85
-COMMUNITY_ROUNDS = 10
+COMMUNITY_ITERATIONS = 10
 
 
 def people_in_titles(credits: DataFrame, role: str | None = None) -> DataFrame:
@@ -20,56 +22,46 @@ def people_in_titles(credits: DataFrame, role: str | None = None) -> DataFrame:
     return title_links(credits, role).withColumnsRenamed({"name": "member", "id": "group"})
 
 
-def connected_people(credits: DataFrame) -> DataFrame:
-    """Each person's component, named after its first member, with its numbers of people and titles."""
-    links = people_in_titles(credits)
-    people = components(links)
-    # All of a title's people are in one component, so any one of them can carry it into the count.
-    carried = links.groupBy("group").agg(F.min("member").alias("member")).groupBy("member").count()
-    titles = people.join(carried, "member").groupBy("component").agg(F.sum("count").alias("component_titles"))
-    return lookup_join(people, titles, ["component"]).select(
-        F.col("member").alias("person_name"), "component", F.col("size").alias("component_people"), "component_titles"
-    )
-
-
-def influence(credits: DataFrame, rounds: int = INFLUENCE_ROUNDS) -> DataFrame:
-    """Each actor's PageRank on a walk from actors to their titles and on to those titles' actors."""
-    return page_rank(people_in_titles(credits, ACTOR), rounds, DAMPING).toDF("actor_name", "titles", "influence")
-
-
-def separation(credits: DataFrame) -> DataFrame:
-    """Each actor's distance in shared titles from the actor with most titles; null if there is no way."""
-    links = people_in_titles(credits, ACTOR)
-    actors = checkpoint(links.groupBy("member").count())
-    origin = F.lit(actors.agg(F.min(F.struct(-F.col("count"), "member"))["member"]).first()[0]).cast("string")
-    reached = distances(links, actors.where(F.col("member") == origin))
-    return actors.join(reached, "member", "left").select(
-        F.col("member").alias("actor_name"), origin.alias("origin"), F.col("steps").alias("separation")
-    )
-
-
-def communities(credits: DataFrame, rounds: int = COMMUNITY_ROUNDS) -> DataFrame:
+def communities(credits: DataFrame, iterations: int = COMMUNITY_ITERATIONS) -> DataFrame:
     """Each person's community as found by label propagation, and its size."""
-    labelled = propagate_labels(people_in_titles(credits), rounds).toDF("person_name", "community")
+    labelled = propagate_labels(people_in_titles(credits), iterations).toDF("person_name", "community")
     sizes = labelled.groupBy("community").agg(F.count("*").alias("community_size"))
     return lookup_join(labelled, sizes, ["community"]).select("person_name", "community", "community_size")
 
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The separate worlds into which today's people fall."""
-    return connected_people(read_table(spark, data_dir, "credits_raw"))
+    """Split today's actors and directors into groups that no shared title connects.
+
+    One row per person, with their component (called after its alphabetically first person) and its
+    numbers of people and titles. Small components are productions cut off from the rest of the trade.
+    """
+    links = people_in_titles(read_table(spark, data_dir, "credits_raw"))
+    return components(links).toDF("person_name", "component", "component_people", "component_titles")
 
 
 def actor_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each of today's actors is."""
-    return influence(read_table(spark, data_dir, "credits_raw"))
+    """Score how central each of today's actors is, which a plain count of titles does not show.
+
+    ``influence`` is PageRank after 20 iterations, on a walk from an actor to one of their titles and
+    on to one of its actors. It averages 1, and grows with well-connected fellow actors.
+    """
+    links = people_in_titles(read_table(spark, data_dir, "credits_raw"), ACTOR)
+    return page_rank(links, INFLUENCE_ITERATIONS, DAMPING).toDF("actor_name", "titles", "influence")
 
 
 def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each of today's actors is from the busiest one."""
-    return separation(read_table(spark, data_dir, "credits_raw"))
+    """Count the shared titles that separate each of today's actors from the one with most titles.
+
+    That actor is the ``origin`` and has ``separation`` 0; it is null for those whom no chain reaches.
+    """
+    links = people_in_titles(read_table(spark, data_dir, "credits_raw"), ACTOR)
+    return distances(links).toDF("actor_name", "origin", "separation")
 
 
 def collaboration_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The circles in which today's people mostly work."""
+    """Find the circles of actors and directors who mostly work with each other.
+
+    Ten times over, each title takes the commonest label of its people and each person that of their
+    titles. One row per person, with the label they end on (a person's name) and how many share it.
+    """
     return communities(read_table(spark, data_dir, "credits_raw"))

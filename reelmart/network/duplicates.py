@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.numbers import to_double
 from reelmart.functions.text import blank_to_null
 from reelmart.operators.graph import components
+from reelmart.operators.skew import lookup_join
 from reelmart.sources.tables import read_table
 
 
@@ -18,13 +19,19 @@ def same_works(titles: DataFrame) -> DataFrame:
     site_key = F.concat(F.lit("site:"), blank_to_null("imdb_id"))
 
     identified = titles.where(F.isnotnull("id"))
-    links = identified.select(F.col("id").alias("member"), F.explode(F.array(work, site_key)).alias("group"))
-    clusters = components(links.dropna().distinct()).withColumnRenamed("member", "id")
-    return identified.select("id").distinct().join(clusters, "id", "left").select(
-        "id", F.coalesce("component", "id").alias("cluster_id"), F.coalesce("size", F.lit(1)).alias("cluster_size")
-    )
+    marks = identified.select(F.col("id").alias("member"), F.explode(F.array(work, site_key)).alias("group"))
+    links = marks.dropna().distinct()
+    # Nearly all marks belong to a single id. Without them the graph is a small fraction of the table.
+    shared_marks = links.groupBy("group").count().where(F.col("count") > 1)
+    clusters = components(lookup_join(links, shared_marks, ["group"], "left_semi")).withColumnRenamed("member", "id")
+    clustered = identified.select("id").distinct().join(clusters, "id", "left")
+    return clustered.selectExpr("id", "coalesce(component, id) AS cluster_id", "coalesce(members, 1) AS cluster_size")
 
 
 def duplicate_title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of today's ids are one work, and so count more than once in the facts."""
+    """Group today's ids that are one work, and so count more than once in the facts.
+
+    Two ids belong together if they share an ``imdb_id``, or agree in title, type and release year, or
+    are joined by a chain of such matches. One row per id, with its cluster's first id and its size.
+    """
     return same_works(read_table(spark, data_dir, "titles_raw"))

@@ -60,20 +60,35 @@ def spelling_variants(credits: DataFrame) -> DataFrame:
 
 
 def costar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network of actors who keep appearing together in today's credits."""
+    """List every pair of today's actors with at least two titles in common.
+
+    ``overlap`` is the share of the titles with either actor that have both, so it is 1 for two who
+    never work apart.
+    """
     return costars(read_table(spark, data_dir, "credits_raw"))
 
 
 def actor_director_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each director's regular actors in today's credits."""
+    """List each of today's directors with the actors whom they have cast at least twice.
+
+    ``director_share`` is the share of the director's titles in which the actor appears.
+    """
     return regulars(read_table(spark, data_dir, "credits_raw"))
 
 
 def similar_cast_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely sequels and relistings, found by their casts in today's credits."""
+    """Find likely sequels and relistings: all pairs of today's titles with largely the same cast.
+
+    A pair shares at least two actors, and ``similarity``, their share of both casts together, is at
+    least one half.
+    """
     return similar_casts(read_table(spark, data_dir, "credits_raw"))
 
 
 def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely misspellings, which split one person's count in the actors fact."""
+    """Find likely misspellings, which split one person's count in the actors fact.
+
+    One row per pair of today's names that differ by one inserted, dropped or replaced character, with
+    each name's titles. ``same_person`` says that the supplier has one person number under both.
+    """
     return spelling_variants(read_table(spark, data_dir, "credits_raw"))

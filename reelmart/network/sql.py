@@ -76,7 +76,8 @@ WITH RECURSIVE marks AS (
 links AS (
     SELECT id AS node, ['id', id] AS hub FROM marks
     UNION ALL SELECT id, ['site', site] FROM marks WHERE site <> ''
-    UNION ALL SELECT id, [title, type, year::VARCHAR] FROM marks WHERE title <> '' AND type IS NOT NULL AND year IS NOT NULL
+    UNION ALL SELECT id, [title, type, year::VARCHAR] FROM marks
+    WHERE title <> '' AND type IS NOT NULL AND year IS NOT NULL
 ),
 {_SMALLEST_CONNECTED}
 SELECT node AS id, label AS cluster_id, count(*) OVER (PARTITION BY label) AS cluster_size FROM labels
@@ -84,14 +85,14 @@ SELECT node AS id, label AS cluster_id, count(*) OVER (PARTITION BY label) AS cl
 
 ACTOR_INFLUENCE_RANK = f"""
 WITH RECURSIVE {VIEWS},
-rounds (done, name, titles, score) AS (
+iterations (done, name, titles, score) AS (
     SELECT 0, name, count(*), 1::DOUBLE FROM acting GROUP BY name
     UNION ALL
     SELECT done + 1, name, titles, 0.15 + 0.85 * sum(received)
-    FROM (SELECT *, avg(score / titles) OVER (PARTITION BY id) AS received FROM rounds JOIN acting USING (name))
+    FROM (SELECT *, avg(score / titles) OVER (PARTITION BY id) AS received FROM iterations JOIN acting USING (name))
     WHERE done < 20 GROUP BY done, name, titles
 )
-SELECT name AS actor_name, titles, score AS influence FROM rounds WHERE done = 20
+SELECT name AS actor_name, titles, score AS influence FROM iterations WHERE done = 20
 """
 
 DEGREES_OF_SEPARATION = f"""
@@ -111,17 +112,17 @@ FROM (SELECT DISTINCT name FROM acting) LEFT JOIN reached USING (name)
 COLLABORATION_COMMUNITIES = f"""
 WITH RECURSIVE {VIEWS},
 links AS (SELECT DISTINCT name, id FROM people),
-rounds (done, name, label) AS (
+iterations (done, name, label) AS (
     SELECT DISTINCT 0, name, name FROM links
     UNION ALL
     SELECT done + 1, name, label
     FROM (
-        SELECT done, id, label FROM rounds JOIN links USING (name) GROUP BY done, id, label
+        SELECT done, id, label FROM iterations JOIN links USING (name) GROUP BY done, id, label
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY count(*) DESC, label) = 1
     ) JOIN links USING (id)
     WHERE done < 10 GROUP BY done, name, label
     QUALIFY row_number() OVER (PARTITION BY name ORDER BY count(*) DESC, label) = 1
 )
 SELECT name AS person_name, label AS community, count(*) OVER (PARTITION BY label) AS community_size
-FROM rounds WHERE done = 10
+FROM iterations WHERE done = 10
 """

@@ -14,10 +14,13 @@ def one_edit_pairs(rows: DataFrame, column: str) -> DataFrame:
     text, gap = F.col(column), F.col("gap")
     whole = gap == 0
     rest = F.when(whole, text).otherwise(F.overlay(text, F.lit(""), gap, F.lit(1)))
-    listings = rows.select(text, F.xxhash64(text).alias("text_hash"), F.explode(F.sequence(F.lit(0), F.length(text))).alias("gap"))
-    listings = listings.select(F.xxhash64(rest).alias("rest"), "gap", "text_hash")
+    positions = F.sequence(F.lit(0), F.length(text))
+    gaps = rows.select(text, F.xxhash64(text).alias("text_hash"), F.explode(positions).alias("gap"))
+    listings = gaps.select(F.xxhash64(rest).alias("rest"), "gap", "text_hash")
 
-    meetings = listings.toDF("rest", "gap_a", "hash_a").join(listings.toDF("rest", "gap_b", "hash_b").hint("merge"), "rest")
+    # The planner does not know how much the listings outnumber the texts, and might broadcast them.
+    listings = listings.hint("merge")
+    meetings = listings.toDF("rest", "gap_a", "hash_a").join(listings.toDF("rest", "gap_b", "hash_b"), "rest")
     replaced = (F.col("gap_a") == F.col("gap_b")) & (F.col("hash_a") < F.col("hash_b"))
     inserted = (F.col("gap_a") == 0) & (F.col("gap_b") > 0)
     candidates = meetings.where(replaced | inserted).select("hash_a", "hash_b").distinct()

@@ -1,160 +1,140 @@
-"""Graph algorithms over distinct links between a ``member`` and a ``group``.
+"""PageRank, label propagation, distances and components over the links described in :mod:`.links`."""
 
-Members are neighbours if they share a group, but those pairs are never listed. Values travel from
-members to groups and back, so a step costs one row per link however large a group is.
-"""
-
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from itertools import count
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.merge import union_all
-from reelmart.operators.skew import SLICE, hot_keys, lookup_join, replicate, scatter
-from reelmart.session import concurrently
-from reelmart.storage.scratch import checkpoint, counted_checkpoint
+from reelmart.frames import union_all
+from reelmart.operators.links import Graph, number_nodes
+from reelmart.operators.skew import lookup_join
+from reelmart.storage.scratch import checkpoint, counted_checkpoint, stash
 
-ROUNDS_PER_CHECKPOINT = 2
-STEPS_PER_CONTRACTION = 3
+ITERATIONS_PER_CHECKPOINT = 5
+STEPS_PER_CONTRACTION = 4
 MAX_OPEN_LEVELS = 32
 
 
-class Direction:
-    """The links, partitioned once by the side that sends; a hot sender's links are salted."""
-
-    def __init__(self, links: DataFrame, sender: str):
-        self._sender = sender
-        self._hot, self._hot_senders = counted_checkpoint(hot_keys(links, [sender]))
-        self._key = [sender, SLICE] if self._hot_senders else [sender]
-        spread = scatter(links, self._hot, [sender]) if self._hot_senders else links
-        self._links = spread.repartition(*self._key).sortWithinPartitions(*self._key).persist()
-
-    def __call__(self, values: DataFrame) -> DataFrame:
-        """Given one row per sender, return that row once for each of the sender's links."""
-        if self._hot_senders:
-            values = replicate(values, self._hot, [self._sender])
-        return self._links.join(values, self._key).drop(*self._key)
-
-    def release(self) -> None:
-        self._links.unpersist()
-
-
-class Graph(NamedTuple):
-    to_groups: Direction
-    to_members: Direction
-
-
-@contextmanager
-def _graph(links: DataFrame) -> Iterator[Graph]:
-    """Both directions of checkpointed links, from which a lost executor's share is rebuilt."""
-    graph = Graph(*concurrently(links.sparkSession, lambda side: Direction(links, side), ["member", "group"]).values())
-    try:
-        yield graph
-    finally:
-        for direction in graph:
-            direction.release()
-
-
-def _repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, rounds: int) -> DataFrame:
-    for done in range(1, rounds + 1):
-        state = step(state)
-        if done % ROUNDS_PER_CHECKPOINT == 0 or done == rounds:
+def _iterate(step: Callable[[DataFrame], DataFrame], state: DataFrame, iterations: int) -> DataFrame:
+    for done in range(iterations):
+        if done and done % ITERATIONS_PER_CHECKPOINT == 0:
             state = checkpoint(state)
+        state = step(state)
     return state
 
 
-def page_rank(links: DataFrame, rounds: int, damping: float) -> DataFrame:
-    """Each ``member`` with its ``degree`` and its ``score`` after the rounds. Scores average 1."""
-    links = checkpoint(links)
-    degree = F.count("*").alias("degree")
-    with _graph(links) as graph:
+def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Each ``member`` with its ``degree`` and its ``score`` after the iterations. Scores average 1."""
+    numbered = number_nodes(links)
+    totals = [F.count("*").alias("degree"), (1 - damping + damping * F.sum("share")).alias("score")]
+    with Graph(numbered.links) as graph:
 
         def step(members: DataFrame) -> DataFrame:
-            sent = graph.to_groups(members.select("member", F.expr("score / degree").alias("share")))
-            returned = graph.to_members(sent.groupBy("group").agg(F.avg("share").alias("share")))
-            return returned.groupBy("member").agg(degree, (1 - damping + damping * F.sum("share")).alias("score"))
+            sent = graph.to_groups(members.selectExpr("member", "score / degree AS share"))
+            groups = sent.groupBy("group").agg(F.avg("share").alias("share"))
+            return graph.to_members(groups).groupBy("member").agg(*totals)
 
-        return _repeat(step, links.groupBy("member").agg(degree, F.lit(1.0).alias("score")), rounds)
+        scores = graph.result(_iterate(step, graph.members().withColumn("score", F.lit(1.0)), iterations))
+    return numbered.with_names(scores, "member")
 
 
-def commonest_label(votes: DataFrame, voter: str) -> DataFrame:
+def _commonest_label(votes: DataFrame, voter: str) -> DataFrame:
     """Per value of ``voter``, its most frequent ``label``; of several, the smallest."""
     tally = votes.groupBy(voter, "label").count()
-    return tally.groupBy(voter).agg(F.min(F.struct(-F.col("count"), "label"))["label"].alias("label"))
+    return tally.groupBy(voter).agg(F.expr("min(struct(-count, label)).label AS label"))
 
 
-def propagate_labels(links: DataFrame, rounds: int) -> DataFrame:
-    """Each ``member`` with its ``label`` after groups and members have taken turns adopting the majority's."""
-    links = checkpoint(links)
-    with _graph(links) as graph:
+def propagate_labels(links: DataFrame, iterations: int) -> DataFrame:
+    """Each ``member`` with its ``label`` after groups and members have taken turns adopting the majority's.
+
+    Every member starts as its own label, and ties go to the smallest, so the result is repeatable.
+    """
+    numbered = number_nodes(links)
+    with Graph(numbered.links) as graph:
 
         def step(members: DataFrame) -> DataFrame:
-            return commonest_label(graph.to_members(commonest_label(graph.to_groups(members), "group")), "member")
+            groups = _commonest_label(graph.to_groups(members), "group")
+            return _commonest_label(graph.to_members(groups), "member")
+
+        labels = graph.result(_iterate(step, graph.members().selectExpr("member", "member AS label"), iterations))
+    return numbered.with_names(labels, "member", "label")
 
-        return _repeat(step, links.select("member").distinct().withColumn("label", F.col("member")), rounds)
 
+def distances(links: DataFrame, origin: object = None) -> DataFrame:
+    """Each ``member`` with the ``origin`` and the fewest ``steps`` from there; null if there is no way.
 
-def distances(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each ``member`` that can be reached from the ``origins``, with the fewest ``steps`` it takes."""
-    frontier, found = counted_checkpoint(origins.select("member").distinct())
-    # Links run both ways, so a step can lead back no further than the level before.
-    recent = frontier
-    levels = []
-    with _graph(checkpoint(links)) as graph:
+    The origin is by default the member with most groups, and of several the smallest.
+    """
+    with Graph(links) as graph:
+        members = graph.members()
+        if origin is None:
+            origin = members.selectExpr("min(struct(-degree, member)).member").first()[0]
+        start = F.lit(origin).cast(links.schema["member"].dataType)
+        frontier, found = counted_checkpoint(members.where(F.col("member") == start).select("member"))
+        previous = frontier
+        levels = []
         for steps in count():
             levels.append(frontier.withColumn("steps", F.lit(steps)))
             if not found:
-                return union_all(levels)
+                break
             if len(levels) == MAX_OPEN_LEVELS:
                 levels = [checkpoint(union_all(levels))]
+            # Links run both ways, so a step can lead back no further than the level before.
             reached = graph.to_members(graph.to_groups(frontier).distinct()).distinct()
-            beyond, found = counted_checkpoint(reached.join(recent, "member", "left_anti"))
-            frontier, recent = beyond, beyond.union(frontier)
+            beyond = reached.join(frontier, "member", "left_anti").join(previous, "member", "left_anti")
+            previous = frontier
+            frontier, found = counted_checkpoint(beyond)
+        measured = members.join(union_all(levels), "member", "left")
+        return graph.result(measured.select("member", start.alias("origin"), "steps"))
+
 
+def _leaders_heard_of(graph: Graph, seed: int) -> DataFrame:
+    """Each ``member`` with the ``leader`` of each of its groups, once per leader.
 
-def _connecting(links: DataFrame) -> DataFrame:
-    """The links of groups with more than one member."""
-    return lookup_join(links, links.groupBy("group").count().where(F.col("count") > 1), ["group"], "left_semi")
+    A group's leader is the member within a few steps that comes first in a seeded pseudo-random order.
+    """
+    first = F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader")
+    members = graph.members().selectExpr("member", "member AS leader")
+    for _ in range(STEPS_PER_CONTRACTION):
+        heard = graph.to_members(graph.to_groups(members).groupBy("group").agg(first))
+        members = heard.groupBy("member").agg(first)
+    return graph.result(heard.distinct())
 
 
-def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each ``member`` with its ``leader``: the member within a few steps that comes first in a seeded order."""
-    first = F.min("rank").alias("rank")
-    with _graph(links) as graph:
-        members = links.select("member").distinct().withColumn("rank", F.struct(F.xxhash64("member", F.lit(seed)), "member"))
-        for _ in range(STEPS_PER_CONTRACTION):
-            members = graph.to_members(graph.to_groups(members).groupBy("group").agg(first)).groupBy("member").agg(first)
-        return checkpoint(members.select("member", F.col("rank.member").alias("leader")))
+def _component_leaders(graph: Graph, depth: int = 0) -> DataFrame:
+    """Each ``member`` with one ``leader`` that its whole component shares.
 
+    Neighbourhoods are contracted into their leaders, and the leaders form the next graph (after
+    Bögeholz, Brand and Todor, ICDE 2020). That shrinks by a constant factor each time, so even one
+    long chain takes only logarithmically many contractions.
+    """
+    heard = _leaders_heard_of(graph, seed=depth)
+    chosen = stash(heard.groupBy("member").agg(F.min("leader").alias("own_leader"), F.count("*").alias("leaders")))
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the members in ``column`` by their leaders, where they have one."""
-    led = lookup_join(rows, leaders.select("member", "leader").toDF(column, "_leader"), [column], "left")
-    return led.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
+    # A member who has heard of several leaders ties them together.
+    bridges = heard.join(chosen.where(F.col("leaders") > 1), "member")
+    with Graph(bridges.selectExpr("leader AS member", "own_leader AS group").distinct()) as contracted:
+        if not contracted.size:
+            return chosen.selectExpr("member", "own_leader AS leader")
+        higher = _component_leaders(contracted, depth + 1).withColumnRenamed("member", "own_leader")
+    return chosen.join(higher, "own_leader", "left").selectExpr("member", "coalesce(leader, own_leader) AS leader")
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Each ``member`` with the smallest member of its connected ``component``, and that one's ``size``.
+    """Each ``member`` with its connected ``component``, and that one's numbers of ``members`` and ``groups``.
 
-    Neighbourhoods are contracted into a pseudo-randomly chosen leader until no links remain (after
-    Bögeholz, Brand and Todor, ICDE 2020). The graph shrinks by a constant factor each time, so even
-    one long chain takes only logarithmically many rounds.
+    A component is called after its smallest member.
     """
-    links = checkpoint(links)
-    remaining, size = counted_checkpoint(_connecting(links))
-    contractions = []
-    while size:
-        contractions.append(_nearby_leaders(remaining, seed=len(contractions)))
-        remaining, size = counted_checkpoint(_connecting(_follow(remaining, "member", contractions[-1]).distinct()))
-
-    # Resolved from the last and smallest contraction back, each is joined only once.
-    chain = [links.select("member").distinct().withColumn("leader", F.col("member")), *contractions]
-    leaders = chain.pop()
-    for earlier in reversed(chain):
-        leaders = _follow(earlier, "leader", leaders)
-    leaders = checkpoint(leaders)
-    totals = leaders.groupBy("leader").agg(F.min("member").alias("component"), F.count("*").alias("size"))
-    return lookup_join(leaders, totals, ["leader"]).drop("leader")
+    numbered = number_nodes(links)
+    with Graph(numbered.links) as graph:
+        leaders = _component_leaders(graph)
+
+    # All members of a group are in one component, so any one of them can carry it into the count.
+    carried = graph.links.groupBy("group").agg(F.min("member").alias("member")).groupBy("member").count()
+    members = stash(leaders.join(carried, "member", "left"))
+    totals = members.groupBy("leader").agg(
+        F.min("member").alias("component"), F.count("*").alias("members"), F.sum("count").alias("groups")
+    )
+    labelled = lookup_join(numbered.with_names(members, "member"), numbered.with_names(totals, "component"), ["leader"])
+    return labelled.select("member", "component", "members", "groups")

@@ -1,20 +1,15 @@
 """Keyed merges and differences, written as joins and aggregations because Parquet has no MERGE."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.errors import RepeatedMergeKey
 
 ACTION = "_action"
 INSERTED, CHANGED, RESTAMPED, UNTOUCHED = "inserted", "changed", "restamped", "untouched"
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+ACTIONS = (INSERTED, CHANGED, RESTAMPED, UNTOUCHED)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -53,10 +48,19 @@ def classify_merge(target: DataFrame, source: DataFrame, key: Sequence[str], sta
 
 
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace the rows of matched keys, insert the others, and delete nothing."""
+    """Replace the rows of matched keys, insert the others, and delete nothing. A repeated source key raises."""
+    require_unique_key(source, key)
     return classify_merge(target, source, key).drop(ACTION)
 
 
+def update_where(target: DataFrame, source: DataFrame, key: Sequence[str], condition: Column) -> DataFrame:
+    """Replace those matched rows of ``target`` that meet the condition, and insert nothing."""
+    values = [column for column in target.columns if column not in key]
+    matched = target.join(source.select(*key, F.struct(*values).alias("_new")), list(key), "left")
+    row = F.coalesce(F.when(condition, F.col("_new")), F.struct(*values))
+    return matched.withColumns({column: row[column] for column in values}).select(target.columns)
+
+
 def changed_rows(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """The source rows that are new to the target or differ from it in more than their time stamp."""
     return classify_merge(target, source, key).where(F.col(ACTION).isin(INSERTED, CHANGED)).drop(ACTION)
@@ -76,3 +80,15 @@ def count_on_both_sides(old: DataFrame, new: DataFrame) -> DataFrame:
 def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows whose number of copies differs between the sides."""
     return count_on_both_sides(old, new).where(F.col("old_rows") != F.col("new_rows"))
+
+
+def keys_with_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` whose rows are not the same on both sides, without shuffling those rows.
+
+    Each task adds up the 64-bit hashes of a key's new rows and subtracts those of its old ones. The
+    chance that a changed key still comes to zero is about one in 2**64.
+    """
+    # Spark's hash passes over nulls, so it has to be told which values those are.
+    row_hash = F.xxhash64(*old.columns, *map(F.isnull, old.columns)).cast("decimal(20,0)")
+    signed = new.select(key, row_hash.alias("hash")).union(old.select(key, -row_hash))
+    return signed.groupBy(key).agg(F.sum("hash").alias("balance")).where(F.col("balance") != 0).select(key)

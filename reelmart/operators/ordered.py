@@ -1,4 +1,4 @@
-"""Running aggregates and ranks for keys that are too large for one window partition.
+"""Running aggregates, as-of joins and ranks for keys that are too large for one window partition.
 
 The rows are cut into bands of the sort order. Windows run inside a band, and what the earlier bands
 of the same key contribute is carried in through a table with at most one row per band.
@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.frames import union_all
 from reelmart.storage.scratch import checkpoint
 
 BAND = "_band"
@@ -60,6 +61,29 @@ def with_preceding(
     )
 
 
+def as_of_join(
+    events: DataFrame, states: DataFrame, key: Sequence[str], at: str, since: str, bands: int | None = None
+) -> DataFrame:
+    """Each event with the columns of its key's last state whose ``since`` is no later than the event's ``at``.
+
+    They are null if there is none. Both sides are sorted into one timeline along which the state is
+    carried, so a key with many events and many states never has them paired. States need unique times.
+    """
+    values = [column for column in states.columns if column not in key]
+    # States sort before the events of the same moment, and the hash lets a crowded moment span bands.
+    event_place = F.struct(F.col(at).alias("time"), F.xxhash64(*events.columns).alias("tie"))
+    state_place = F.struct(F.col(since).alias("time"), F.lit(None).cast("bigint").alias("tie"))
+    state = F.struct(since, *[column for column in values if column != since])
+    timeline = union_all(
+        [
+            events.withColumn("_place", event_place),
+            states.select(*key, state_place.alias("_place"), state.alias("_state")),
+        ]
+    )
+    carried = with_preceding(into_bands(timeline, key, "_place", bands), "_held", F.max, "_state", key, "_place")
+    return carried.where(F.isnull("_state")).select(*events.columns, *[f"_held.{column}" for column in values])
+
+
 def value_ranks(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """The ``rank`` of each distinct value within its key, greatest first, ties leaving gaps."""
     histogram = into_bands(rows.groupBy(*key, value).count(), key, value)

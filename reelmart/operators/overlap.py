@@ -6,7 +6,7 @@ enough must meet in one of their rarer elements. The commonest elements are only
 so an element in a third of all sets yields no pairs of its own.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import lookup_join, salted_join
@@ -24,41 +24,50 @@ def _side(rows: DataFrame, suffix: str, *columns: str) -> DataFrame:
     return rows.select("element", *[F.col(column).alias(f"{column}_{suffix}") for column in columns])
 
 
+def _meetings(first: DataFrame, second: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of two owners, suffixed ``_a`` and ``_b``, once per element that they share."""
+    sides = _side(first, "a", *columns), _side(second, "b", *columns)
+    return salted_join(*sides, ["element"], rows_per_slice=OWNERS_PER_SLICE).drop("element")
+
+
+def _all_but_commonest(members: DataFrame) -> DataFrame:
+    """Each set's elements except the commonest, which every row names as ``last``, and the set's ``size``."""
+    sets = members.groupBy("in_first", "owner").agg(
+        F.count("*").alias("size"), F.max(F.struct("frequency", "element")).alias("last")
+    )
+    sized = lookup_join(members, sets.where(F.col("size") > 1), ["in_first", "owner"])
+    return sized.where(F.col("element") != F.col("last.element"))
+
+
 def repeated_overlaps(first: DataFrame, second: DataFrame | None = None) -> DataFrame:
     """All pairs of different owners that share at least two elements.
 
     Pairs take one owner from each input, or both from ``first`` in ascending order. Returns
     ``owner_a``, ``owner_b``, their ``size_a`` and ``size_b``, and the number ``shared``.
     """
+    one_input = second is None
     members = first.withColumn("in_first", F.lit(True))
-    if second is not None:
+    if not one_input:
         members = members.unionByName(second.withColumn("in_first", F.lit(False)))
     members = checkpoint(_with_frequency(members))
 
     # Two shared elements cannot both be the commonest, so each set leaves that one out of the pairing.
-    sets = members.groupBy("in_first", "owner").agg(
-        F.count("*").alias("size"), F.max(F.struct("frequency", "element")).alias("last")
-    )
-    prefixes = lookup_join(members, sets.where(F.col("size") > 1), ["in_first", "owner"])
-    prefixes = checkpoint(prefixes.where(F.col("element") != F.col("last.element")))
-    in_second = F.col("in_first") == (second is None)
-    meetings = salted_join(
-        _side(prefixes.where("in_first"), "a", "owner", "size", "last"),
-        _side(prefixes.where(in_second), "b", "owner", "size", "last"),
-        ["element"],
-        rows_per_slice=OWNERS_PER_SLICE,
-    ).where("owner_a < owner_b" if second is None else "owner_a <> owner_b")
-    candidates = meetings.groupBy("owner_a", "owner_b", "size_a", "size_b", "last_a", "last_b").count()
+    prefixes = checkpoint(_all_but_commonest(members))
+    partners = prefixes if one_input else prefixes.where("NOT in_first")
+    meetings = _meetings(prefixes.where("in_first"), partners, "owner", "size", "last")
+    meetings = meetings.where("owner_a < owner_b" if one_input else "owner_a <> owner_b")
+    candidates = meetings.groupBy(meetings.columns).count()
 
     # Only the rarer of the two left-out elements can be shared; look it up in the other set.
-    def lookup(in_first: bool, owner: str, last: str) -> Column:
-        return F.struct(F.lit(in_first).alias("in_first"), F.col(owner).alias("owner"), F.col(last)["element"].alias("element"))
-
-    probe = F.when(F.col("last_a") <= F.col("last_b"), lookup(second is None, "owner_b", "last_a"))
-    probes = candidates.withColumn("probe", probe.otherwise(lookup(True, "owner_a", "last_b"))).select("*", "probe.*")
-    checked = probes.join(members, ["in_first", "owner", "element"], "left")
-    shared = F.col("count") + F.isnotnull("frequency").cast("int")
-    return checked.select("owner_a", "owner_b", "size_a", "size_b", shared.alias("shared")).where(F.col("shared") > 1)
+    probes = candidates.selectExpr(
+        "*",
+        f"if(last_a <= last_b, {one_input}, true) AS in_first",
+        "if(last_a <= last_b, owner_b, owner_a) AS owner",
+        "least(last_a, last_b).element AS element",
+    )
+    checked = probes.join(members, ["owner", "element", "in_first"], "left")
+    shared = (F.col("count") + F.isnotnull("frequency").cast("int")).alias("shared")
+    return checked.select("owner_a", "owner_b", "size_a", "size_b", shared).where(F.col("shared") > 1)
 
 
 def _jaccard_prefixes(members: DataFrame, similarity: float, min_shared: int) -> DataFrame:
@@ -80,11 +89,12 @@ def similar_sets(members: DataFrame, similarity: float, min_shared: int = 1) ->
     """All pairs ``owner_a`` < ``owner_b`` with at least the given ``shared`` count and Jaccard ``similarity``."""
     members = checkpoint(_with_frequency(members))
     prefixes = checkpoint(_jaccard_prefixes(members, similarity, min_shared))
-    meetings = salted_join(
-        _side(prefixes, "a", "owner", "size"), _side(prefixes, "b", "owner", "size"), ["element"], rows_per_slice=OWNERS_PER_SLICE
+    candidates = (
+        _meetings(prefixes, prefixes, "owner", "size")
+        .where("size_a < size_b OR (size_a = size_b AND owner_a < owner_b)")
+        .where(F.col("size_a") / F.col("size_b") >= similarity)
+        .distinct()
     )
-    a_is_smaller = F.struct("size_a", "owner_a") < F.struct(F.col("size_b").alias("size_a"), F.col("owner_b").alias("owner_a"))
-    candidates = meetings.where(a_is_smaller & (F.col("size_a") / F.col("size_b") >= similarity)).drop("element").distinct()
 
     # The smaller set's elements are looked up in the larger one; no set is gathered in one place.
     probes = candidates.join(_side(members, "a", "owner"), "owner_a")

@@ -42,7 +42,9 @@ def _with_slice(rows: DataFrame, hot: DataFrame, key: Sequence[str], slice_numbe
 
 def scatter(rows: DataFrame, hot: DataFrame, key: Sequence[str]) -> DataFrame:
     """Put each row in one ``SLICE`` of its key. Its content decides, so a retried task agrees."""
-    return _with_slice(rows, hot, key, F.pmod(F.xxhash64(*rows.columns), F.col("_slices")).cast("int"))
+    slices = F.col("_slices")
+    by_content = F.pmod(F.xxhash64(*rows.columns), slices).cast("int")
+    return _with_slice(rows, hot, key, F.when(slices > 1, by_content).otherwise(0))
 
 
 def replicate(rows: DataFrame, hot: DataFrame, key: Sequence[str]) -> DataFrame:

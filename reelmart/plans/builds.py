@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.models.facts import actor_appearances, genre_details, stamped, type_shares
+from reelmart.frames import small_frame
+from reelmart.models.facts import actors_of, shares_of
 from reelmart.models.lineage import ACTORS, CREDITS, DETAILS, POPULARITY, SCORES, SHARES, STAGE_MODELS, Model
-from reelmart.models.stage import clean_credits, usable_credits
+from reelmart.models.stage import usable_credits
 from reelmart.plans.layers import rebuild, stage_export
-from reelmart.schemas import small_frame
 from reelmart.session import concurrently
-from reelmart.sources.tables import Export, both_exports, current_export
+from reelmart.sources.tables import DEFAULT_TIMES, Export, RunTimes, both_exports, current_export
 from reelmart.storage.warehouse import Warehouse
 
 _ACCOUNT_SCHEMA = (
@@ -17,16 +17,6 @@ _ACCOUNT_SCHEMA = (
 )
 
 
-def actors_of(export: Export) -> DataFrame:
-    """The actors fact of one export, without storing stage tables on the way."""
-    return stamped(actor_appearances(genre_details(export.titles), clean_credits(export.credits)), export.run_at)
-
-
-def shares_of(export: Export) -> DataFrame:
-    """The share fact of one export, without storing stage tables on the way."""
-    return stamped(type_shares(genre_details(export.titles)), export.run_at)
-
-
 def run_stage_layer(warehouse: Warehouse, export: Export) -> DataFrame:
     """Replace all three stage tables together and tell, per table, where each raw row went."""
     before = warehouse.snapshot()
@@ -45,49 +35,91 @@ def run_stage_layer(warehouse: Warehouse, export: Export) -> DataFrame:
     return small_frame(warehouse.spark, map(account, STAGE_MODELS), _ACCOUNT_SCHEMA)
 
 
-def _stage_one(spark: SparkSession, data_dir: str, warehouse_dir: str | None, model: Model) -> DataFrame:
-    with Warehouse(spark, warehouse_dir).transaction() as tx:
-        stage_export(tx, current_export(spark, data_dir), [model])
+def _stage_one(warehouse: Warehouse, export: Export, model: Model) -> DataFrame:
+    with warehouse.transaction() as tx:
+        stage_export(tx, export, [model])
     return tx.read(model.name)
 
 
-def show_details_stage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the stored title details by today's. A bad number leaves the stored ones in place."""
-    return _stage_one(spark, data_dir, warehouse_dir, DETAILS)
+def show_details_stage(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, times: RunTimes = DEFAULT_TIMES
+) -> DataFrame:
+    """Replace the stored title details by today's: one typed row per raw row with an id and a title.
+
+    Year, runtime and seasons become whole numbers, a blank certification becomes null, and a list such
+    as ``['drama', 'war']`` becomes ``DRAMA, WAR``. Text that is no number raises
+    :class:`UnconvertibleNumber` and leaves the stored table as it was.
+    """
+    return _stage_one(Warehouse(spark, warehouse_dir), current_export(spark, data_dir, times), DETAILS)
 
 
-def credits_stage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the stored actor and director credits by today's."""
-    return _stage_one(spark, data_dir, warehouse_dir, CREDITS)
+def credits_stage(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, times: RunTimes = DEFAULT_TIMES
+) -> DataFrame:
+    """Replace the stored credits by today's distinct actor and director credits.
 
+    Names are trimmed and put in upper case, so that one person's credits add up however they were
+    typed. Other jobs, and credits without an id or a name, are left out.
+    """
+    return _stage_one(Warehouse(spark, warehouse_dir), current_export(spark, data_dir, times), CREDITS)
 
-def scores_votes_stage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the stored scores and votes by today's. A bad number leaves the stored ones in place."""
-    return _stage_one(spark, data_dir, warehouse_dir, SCORES)
 
+def scores_votes_stage(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, times: RunTimes = DEFAULT_TIMES
+) -> DataFrame:
+    """Replace the stored scores, votes and popularity by today's: one typed row per raw row with an id.
 
-def popularity_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stage today's titles and build the popularity fact from scratch."""
-    export = current_export(spark, data_dir)
+    A missing figure stays null, since a zero would drag every mean down. Text that is no number raises
+    :class:`UnconvertibleNumber` and leaves the stored table as it was.
+    """
+    return _stage_one(Warehouse(spark, warehouse_dir), current_export(spark, data_dir, times), SCORES)
+
+
+def popularity_fact(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, times: RunTimes = DEFAULT_TIMES
+) -> DataFrame:
+    """Build the popularity fact from scratch: each of today's titles with its details and its scores.
+
+    Details and scores are joined by id and nothing is screened out, so an id that the supplier lists
+    twice gives four rows. The merges refuse such ids instead.
+    """
+    export = current_export(spark, data_dir, times)
     with Warehouse(spark, warehouse_dir).transaction() as tx:
         stage_export(tx, export, [DETAILS, SCORES])
         rebuild(tx, [POPULARITY], export.run_at)
     return tx.read(POPULARITY.name)
 
 
-def actors_dominating_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build the appearances per genre and actor from scratch."""
-    return Warehouse(spark, warehouse_dir).store(ACTORS.name, actors_of(current_export(spark, data_dir)))
+def actors_dominating_fact(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, times: RunTimes = DEFAULT_TIMES
+) -> DataFrame:
+    """Build the actors fact from scratch: how often each actor appears in each genre today.
+
+    Every distinct acting credit counts once for each genre that its title lists, so two characters in
+    one title are two performances. Credits of unknown titles do not count.
+    """
+    return Warehouse(spark, warehouse_dir).store(ACTORS.name, actors_of(current_export(spark, data_dir, times)))
+
+
+def content_type_share_fact(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, times: RunTimes = DEFAULT_TIMES
+) -> DataFrame:
+    """Build the share fact from scratch: today's films and shows per genre, in numbers and in percent.
 
+    Titles of any other type count in ``total_content`` only, so the two shares may not reach 100.
+    """
+    return Warehouse(spark, warehouse_dir).store(SHARES.name, shares_of(current_export(spark, data_dir, times)))
 
-def content_type_share_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build the shares of films and shows per genre from scratch."""
-    return Warehouse(spark, warehouse_dir).store(SHARES.name, shares_of(current_export(spark, data_dir)))
 
+def stage_layer_build(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, times: RunTimes = DEFAULT_TIMES
+) -> DataFrame:
+    """Stage yesterday's export, replace it by today's, and account for every one of today's raw rows.
 
-def stage_layer_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stage yesterday's export, replace it by today's, and account for today's rows."""
-    prior, current = both_exports(spark, data_dir)
+    One row per stage table: ``rows_read`` is the sum of those filtered out as unusable, collapsed as
+    repeats and written. The three tables change together or, if one fails, not at all.
+    """
+    prior, current = both_exports(spark, data_dir, times)
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.transaction() as tx:
         stage_export(tx, prior)

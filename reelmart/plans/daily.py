@@ -1,24 +1,28 @@
 """The daily run: wait for the files, load, stage, merge the facts, test and report."""
 
+import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.errors import DataError
+from reelmart.frames import small_frame
 from reelmart.models.lineage import ACTORS, ALL_TABLES, FACT_MODELS, STAGE_MODELS
 from reelmart.plans.layers import merge_facts, rebuild
 from reelmart.plans.load import replace_raw_tables
 from reelmart.plans.report import Run, environment_warehouse, record_run
 from reelmart.quality.declarations import WARN
 from reelmart.quality.testing import FAIL, require_passed, run_tests, with_status
-from reelmart.schemas import small_frame
-from reelmart.session import concurrently
+from reelmart.session import concurrently, side_by_side
 from reelmart.sources.archive import restore_landing
 from reelmart.sources.landing import Landing, require_all_sources, run_time
 from reelmart.storage.scratch import work_folder
 from reelmart.storage.warehouse import Snapshot, Warehouse
 
+logger = logging.getLogger(__name__)
+
 _UNFINISHED_RUN = "daily_run"
 _SUMMARY_SCHEMA = (
     "run_date date, outcome string, popularity_rows bigint, actor_rows bigint, genre_rows bigint, "
@@ -26,6 +30,12 @@ _SUMMARY_SCHEMA = (
 )
 
 
+def _steps_done(warehouse: Warehouse, files: list[str]) -> list[str]:
+    """The steps that an interrupted run has already published for these very files."""
+    unfinished = warehouse.snapshot().progress.get(_UNFINISHED_RUN)
+    return unfinished["done"] if unfinished and unfinished["files"] == files else []
+
+
 def _run_steps(warehouse: Warehouse, landing: Landing, run: Run) -> None:
     run_date = run.run_at.date()
     with run.step("wait"):
@@ -38,8 +48,7 @@ def _run_steps(warehouse: Warehouse, landing: Landing, run: Run) -> None:
         "facts": lambda tx: merge_facts(tx, run.run_at),
     }
     files = sorted(delivery.folder for delivery in deliveries.values())
-    unfinished = warehouse.snapshot().progress.get(_UNFINISHED_RUN)
-    done = unfinished["done"] if unfinished and unfinished["files"] == files else []
+    done = _steps_done(warehouse, files)
     for name, step in steps.items():
         if name not in done:
             done = [*done, name]
@@ -49,7 +58,7 @@ def _run_steps(warehouse: Warehouse, landing: Landing, run: Run) -> None:
 
     with run.step("tests"):
         with warehouse.transaction() as tx:
-            run.results = run_tests(tx, {name: tx.read(name) for name in ALL_TABLES})
+            run.results = run_tests(tx, concurrently(tx.spark, tx.read, ALL_TABLES))
         require_passed(run.results)
 
 
@@ -71,7 +80,7 @@ def run_day(warehouse: Warehouse, landing: Landing, run_date: date, env: str = "
     try:
         _run_steps(warehouse, landing, run)
     except DataError:
-        pass
+        logger.info("%s", run.notice)
     except Exception:
         _finish(warehouse, run, resumable=True)
         raise
@@ -92,13 +101,16 @@ def _summary(run: Run, after: Snapshot) -> tuple:
 
 
 def daily_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, env: str = "dev") -> DataFrame:
-    """Backfill a warehouse from the delivery archive: one run per date, and how each one ended."""
+    """Backfill a warehouse from the delivery archive, with one whole daily run per date.
+
+    One row per date. ``outcome`` is ``success`` or the step that failed: ``wait``, ``load``, ``stage``,
+    ``facts`` or ``tests``. A failed step changes no table and does not stop later dates. The other
+    columns give the size of each fact after the run, and how many tests failed or warned if they ran.
+    """
     landing, _, run_dates = restore_landing(spark, data_dir)
-    warehouse_dir = work_folder(spark, warehouse_dir)
-    warehouse = environment_warehouse(spark, warehouse_dir, env)
-    runs = {
-        run_date: (run_environment(spark, env, str(landing.root), warehouse_dir, run_date), warehouse.snapshot())
-        for run_date in run_dates
-    }
-    summaries = concurrently(spark, lambda run_date: _summary(*runs[run_date]), run_dates)
-    return small_frame(spark, summaries.values(), _SUMMARY_SCHEMA)
+    warehouse = environment_warehouse(spark, work_folder(spark, warehouse_dir), env)
+    summaries = []
+    for run_date in run_dates:
+        run = run_day(warehouse, landing, run_date, env)
+        summaries.append(partial(_summary, run, warehouse.snapshot()))
+    return small_frame(spark, side_by_side(spark, *summaries), _SUMMARY_SCHEMA)

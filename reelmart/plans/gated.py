@@ -7,11 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.errors import UnconvertibleNumber
-from reelmart.models.lineage import FACT_MODELS, STAGE_MODELS, Model
+from reelmart.models.facts import popularity, stamped
+from reelmart.models.lineage import FACT_MODELS, POPULARITY, STAGE_MODELS, Model
 from reelmart.plans.layers import merge_into, rebuild
 from reelmart.plans.load import LOADED, load_day
 from reelmart.quality.testing import FAIL, Result, record_results, run_tests, verdict, with_status
-from reelmart.schemas import RAW_TABLES, small_frame
+from reelmart.schemas import RAW_TABLES
 from reelmart.session import concurrently
 from reelmart.sources.archive import restore_landing
 from reelmart.sources.landing import Landing, run_time
@@ -36,8 +37,10 @@ class Built(NamedTuple):
 def _write(tx: Transaction, model: Model, run_at: datetime) -> bool:
     """Write one model; false if it met a number that it cannot convert."""
     try:
-        if model.key:
+        if model is POPULARITY:
             # The inputs have passed their tests of uniqueness, so the source repeats no key.
+            merge_into(tx, model, stamped(popularity(*map(tx.read, model.inputs)), run_at))
+        elif model.key:
             merge_into(tx, model, model.build(tx.read, run_at))
         else:
             rebuild(tx, [model], run_at)
@@ -71,13 +74,18 @@ def build_day(warehouse: Warehouse, landing: Landing, run_date: date) -> dict[st
     with warehouse.transaction() as tx:
         built = build_behind_gates(tx, run_at)
         log = [(run_date, name, table.status, tx.row_count(name), table.failed_tests) for name, table in built.items()]
-        tx.patch(BUILD_LOG, small_frame(tx.spark, log, _LOG_SCHEMA), ["run_date", "table_name"])
+        tx.record(BUILD_LOG, run_date.isoformat(), log, _LOG_SCHEMA)
         record_results(tx, [result for table in built.values() for result in table.results], run_at)
     return built
 
 
 def gated_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run the gated build for every archived date in order and return the build log."""
+    """Build every archived date in order, testing each table before anything is built from it.
+
+    One row per loaded date and table. A table is ``passed`` or ``failed`` by its tests, ``error`` if it
+    met text that is no number, and ``skipped`` if one of its inputs did not pass. The last two keep
+    their earlier content, while tables that do not depend on the fault are still built.
+    """
     landing, _, run_dates = restore_landing(spark, data_dir)
     warehouse = Warehouse(spark, warehouse_dir)
     for run_date in run_dates:

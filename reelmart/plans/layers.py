@@ -2,20 +2,23 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelmart.errors import RepeatedMergeKey
+from reelmart.frames import union_all
 from reelmart.functions.numbers import conversion_errors
-from reelmart.models.facts import repeated_title_ids
+from reelmart.models.facts import popularity, repeated_title_ids, stamped
 from reelmart.models.lineage import FACT_MODELS, POPULARITY, STAGE_MODELS, Model
-from reelmart.operators.merge import ACTION, CHANGED, INSERTED, RESTAMPED, UNTOUCHED, classify_merge, union_all
-from reelmart.session import concurrently
+from reelmart.operators.merge import ACTION, ACTIONS, classify_merge
+from reelmart.session import concurrently, side_by_side
 from reelmart.sources.tables import Export
 from reelmart.storage.warehouse import Transaction
 
+Written = TypeVar("Written")
+
 REPEATED_IDS = f"{POPULARITY.name}_repeated_ids"
 REJECTED_ROWS = f"{POPULARITY.name}_rejected"
 
@@ -55,13 +58,6 @@ def stage_export(tx: Transaction, export: Export, models: Sequence[Model] = STAG
     rebuild(tx, models, export.run_at, export.raw_tables.get)
 
 
-def build_all_models(tx: Transaction, export: Export) -> dict[str, DataFrame]:
-    """Build all six models from scratch and return them by name, together with the raw tables."""
-    stage_export(tx, export)
-    rebuild(tx, FACT_MODELS, export.run_at)
-    return export.raw_tables | {model.name: tx.read(model.name) for model in STAGE_MODELS + FACT_MODELS}
-
-
 def merge_into(tx: Transaction, model: Model, source: DataFrame) -> MergeCounts:
     """Upsert rows with unique keys into a fact, or create it from them.
 
@@ -71,37 +67,44 @@ def merge_into(tx: Transaction, model: Model, source: DataFrame) -> MergeCounts:
     if model.name not in tx:
         return MergeCounts(inserted=tx.replace(model.name, source).rows)
     observation = Observation()
-    counts = [F.count_if(F.col(ACTION) == action).alias(action) for action in (INSERTED, CHANGED, RESTAMPED, UNTOUCHED)]
+    counts = [F.expr(f"count_if({ACTION} = '{action}') AS {action}") for action in ACTIONS]
     merged = classify_merge(tx.read(model.name), source, model.key)
     tx.replace(model.name, merged.observe(observation, *counts).drop(ACTION))
     return MergeCounts(**observation.get)
 
 
-def guarded_popularity(read: Callable[[str], DataFrame], run_at: datetime) -> DataFrame:
+def guarded_popularity(tx: Transaction, run_at: datetime) -> DataFrame:
     """The popularity merge's source; raises :class:`RepeatedMergeKey` if it would repeat an id."""
-    repeated = repeated_title_ids(*map(read, POPULARITY.inputs)).where(F.col("source_rows") > 1)
+    details, scores = map(tx.read, POPULARITY.inputs)
+    repeated = repeated_title_ids(details, scores).where(F.col("source_rows") > 1)
     keys, example = repeated.agg(F.count("*"), F.min("id")).first()
     if keys:
         raise RepeatedMergeKey(f"{keys} ids have several rows for {POPULARITY.name}, among them {example!r}")
-    return POPULARITY.build(read, run_at)
+    return stamped(popularity(details, scores), run_at)
 
 
-def screened_popularity(tx: Transaction, run_at: datetime) -> tuple[DataFrame, int]:
-    """The popularity merge's source without its repeated ids, and the number of those.
+def write_screened_popularity(
+    tx: Transaction, run_at: datetime, write: Callable[[DataFrame], Written]
+) -> tuple[Written, int]:
+    """Call ``write`` on the popularity merge's source less its repeated ids; also returns how many those are.
 
     Their details and scores are stored in ``REJECTED_ROWS`` one by one rather than paired, so an
     id with n rows costs n, not n squared.
     """
     staged = {name: tx.read(name) for name in POPULARITY.inputs}
-    observation = Observation()
     is_rejected = F.col("source_rows") > 1
-    tx.replace(REPEATED_IDS, repeated_title_ids(*staged.values()).observe(observation, F.count_if(is_rejected).alias("keys")))
+    observation = Observation()
+    counted = repeated_title_ids(*staged.values()).observe(observation, F.count_if(is_rejected).alias("keys"))
+    tx.replace(REPEATED_IDS, counted)
     repeated = tx.read(REPEATED_IDS)
 
-    both = union_all(rows.withColumn("stage_table", F.lit(name)) for name, rows in staged.items())
-    tx.replace(REJECTED_ROWS, both.join(repeated.where(is_rejected), "id").withColumn("loaded_at", F.lit(run_at)))
-    source = POPULARITY.build(lambda name: staged[name].join(repeated, "id", "left_anti"), run_at)
-    return source, observation.get["keys"]
+    def write_rejected() -> None:
+        both = union_all(rows.withColumn("stage_table", F.lit(name)) for name, rows in staged.items())
+        tx.replace(REJECTED_ROWS, both.join(repeated.where(is_rejected), "id").withColumn("loaded_at", F.lit(run_at)))
+
+    source = popularity(*[rows.join(repeated, "id", "left_anti") for rows in staged.values()])
+    written, _ = side_by_side(tx.spark, lambda: write(stamped(source, run_at)), write_rejected)
+    return written, observation.get["keys"]
 
 
 def merge_facts(
@@ -117,8 +120,8 @@ def merge_facts(
         if model is not POPULARITY:
             return merge_into(tx, model, model.build(tx.read, run_at))
         if not set_aside_repeats:
-            return merge_into(tx, model, guarded_popularity(tx.read, run_at))
-        source, rejected_keys = screened_popularity(tx, run_at)
-        return merge_into(tx, model, source)._replace(rejected_keys=rejected_keys)
+            return merge_into(tx, model, guarded_popularity(tx, run_at))
+        counts, rejected_keys = write_screened_popularity(tx, run_at, lambda source: merge_into(tx, model, source))
+        return counts._replace(rejected_keys=rejected_keys)
 
     return {model.name: counts for model, counts in concurrently(tx.spark, merge, models).items()}

@@ -6,11 +6,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmart.errors import BrokenDelivery, MissingDelivery
-from reelmart.schemas import RAW_TABLES, SOURCE_COLUMNS, small_frame, text_schema
+from reelmart.schemas import RAW_TABLES, SOURCE_COLUMNS, text_schema
 from reelmart.session import concurrently
-from reelmart.sources.archive import restore_landing
+from reelmart.sources.archive import restore_files, restore_landing
 from reelmart.sources.csv_reader import read_deliveries
 from reelmart.sources.landing import Delivery, Landing, require_all_sources, run_time
 from reelmart.storage.warehouse import Transaction, Warehouse
@@ -19,6 +20,7 @@ LOADED, WAIT_FAILED, LOAD_FAILED = "loaded", "wait_failed", "load_failed"
 LOAD_LOG = "load_log"
 REJECTED_FILES = "rejected_files"
 _LOADED_DATE = "raw_load"
+_REJECTED_SCHEMA = "file_id bigint, source_name string, fault string"
 _LOG_SCHEMA = (
     "run_date date, source_name string, file_id bigint, outcome string, "
     "rows_read bigint, rows_loaded bigint, table_rows bigint, table_run_date date"
@@ -69,7 +71,7 @@ def _log_load(
         )
         for source, table in RAW_TABLES.items()
     ]
-    tx.patch(LOAD_LOG, small_frame(tx.spark, entries, _LOG_SCHEMA), ["run_date", "source_name"])
+    tx.record(LOAD_LOG, run_date.isoformat(), entries, _LOG_SCHEMA)
 
 
 def replace_raw_tables(tx: Transaction, landing: Landing, deliveries: Mapping[str, Delivery], run_date: date) -> None:
@@ -109,43 +111,58 @@ def append_files(tx: Transaction, landing: Landing, deliveries: Sequence[Deliver
     """Append the sound files among some of one source to its raw table, and name the others.
 
     Returns the appended rows and the fault of each rejected file. The load time is the last arrival.
+    Broken files are rare, so the files are parsed only once and the rows rewritten if there was one.
     """
     source = deliveries[0].source
-    table = RAW_TABLES[source]
+    table, warehouse = RAW_TABLES[source], tx.warehouse
     reading = read_raw_rows(landing, deliveries, max(delivery.arrived_at for delivery in deliveries))
-    appended = tx.scan(table, [tx.append(table, reading.rows)])
+    schema = reading.rows.schema
+    part = warehouse.write_part(table, reading.rows)
     faults = reading.faults
     if faults:
-        tx.undo(table)
-        appended = appended.where(~F.col("file_id").isin(*faults))
-        tx.append(table, appended)
-        rejected = [(file_id, source, fault) for file_id, fault in faults.items()]
-        tx.patch(REJECTED_FILES, small_frame(tx.spark, rejected, "file_id bigint, source_name string, fault string"), ["file_id"])
-    return appended, faults
+        part = warehouse.write_part(table, warehouse.read_parts([part], schema).where(~F.col("file_id").isin(*faults)))
+    for file_id, fault in faults.items():
+        tx.record(REJECTED_FILES, str(file_id), [(file_id, source, fault)], _REJECTED_SCHEMA)
+    tx.append_part(table, schema, part)
+    return warehouse.read_parts([part], schema), faults
 
 
 def _load_archived_files(spark: SparkSession, data_dir: str, source: str, warehouse_dir: str | None) -> DataFrame:
-    columns = SOURCE_COLUMNS[source]
-    landing, deliveries, _ = restore_landing(spark, data_dir, source)
-    if not deliveries:
-        return small_frame(spark, [], f"file_id bigint, {text_schema(columns)}")
+    table = RAW_TABLES[source]
+    schema = StructType.fromDDL(f"file_id bigint, {text_schema(SOURCE_COLUMNS[source])}, loaded_at timestamp")
+    landing, deliveries, _ = restore_files(spark, data_dir, source)
     with Warehouse(spark, warehouse_dir).transaction() as tx:
-        appended, _ = append_files(tx, landing, deliveries)
-    return appended.select("file_id", *columns)
+        tx.assemble(table, schema, [])
+        if deliveries:
+            append_files(tx, landing, deliveries)
+    return tx.read(table).drop("loaded_at")
 
 
 def load_titles_csv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load every archived titles file into one raw table and return the loaded rows."""
+    """Fill the raw titles table from every archived titles file: one row of text per record, with its file.
+
+    Columns are matched by header name, and markers such as ``NA`` become null. A file with an unclosed
+    quote or an overlong record gives no rows and is named in ``rejected_files``.
+    """
     return _load_archived_files(spark, data_dir, "titles", warehouse_dir)
 
 
 def load_credits_csv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load every archived credits file into one raw table and return the loaded rows."""
+    """Fill the raw credits table from every archived credits file: one row of text per record, with its file.
+
+    Files are parsed, and broken ones rejected, as in :func:`load_titles_csv`.
+    """
     return _load_archived_files(spark, data_dir, "credits", warehouse_dir)
 
 
 def raw_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run the load for every archived date in order and return the load log."""
+    """Run the load alone for every archived date in order, and return the load log.
+
+    A date takes each source's last file to arrive by 06:00 UTC. If one is missing (``wait_failed``) or
+    broken (``load_failed``), both raw tables stay as they were, so titles and credits always stem from
+    the same day. One row per date and source: the file, the rows loaded, and the table's size and date
+    afterwards.
+    """
     landing, _, run_dates = restore_landing(spark, data_dir)
     warehouse = Warehouse(spark, warehouse_dir)
     for run_date in run_dates:

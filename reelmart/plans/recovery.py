@@ -77,7 +77,12 @@ def rehearse_recovery(warehouse: Warehouse, landing: Landing, run_date: date) ->
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Backfill from the archive with the recovery drill on the last date; returns the actors fact."""
+    """Backfill from the archive, interrupting the last date's run twice, and return the actors fact.
+
+    The run is cut off with one raw table written and again with one fact merged. It then finishes from
+    stored progress alone and is repeated. The job raises if a reader could have seen half a step or the
+    repeat changed a table, so the fact that it returns equals that of undisturbed runs.
+    """
     landing, _, run_dates = restore_landing(spark, data_dir)
     warehouse = Warehouse(spark, warehouse_dir)
     for run_date in run_dates[:-1]:

@@ -1,7 +1,8 @@
 """What is kept about a run: a report per table and the text of its alert. Nothing is sent from here."""
 
+import logging
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -10,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.errors import FailedDataTests
-from reelmart.models.lineage import ALL_TABLES, FACT_MODELS, STAGE_MODELS
-from reelmart.plans.layers import rebuild, stage_export
+from reelmart.plans.layers import stage_export
+from reelmart.plans.suite import build_testable_facts, check_tables
 from reelmart.quality.declarations import WARN
-from reelmart.quality.testing import FAIL, Result, record_results, require_passed, run_tests, verdict, with_status
-from reelmart.schemas import small_frame
-from reelmart.session import concurrently
-from reelmart.sources.tables import current_export
+from reelmart.quality.testing import FAIL, Result, record_results, require_passed, verdict, with_status
+from reelmart.sources.tables import DEFAULT_TIMES, RunTimes, current_export
 from reelmart.storage.scratch import work_folder
 from reelmart.storage.warehouse import Transaction, Warehouse
 
+logger = logging.getLogger(__name__)
+
 ENVIRONMENTS = ("dev", "staging", "prod")
 SUCCESS, FAILURE = "success", "failure"
 RUN_HISTORY = "run_history"
@@ -55,6 +56,7 @@ class Run:
         """Time a step, and remember it and its error if it fails."""
         self.last_step = name
         started = time.monotonic()
+        logger.info("[%s] %s: starting step %s", self.env, self.run_at.isoformat(), name)
         try:
             yield
         except Exception as error:
@@ -82,42 +84,48 @@ class Run:
         return f"{run} succeeded through step {self.last_step}: {len(self.results)} tests ran, {warnings} warned."
 
 
+def _test_labels(results: Sequence[Result], status: str) -> str:
+    return ",".join(sorted(f"{test.column}:{test.kind}" for test in with_status(results, status)))
+
+
 def _table_report(run: Run, table: str, row_count: int) -> tuple:
     results = [result for result in run.results if result.test.table == table]
-    failed, warned = (
-        ",".join(sorted(f"{test.column}:{test.kind}" for test in with_status(results, status))) for status in (FAIL, WARN)
-    )
     layer = table.rpartition("_")[2]
+    tests = len(results), _test_labels(results, FAIL), _test_labels(results, WARN)
     status = verdict(results) if results else None
-    return run.env, run.run_at, layer, table, row_count, len(results), failed, warned, status, run.status, run.step_seconds
+    return run.env, run.run_at, layer, table, row_count, *tests, status, run.status, run.step_seconds
 
 
 def record_run(tx: Transaction, run: Run, row_counts: Mapping[str, int]) -> None:
     """Store a run's report, notice and test results. Recording the same run again overwrites them."""
-    report = small_frame(tx.spark, [_table_report(run, *entry) for entry in row_counts.items()], _HISTORY_SCHEMA)
-    notice = small_frame(tx.spark, [(run.env, run.run_at, run.status, run.last_step, run.notice)], _NOTICE_SCHEMA)
-    writes = [
-        lambda: tx.patch(RUN_HISTORY, report, ["env", "run_at", "table_name"]),
-        lambda: tx.patch(NOTICES, notice, ["env", "run_at"]),
-        lambda: record_results(tx, run.results, run.run_at),
-    ]
-    concurrently(tx.spark, lambda write: write(), writes)
-
-
-def run_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, env: str = "dev") -> DataFrame:
-    """Build and test everything from today's export, and return the run's report."""
-    export = current_export(spark, data_dir)
+    label = f"{run.env} {run.run_at.isoformat()}"
+    tx.record(RUN_HISTORY, label, [_table_report(run, *entry) for entry in row_counts.items()], _HISTORY_SCHEMA)
+    tx.record(NOTICES, label, [(run.env, run.run_at, run.status, run.last_step, run.notice)], _NOTICE_SCHEMA)
+    record_results(tx, run.results, run.run_at)
+
+
+def run_report(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    env: str = "dev",
+    times: RunTimes = DEFAULT_TIMES,
+) -> DataFrame:
+    """Build and test everything from today's export, and sum the run up as an alert would.
+
+    One row per raw, stage and fact table: its size, the tests that failed or warned (as ``column:kind``),
+    its own ``status`` and that of the run. The rows are added to ``run_history`` with the duration of
+    each step, and the alert's text to ``notices``.
+    """
+    export = current_export(spark, data_dir, times)
     run = Run(env, export.run_at)
     with environment_warehouse(spark, work_folder(spark, warehouse_dir), env).transaction() as tx:
         with run.step("stage"):
             stage_export(tx, export)
         with run.step("facts"):
-            rebuild(tx, FACT_MODELS, run.run_at)
-        tables = export.raw_tables | {model.name: tx.read(model.name) for model in STAGE_MODELS + FACT_MODELS}
+            facts = build_testable_facts(tx, export)
         with suppress(FailedDataTests), run.step("tests"):
-            run.results = run_tests(tx, tables)
+            run.results, row_counts = check_tables(tx, export, facts)
             require_passed(run.results)
-        raw_counts = concurrently(spark, lambda name: tables[name].count(), export.raw_tables)
-        record_run(tx, run, {name: tx.row_count(name) for name in ALL_TABLES} | raw_counts)
-    this_run = (F.col("env") == env) & (F.col("run_at") == run.run_at)
-    return tx.read(RUN_HISTORY).where(this_run).drop("step_seconds")
+        record_run(tx, run, row_counts)
+    return tx.read(RUN_HISTORY).where(F.col("run_at") == run.run_at).drop("step_seconds")

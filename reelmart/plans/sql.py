@@ -1,7 +1,7 @@
 """What the loads, builds and daily runs return, in plain DuckDB SQL."""
 
 from reelmart.models.sql import BOTH_DAYS_MODELS, MODELS, TODAY, TODAYS_MODELS, YESTERDAY, number, whole
-from reelmart.quality.sql import TEST_RESULTS, TODAYS_TEST_RESULTS
+from reelmart.quality.sql import TEST_RESULTS
 from reelmart.sources.sql import PARSED_FILES
 
 SHOW_DETAILS_STAGE = f"WITH {TODAYS_MODELS} SELECT * EXCLUDE run_at, run_at AS loaded_at FROM details"
@@ -37,8 +37,34 @@ FROM (
     ]
 )
 
+_UNMERGED_TEST_RESULTS = f"""
+stored_popularity AS (FROM popularity),
+stored_actors AS (FROM actors),
+stored_shares AS (FROM shares),
+{TEST_RESULTS}"""
+
+_TODAYS_TEST_RESULTS = f"{TODAYS_MODELS}, runs AS (SELECT {TODAY} AS run_at), {_UNMERGED_TEST_RESULTS}"
+
+DATA_TEST_SUITE = f"WITH {_TODAYS_TEST_RESULTS} SELECT * EXCLUDE run_at FROM results"
+
+FAILURE_AUDIT = f"WITH {_TODAYS_TEST_RESULTS} SELECT * EXCLUDE run_at FROM failing"
+
+DATA_TEST_CHANGES = f"""
+WITH {BOTH_DAYS_MODELS}, runs AS (SELECT unnest([{YESTERDAY}, {TODAY}]) AS run_at), {_UNMERGED_TEST_RESULTS}
+SELECT table_name, column_name, test_name,
+    arg_min(failures, run_at) AS old_failures, arg_max(failures, run_at) AS new_failures,
+    arg_min(row_count, run_at) AS old_rows, arg_max(row_count, run_at) AS new_rows,
+    CASE WHEN old_failures + new_failures = 0 THEN 'passing'
+        WHEN old_failures = 0 THEN 'broken'
+        WHEN new_failures = 0 THEN 'fixed'
+        WHEN new_failures / new_rows > old_failures / old_rows THEN 'worse'
+        ELSE 'no_worse' END AS trend
+FROM results JOIN sizes USING (run_at, table_name)
+GROUP BY table_name, column_name, test_name
+"""
+
 RUN_REPORT = f"""
-WITH {TODAYS_TEST_RESULTS},
+WITH {_TODAYS_TEST_RESULTS},
 labelled AS (SELECT *, column_name || ':' || test_name AS label FROM results),
 per_table AS (
     SELECT run_at, table_name, count(*) AS tests_run,
@@ -152,7 +178,9 @@ FROM actors SEMI JOIN merged_runs USING (run_at) GROUP BY ALL
 """
 
 _GATED_FACTS = {"popularity": "id", "actors": "genre, actor_name", "shares": "genre"}
-_STORED_BEHIND_GATES = ",".join(_stored(fact, key, f"SELECT run_at FROM gates WHERE {fact}_open") for fact, key in _GATED_FACTS.items())
+_STORED_BEHIND_GATES = ",".join(
+    _stored(fact, key, f"SELECT run_at FROM gates WHERE {fact}_open") for fact, key in _GATED_FACTS.items()
+)
 
 GATED_BUILD = f"""
 WITH {_LOADED_MODELS},
@@ -160,7 +188,8 @@ faults AS (
     SELECT run_date, run_at,
         run_at IN (
             SELECT run_at FROM titles GROUP BY run_at
-            HAVING count(*) > least(count(DISTINCT id), count(release_year), count(*) FILTER (type IN ('MOVIE', 'SHOW')))
+            HAVING count(*)
+                > least(count(DISTINCT id), count(release_year), count(*) FILTER (type IN ('MOVIE', 'SHOW')))
         ) AS titles_fail,
         run_at IN (
             SELECT run_at FROM credits GROUP BY run_at

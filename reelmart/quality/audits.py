@@ -3,16 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.numbers import is_number, to_number
+from reelmart.frames import union_all
+from reelmart.functions.numbers import is_number, is_unconvertible
 from reelmart.functions.text import has_text
 from reelmart.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR
 from reelmart.models.stage import DETAIL_NUMBERS, SCORE_NUMBERS
 from reelmart.models.views import credited_people
-from reelmart.operators.merge import union_all
 from reelmart.schemas import ACTOR, SOURCE_COLUMNS
 from reelmart.sources.csv_syntax import ends_inside_quotes, field_count, header_names
 from reelmart.sources.landing import WAIT_HOURS
 from reelmart.sources.tables import read_table
+from reelmart.storage.scratch import stash
 
 MIN_VOLUME_SHARE = 0.5
 
@@ -23,8 +24,8 @@ def audit_deliveries(files: DataFrame, records: DataFrame) -> DataFrame:
         *[F.when(F.col("source_name") == source, F.lit(list(columns))) for source, columns in SOURCE_COLUMNS.items()]
     )
     wait_ends = F.unix_date("run_date").cast("bigint") * MICROS_PER_DAY + WAIT_HOURS * MICROS_PER_HOUR
-    headers = files.where(F.col("source_name").isin(*SOURCE_COLUMNS)).withColumn("names", header_names(F.col("header_line")))
-    described = headers.select(
+    known = files.where(F.col("source_name").isin(*SOURCE_COLUMNS))
+    described = known.withColumn("names", header_names(F.col("header_line"))).select(
         "file_id",
         (F.unix_micros("arrived_at") > wait_ends).alias("late"),
         F.array_join(F.sort_array(F.array_except(expected, "names")), ",").alias("missing_columns"),
@@ -69,7 +70,7 @@ def volume_changes(files: DataFrame, records: DataFrame, min_share: float = MIN_
 def unconvertible_values(titles: DataFrame) -> DataFrame:
     """Each distinct value that the stage models would fail on, with why and how widespread it is."""
     offenders = [
-        F.when(has_text(column) & F.isnull(to_number(column, data_type)), F.col(column)).alias(column)
+        F.when(is_unconvertible(column, data_type), F.col(column)).alias(column)
         for column, data_type in (DETAIL_NUMBERS | SCORE_NUMBERS).items()
     ]
     values = titles.select("id", "loaded_at", *offenders).unpivot(["id", "loaded_at"], None, "column_name", "raw_value")
@@ -104,41 +105,64 @@ def broken_links(titles: DataFrame, credits: DataFrame) -> DataFrame:
 
 def namesakes(credits: DataFrame) -> DataFrame:
     """The actor names behind which the supplier has several people, and who of them acts most."""
-    acting = credited_people(credits, ACTOR).where(F.isnotnull("person_id"))
-    links = acting.select(F.col("name").alias("actor_name"), "person_id", "id").distinct()
-    titles = links.groupBy("actor_name").agg(F.count_distinct("id").alias("titles"))
-    busiest_first = F.struct(-F.col("count"), "person_id", "count")
-    people = links.groupBy("actor_name", "person_id").count().groupBy("actor_name")
-    shared = people.agg(F.count("*").alias("people"), F.min(busiest_first).alias("main")).where(F.col("people") > 1)
-    return shared.join(titles, "actor_name").select(
-        "actor_name",
-        "people",
-        "titles",
-        F.col("main.person_id").alias("main_person_id"),
-        F.col("main.count").alias("main_titles"),
+    acting = credited_people(credits, ACTOR).where(F.isnotnull("person_id")).withColumnRenamed("name", "actor_name")
+    # Few names are shared, and finding them first spares the others' credits two distinct counts.
+    is_shared = (F.min("person_id") != F.max("person_id")).alias("is_shared")
+    shared_names = stash(acting.groupBy("actor_name").agg(is_shared).where("is_shared"))
+    links = acting.join(shared_names, "actor_name", "left_semi")
+
+    # The subtotal, whose person is null, counts the titles of the name as a whole.
+    by_person = links.groupingSets([["actor_name", "person_id"], ["actor_name"]], "actor_name", "person_id")
+    counts = by_person.agg(F.count_distinct("id").alias("titles"))
+    main = F.min(F.when(F.isnotnull("person_id"), F.struct(-F.col("titles"), "person_id", "titles")))
+    return counts.groupBy("actor_name").agg(
+        F.count("person_id").alias("people"),
+        F.max("titles").alias("titles"),
+        main["person_id"].alias("main_person_id"),
+        main["titles"].alias("main_titles"),
     )
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit every archived CSV file without loading it."""
+    """Audit every archived CSV file without loading it, so that the supplier can be told what is wrong.
+
+    One row per file: whether it came after the wait had ended, which columns its header lacks or adds,
+    and how many of its records are blank, have an unclosed quote, are too short, too long or good.
+    """
     return audit_deliveries(read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "csv_records"))
 
 
 def delivery_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the archived CSV files that are too short to be a full export."""
+    """Flag the archived CSV files that are too short to be a full export.
+
+    One row per file. It is ``cut_short`` if it has under half the records of the largest file of its
+    source in the seven days before.
+    """
     return volume_changes(read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "csv_records"))
 
 
 def number_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values in the title feed that would fail staging."""
+    """List the values in the title feed that would fail staging, before a run stops on the first of them.
+
+    One row per number column and value that is ``not_a_number`` or an ``overflow``, with the rows and
+    titles that hold it and when it first came.
+    """
     return unconvertible_values(read_table(spark, data_dir, "title_feed"))
 
 
 def title_credit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the join of today's credits to today's titles loses without a word."""
+    """Show what the join of today's credits to today's titles loses without a word.
+
+    One row per id with a ``problem``: credits of an ``unknown_title``, credits of a title that has no
+    name and so is ``title_not_staged``, or a staged title with ``no_credits``.
+    """
     return broken_links(read_table(spark, data_dir, "titles_raw"), read_table(spark, data_dir, "credits_raw"))
 
 
 def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the actors fact, which goes by name, adds up different people."""
+    """Show where the actors fact, which goes by name, adds up different people.
+
+    One row per actor name that the supplier gives to several person numbers: how many people and titles
+    it covers, and which of the people has most titles.
+    """
     return namesakes(read_table(spark, data_dir, "credits_raw"))

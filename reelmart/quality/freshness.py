@@ -6,11 +6,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.frames import union_all
 from reelmart.functions.times import hours_between
-from reelmart.operators.merge import union_all
 from reelmart.quality.declarations import ERROR, WARN
 from reelmart.quality.testing import PASS
-from reelmart.sources.tables import current_export
+from reelmart.sources.tables import DEFAULT_TIMES, RunTimes, current_export
 
 # One and two missed daily loads, each with an hour's grace.
 WARN_AFTER_HOURS = 25
@@ -43,7 +43,11 @@ def freshness(
     return checks.withColumns({"age_hours": age, "status": freshness_status(age, warn_after, error_after)})
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fresh today's raw tables are now, and on the next two mornings if no load comes."""
-    export = current_export(spark, data_dir)
+def source_freshness(spark: SparkSession, data_dir: str, times: RunTimes = DEFAULT_TIMES) -> DataFrame:
+    """Tell how fresh today's raw tables are during their run, and on the next two mornings if no load comes.
+
+    One row per table and check. ``status`` turns to ``warn`` when the newest load is over 25 hours old,
+    and to ``error`` over 49 hours or if the table is empty.
+    """
+    export = current_export(spark, data_dir, times)
     return freshness(export.raw_tables, [export.run_at + delay for delay in CHECK_DELAYS])

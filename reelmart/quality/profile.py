@@ -5,43 +5,47 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.frames import small_frame, union_all
 from reelmart.functions.text import has_text
-from reelmart.operators.merge import union_all
-from reelmart.schemas import small_frame
 from reelmart.sources.tables import read_table
 
-_COLUMN = ["table_name", "column_name"]
-
 
 def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, blanks, distinct values, length and commonest value of every text column.
 
-    Each table is scanned once into counts per value, from which all figures follow.
+    Each table is scanned once into counts per value, from which all figures follow. Columns go by
+    number until the end, which keeps their names out of the shuffle.
     """
-    text_columns = {name: [column for column, kind in rows.dtypes if kind == "string"] for name, rows in tables.items()}
-    cells = union_all(
-        rows.unpivot([F.lit(name).alias("table_name")], text_columns[name], "column_name", "value")
-        for name, rows in tables.items()
-    )
-    # A count of zero for every column gives those of an empty table a profile too.
-    no_rows = [(table, column, 0) for table, columns in text_columns.items() for column in columns]
-    declared = small_frame(cells.sparkSession, no_rows, "table_name string, column_name string, count bigint")
-    counts = union_all([cells.groupBy(*_COLUMN, "value").count(), declared])
+    columns, cells = [], []
+    for table, rows in tables.items():
+        names = [name for name, kind in rows.dtypes if kind == "string"]
+        numbered = list(enumerate(names, start=len(columns)))
+        columns += [(number, table, name) for number, name in numbered]
+        stacked = ", ".join(f"{number}, `{name}`" for number, name in numbered)
+        cells.append(rows.selectExpr(f"stack({len(names)}, {stacked}) AS (column_no, value)"))
 
     value, count = F.col("value"), F.col("count")
+    counts = union_all(cells).groupBy("column_no", "value").count()
     commonest = F.min(F.when(value.isNotNull(), F.struct(-count, value, count)))
-    return counts.groupBy(_COLUMN).agg(
+    figures = counts.groupBy("column_no").agg(
         F.sum(count).alias("row_count"),
-        F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_count"),
-        F.sum(F.when(~has_text(value), count).otherwise(0)).alias("blank_count"),
+        F.sum(F.when(value.isNull(), count)).alias("null_count"),
+        F.sum(F.when(~has_text(value), count)).alias("blank_count"),
         F.count(value).alias("distinct_count"),
         F.max(F.length(value)).alias("max_length"),
         commonest["value"].alias("top_value"),
-        F.coalesce(commonest["count"], F.lit(0)).alias("top_count"),
+        commonest["count"].alias("top_count"),
     )
+    named = small_frame(figures.sparkSession, columns, "column_no int, table_name string, column_name string")
+    profile = named.join(figures, "column_no", "left").drop("column_no")
+    return profile.fillna(0, [figure for figure in figures.columns if figure.endswith("_count")])
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile yesterday's and today's exports side by side."""
+    """Profile every text column of yesterday's and today's exports, to spot drift and choose data tests.
+
+    One row per table and column, with exact numbers of null, blank and distinct values, the greatest
+    length, and the commonest value with its count.
+    """
     names = ("titles_prior", "credits_prior", "titles_raw", "credits_raw")
     return profile_text_columns({name: read_table(spark, data_dir, name) for name in names})

@@ -5,9 +5,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.frames import union_all
 from reelmart.functions.text import names_where
-from reelmart.operators.merge import union_all
-from reelmart.quality.declarations import ACCEPTED_RANGE, ACCEPTED_VALUES, ERROR, NOT_NULL, UNIQUE, DataTest, declared_for
+from reelmart.quality.declarations import (
+    ACCEPTED_RANGE,
+    ACCEPTED_VALUES,
+    ERROR,
+    NOT_NULL,
+    UNIQUE,
+    DataTest,
+    declared_for,
+)
 from reelmart.quality.testing import require_passed, run_tests
 from reelmart.session import concurrently
 from reelmart.sources.tables import current_export
@@ -53,7 +61,12 @@ def quarantine(tx: Transaction, raw_tables: Mapping[str, DataFrame]) -> None:
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Split today's export into clean and quarantined rows, and list the latter with their reasons."""
+    """Split today's export into rows that pass the source tests and rows that do not, and list the latter.
+
+    Both kinds are stored whole, and the kept rows are tested again. The result has each quarantined
+    row's id, its title or name as ``label``, its type or role as ``kind``, and all its ``reasons``,
+    such as ``id_repeated,type_null``. Rules that only warn are no reason.
+    """
     with Warehouse(spark, warehouse_dir).transaction() as tx:
         quarantine(tx, current_export(spark, data_dir).raw_tables)
     return union_all(

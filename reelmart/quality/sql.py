@@ -1,64 +1,86 @@
 """What the quality jobs return, in plain DuckDB SQL."""
 
-from reelmart.models.sql import TODAY, TODAYS_MODELS, VIEWS, is_number, number, whole
+from reelmart.models.sql import VIEWS, entries, is_number, limited, number, whole
 from reelmart.schemas import CREDIT_COLUMNS, TITLE_COLUMNS
 from reelmart.sources.sql import PARSED_FILES
 
-_TYPES = "type NOT IN ('MOVIE', 'SHOW')"
-_ROLES = "role NOT IN ('ACTOR', 'DIRECTOR')"
-
-# Per table: its relation, its not-null and unique columns, and the conditions that values and ranges fail on.
-_RULES = {
-    "titles_raw": ("titles", "id title type release_year", "id", [_TYPES], []),
-    "credits_raw": ("credits", "id name role", "", [_ROLES], []),
-    "show_details_stage": ("details", "id title type release_year", "id", [_TYPES], ["release_year NOT BETWEEN 1900 AND 2030"]),
-    "credits_stage": ("staged_credits", "id name role", "", [_ROLES], []),
-    "scores_votes_stage": ("scores", "id", "id", [], []),
-    "popularity_fact": (
-        "stored_popularity",
-        "id title type",
-        "id",
-        [_TYPES],
-        ["imdb_score NOT BETWEEN 0 AND 10", "tmdb_score NOT BETWEEN 0 AND 10"],
-    ),
-    "actors_dominating_fact": ("stored_actors", "genre actor_name total_performances", "", [], ["total_performances < 1"]),
-    "content_type_share_fact": (
-        "stored_shares",
-        "genre total_content",
-        "genre",
-        [],
-        ["total_content < 1", "movie_pct NOT BETWEEN 0 AND 100", "show_pct NOT BETWEEN 0 AND 100"],
-    ),
+_RELATIONS = {
+    "titles_raw": "titles",
+    "credits_raw": "credits",
+    "show_details_stage": "details",
+    "credits_stage": "staged_credits",
+    "scores_votes_stage": "scores",
+    "popularity_fact": "stored_popularity",
+    "actors_dominating_fact": "stored_actors",
+    "content_type_share_fact": "stored_shares",
 }
 
+# The tests are spelt out again here, so that a slip in their declarations shows.
+_NOT_NULL = {
+    "titles_raw": ["id", "title", "type", "release_year"],
+    "credits_raw": ["id", "name", "role"],
+    "show_details_stage": ["id", "title", "type", "release_year"],
+    "credits_stage": ["id", "name", "role"],
+    "scores_votes_stage": ["id"],
+    "popularity_fact": ["id", "title", "type"],
+    "actors_dominating_fact": ["genre", "actor_name", "total_performances"],
+    "content_type_share_fact": ["genre", "total_content"],
+}
+_UNIQUE = [
+    ("titles_raw", "id"),
+    ("show_details_stage", "id"),
+    ("scores_votes_stage", "id"),
+    ("popularity_fact", "id"),
+    ("content_type_share_fact", "genre"),
+]
+_ACCEPTED_VALUES = [
+    ("titles_raw", "type", "'MOVIE', 'SHOW'"),
+    ("show_details_stage", "type", "'MOVIE', 'SHOW'"),
+    ("popularity_fact", "type", "'MOVIE', 'SHOW'"),
+    ("credits_raw", "role", "'ACTOR', 'DIRECTOR'"),
+    ("credits_stage", "role", "'ACTOR', 'DIRECTOR'"),
+]
+_ACCEPTED_RANGES = [
+    ("show_details_stage", "release_year", "BETWEEN 1900 AND 2030"),
+    ("popularity_fact", "imdb_score", "BETWEEN 0 AND 10"),
+    ("popularity_fact", "tmdb_score", "BETWEEN 0 AND 10"),
+    ("actors_dominating_fact", "total_performances", ">= 1"),
+    ("content_type_share_fact", "total_content", ">= 1"),
+    ("content_type_share_fact", "movie_pct", "BETWEEN 0 AND 100"),
+    ("content_type_share_fact", "show_pct", "BETWEEN 0 AND 100"),
+]
+
 
 def _failure_queries() -> dict[str, str]:
     """Per test, given as three SQL literals, the rest of the query for its failures."""
     queries = {}
-    for table, (relation, filled, unique, value_rules, range_rules) in _RULES.items():
-        title_id = "NULL" if "genre" in filled else "id"
-        for column in filled.split():
-            queries[f"'{table}', '{column}', 'not_null'"] = f"{title_id}, NULL, NULL, 1 FROM {relation} WHERE {column} IS NULL"
-        for column in unique.split():
-            queries[f"'{table}', '{column}', 'unique'"] = (
-                f"NULL, {column}, NULL, count(*) FROM {relation} GROUP BY run_at, {column} HAVING count({column}) > 1"
-            )
-        for rule in value_rules:
-            column = rule.split()[0]
-            queries[f"'{table}', '{column}', 'accepted_values'"] = (
-                f"NULL, {column}, NULL, count(*) FROM {relation} WHERE {rule} GROUP BY run_at, {column}"
-            )
-        for rule in range_rules:
-            column = rule.split()[0]
-            queries[f"'{table}', '{column}', 'accepted_range'"] = f"{title_id}, NULL, {column}::DOUBLE, 1 FROM {relation} WHERE {rule}"
+
+    def failing_rows(table: str, column: str, kind: str, value: str, condition: str) -> None:
+        title_id = "id" if "id" in _NOT_NULL[table] else "NULL"
+        query = f"{title_id}, NULL, {value}, 1 FROM {_RELATIONS[table]} WHERE {condition}"
+        queries[f"'{table}', '{column}', '{kind}'"] = query
+
+    def failing_values(table: str, column: str, kind: str, condition: str) -> None:
+        query = f"NULL, {column}, NULL, count(*) FROM {_RELATIONS[table]} GROUP BY run_at, {column} HAVING {condition}"
+        queries[f"'{table}', '{column}', '{kind}'"] = query
+
+    for table, columns in _NOT_NULL.items():
+        for column in columns:
+            failing_rows(table, column, "not_null", "NULL", f"{column} IS NULL")
+    for table, column in _UNIQUE:
+        failing_values(table, column, "unique", f"count({column}) > 1")
+    for table, column, values in _ACCEPTED_VALUES:
+        failing_values(table, column, "accepted_values", f"{column} NOT IN ({values})")
+    for table, column, limits in _ACCEPTED_RANGES:
+        failing_rows(table, column, "accepted_range", f"{column}::DOUBLE", f"NOT {column} {limits}")
     return queries
 
 
 _FAILURES = " UNION ALL ".join(f"SELECT run_at, {test}, {query}" for test, query in _failure_queries().items())
 _TESTS = ", ".join(f"({test})" for test in _failure_queries())
 _SIZES = " UNION ALL ".join(
-    f"SELECT run_at, '{table}', (SELECT count(*) FROM {rules[0]} t WHERE t.run_at = runs.run_at) FROM runs"
-    for table, rules in _RULES.items()
+    f"SELECT run_at, '{table}', (SELECT count(*) FROM {relation} t WHERE t.run_at = runs.run_at) FROM runs"
+    for table, relation in _RELATIONS.items()
 )
 
 # Needs the models, the ``runs``, and the facts as stored after each run.
@@ -76,17 +98,6 @@ results AS (
 ),
 sizes (run_at, table_name, row_count) AS ({_SIZES})"""
 
-TODAYS_TEST_RESULTS = f"""{TODAYS_MODELS},
-runs AS (SELECT {TODAY} AS run_at),
-stored_popularity AS (FROM popularity),
-stored_actors AS (FROM actors),
-stored_shares AS (FROM shares),
-{TEST_RESULTS}"""
-
-DATA_TEST_SUITE = f"WITH {TODAYS_TEST_RESULTS} SELECT * EXCLUDE run_at FROM results"
-
-FAILURE_AUDIT = f"WITH {TODAYS_TEST_RESULTS} SELECT * EXCLUDE run_at FROM failing"
-
 SOURCE_FRESHNESS = """
 WITH newest AS (
     SELECT 'titles_raw' AS table_name, max(loaded_at) AS newest_loaded_at FROM titles_raw
@@ -194,7 +205,12 @@ FROM numbered JOIN busiest USING (name)
 GROUP BY ALL HAVING count(DISTINCT person_id) > 1
 """
 
-_PROFILED = {"titles_prior": TITLE_COLUMNS, "credits_prior": CREDIT_COLUMNS, "titles_raw": TITLE_COLUMNS, "credits_raw": CREDIT_COLUMNS}
+_PROFILED = {
+    "titles_prior": TITLE_COLUMNS,
+    "credits_prior": CREDIT_COLUMNS,
+    "titles_raw": TITLE_COLUMNS,
+    "credits_raw": CREDIT_COLUMNS,
+}
 
 RAW_COLUMN_PROFILE = " UNION ALL ".join(
     f"""
@@ -208,3 +224,39 @@ FROM cells)"""
     for table, columns in _PROFILED.items()
     for column in columns
 )
+
+
+def _buckets(titles: str, credits: str) -> str:
+    lists = {
+        column: f"unnest(CASE WHEN len({entries(column)}) > 0 THEN {entries(column)} ELSE [NULL] END)"
+        for column in ("genres", "production_countries")
+    }
+    scores = {column: f"floor({limited(number(column), 0, 10)})::INTEGER" for column in ("imdb_score", "tmdb_score")}
+    others = {
+        "type": "type",
+        "age_certification": "nullif(trim(age_certification, ' '), '')",
+        "release_year": f"{limited(whole('release_year'), 1900, 2030)} // 10",
+    }
+    selects = [
+        f"SELECT 'titles_raw', '{column}', ({bucket})::VARCHAR FROM {titles}"
+        for column, bucket in (lists | scores | others).items()
+    ]
+    return " UNION ALL ".join([*selects, f"SELECT 'credits_raw', 'role', role FROM {credits}"])
+
+
+EXPORT_DRIFT = f"""
+WITH cells (table_name, column_name, bucket, today) AS (
+    SELECT *, false FROM ({_buckets("titles_prior", "credits_prior")})
+    UNION ALL SELECT *, true FROM ({_buckets("titles_raw", "credits_raw")})
+),
+mixes AS (
+    SELECT table_name, column_name, count(*) FILTER (NOT today) AS old_rows, count(*) FILTER (today) AS new_rows,
+        old_rows / nullif(sum(old_rows) OVER whole, 0) AS old_share,
+        new_rows / nullif(sum(new_rows) OVER whole, 0) AS new_share
+    FROM cells GROUP BY table_name, column_name, bucket WINDOW whole AS (PARTITION BY table_name, column_name)
+)
+SELECT table_name, column_name, count(*) FILTER (old_rows = 0) AS new_buckets,
+    count(*) FILTER (new_rows = 0) AS gone_buckets, sum(abs(new_share - old_share)) / 2 AS drift,
+    CASE WHEN drift <= 0.05 THEN 'pass' ELSE 'warn' END AS status
+FROM mixes GROUP BY table_name, column_name
+"""

@@ -1,5 +1,6 @@
 """Running data tests, and keeping their results and what failed them."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import cache, reduce
@@ -11,14 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.errors import FailedDataTests
-from reelmart.operators.merge import union_all
-from reelmart.quality.declarations import ACCEPTED_RANGE, ACCEPTED_VALUES, CATALOGUE_TESTS, NOT_NULL, UNIQUE, WARN, DataTest
-from reelmart.schemas import small_frame
+from reelmart.frames import COPIES, union_all
+from reelmart.quality.declarations import (
+    ACCEPTED_RANGE,
+    ACCEPTED_VALUES,
+    CATALOGUE_TESTS,
+    NOT_NULL,
+    UNIQUE,
+    WARN,
+    DataTest,
+)
 from reelmart.session import concurrently
 from reelmart.storage.warehouse import Transaction
 
 PASS, FAIL = "pass", "fail"
 RESULTS_TABLE = "test_results"
+_TEST_NUMBER = "failed_test"
 _RESULTS_SCHEMA = (
     "run_at timestamp, table_name string, column_name string, test_name string, "
     "severity string, failures bigint, status string"
@@ -63,22 +72,33 @@ def require_passed(results: Iterable[Result]) -> None:
         raise FailedDataTests("failed tests: " + ", ".join(test.name for test in failed))
 
 
+def _by_table(tests: Iterable[DataTest]) -> dict[str, list[DataTest]]:
+    by_table = defaultdict(list)
+    for test in tests:
+        by_table[test.table].append(test)
+    return by_table
+
+
+def _any_suspect(tests: Iterable[DataTest]) -> Column:
+    return reduce(or_, [test.suspect() for test in tests])
+
+
 @cache
 def _suspicions(tests: tuple[DataTest, ...]) -> tuple[Column, Column]:
     """For one table: a filter for the rows that any test suspects, and a row per ``test`` that does."""
-    suspects = [test.suspect() for test in tests]
-    entries = [
-        F.when(suspect, F.struct(F.lit(test.name).alias("test"), value.cast("string").alias("value")))
-        for test, suspect in zip(tests, suspects)
-        for value in [F.col(test.column) if test.counts_values else F.lit(None)]
-    ]
-    return reduce(or_, suspects), F.inline(F.array(*entries))
+
+    def entry(test: DataTest) -> Column:
+        value = F.col(test.column) if test.counts_values else F.lit(None)
+        return F.when(test.suspect(), F.struct(F.lit(test.name).alias("test"), value.cast("string").alias("value")))
+
+    return _any_suspect(tests), F.inline(F.array(*map(entry, tests)))
 
 
 def count_failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest] = CATALOGUE_TESTS) -> list[Result]:
     """Evaluate all tests declared for the given tables in one query.
 
     Each table is scanned once, in the tested columns only, and counts are combined before the shuffle.
+    In a table with a ``COPIES`` column, each row counts that many times.
     """
     tests = [test for test in tests if test.table in tables]
     if len({test.name for test in tests}) < len(tests):
@@ -86,59 +106,73 @@ def count_failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest] =
     if not tests:
         return []
 
-    def suspects_in(table: str) -> DataFrame:
-        any_suspect, per_test = _suspicions(tuple(test for test in tests if test.table == table))
-        return tables[table].where(any_suspect).select(per_test)
+    def suspects_in(rows: DataFrame, own_tests: Sequence[DataTest]) -> DataFrame:
+        any_suspect, per_test = _suspicions(tuple(own_tests))
+        return rows.where(any_suspect).select(per_test, COPIES if COPIES in rows.columns else F.lit(1).alias(COPIES))
 
-    suspects = union_all(map(suspects_in, dict.fromkeys(test.table for test in tests))).where("test IS NOT NULL")
+    suspects = union_all(suspects_in(tables[table], own_tests) for table, own_tests in _by_table(tests).items())
+    per_value = suspects.where("test IS NOT NULL").groupBy("test", "value").agg(F.sum(COPIES).alias("count"))
     figures = [F.expr(f"{aggregate} AS {kind}") for kind, aggregate in _FAILURES_BY_KIND.items()]
-    per_test = suspects.groupBy("test", "value").count().groupBy("test").agg(*figures)
-    found = {row["test"]: row for row in per_test.collect()}
+    found = {row["test"]: row for row in per_value.groupBy("test").agg(*figures).collect()}
     return [Result(test, found[test.name][test.kind] if test.name in found else 0) for test in tests]
 
 
-def failures(rows: DataFrame, test: DataTest) -> DataFrame:
-    """What fails a test: whole rows, or for a test of values each value with its ``n_records``."""
-    suspects = rows.where(test.suspect())
-    if not test.counts_values:
-        return suspects
-    values = suspects.groupBy(test.column).agg(F.count("*").alias("n_records"))
+def failing_values(rows: DataFrame, test: DataTest) -> DataFrame:
+    """The distinct values that fail a test of uniqueness or of listed values, each with its ``n_records``."""
+    values = rows.where(test.suspect()).groupBy(test.column).agg(F.count("*").alias("n_records"))
     return values.where(F.col("n_records") > 1) if test.kind == UNIQUE else values
 
 
+def _failures(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+    """The rows and values of one table that fail the tests, once per test, with that test's position."""
+    found = [
+        failing_values(rows, test).withColumn(_TEST_NUMBER, F.lit(number))
+        for number, test in enumerate(tests)
+        if test.counts_values
+    ]
+    row_tests = {number: test for number, test in enumerate(tests) if not test.counts_values}
+    if row_tests:
+        failed = F.array_compact(F.array(*[F.when(test.suspect(), number) for number, test in row_tests.items()]))
+        found.append(rows.where(_any_suspect(row_tests.values())).withColumn(_TEST_NUMBER, F.explode_outer(failed)))
+    return union_all(found)
+
+
 def audit_table(test: DataTest) -> str:
     """The name of the table that holds what failed when the test last ran."""
     return f"audit/{test.name}"
 
 
+def _replace_audits(tx: Transaction, rows: DataFrame, tests: Sequence[DataTest], failed: Sequence[DataTest]) -> None:
+    """Replace the audit tables of one table's tests. One Spark job writes those of all that failed."""
+    parts = {}
+    if failed:
+        failures = _failures(rows, failed)
+        written = tx.warehouse.write_numbered_parts(f"audit/{failed[0].table}", failures, _TEST_NUMBER, len(failed))
+        parts = dict(zip(failed, written))
+    for test in tests:
+        schema = StructType([rows.schema[test.column]]).add("n_records", "long") if test.counts_values else rows.schema
+        tx.assemble(audit_table(test), schema, [parts[test]] if test in parts else [])
+
+
 def run_tests(
     tx: Transaction, tables: Mapping[str, DataFrame], tests: Sequence[DataTest] = CATALOGUE_TESTS
 ) -> list[Result]:
     """Run every test declared for the given tables and replace each one's audit table.
 
-    A failing test does not stop the others. A passing one gets an empty table without a second scan.
+    A failing test does not stop the others. Only a table with failures is scanned a second time.
     """
-
-    def audit(result: Result) -> None:
-        test, rows = result.test, tables[result.test.table]
-        if result.failures:
-            tx.replace(audit_table(test), failures(rows, test))
-        elif test.counts_values:
-            tx.clear(audit_table(test), StructType([rows.schema[test.column]]).add("n_records", "long"))
-        else:
-            tx.clear(audit_table(test), rows.schema)
-
     results = count_failures(tables, tests)
-    concurrently(tx.spark, audit, results)
+    tested = _by_table(result.test for result in results)
+    failed = _by_table(result.test for result in results if result.failures)
+    concurrently(tx.spark, lambda name: _replace_audits(tx, tables[name], tested[name], failed.get(name, [])), tested)
     return results
 
 
 def record_results(tx: Transaction, results: Iterable[Result], run_at: datetime) -> None:
     """Add a run's results to the stored ones; testing the same run again overwrites them."""
-    rows = [
-        (run_at, test.table, test.column, test.kind, test.severity, result.failures, result.status)
-        for result in results
-        for test in [result.test]
-    ]
-    key = ["run_at", "table_name", "column_name", "test_name"]
-    tx.patch(RESULTS_TABLE, small_frame(tx.spark, rows, _RESULTS_SCHEMA), key)
+
+    def row(result: Result) -> tuple:
+        test = result.test
+        return run_at, test.table, test.column, test.kind, test.severity, result.failures, result.status
+
+    tx.record(RESULTS_TABLE, run_at.isoformat(), map(row, results), _RESULTS_SCHEMA)

@@ -66,18 +66,31 @@ def cast_documents(titles: DataFrame, credits: DataFrame) -> DataFrame:
 
 
 def title_list_bridge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store today's lists as rows, so that reports can join and filter without parsing text."""
-    return Warehouse(spark, warehouse_dir).store("title_list_bridge", list_bridge(read_table(spark, data_dir, "titles_raw")))
+    """Store today's genre and country lists as rows, so that reports can join and filter without parsing text.
+
+    One row per id, list and entry, with its first position in the list and how often it occurs. Empty
+    entries are kept, as they are in the facts.
+    """
+    bridge = list_bridge(read_table(spark, data_dir, "titles_raw"))
+    return Warehouse(spark, warehouse_dir).store("title_list_bridge", bridge)
 
 
 def person_dimension(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the stored person dimension by the careers in today's export."""
+    """Replace the stored person dimension by the careers of today's actors and directors.
+
+    One row per name: their titles in all and in each role, their first and last release year, their
+    best score, and the genre in which they have most titles.
+    """
     export = current_export(spark, data_dir)
     return Warehouse(spark, warehouse_dir).store("person_dimension", careers(export.titles, export.credits))
 
 
 def title_cast_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
-    """Write today's titles with their casts to a new folder as JSON lines, and read them back flat."""
+    """Write one JSON document per title with its directors and cast, for catalogue pages and search.
+
+    The documents go to a new folder as JSON lines. The result is read back from there, with the sorted
+    names joined by vertical bars and counted.
+    """
     export = current_export(spark, data_dir)
     documents = cast_documents(export.titles, export.credits)
     folder = work_folder(spark, export_dir)

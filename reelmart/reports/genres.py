@@ -55,9 +55,10 @@ def score_summary(titles: DataFrame) -> DataFrame:
 
 def yearly_trend(titles: DataFrame) -> DataFrame:
     """Per genre and release year: its titles, their share of the year, the change and the running total."""
-    dated = named_titles(titles).select("id", "genres", plausible_year().alias("release_year")).dropna(subset="release_year")
+    dated = named_titles(titles).withColumn("release_year", plausible_year()).dropna(subset="release_year")
     per_year = dated.groupBy("release_year").agg(F.count_distinct("id").alias("year_titles"))
-    counts = per_genre(dated, "id", "release_year").groupBy("genre", "release_year").agg(F.count_distinct("id").alias("titles"))
+    listed = per_genre(dated, "id", "release_year")
+    counts = listed.groupBy("genre", "release_year").agg(F.count_distinct("id").alias("titles"))
 
     # The range of plausible years bounds both the broadcast and each window partition.
     years = Window.partitionBy("genre").orderBy("release_year")
@@ -110,25 +111,45 @@ def director_ratings(titles: DataFrame, credits: DataFrame) -> DataFrame:
 
 
 def country_genre_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which countries make films and which make shows, genre by genre, in today's export."""
+    """Show which countries make films and which make shows, genre by genre, in today's export.
+
+    One row per country and genre, counting distinct ids. A co-production counts in full for each
+    country.
+    """
     return shares_by_country(read_table(spark, data_dir, "titles_raw"))
 
 
 def genre_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How today's genres are rated."""
+    """Show how today's films and shows are rated in each genre, and how far the two rating sites differ.
+
+    Means are taken over the titles with a score from 0 to 10, so a missing one never counts as zero.
+    ``vote_weighted_mean`` lets widely seen titles count for more.
+    """
     return score_summary(read_table(spark, data_dir, "titles_raw"))
 
 
 def genre_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How today's genres grew and shrank over the release years."""
+    """Show how each of today's genres grew and shrank over the release years.
+
+    One row per genre and year: its distinct titles, their share of all that year's titles, the change
+    on the calendar year before, and the running total.
+    """
     return yearly_trend(read_table(spark, data_dir, "titles_raw"))
 
 
 def catalog_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Today's catalogue at a glance."""
+    """Sum today's catalogue up by type, age certification and decade: titles, mean runtime and mean score.
+
+    ``depth`` is the number of columns that a row is grouped by, down to 0 for the grand total. It tells
+    a subtotal from the group of titles in which that column is null.
+    """
     return rollup(read_table(spark, data_dir, "titles_raw"))
 
 
 def director_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of today's directors do better than their genres."""
+    """Show which of today's directors do better than their genres.
+
+    One row per genre and director, with their titles and mean score there. ``genre_ratio`` is that mean
+    over the mean of all the genre's titles.
+    """
     return director_ratings(read_table(spark, data_dir, "titles_raw"), read_table(spark, data_dir, "credits_raw"))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmart.frames import union_all
 from reelmart.functions.numbers import to_double, to_whole
+from reelmart.models.facts import actors_of
 from reelmart.models.views import films_and_shows, per_genre, plausible_score
-from reelmart.operators.merge import union_all
 from reelmart.operators.ordered import count_ranks, value_ranks
 from reelmart.operators.skew import lookup_join
-from reelmart.plans.builds import actors_of
 from reelmart.sources.tables import both_exports, current_export, read_table
 from reelmart.storage.scratch import checkpoint
 
@@ -50,11 +50,9 @@ def best_rated(titles: DataFrame, top: int = TOP) -> DataFrame:
 def rank_moves(old_titles: DataFrame, new_titles: DataFrame) -> DataFrame:
     """Each title's popularity and rank among its type in two exports, and the places it gained."""
     sides = {"old": old_titles, "new": new_titles}
-    rows = union_all(
-        films_and_shows(titles).select(F.lit(side).alias("side"), "type", "id", to_double("tmdb_popularity").alias("value"))
-        for side, titles in sides.items()
-    )
-    popular = checkpoint(rows.groupBy("side", "type", "id").agg(F.max("value").alias("popularity")).dropna())
+    rows = union_all(films_and_shows(titles).withColumn("side", F.lit(side)) for side, titles in sides.items())
+    greatest = F.max(to_double("tmdb_popularity")).alias("popularity")
+    popular = checkpoint(rows.groupBy("side", "type", "id").agg(greatest).dropna())
     ranked = lookup_join(popular, value_ranks(popular, ["side", "type"], "popularity"), ["side", "type", "popularity"])
     side_by_side = [
         F.max(F.when(F.col("side") == side, F.col(figure))).alias(f"{side}_{figure}")
@@ -65,21 +63,31 @@ def rank_moves(old_titles: DataFrame, new_titles: DataFrame) -> DataFrame:
 
 
 def actor_rank_in_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every actor's standing in every genre of today's export."""
+    """Rank all of today's actors within each genre by appearances, with their share of the genre's.
+
+    Actors with equal counts share a rank, and the ranks after them leave a gap.
+    """
     return rank_actors(actors_of(current_export(spark, data_dir)))
 
 
 def top_actors_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The actors on the first ten ranks of each genre, with everyone who ties."""
+    """List the actors on the first ten ranks of each of today's genres, with everyone who ties."""
     return rank_actors(actors_of(current_export(spark, data_dir)), TOP).drop("genre_share")
 
 
 def top_titles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Today's ten best films and ten best shows per genre."""
+    """List today's ten best-rated films and ten best-rated shows in each genre.
+
+    Equal scores are told apart by votes and then by id, so the places run from 1 to 10 without ties.
+    """
     return best_rated(read_table(spark, data_dir, "titles_raw"))
 
 
 def popularity_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which titles rose and fell in popularity since yesterday."""
+    """Show which films and which shows rose and fell in popularity since yesterday.
+
+    One row per title, with its popularity and its rank within its type on both days. A day's figures,
+    and ``places_gained``, are null if the title has no popularity on that day.
+    """
     prior, current = both_exports(spark, data_dir)
     return rank_moves(prior.titles, current.titles)

@@ -1,11 +1,6 @@
 """Names, columns and listed values of the tables that the supplier delivers."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from collections.abc import Iterable
 
 MOVIE, SHOW = "MOVIE", "SHOW"
 CONTENT_TYPES = (MOVIE, SHOW)
@@ -59,10 +54,3 @@ INPUT_SCHEMAS = {
     "csv_files": "file_id bigint, source_name string, run_date date, arrived_at timestamp, header_line string",
     "csv_records": "record_id bigint, file_id bigint, record_text string",
 }
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A DataFrame of a few bookkeeping rows. Going through Arrow avoids starting Python workers."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,6 +24,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One daily run compiles several times the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # Equal steps of different queries then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line behind every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -42,3 +46,8 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
     return {item: future.result() for item, future in futures.items()}
+
+
+def side_by_side(spark: SparkSession, *calls: Callable[[], Any]) -> list:
+    """:func:`concurrently` for calls that have nothing in common; returns their results in order."""
+    return list(concurrently(spark, lambda call: call(), calls).values())

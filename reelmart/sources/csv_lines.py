@@ -72,7 +72,8 @@ def join_lines(lines: DataFrame, file: Sequence[str]) -> DataFrame:
     chunked = lines.join(_summarise_blocks(lines, file), [*file, "offset"]).withColumn("chunk", chunk)
 
     in_chunk = Window.partitionBy(*file, "chunk").orderBy("offset", "line_no")
-    numbered = _with_start_state(chunked, in_chunk).withColumn("record_no", F.count_if(~F.col("starts_inside")).over(in_chunk))
+    record_no = F.count_if(~F.col("starts_inside")).over(in_chunk)
+    numbered = _with_start_state(chunked, in_chunk).withColumn("record_no", record_no)
     in_order = F.sort_array(F.collect_list(F.struct("offset", "line_no", "text")))
     records = numbered.groupBy(*file, "chunk", "record_no").agg(F.array_join(in_order["text"], "\n").alias("record"))
     return records.select(*file, "record", ((F.col("chunk") == 1) & (F.col("record_no") == 1)).alias("is_first"))

@@ -1,4 +1,9 @@
-"""Reading landed CSV files into rows of text with a declared set of columns."""
+"""Reading landed CSV files into rows of text with a declared set of columns.
+
+Files are cut into records first, and Spark's CSV parser then reads each record. Given a whole file,
+that parser would let unclosed quotes pass, could not tell a short record from an overlong one, and
+would leave a file with quoted line breaks to a single task.
+"""
 
 import csv
 from collections import defaultdict
@@ -52,20 +57,21 @@ def column_names(header: str) -> list[str]:
 
 class _File(NamedTuple):
     file_id: int
-    folder: str
+    path: str
     first_piece: str
     header: str
     has_small_pieces: bool
 
 
 def _inspect(landing: Landing, delivery: Delivery) -> _File:
-    folder = landing.root / delivery.folder
-    sizes = folder.file_sizes()
+    content = landing.content(delivery)
+    sizes = content.file_sizes()
     first_piece = min(sizes, key=lambda name: (len(name), name))
+    first_path = content if content.name == first_piece else content / first_piece
     # Spark's line reader drops a leading byte-order mark.
-    first_line = landing.spark.read.text(str(folder / first_piece), lineSep="\n").first()
+    first_line = landing.spark.read.text(str(first_path), lineSep="\n").first()
     small = all(size <= SMALL_PIECE_BYTES and name.endswith((".csv", ".txt")) for name, size in sizes.items())
-    return _File(delivery.file_id, str(folder), first_piece, first_line["value"] if first_line else "", small)
+    return _File(delivery.file_id, str(content), first_piece, first_line["value"] if first_line else "", small)
 
 
 def _by_header(files: Sequence[_File], expression_for: Callable[[str], Column]) -> Column:
@@ -80,9 +86,18 @@ def _by_header(files: Sequence[_File], expression_for: Callable[[str], Column])
 
 
 def _scan(landing: Landing, files: Sequence[_File], whole_pieces: bool) -> DataFrame:
-    reader = landing.spark.read.schema("value string, file_id bigint").option("basePath", str(landing.root))
-    return reader.text([file.folder for file in files], wholetext=whole_pieces, lineSep="\n").selectExpr(
-        "file_id", "file_id || '/' || _metadata.file_name AS piece", "_metadata.file_block_start AS offset", "value AS text"
+    """The ``text`` of each line or of each whole piece, with the file, piece and block that it comes from."""
+    reader = landing.spark.read.options(wholetext=whole_pieces, lineSep="\n")
+    if len(files) == 1:
+        texts = reader.load(files[0].path, "text").withColumn("file_id", F.lit(files[0].file_id).cast("bigint"))
+    else:
+        paths = [file.path for file in files]
+        texts = reader.load(paths, "text", "value string, file_id bigint", basePath=str(landing.root))
+    return texts.selectExpr(
+        "file_id",
+        "file_id || '/' || _metadata.file_name AS piece",
+        "_metadata.file_block_start AS offset",
+        "value AS text",
     )
 
 
@@ -123,8 +138,9 @@ def read_deliveries(
 
     def declared_fields(header: str) -> Column:
         names = column_names(header)
-        fields = {column: f"fields._{names.index(column)}" if column in names else "string(null)" for column in columns}
-        return F.expr(f"struct({', '.join(f'{field} AS {column}' for column, field in fields.items())})")
+        fields = [f"fields._{names.index(column)}" if column in names else "string(null)" for column in columns]
+        named = ", ".join(f"{field} AS {column}" for field, column in zip(fields, columns))
+        return F.expr(f"struct({named})")
 
     width = _by_header(files, lambda header: F.lit(len(column_names(header))))
     fault = F.when(has_runaway_quote(record), UNCLOSED_QUOTE).when(field_count(record) > width, TOO_MANY_FIELDS)

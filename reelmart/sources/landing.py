@@ -8,6 +8,8 @@ Each file has a folder of its own::
 A long file may come in pieces cut between records and numbered in order; only the first has the header.
 The ``.arrived`` marker is written last and holds the time of arrival in ISO format. Without it a
 file is still being uploaded, and nothing reads it.
+
+A supplier who just overwrites two files every day is served by :class:`DropFolder` instead.
 """
 
 import re
@@ -19,6 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from reelmart.errors import MissingDelivery
+from reelmart.functions.times import from_micros, parse_instant
 from reelmart.schemas import SOURCE_COLUMNS
 from reelmart.storage.paths import SharedPath
 
@@ -45,9 +48,7 @@ class Delivery(NamedTuple):
     def from_marker(cls, path: str, content: str) -> "Delivery":
         """The delivery that a marker announces. A time without a zone is UTC."""
         source, run_date, file_id = _MARKER_PATH.search(path).groups()
-        arrived_at = datetime.fromisoformat(content.strip())
-        arrived_at = arrived_at.replace(tzinfo=arrived_at.tzinfo or timezone.utc)
-        return cls(source, date.fromisoformat(run_date), int(file_id), arrived_at)
+        return cls(source, date.fromisoformat(run_date), int(file_id), parse_instant(content))
 
 
 def run_time(run_date: date) -> datetime:
@@ -69,6 +70,10 @@ class Landing:
         self.spark = spark
         self.root = SharedPath(spark, root)
 
+    def content(self, delivery: Delivery) -> SharedPath:
+        """The file, or the folder of pieces, that was delivered."""
+        return self.root / delivery.folder
+
     def announce(self, delivery: Delivery) -> None:
         """Mark a file as complete."""
         (self.root / f"{delivery.folder}{MARKER_SUFFIX}").create_text(delivery.arrived_at.isoformat())
@@ -92,3 +97,22 @@ class Landing:
             if len(deliveries) == len(SOURCE_COLUMNS) or remaining < timedelta(0):
                 return deliveries
             sleep(min(poll_interval, remaining).total_seconds())
+
+
+class DropFolder(Landing):
+    """A landing folder that holds only the latest ``titles.csv`` and ``credits.csv``.
+
+    Whatever lies there is taken for any date, so each file must appear in one step, as on an object store.
+    """
+
+    def content(self, delivery: Delivery) -> SharedPath:
+        return self._file(delivery.source)
+
+    def in_time(self, run_date: date) -> dict[str, Delivery]:
+        """Per source, the file if it is there. The time at which it was written serves as its id."""
+        present = [source for source in SOURCE_COLUMNS if self._file(source).exists()]
+        written = {source: self._file(source).modified_millis() for source in present}
+        return {source: Delivery(source, run_date, at, from_micros(1000 * at)) for source, at in written.items()}
+
+    def _file(self, source: str) -> SharedPath:
+        return self.root / f"{source}.csv"

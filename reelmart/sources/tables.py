@@ -7,15 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.schemas import INPUT_SCHEMAS
 
-# The times of the runs that the two exports of a data folder belong to.
-PRIOR_RUN_AT = datetime(2024, 1, 1, 6, tzinfo=timezone.utc)
-CURRENT_RUN_AT = datetime(2024, 1, 2, 5, tzinfo=timezone.utc)
-
 FEEDS = ("title_feed", "credit_feed")
 
 
+class RunTimes(NamedTuple):
+    """When the runs took place that yesterday's and today's export belong to."""
+
+    prior: datetime
+    current: datetime
+
+
+# Jobs never read the clock, so that a rerun gives the same rows. These times hold unless others are given.
+DEFAULT_TIMES = RunTimes(datetime(2024, 1, 1, 6, tzinfo=timezone.utc), datetime(2024, 1, 2, 5, tzinfo=timezone.utc))
+
+
 class Export(NamedTuple):
-    """One day's full export. Everything built from it is stamped ``run_at``, so reruns are equal."""
+    """One day's full export. Everything built from it is stamped ``run_at``."""
 
     titles: DataFrame
     credits: DataFrame
@@ -32,16 +39,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def prior_export(spark: SparkSession, data_dir: str, run_at: datetime = PRIOR_RUN_AT) -> Export:
+def prior_export(spark: SparkSession, data_dir: str, times: RunTimes = DEFAULT_TIMES) -> Export:
     """Yesterday's export."""
-    return Export(read_table(spark, data_dir, "titles_prior"), read_table(spark, data_dir, "credits_prior"), run_at)
+    titles, credits = (read_table(spark, data_dir, name) for name in ("titles_prior", "credits_prior"))
+    return Export(titles, credits, times.prior)
 
 
-def current_export(spark: SparkSession, data_dir: str, run_at: datetime = CURRENT_RUN_AT) -> Export:
+def current_export(spark: SparkSession, data_dir: str, times: RunTimes = DEFAULT_TIMES) -> Export:
     """Today's export."""
-    return Export(read_table(spark, data_dir, "titles_raw"), read_table(spark, data_dir, "credits_raw"), run_at)
+    titles, credits = (read_table(spark, data_dir, name) for name in ("titles_raw", "credits_raw"))
+    return Export(titles, credits, times.current)
 
 
-def both_exports(spark: SparkSession, data_dir: str) -> tuple[Export, Export]:
+def both_exports(spark: SparkSession, data_dir: str, times: RunTimes = DEFAULT_TIMES) -> tuple[Export, Export]:
     """Yesterday's and today's export, in the order of their runs."""
-    return prior_export(spark, data_dir), current_export(spark, data_dir)
+    return prior_export(spark, data_dir, times), current_export(spark, data_dir, times)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from uuid import uuid4
 
@@ -46,9 +48,13 @@ class SharedPath:
         return [SharedPath(self._spark, name) for name in sorted(match.getPath().toString() for match in matches)]
 
     def file_sizes(self) -> dict[str, int]:
-        """The size in bytes of each file in this folder that Spark would read, by name."""
-        matches = self._file_system.globStatus((self / "[^._]*")._path) or []
-        return {match.getPath().getName(): match.getLen() for match in matches}
+        """By name, the size in bytes of this file, or of each file in this folder that Spark would read."""
+        sizes = {status.getPath().getName(): status.getLen() for status in self._file_system.listStatus(self._path)}
+        return {name: size for name, size in sizes.items() if not name.startswith((".", "_"))}
+
+    def modified_millis(self) -> int:
+        """When the file was last written, in milliseconds since 1970."""
+        return self._file_system.getFileStatus(self._path).getModificationTime()
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
@@ -65,12 +71,26 @@ class SharedPath:
         finally:
             stream.close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create the file, refusing to replace one."""
+        stream = self._file_system.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def create_text(self, text: str) -> None:
         """Create the file in one step, so that no reader sees a part of it."""
         draft = self.parent / f"_draft-{uuid4().hex}"
-        stream = self._file_system.create(draft._path, False)
+        draft.write_bytes(text.encode())
+        draft.move_to(self)
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator[SharedPath]:
+        """A newly made folder inside this one, which is removed again when the block ends."""
+        folder = self / f"reelmart-{uuid4().hex}"
+        folder.make_folder()
         try:
-            stream.write(text.encode())
+            yield folder
         finally:
-            stream.close()
-        draft.move_to(self)
+            folder._file_system.delete(folder._path, True)

@@ -1,11 +1,15 @@
 """Scratch space that outlives any executor: the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.storage.paths import SharedPath
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -25,6 +29,19 @@ def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return str(chosen) if chosen else f"{shared_folder(spark)}/reelmart-{uuid4().hex}"
 
 
+def write_parquet(rows: DataFrame, folder: str, split_by: str | None = None) -> None:
+    """Write rows to a new folder that nobody reads before this returns, so it needs no success marker."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder, partitionBy=split_by)
+
+
+def write_counted(rows: DataFrame, folder: str) -> int:
+    """:func:`write_parquet`, counting the rows in the same pass."""
+    observation = Observation()
+    write_parquet(rows.observe(observation, F.expr("count(*) AS rows")), folder)
+    return observation.get["rows"]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
@@ -34,17 +51,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
     """:func:`checkpoint`, counting the rows in the same pass."""
     observation = Observation()
-    saved = checkpoint(rows.observe(observation, F.count("*").alias("rows")))
+    saved = checkpoint(rows.observe(observation, F.expr("count(*) AS rows")))
     return saved, observation.get["rows"]
 
 
+def counted_stash(rows: DataFrame, spark: SparkSession | None = None) -> tuple[DataFrame, int]:
+    """:func:`stash`, counting the rows in the same pass."""
+    spark = spark or rows.sparkSession
+    folder = work_folder(rows.sparkSession)
+    count = write_counted(rows, folder)
+    return spark.read.schema(rows.schema).parquet(folder), count
+
+
 def stash(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that the planner knows the rows' true size.
 
     Where that is small, a join broadcasts them and leaves its large side unshuffled. The rows are
     read back in ``spark``, by default their own session.
     """
-    spark = spark or rows.sparkSession
-    folder = work_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return counted_stash(rows, spark)[0]
+
+
+@contextmanager
+def temporary_stash(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """:func:`stash` for the length of a block, so that a stream leaves nothing behind per batch."""
+    with SharedPath(spark, shared_folder(spark)).temporary_folder() as folder:
+        write_parquet(rows, str(folder / "rows"))
+        yield spark.read.schema(rows.schema).parquet(str(folder / "rows"))

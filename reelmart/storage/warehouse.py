@@ -1,6 +1,11 @@
 """Named Parquet tables that change together or not at all.
 
-Spark writes every change to a new folder, which nobody reads until a small JSON manifest names it.
+Spark cannot replace several Parquet tables in one step, nor overwrite one that it is reading. So
+every change goes to a new folder, which nobody reads until a small JSON manifest names it::
+
+    <root>/popularity_fact/3f2a.../part-00000.parquet
+    <root>/_manifests/000000000007.json
+
 One manifest lists all tables and the progress of the jobs that write them, so a job that stops
 halfway leaves only unlisted folders behind. Published folders are never changed or removed.
 One application writes to a warehouse at a time; any number may read.
@@ -8,33 +13,41 @@ One application writes to a warehouse at a time; any number may read.
 
 from __future__ import annotations
 
+import io
 import json
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmart.errors import MissingTable
+from reelmart.frames import arrow_table, small_frame
 from reelmart.operators.merge import latest_per_key
-from reelmart.schemas import small_frame
 from reelmart.storage.paths import SharedPath
-from reelmart.storage.scratch import work_folder
+from reelmart.storage.scratch import work_folder, write_counted, write_parquet
 
 # A row passed to ``Transaction.patch`` with this column true removes its key from the table.
 REMOVED = "_removed"
+
+# Beyond these numbers, a table's patches or appended folders are combined, to keep reads quick.
 MAX_PATCHES = 8
+MAX_PARTS = 64
+
 _COMMIT_LOCK = threading.Lock()
 
 
 class Part(NamedTuple):
-    """The output of one Spark write, relative to the warehouse's root."""
+    """A folder of Parquet files, relative to the warehouse's root. Log tables label theirs by run."""
 
     folder: str
     rows: int
+    label: str | None = None
 
 
 class Table(NamedTuple):
@@ -66,6 +79,8 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""
+        if name not in self:
+            raise MissingTable(f"{name} has not been written to {self.warehouse.root}")
         table = self.tables[name]
         rows = self.scan(name, table.parts)
         if not table.patches:
@@ -85,7 +100,7 @@ class Snapshot:
         return self.warehouse.read_parts(parts, StructType.fromJson(table.schema))
 
     def row_count(self, name: str) -> int:
-        """The table's number of rows; 0 if it was never written."""
+        """The table's number of rows; 0 if it was never written. Only a patched table is read for it."""
         if name not in self:
             return 0
         table = self.tables[name]
@@ -111,27 +126,29 @@ class Transaction(Snapshot):
         super().__init__(start.warehouse, start.number, start.tables, start.progress)
         self.start = start
 
+    def assemble(self, name: str, schema: StructType, parts: Iterable[Part]) -> None:
+        """Make folders that are already written the whole content of the table."""
+        self.tables[name] = Table(schema.jsonValue(), tuple(part for part in parts if part.rows))
+
     def replace(self, name: str, rows: DataFrame) -> Part:
         """Make ``rows`` the whole content of the table, creating it if need be."""
         part = self.warehouse.write_part(name, rows)
-        self.tables[name] = Table(rows.schema.jsonValue(), (part,))
+        self.assemble(name, rows.schema, [part])
         return part
 
-    def clear(self, name: str, schema: StructType) -> None:
-        """Make the table an empty one with the given columns."""
-        self.tables[name] = Table(schema.jsonValue(), ())
-
-    def append(self, name: str, rows: DataFrame) -> Part:
+    def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table, creating it if need be."""
-        if name not in self:
-            return self.replace(name, rows)
-        table = self.tables[name]
-        if table.patches:
-            raise ValueError(f"{name} is maintained by key, so it takes patches only")
-        part = self.warehouse.write_part(name, self._checked(name, rows))
-        if part.rows:
-            self.tables[name] = table._replace(parts=(*table.parts, part))
-        return part
+        self.append_part(name, rows.schema, self.warehouse.write_part(name, rows))
+
+    def append_part(self, name: str, schema: StructType, part: Part) -> None:
+        """:meth:`append` for rows that are already written."""
+        earlier = []
+        if name in self:
+            if self.tables[name].patches:
+                raise ValueError(f"{name} is maintained by key, so it takes patches only")
+            self._require_same_columns(name, schema)
+            earlier = self._reduced_parts(name)
+        self.assemble(name, schema, [*earlier, part])
 
     def patch(self, name: str, changes: DataFrame, key: Sequence[str]) -> Part:
         """Upsert ``changes``, one row per non-null key, without reading or rewriting the other rows.
@@ -143,7 +160,8 @@ class Transaction(Snapshot):
             changes = changes.withColumn(REMOVED, F.lit(False))
         if name not in self:
             return self.replace(name, changes.where(~F.col(REMOVED)).drop(REMOVED))
-        part = self.warehouse.write_part(name, self._checked(name, changes))
+        self._require_same_columns(name, changes.schema)
+        part = self.warehouse.write_part(name, changes)
         if part.rows:
             table = self.tables[name]
             self.tables[name] = table._replace(key=tuple(key), patches=(*table.patches, part))
@@ -151,30 +169,35 @@ class Transaction(Snapshot):
                 self._reduce_patches(name)
         return part
 
-    def compact(self, name: str) -> None:
-        """Rewrite the table into a single folder."""
-        self.replace(name, self.read(name))
+    def record(self, name: str, label: str, rows: Iterable[Sequence], schema: str) -> None:
+        """Add a run's few bookkeeping rows to a log table, in place of any recorded under the same label."""
+        struct = StructType.fromDDL(schema)
+        others = [part for part in self.tables[name].parts if part.label != label] if name in self else []
+        self.assemble(name, struct, [*others, self.warehouse.write_log_part(name, label, rows, struct)])
 
-    def undo(self, name: str) -> None:
-        """Take back what this transaction has written to one table."""
-        del self.tables[name]
-        if name in self.start:
-            self.tables[name] = self.start.tables[name]
+    def _reduced_parts(self, name: str) -> Sequence[Part]:
+        parts = self.tables[name].parts
+        if len(parts) < MAX_PARTS:
+            return parts
+        by_size = sorted(parts, key=lambda part: part.rows)
+        smaller, larger = by_size[: MAX_PARTS // 2], by_size[MAX_PARTS // 2 :]
+        return [*larger, self.warehouse.write_part(name, self.scan(name, smaller))]
 
     def _reduce_patches(self, name: str) -> None:
         table = self.tables[name]
         if 4 * sum(part.rows for part in table.patches) >= sum(part.rows for part in table.parts):
-            self.compact(name)
+            self.replace(name, self.read(name))
         else:
             combined = self.warehouse.write_part(name, self._latest_patch_rows(name))
             self.tables[name] = table._replace(patches=(combined,))
 
-    def _checked(self, name: str, rows: DataFrame) -> DataFrame:
-        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(self.tables[name].schema)}
-        offered = {column: data_type for column, data_type in rows.dtypes if column != REMOVED}
+    def _require_same_columns(self, name: str, schema: StructType) -> None:
+        stored, offered = (
+            {field.name: field.dataType.simpleString() for field in fields if field.name != REMOVED}
+            for fields in (StructType.fromJson(self.tables[name].schema), schema)
+        )
         if offered != stored:
             raise ValueError(f"{name} has the columns {stored}, not {offered}")
-        return rows
 
 
 class Warehouse:
@@ -213,16 +236,33 @@ class Warehouse:
         """Replace one table and return its stored rows."""
         with self.transaction() as tx:
             tx.replace(name, rows)
-        return self.read(name)
+        return tx.read(name)
+
+    def folders_in_use(self) -> list[str]:
+        """The folders that the published tables consist of, for a retention policy to spare."""
+        tables = self.snapshot().tables.values()
+        return sorted(str(self.root / part.folder) for table in tables for part in table.parts + table.patches)
 
     def write_part(self, name: str, rows: DataFrame) -> Part:
-        """Write rows to a new, unpublished folder, counting them on the way."""
-        folder = f"{name}/{uuid4().hex}"
+        """Write rows to a new, unpublished folder."""
+        folder = _new_folder(name)
+        return Part(folder, write_counted(rows, str(self.root / folder)))
+
+    def write_numbered_parts(self, name: str, rows: DataFrame, column: str, count: int) -> list[Part]:
+        """Write ``count`` unpublished folders in one job; ``column`` tells each row's, from 0."""
+        folder = _new_folder(name)
         observation = Observation()
-        counted = rows.observe(observation, F.count("*").alias("rows"))
-        # The manifest tells that a folder is complete, so it needs no marker of its own.
-        counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(self.root / folder))
-        return Part(folder, observation.get["rows"])
+        sizes = [F.expr(f"count_if({column} = {number}) AS rows_{number}") for number in range(count)]
+        write_parquet(rows.observe(observation, *sizes), str(self.root / folder), split_by=column)
+        observed = observation.get
+        return [Part(f"{folder}/{column}={number}", observed[f"rows_{number}"]) for number in range(count)]
+
+    def write_log_part(self, name: str, label: str, rows: Iterable[Sequence], schema: StructType) -> Part:
+        """Write a few bookkeeping rows to a new, unpublished folder. They are not worth a Spark job."""
+        folder, table, content = _new_folder(name), arrow_table(rows, schema), io.BytesIO()
+        pq.write_table(table, content)
+        (self.root / folder / "rows.parquet").write_bytes(content.getvalue())
+        return Part(folder, table.num_rows, label)
 
     def read_parts(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         """Read written folders, published or not."""
@@ -250,5 +290,10 @@ class Warehouse:
         if tables or progress:
             published = Snapshot(self, latest.number + 1, latest.tables | tables, latest.progress | progress)
             entries = {name: table._asdict() for name, table in published.tables.items()}
-            self._manifest(published.number).create_text(json.dumps({"tables": entries, "progress": published.progress}))
+            manifest = {"tables": entries, "progress": published.progress}
+            self._manifest(published.number).create_text(json.dumps(manifest))
             self._latest = published
+
+
+def _new_folder(table: str) -> str:
+    return f"{table}/{uuid4().hex}"

@@ -10,7 +10,7 @@ from reelmart.models.lineage import ACTORS, CREDITS
 from reelmart.models.stage import clean_credits, usable_credits
 from reelmart.schemas import ACTOR, CREDIT_COLUMNS
 from reelmart.sources.tables import read_table
-from reelmart.storage.scratch import stash
+from reelmart.storage.scratch import temporary_stash
 from reelmart.storage.warehouse import Transaction, Warehouse
 from reelmart.streaming.runner import FeedJob, replay
 from reelmart.streaming.totals import added_to_stored
@@ -31,20 +31,22 @@ def append_new_credits(tx: Transaction, credits: DataFrame) -> None:
     It is narrowed to the batch's credits first, which takes a scan but no shuffle while batches are small.
     """
     arrived = credits.groupBy(*CREDIT_COLUMNS).agg(F.min("loaded_at").alias("first_loaded_at"))
-    if LIVE_CREDITS in tx:
-        arrived = stash(arrived).alias("arrived")
-        same = [F.col(f"stored.{column}").eqNullSafe(F.col(f"arrived.{column}")) for column in CREDIT_COLUMNS]
-        known = tx.read(LIVE_CREDITS).alias("stored").join(arrived, same, "left_semi")
-        arrived = arrived.join(known, same, "left_anti")
-    tx.append(LIVE_CREDITS, arrived)
+    if LIVE_CREDITS not in tx:
+        tx.append(LIVE_CREDITS, arrived)
+        return
+    same = [F.col(f"stored.{column}").eqNullSafe(F.col(f"batch.{column}")) for column in CREDIT_COLUMNS]
+    with temporary_stash(arrived, tx.spark) as batch:
+        known = tx.read(LIVE_CREDITS).alias("stored").join(batch.alias("batch"), same, "left_semi")
+        tx.append(LIVE_CREDITS, batch.alias("batch").join(known, same, "left_anti"))
 
 
 def count_appearances(details: DataFrame, tx: Transaction, new_credits: DataFrame) -> None:
     """Add credits that have not been seen before to the stored counts per genre and actor."""
     # Written out, the batch is joined under adaptive execution, which a stateful plan turns off.
-    new_credits = stash(new_credits, tx.spark)
-    changes = actor_appearances(details.join(new_credits.select("id").distinct(), "id", "left_semi"), new_credits)
-    tx.patch(LIVE_APPEARANCES, added_to_stored(tx, LIVE_APPEARANCES, changes, ACTORS.key, ["total_performances"]), ACTORS.key)
+    with temporary_stash(new_credits, tx.spark) as batch:
+        changes = actor_appearances(details.join(batch.select("id").distinct(), "id", "left_semi"), batch)
+        totals = added_to_stored(tx, LIVE_APPEARANCES, changes, ACTORS.key, ["total_performances"])
+        tx.patch(LIVE_APPEARANCES, totals, ACTORS.key)
 
 
 def appearance_counts(titles: DataFrame) -> FeedJob:
@@ -61,13 +63,21 @@ NEW_CREDITS = FeedJob(LIVE_CREDITS, ("credit_feed",), usable_credits, append_new
 
 
 def stream_credits_dedup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The credits that the feed adds to today's export, each once, with when it first came."""
+    """Stream the credit feed into a stage table that starts as today's export, adding each new credit once.
+
+    A repeat is recognised however much later it comes. Returns the added credits, each with the time at
+    which it was first loaded.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     seed_credits(warehouse, read_table(spark, data_dir, "credits_raw"))
     return replay(NEW_CREDITS, warehouse, data_dir).where(F.isnotnull("first_loaded_at"))
 
 
 def stream_actor_genre_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The credit feed's performances per genre and actor, by the genres in today's export."""
+    """Count the credit feed's performances per genre and actor as they arrive, by today's genres.
+
+    Spark's state store remembers every credit, so one that is sent again counts once. Each batch writes
+    only the counts that it changed. Returns the final table.
+    """
     job = appearance_counts(read_table(spark, data_dir, "titles_raw"))
     return replay(job, Warehouse(spark, warehouse_dir), data_dir)

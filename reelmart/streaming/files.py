@@ -6,31 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.operators.merge import union_all
+from reelmart.frames import small_frame, union_all
 from reelmart.plans.load import LOADED, append_files
-from reelmart.schemas import SOURCE_COLUMNS, small_frame
+from reelmart.schemas import SOURCE_COLUMNS
 from reelmart.session import concurrently
 from reelmart.sources.archive import restore_files
 from reelmart.sources.landing import MARKER_SUFFIX, Delivery, Landing
-from reelmart.storage.warehouse import Transaction, Warehouse
-from reelmart.streaming.runner import REPLAY_BATCHES, write_once
+from reelmart.storage.warehouse import Snapshot, Transaction, Warehouse
+from reelmart.streaming.runner import FILE_SOURCE_OPTIONS, REPLAY_BATCHES, write_once
 
 INGESTED_FILES = "ingested_files"
 MAX_FILES_PER_BATCH = 100
 _FILE_SCHEMA = "file_id bigint, source_name string, status string"
+_LOG_SCHEMA = f"{_FILE_SCHEMA}, rows_loaded bigint, distinct_ids bigint"
+
+
+def _not_yet_ingested(snapshot: Snapshot, deliveries: list[Delivery]) -> list[Delivery]:
+    if INGESTED_FILES not in snapshot:
+        return deliveries
+    logged = snapshot.read(INGESTED_FILES).where(F.col("file_id").isin([file.file_id for file in deliveries]))
+    known = {row["file_id"] for row in logged.collect()}
+    return [file for file in deliveries if file.file_id not in known]
 
 
 def ingest(tx: Transaction, landing: Landing, deliveries: list[Delivery]) -> None:
-    """Append the sound files to the raw tables and note for each file what became of it."""
+    """Append the sound files to the raw tables and note for each file what became of it.
+
+    A file id that is in the log already is passed over, even if it is announced from another folder.
+    """
+    new_files = _not_yet_ingested(tx, deliveries)
 
     def ingest_source(source: str) -> DataFrame:
-        files = [delivery for delivery in deliveries if delivery.source == source]
+        files = [file for file in new_files if file.source == source]
         rows, faults = append_files(tx, landing, files)
         verdicts = [(file.file_id, source, "rejected" if file.file_id in faults else LOADED) for file in files]
-        counts = rows.groupBy("file_id").agg(F.count("*").alias("rows_loaded"), F.count_distinct("id").alias("distinct_ids"))
+        counts = rows.groupBy("file_id").agg(
+            F.count("*").alias("rows_loaded"), F.count_distinct("id").alias("distinct_ids")
+        )
         return small_frame(tx.spark, verdicts, _FILE_SCHEMA).join(counts, "file_id", "left").fillna(0)
 
-    sources = SOURCE_COLUMNS.keys() & {delivery.source for delivery in deliveries}
+    sources = SOURCE_COLUMNS.keys() & {file.source for file in new_files}
     if sources:
         tx.append(INGESTED_FILES, union_all(concurrently(tx.spark, ingest_source, sources).values()))
 
@@ -41,17 +56,22 @@ def watch_landing(warehouse: Warehouse, landing: Landing, interval: str | None =
     The stream carries the markers rather than the content. A file is thus complete when it is seen,
     can be accepted or rejected as a whole, and is still read by many tasks.
     """
-    reader = warehouse.spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-    markers = reader.text(str(landing.root), wholetext=True, pathGlobFilter=f"*{MARKER_SUFFIX}", recursiveFileLookup=True)
+    reader = warehouse.spark.readStream.options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, **FILE_SOURCE_OPTIONS)
+    markers = reader.text(str(landing.root), wholetext=True, pathGlobFilter=f"*{MARKER_SUFFIX}")
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         ingest(tx, landing, [Delivery.from_marker(*marker) for marker in batch.collect()])
 
-    return write_once(markers.select("_metadata.file_path", "value"), warehouse, INGESTED_FILES, apply, interval=interval)
+    announcements = markers.select("_metadata.file_path", "value")
+    return write_once(announcements, warehouse, INGESTED_FILES, apply, interval=interval)
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Let the archived files land again in a few batches, resuming the stream for each; returns its log."""
+    """Let the archived CSV files land again in batches, and append each to its raw table exactly once.
+
+    The stream stops after every batch and resumes from its checkpoint. Returns its log, with one row
+    per file: ``loaded`` or ``rejected``, and the rows and distinct ids that it brought.
+    """
     landing, deliveries, _ = restore_files(spark, data_dir)
     warehouse = Warehouse(spark, warehouse_dir)
     per_batch = math.ceil(len(deliveries) / REPLAY_BATCHES)
@@ -59,4 +79,4 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str |
         for delivery in deliveries[batch * per_batch : (batch + 1) * per_batch]:
             landing.announce(delivery)
         watch_landing(warehouse, landing).awaitTermination()
-    return warehouse.snapshot().read_or_empty(INGESTED_FILES, f"{_FILE_SCHEMA}, rows_loaded bigint, distinct_ids bigint")
+    return warehouse.snapshot().read_or_empty(INGESTED_FILES, _LOG_SCHEMA)

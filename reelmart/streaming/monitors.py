@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmart.frames import union_all
 from reelmart.functions.times import hours_between, utc_date
-from reelmart.operators.merge import union_all
 from reelmart.quality.declarations import declared_for
 from reelmart.quality.freshness import WARN_AFTER_HOURS, freshness_status
 from reelmart.quality.testing import FAIL, PASS
@@ -100,15 +100,28 @@ GAP_ALERTS = FeedJob(FRESHNESS_ALERTS, FEEDS, load_times, update_gap_alerts)
 
 
 def stream_title_credit_wait(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Which titles got their other half in time, late or never."""
+    """Follow both feeds and tell which titles got their credits in time, late or never.
+
+    One row per id, with its first load in each feed. ``status`` is ``in_time`` if those lie within six
+    hours of each other, else ``credits_late`` or ``title_late``. It stays ``no_credits`` or
+    ``no_title`` until the missing half arrives.
+    """
     return replay(PAIRING, Warehouse(spark, warehouse_dir), data_dir)
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """In which hours the supplier exported bad credits; late rows correct their own hour."""
+    """Run the credit source tests on the feed as it arrives, so that a bad delivery shows within the hour.
+
+    One row per UTC hour of export, with its rows, the failures of each test and a ``status``. A late
+    row corrects the hour in which it was exported.
+    """
     return replay(HOURLY_QUALITY, Warehouse(spark, warehouse_dir), data_dir)
 
 
 def stream_freshness_gaps(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """One stored alert for each pause in a feed that broke a freshness limit."""
+    """Follow both feeds and store an alert for each pause in loading that broke a freshness limit.
+
+    One row per pause of over 25 hours (``warn``) or 49 hours (``error``), with its two ends and the
+    backlog of rows that came when it ended.
+    """
     return replay(GAP_ALERTS, Warehouse(spark, warehouse_dir), data_dir)

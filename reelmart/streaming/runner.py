@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.operators.merge import union_all
+from reelmart.frames import union_all
 from reelmart.schemas import INPUT_SCHEMAS
 from reelmart.session import concurrently
 from reelmart.sources.tables import read_table
@@ -18,6 +18,9 @@ from reelmart.storage.warehouse import Transaction, Warehouse
 
 REPLAY_BATCHES = 3
 
+# By default Spark ignores a file that was written a week before the newest, as a copied backlog may be.
+FILE_SOURCE_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "3650d"}
+
 
 class FeedJob(NamedTuple):
     """A streaming job that maintains ``table``.
@@ -33,7 +36,7 @@ class FeedJob(NamedTuple):
 
     def start(self, warehouse: Warehouse, inbox_dir: str, interval: str | None = None) -> StreamingQuery:
         """Follow the Parquet files that arrive under ``<inbox_dir>/<feed>``; see :func:`write_once`."""
-        reader = warehouse.spark.readStream.option("recursiveFileLookup", True)
+        reader = warehouse.spark.readStream.options(**FILE_SOURCE_OPTIONS)
         streams = [reader.schema(INPUT_SCHEMAS[feed]).parquet(f"{inbox_dir}/{feed}") for feed in self.feeds]
         return write_once(self.plan(*streams), warehouse, self.table, self.apply, self.output_mode, interval)
 
@@ -67,6 +70,10 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(setting)
 
 
+def _progress_key(stream_name: str) -> str:
+    return f"stream:{stream_name}"
+
+
 def write_once(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -81,7 +88,7 @@ def write_once(
     after a crash is recognised. With an ``interval`` such as ``"5 minutes"`` the query keeps
     running; without, it ends once it has caught up.
     """
-    progress_key = f"stream:{name}"
+    progress_key = _progress_key(name)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         with warehouse.transaction() as tx:
@@ -117,6 +124,8 @@ def replay(job: FeedJob, warehouse: Warehouse, data_dir: str, batches: int = REP
 
     The query stops after every batch and resumes from its checkpoint, as a scheduled one would.
     """
+    if _progress_key(job.table) in warehouse.snapshot().progress:
+        raise ValueError(f"{job.table} has been fed before, so a replay would count rows twice")
     spark = warehouse.spark
     feeds = {name: read_table(spark, data_dir, name) for name in job.feeds}
     folder = SharedPath(spark, work_folder(spark))

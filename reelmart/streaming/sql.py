@@ -15,7 +15,8 @@ FROM files LEFT JOIN counts USING (file_id)
 """
 
 _CONVERTIBLE = " AND ".join(
-    f"(coalesce(trim({column}, ' '), '') = '' OR {whole(column)} IS NOT NULL)" for column in ("release_year", "runtime", "seasons")
+    f"(coalesce(trim({column}, ' '), '') = '' OR {whole(column)} IS NOT NULL)"
+    for column in ("release_year", "runtime", "seasons")
 )
 
 STREAM_STAGE_TITLES = f"""

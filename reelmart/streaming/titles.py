@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.numbers import to_number
-from reelmart.functions.text import has_text, names_where
+from reelmart.frames import union_all
+from reelmart.functions.numbers import is_unconvertible, to_number
+from reelmart.functions.text import names_where
 from reelmart.models.facts import SHARE_TOTALS, type_totals, typed_genre_parts, with_percentages
 from reelmart.models.stage import DETAIL_NUMBERS, detail_columns, named_titles
 from reelmart.models.views import title_versions
-from reelmart.operators.merge import latest_per_key, union_all
+from reelmart.operators.merge import latest_per_key
 from reelmart.session import concurrently
 from reelmart.storage.warehouse import REMOVED, Transaction, Warehouse
 from reelmart.streaming.runner import FeedJob, replay, upserting
@@ -23,7 +24,7 @@ COUNTED_VERSIONS = f"{LIVE_SHARES}_versions"
 
 def stage_versions(tx: Transaction, titles: DataFrame) -> None:
     """Append cleaned rows to the stage table, and those with a bad number to the quarantine."""
-    unconvertible = {column: has_text(column) & F.isnull(to_number(column, kind)) for column, kind in DETAIL_NUMBERS.items()}
+    unconvertible = {column: is_unconvertible(column, kind) for column, kind in DETAIL_NUMBERS.items()}
     judged = titles.withColumn("faulty_columns", names_where(unconvertible))
     sound = F.col("faulty_columns") == ""
     outputs = {
@@ -64,15 +65,27 @@ TYPE_SHARES = FeedJob(
 
 
 def stream_stage_titles(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Every convertible version in the title feed, cleaned as it arrives."""
+    """Clean the title feed into a stage table as it arrives, with one row for every version.
+
+    A row whose year, runtime or seasons is no number goes to ``title_versions_quarantine`` with the
+    columns at fault, so that it cannot stop the stream. Returns the final stage table.
+    """
     return replay(STAGE_TITLES, Warehouse(spark, warehouse_dir), data_dir)
 
 
 def stream_popularity_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Each title's newest scores; a stale version that arrives late does not displace them."""
+    """Keep each title's scores at its newest version while the feed arrives late and out of order.
+
+    Newest means exported last, so a stale version that is loaded later displaces nothing. Returns the
+    final table, with one row per id.
+    """
     return replay(POPULARITY_UPSERT, Warehouse(spark, warehouse_dir), data_dir)
 
 
 def stream_content_type_share(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Films against shows per genre, over the newest version of each title."""
+    """Keep the shares of films and shows per genre current over the newest version of each title in the feed.
+
+    When a title changes its type or genres, its earlier version is counted out again, and a genre that
+    all titles have left is removed. Returns the final table.
+    """
     return replay(TYPE_SHARES, Warehouse(spark, warehouse_dir), data_dir)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from reelmart.storage.warehouse import Snapshot
 
 
-def added_to_stored(snapshot: Snapshot, table: str, changes: DataFrame, key: Sequence[str], totals: Sequence[str]) -> DataFrame:
+def added_to_stored(
+    snapshot: Snapshot, table: str, changes: DataFrame, key: Sequence[str], totals: Sequence[str]
+) -> DataFrame:
     """For each key in ``changes``, its ``totals`` plus those stored so far."""
     if table not in snapshot:
         return changes
     stored = snapshot.read(table).select(*key, F.struct(*totals).alias("stored"))
-    sums = [(F.col(total) + F.coalesce(f"stored.{total}", F.lit(0))).alias(total) for total in totals]
-    return changes.join(stored, list(key), "left").select(*key, *sums)
+    sums = {total: F.col(total) + F.coalesce(f"stored.{total}", F.lit(0)) for total in totals}
+    return changes.join(stored, list(key), "left").withColumns(sums).select(changes.columns)

@@ -1,5 +1,6 @@
 """Small input tables in which nearly every row is awkward. All of it is made up, the broken CSV included."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 from random import Random
 
@@ -7,7 +8,8 @@ from reelmart.sources.landing import run_time
 from tests.support import hours, numbered
 
 IDS = [None, "", " t1", "T1", "ANN", *["hot"] * 8, *[f"t{number}" for number in range(50)]]
-NAMES = [None, "", "  ", "Ann", " ann ", "Anne", "An", "Ann\t", "Weiß", "WEISS", "é", "e\u0301", "B|C", "C", "ｚ", "𝒜", "t1"]
+NAMES = [None, "", "  ", "Ann", " ann ", "Anne", "An", "Ann\t"]
+NAMES += ["Weiß", "WEISS", "é", "e\u0301", "B|C", "C", "ｚ", "𝒜", "t1"]
 LISTS = [
     None,
     "",
@@ -21,7 +23,8 @@ LISTS = [
     "['a', \"children's\"]",
     " , ,",
 ]
-FINE_NUMBERS = [None, "", " ", "0", "-0", "7", " 7.5 ", "10", "10.01", "-2.5", "44.5", "1.2e3", "6e-04", ".5", "5.", "+8"]
+FINE_NUMBERS = [None, "", " ", "0", "-0", "7", " 7.5 ", "10", "10.01", "-2.5", "44.5"]
+FINE_NUMBERS += ["1.2e3", "6e-04", ".5", "5.", "+8"]
 BAD_NUMBERS = ["TBA", "1,204", "NaN", "Infinity", "7\n", "\t7", "1d", "0x10", "٣", "3e9", "1e19", "1e999"]
 YEARS = [None, "", "1899", "1899.5", "1999", "2000", "2000.0", "2001", "2030.4", "2031"]
 
@@ -42,7 +45,8 @@ def _title(random: Random, numbers: list) -> dict:
         "production_countries": LISTS,
         "imdb_id": [*[None] * 9, "", " ", "x1", " x1", "X1", "x2"],
     }
-    choices |= dict.fromkeys(("runtime", "seasons", "imdb_score", "imdb_votes", "tmdb_popularity", "tmdb_score"), numbers)
+    for column in ("runtime", "seasons", "imdb_score", "imdb_votes", "tmdb_popularity", "tmdb_score"):
+        choices[column] = numbers
     return {column: random.choice(values) for column, values in choices.items()}
 
 
@@ -69,7 +73,11 @@ def _deliveries() -> tuple[list[dict], list[dict]]:
     days = [
         [("titles", HEADER, ['a,"never closed,MOVIE', *SOUND_TITLES], 0), ("credits", "id,name", ["a,b,"], 0)],
         [("titles", "\ufeff" + HEADER.upper() + ',"odd,""name",ID', SOUND_TITLES, -7), credits],
-        [("titles", HEADER, SOUND_TITLES, 0.001), ("titles", HEADER, [HEADER, 'a,"cut'], 3), ("Titles", HEADER, ["x"], 0)],
+        [
+            ("titles", HEADER, SOUND_TITLES, 0.001),
+            ("titles", HEADER, [HEADER, 'a,"cut'], 3),
+            ("Titles", HEADER, ["x"], 0),
+        ],
         [("titles", HEADER, [*SOUND_TITLES, "c,,MOVIE,2001,,TBA"], 0), ("credits", "role,name,id", [], 0)],
         [("titles", HEADER, SOUND_TITLES, 0), ("titles", HEADER, [*SOUND_TITLES, "a,,MOVIE,2001"], 0), credits],
         [("posters", "id", ["a"], 0)],
@@ -81,7 +89,9 @@ def _deliveries() -> tuple[list[dict], list[dict]]:
         for source, header, lines, hours_late in deliveries:
             file_id = len(files) + 1
             arrived_at = run_time(run_date) + timedelta(hours=hours_late)
-            files.append(dict(file_id=file_id, source_name=source, run_date=run_date, arrived_at=arrived_at, header_line=header))
+            files.append(
+                dict(file_id=file_id, source_name=source, run_date=run_date, arrived_at=arrived_at, header_line=header)
+            )
             records += [{"file_id": file_id, "record_text": line} for line in lines]
     return files, [{"record_id": index} | record for index, record in enumerate(records)][::-1]
 
@@ -98,14 +108,17 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     def loaded(rows: list[dict], around: int) -> list[dict]:
         return [row | {"loaded_at": hours(around + random.choice([-1, 0, 0.5]))} for row in rows]
 
+    def feed(make_row: Callable[[], dict]) -> list[dict]:
+        return numbered(make_row() | _feed_times(random) for _ in range(200))
+
     files, records = _deliveries()
     return {
         "titles_prior": loaded(titles[:52] + titles[:3], -19),
         "titles_raw": loaded([retouched(row) for row in titles[8:]] + titles[9:12], 5),
         "credits_prior": loaded(credits[:370], -19),
         "credits_raw": loaded(credits[30:] + credits[40:60], 5),
-        "title_feed": numbered(_title(random, FINE_NUMBERS * 4 + BAD_NUMBERS) | _feed_times(random) for _ in range(200)),
-        "credit_feed": numbered(random.choice([*credits[:60], _credit(random)]) | _feed_times(random) for _ in range(200)),
+        "title_feed": feed(lambda: _title(random, FINE_NUMBERS * 4 + BAD_NUMBERS)),
+        "credit_feed": feed(lambda: random.choice([*credits[:60], _credit(random)])),
         "csv_files": files,
         "csv_records": records,
     }

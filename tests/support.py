@@ -12,10 +12,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.schemas import INPUT_SCHEMAS, small_frame
+from reelmart.frames import small_frame
+from reelmart.schemas import INPUT_SCHEMAS
 
 START = datetime(2024, 1, 2, tzinfo=timezone.utc)
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "date": pa.date32(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def sample_dir(scale: str) -> str:

@@ -1,11 +1,14 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from reelmart.cli import main
+from reelmart.jobs import JOBS
 from reelmart.reports.dimensions import title_cast_export
-from tests.support import credit, input_frame, rows_of, title, write_inputs
-from tests.two_days import CREDITS_1, TITLES_1, land_day
+from reelmart.storage.warehouse import Warehouse
+from tests.support import credit, hours, input_frame, rows_of, title, write_inputs
+from tests.two_days import CREDITS_1, CREDITS_CSV, TITLES_1, TITLES_CSV, land_day
 
 
 @pytest.fixture
@@ -24,8 +27,8 @@ def run(spark, landing, tmp_path, capsys):
 def test_the_layers_can_be_run_one_by_one(run, landing):
     land_day(landing, 1, "t2,Beta,SPECIAL,1999\n")
     assert run("load --date 2024-03-01") == (0, "loaded\n")
-    assert [run(f"{step} --date 2024-03-01")[0] for step in ("stage", "facts", "test")] == [0, 0, 1]
-    assert run("test --date 2024-03-01 --tables credits_raw credits_stage")[0] == 0
+    assert [run(line)[0] for line in ("stage --date 2024-03-01", "facts --date 2024-03-01", "test")] == [0, 0, 1]
+    assert run("test --tables credits_raw credits_stage")[0] == 0
     assert "Beta" in run("show popularity_fact")[1]
 
     land_day(landing, 2)
@@ -36,6 +39,35 @@ def test_the_layers_can_be_run_one_by_one(run, landing):
     assert run("freshness")[0] == 1
 
 
+def test_two_plain_files_are_enough_for_a_run(run, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/titles.csv").write_text(TITLES_CSV + "t2,Beta,SPECIAL,1999\n")
+    code, printed = run("daily --drop-folder --date 2024-03-01")
+    assert code == 1 and "no credits file" in printed
+    assert "titles_raw has not been written" in run("stage")[1]
+
+    (tmp_path / "landing/credits.csv").write_text(CREDITS_CSV)
+    assert run("load --drop-folder")[0] == 0
+    assert "titles_raw_quarantine: 1 rows" in run("quarantine")[1]
+    assert [run(step)[0] for step in ("stage", "facts", "test", "freshness")] == [0, 0, 0, 0]
+    assert " 2 actors_dominating_fact\n" in run("tables")[1]
+    assert all(Path(folder).is_dir() for folder in run("tables --folders")[1].split())
+
+
+def test_jobs_describe_themselves(capsys):
+    assert main(["jobs"]) == main(["jobs", "daily_run"]) == 0
+    printed = capsys.readouterr().out
+    assert all(name in printed for name in JOBS) and "One row per date." in printed
+
+
+def test_a_job_takes_the_folder_and_time_that_it_is_given(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "data", titles_raw=TITLES_1)
+    line = f"job content_type_share_fact --data {data_dir} --store {tmp_path}/kept --run-at 2024-01-02T09:00+02:00"
+    assert main(line.split()) == 0
+    stored = Warehouse(spark, f"{tmp_path}/kept").read("content_type_share_fact")
+    assert set(rows_of(stored, "updated_at")) == {(hours(7),)}
+
+
 def test_streams_can_be_run_until_they_have_caught_up(spark, run, landing, tmp_path):
     land_day(landing, 1)
     assert run("watch")[0] == 0

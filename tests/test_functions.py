@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.errors import UnconvertibleNumber
+from reelmart.frames import small_frame
 from reelmart.functions.numbers import conversion_errors, percent, require_number, to_double, to_whole
 from reelmart.functions.text import blank_to_null, clean_list, list_entries, list_parts, normal_name
 from reelmart.functions.times import hours_between, next_utc_midnight, utc_date
-from reelmart.schemas import small_frame
 from tests.support import hours, rows_of, settings
 
 

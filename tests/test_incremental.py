@@ -3,22 +3,22 @@ from datetime import timedelta
 import pytest
 
 from reelmart.errors import RepeatedMergeKey
+from reelmart.frames import small_frame
 from reelmart.incremental.diffs import keyed_diff, set_diff
-from reelmart.incremental.history import lateness, validity_periods
+from reelmart.incremental.history import credits_in_period, lateness, shares_by_day, validity_periods
 from reelmart.incremental.merges import merge_changed_popularity, merge_recent, merge_unless_conflicting, run_fact_layer
 from reelmart.incremental.refresh import refresh_actors, refresh_shares, stale_rows
 from reelmart.incremental.sql import LATE_ROWS_REPORT, TITLE_HISTORY
 from reelmart.incremental.watermark import LATEST_LOADED, merge_new_loads, merge_touched_genres, watermark
+from reelmart.models.facts import actors_of, shares_of
 from reelmart.models.lineage import ACTORS, FACT_MODELS, POPULARITY, SHARES
 from reelmart.models.stage import clean_credits
 from reelmart.models.views import title_versions
 from reelmart.operators.merge import require_unique_key, upsert
-from reelmart.plans.builds import actors_of, shares_of
 from reelmart.plans.layers import REJECTED_ROWS, merge_facts, stage_export
 from reelmart.plans.recovery import differing_tables
-from reelmart.schemas import small_frame
 from reelmart.sources.tables import FEEDS, read_table
-from tests.support import assert_matches_sql, hours, input_frame, numbered, rows_of, title
+from tests.support import assert_matches_sql, credit, hours, input_frame, numbered, rows_of, title
 from tests.two_days import DAY_1, DAY_2, export, first_day, second_day
 
 
@@ -36,7 +36,7 @@ def test_upsert_matches_on_every_key_column_and_lets_nulls_overwrite(spark):
     assert rows_of(merged) == [("A", "B|C", 4), ("A", "kept", 2), ("A", "nulled", None), ("A|B", "C", 1)]
     require_unique_key(merged, ["genre", "actor"])
     with pytest.raises(RepeatedMergeKey, match="3 source rows"):
-        require_unique_key(merged, ["genre"])
+        upsert(target, merged, ["genre"])
 
 
 def test_the_fact_layer_creates_then_merges_and_never_deletes(spark, warehouse):
@@ -183,3 +183,17 @@ def test_a_period_ends_only_when_a_tracked_value_changes(spark):
         (2, "B", hours(3), hours(5)),
         (3, "A", hours(5), None),
     ]
+
+
+def test_shares_and_credits_follow_a_title_through_its_periods(spark):
+    versions = [("drama", 1), ("war", 25), ("drama", 26), ("war", 49)]
+    feed = numbered(title("a", genres=genre, exported_at=hours(at)) for genre, at in versions)
+    periods = validity_periods(title_versions(input_frame(spark, "title_feed", feed)))
+    assert rows_of(shares_by_day(periods), "genre", "as_of_date", "total_content", "movie_pct") == [
+        ("DRAMA", hours(0).date(), 1, 100.0),
+        ("DRAMA", hours(48).date(), 0, None),
+        ("WAR", hours(48).date(), 1, 100.0),
+    ]
+    sent = [credit("a", name, exported_at=hours(at)) for name, at in [("Ann", 0), ("Bob", 25), ("Bob", 30)]]
+    credits = credits_in_period(input_frame(spark, "credit_feed", sent), periods)
+    assert rows_of(credits, "name", "version_no", "genres") == [("ANN", None, None), ("BOB", 2, "WAR")]

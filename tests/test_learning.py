@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.frames import small_frame
 from reelmart.learning import casting, patterns, predictors
 from reelmart.learning.training import MODEL_QUALITY, stored_model
 from reelmart.models.sql import entries, limited, number
 from reelmart.models.views import credited_people
-from reelmart.schemas import small_frame
 from reelmart.sources.tables import read_table
 from tests.support import assert_same_rows, input_frame, rows_of, sample_dir, sql_rows, title
 

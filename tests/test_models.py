@@ -2,11 +2,11 @@ import pytest
 
 from reelmart.errors import UnconvertibleNumber
 from reelmart.jobs import JOBS
-from reelmart.models.facts import popularity, repeated_title_ids
+from reelmart.models.facts import actors_of, popularity, repeated_title_ids, shares_of, spread_popularity
 from reelmart.models.stage import clean_credits, clean_details, clean_scores
-from reelmart.plans.builds import actors_of, run_stage_layer, shares_of
+from reelmart.plans.builds import run_stage_layer
 from reelmart.reports.rankings import rank_actors
-from tests.support import credit, rows_of, title, write_inputs
+from tests.support import credit, rows_of, settings, title, write_inputs
 from tests.two_days import DAY_1, export, first_day, second_day
 
 
@@ -60,6 +60,16 @@ def test_repeated_ids_are_counted_as_the_join_would_multiply_them(spark):
     assert rows_of(popularity(*staged).groupBy("id").count()) == [("a", 6), ("b", 1)]
 
 
+def test_the_pairs_of_a_repeated_id_are_shared_out_even_if_its_rows_are_copies(spark, monkeypatch):
+    monkeypatch.setattr("reelmart.models.facts.DETAILS_PER_SLICE", 2)
+    titles = export(spark, [*[title("a")] * 30, title("b")]).titles
+    staged = clean_details(titles, DAY_1), clean_scores(titles.where("id = 'a'"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        spread = spread_popularity(*staged)
+        assert rows_of(spread) == rows_of(popularity(*staged))
+        assert len(set(rows_of(spread.where("id = 'a'").selectExpr("spark_partition_id()")))) > 2
+
+
 def test_appearances_and_ranks(spark):
     assert rows_of(rank_actors(actors_of(first_day(spark)))) == [
         ("", "CID", 1, 1, 1.0),

@@ -8,10 +8,11 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.frames import small_frame
 from reelmart.operators import graph, overlap, skew
 from reelmart.operators.edits import one_edit_pairs
-from reelmart.operators.ordered import BAND, count_ranks, into_bands, value_ranks, with_preceding
-from reelmart.schemas import small_frame
+from reelmart.operators.merge import keys_with_changes
+from reelmart.operators.ordered import BAND, as_of_join, count_ranks, into_bands, value_ranks, with_preceding
 from tests.support import assert_same_rows, rows_of, settings
 
 
@@ -19,6 +20,8 @@ from tests.support import assert_same_rows, rows_of, settings
 def tiny_slices(monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 5)
     monkeypatch.setattr(overlap, "OWNERS_PER_SLICE", 3)
+    monkeypatch.setattr(graph, "ITERATIONS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr("reelmart.operators.links.MIN_PARTITION_LINKS", 40)
 
 
 def random_links(seed: int, lefts: int = 40, rights: int = 25, size: int = 90) -> set[tuple[str, str]]:
@@ -85,6 +88,29 @@ def test_running_aggregates_carry_across_bands(spark, aggregate, combine, descen
     assert rows_of(result, "place", "so_far") == sorted(expected)
 
 
+def test_an_as_of_join_finds_the_state_in_force_across_bands(spark):
+    random = Random(4)
+    events = [(random.choice("hhhhab"), random.randrange(12), random.randrange(3)) for _ in range(90)]
+    states = [(key, random.choice([None, "x", "y"]), since) for key in "hac" for since in (2, 3, 7)]
+
+    def in_force(key: str, at: int) -> tuple:
+        earlier = [state[1:] for state in states if state[0] == key and state[2] <= at]
+        return earlier[-1] if earlier else (None, None)
+
+    event_rows = small_frame(spark, events, "key string, at int, detail int")
+    state_rows = small_frame(spark, states, "key string, value string, since int")
+    expected = [(*event, *in_force(*event[:2])) for event in sorted(events)]
+    assert rows_of(as_of_join(event_rows, state_rows, ["key"], "at", "since", bands=11)) == expected
+
+
+def test_checksums_find_every_key_whose_rows_differ(spark):
+    same = [("same", "x", None), ("same", "y", "")]
+    old = [*same, ("moved", "x", None), ("emptied", "x", None), ("copied", "x", "y"), ("gone", None, None)]
+    new = [*same[::-1], ("moved", None, "x"), ("emptied", "x", ""), *[("copied", "x", "y")] * 3, (None, None, None)]
+    sides = [small_frame(spark, rows, "key string, a string, b string") for rows in (old, new)]
+    assert rows_of(keys_with_changes(*sides, "key")) == [(None,), ("copied",), ("emptied",), ("gone",), ("moved",)]
+
+
 @pytest.mark.parametrize("ranks", [value_ranks, count_ranks])
 def test_ties_share_a_rank_and_leave_a_gap(spark, ranks):
     random = Random(2)
@@ -166,7 +192,10 @@ def brute_distances(links, origin: str) -> dict[str, int]:
 
 def test_components(spark, links):
     reachable = {member: brute_distances(links, member) for member in grouped(links)}
-    expected = sorted((member, min(others), len(others)) for member, others in reachable.items())
+    expected = sorted(
+        (member, min(others), len(others), len({group for other, group in links if other in others}))
+        for member, others in reachable.items()
+    )
     assert len({row[1] for row in expected}) > 1
     assert rows_of(graph.components(graph_frame(spark, links))) == expected
 
@@ -174,14 +203,23 @@ def test_components(spark, links):
 def test_a_long_chain_is_one_component(spark, monkeypatch):
     monkeypatch.undo()
     chain = spark.range(3000).selectExpr("id AS member", "explode(array(id, id + 1)) AS group")
-    assert rows_of(graph.components(chain).select("component", "size").distinct()) == [(0, 3000)]
+    assert rows_of(graph.components(chain).drop("member").distinct()) == [(0, 3000, 3001)]
 
 
 def test_distances(spark, links, monkeypatch):
     monkeypatch.setattr(graph, "MAX_OPEN_LEVELS", 3)
     links |= {("0", "g0")} | {(f"m{step}", f"g{step + side}") for step in range(6) for side in (0, 1)}
-    result = graph.distances(graph_frame(spark, links), small_frame(spark, [("m4",)], "member string"))
-    assert rows_of(result) == sorted(brute_distances(links, "m4").items())
+    steps = brute_distances(links, "m4")
+    expected = [(member, "m4", steps.get(member)) for member in sorted(grouped(links))]
+    assert rows_of(graph.distances(graph_frame(spark, links), "m4")) == expected
+
+
+def test_a_loop_leaves_nothing_behind_in_the_session(spark, links):
+    spark.catalog.clearCache()
+    before = spark.conf.getAll, spark.sparkContext._jsc.getPersistentRDDs().size()
+    scores = graph.page_rank(graph_frame(spark, links), iterations=1, damping=0.8)
+    assert scores.sparkSession is spark and spark.getActiveSession()._jsparkSession == spark._jsparkSession
+    assert (spark.conf.getAll, spark.sparkContext._jsc.getPersistentRDDs().size()) == before
 
 
 def test_page_rank(spark, links):
@@ -192,7 +230,7 @@ def test_page_rank(spark, links):
         returned = {group: fmean(sent[member] for member in members) for group, members in members_of.items()}
         scores = {member: 0.2 + 0.8 * sum(returned[group] for group in groups) for member, groups in groups_of.items()}
     expected = sorted((member, len(groups_of[member]), score) for member, score in scores.items())
-    assert_same_rows(rows_of(graph.page_rank(graph_frame(spark, links), rounds=3, damping=0.8)), expected)
+    assert_same_rows(rows_of(graph.page_rank(graph_frame(spark, links), iterations=3, damping=0.8)), expected)
 
 
 def test_label_propagation(spark, links):
@@ -203,4 +241,4 @@ def test_label_propagation(spark, links):
     labels = {member: member for member, _ in links}
     for _ in range(3):
         labels = adopt(grouped(links), adopt(grouped(link[::-1] for link in links), labels))
-    assert rows_of(graph.propagate_labels(graph_frame(spark, links), rounds=3)) == sorted(labels.items())
+    assert rows_of(graph.propagate_labels(graph_frame(spark, links), iterations=3)) == sorted(labels.items())

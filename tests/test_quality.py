@@ -3,13 +3,16 @@ from collections import Counter
 import pytest
 
 from reelmart.errors import FailedDataTests
+from reelmart.frames import small_frame
+from reelmart.plans.report import run_report
+from reelmart.plans.sql import DATA_TEST_SUITE, RUN_REPORT
+from reelmart.plans.suite import build_and_test, data_test_suite
 from reelmart.quality.declarations import CATALOGUE_TESTS, DataTest, accepted_range, accepted_values, not_null, unique
+from reelmart.quality.drift import drift, export_buckets
 from reelmart.quality.freshness import freshness
 from reelmart.quality.quarantine import quarantine, quarantine_table
-from reelmart.quality.suite import build_and_test
 from reelmart.quality.testing import RESULTS_TABLE, audit_table, count_failures, require_passed, run_tests, verdict
-from reelmart.schemas import small_frame
-from tests.support import hours, rows_of, title
+from tests.support import assert_matches_sql, hours, rows_of, title
 from tests.two_days import CREDITS_1, TITLES_1, export, first_day
 
 
@@ -57,6 +60,14 @@ def test_a_new_run_replaces_earlier_failures(warehouse, table):
         assert failed.dtypes == passed.dtypes
 
 
+def test_a_row_is_audited_whole_under_each_test_that_it_fails(warehouse, table):
+    tests = [*not_null("t", "code"), accepted_range("t", "size", 0), unique("t", "code"), unique("t", "size")]
+    with warehouse.transaction() as tx:
+        run_tests(tx, table, tests)
+    audits = [rows_of(warehouse.read(audit_table(test))) for test in tests]
+    assert audits == [[(None, None), (None, -1)], [(None, -1)], [("a", 2)], []]
+
+
 def test_warnings_do_not_fail_the_verdict(table):
     warned = count_failures(table, not_null("t", "code", severity="warn"))
     assert verdict(warned) == "warn"
@@ -74,7 +85,8 @@ def test_unknown_or_incomplete_declarations_are_refused(kind, severity):
 
 
 def test_the_suite_finds_the_faults_of_the_hand_made_day(spark, warehouse):
-    results = build_and_test(warehouse, first_day(spark)).read(RESULTS_TABLE)
+    assert verdict(build_and_test(warehouse, first_day(spark)).results) == "fail"
+    results = warehouse.read(RESULTS_TABLE)
     assert results.count() == 40
     assert rows_of(results.where("failures > 0"), "table_name", "column_name", "test_name", "failures", "status") == [
         ("credits_raw", "id", "not_null", 1, "fail"),
@@ -88,6 +100,29 @@ def test_the_suite_finds_the_faults_of_the_hand_made_day(spark, warehouse):
     ]
 
 
+@pytest.mark.parametrize("job, definition", [(data_test_suite, DATA_TEST_SUITE), (run_report, RUN_REPORT)])
+def test_results_are_the_same_without_building_the_popularity_fact(spark, odd_dir, monkeypatch, job, definition):
+    monkeypatch.setattr("reelmart.plans.suite.MAX_REPEATED_ROWS", 0)
+    assert_matches_sql(job(spark, odd_dir), odd_dir, definition)
+
+
+def test_the_suite_finishes_when_one_id_floods_the_export(spark, warehouse):
+    """The popularity fact would have ten billion rows."""
+    day = export(spark, [title("flood", imdb_score="11")])
+    flooded = day.titles.selectExpr("*", "explode(sequence(1, 100000)) AS copy").drop("copy")
+    checked = build_and_test(warehouse, day._replace(titles=flooded))
+    failed = {test.name: failures for test, failures in checked.results if failures and "fact" in test.table}
+    assert failed == {"popularity_fact.id.unique": 1, "popularity_fact.imdb_score.accepted_range": 10**10}
+    assert checked.row_counts["popularity_fact"] == 10**10
+
+
+def test_drift_is_the_share_of_values_that_changed_bucket(spark):
+    old = [title(key, imdb_score="7.1") for key in "abcd"]
+    new = [title("a", type="SHOW", imdb_score="7.9"), *old[1:]]
+    report = drift(*[export_buckets(export(spark, titles)) for titles in (old, new)])
+    assert rows_of(report.where("drift > 0")) == [("titles_raw", "type", 1, 0, 0.25, "warn")]
+
+
 def test_freshness_limits_are_strict_and_an_empty_table_is_an_error(spark):
     loaded = small_frame(spark, [(hours(-5),), (hours(0),)], "loaded_at timestamp")
     report = freshness({"full": loaded, "empty": loaded.limit(0)}, [hours(age) for age in (-1, 25, 25.5, 49, 49.5)])

@@ -1,9 +1,13 @@
+import os
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelmart.storage.warehouse import Warehouse
 from reelmart.streaming import credits, monitors, titles
-from reelmart.streaming.files import INGESTED_FILES, watch_landing
+from reelmart.streaming.files import INGESTED_FILES, stream_file_ingest, watch_landing
+from reelmart.streaming.runner import replay
 from tests.support import credit, hours, input_frame, rows_of, title
 from tests.two_days import CREDITS_CSV, TITLES_CSV, land
 
@@ -104,3 +108,19 @@ def test_landed_files_are_taken_in_once(warehouse, landing):
     land(landing, "credits", 1, CREDITS_CSV, hours_late=3)
     assert ingested() == [(1, "loaded", 1), (2, "rejected", 0), (3, "loaded", 1)]
     assert rows_of(warehouse.read("credits_raw"), "file_id", "name") == [(3, "Ann")]
+
+
+def test_a_backlog_of_old_files_is_still_read(spark, deliver, tmp_path):
+    deliver(titles.STAGE_TITLES, title_feed=[title("new")])
+    input_frame(spark, "title_feed", [title("old")]).write.parquet(f"{tmp_path}/inbox/title_feed/backlog")
+    for path in (tmp_path / "inbox/title_feed/backlog").iterdir():
+        os.utime(path, (0, path.stat().st_mtime - timedelta(days=30).total_seconds()))
+    assert rows_of(deliver(titles.STAGE_TITLES), "id") == [("new",), ("old",)]
+
+
+def test_backfilling_twice_doubles_nothing(spark, odd_dir, warehouse):
+    first, second = (rows_of(stream_file_ingest(spark, odd_dir, str(warehouse.root))) for _ in range(2))
+    assert first == second
+    replay(titles.STAGE_TITLES, warehouse, odd_dir)
+    with pytest.raises(ValueError, match="fed before"):
+        replay(titles.STAGE_TITLES, warehouse, odd_dir)

@@ -3,11 +3,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from reelmart.schemas import small_frame
+from reelmart.errors import MissingTable
+from reelmart.frames import small_frame
 from reelmart.session import concurrently
-from reelmart.storage.scratch import shared_folder, work_folder
+from reelmart.storage.scratch import shared_folder, temporary_stash, work_folder
 from reelmart.storage.warehouse import MAX_PATCHES, REMOVED, Warehouse
-from tests.support import rows_of
+from tests.support import hours, rows_of, settings
 
 
 def pairs(spark, *rows):
@@ -43,14 +44,38 @@ def test_a_snapshot_outlives_later_commits(spark, warehouse):
     assert warehouse.snapshot().row_count("table") == 2
 
 
-def test_appends_add_up_and_can_be_undone(spark, warehouse):
-    with warehouse.transaction() as tx:
-        tx.append("table", pairs(spark, (1, "a")))
-        tx.append("table", pairs(spark, (1, "a"), (2, None)))
-    with warehouse.transaction() as tx:
-        tx.append("table", pairs(spark, (3, "c")))
-        tx.undo("table")
-    assert rows_of(warehouse.read("table")) == [(1, "a"), (1, "a"), (2, None)]
+def test_appends_add_up_and_only_their_small_folders_are_combined(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("reelmart.storage.warehouse.MAX_PARTS", 4)
+    warehouse.store("table", pairs(spark, *[(-1, None)] * 50))
+    (large,) = warehouse.snapshot().tables["table"].parts
+    for key in range(7):
+        with warehouse.transaction() as tx:
+            tx.append("table", pairs(spark, (key, "a")))
+    assert rows_of(warehouse.read("table")) == [(-1, None)] * 50 + [(key, "a") for key in range(7)]
+    assert large in tx.tables["table"].parts and len(warehouse.folders_in_use()) <= 4
+
+
+def test_a_log_keeps_the_last_rows_recorded_under_each_label(spark, warehouse):
+    schema = "at timestamp, day date, seconds map<string, double>"
+    kept = (hours(1.5), hours(0).date(), {"load": 0.5})
+    for label, rows in [("a", [(None, None, None)]), ("b", [(hours(0), None, {})]), ("a", [kept]), ("b", [])]:
+        with warehouse.transaction() as tx:
+            tx.record("log", label, rows, schema)
+    assert rows_of(Warehouse(spark, str(warehouse.root)).read("log")) == [(*kept[:2], [("load", 0.5)])]
+
+
+def test_a_table_that_was_never_written_is_named(warehouse):
+    with pytest.raises(MissingTable, match="titles_raw has not been written"):
+        warehouse.read("titles_raw")
+
+
+def test_a_temporary_stash_removes_only_its_own_folder(spark, tmp_path):
+    shared_folder(spark)
+    (tmp_path / "theirs").mkdir()
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}), temporary_stash(spark.range(3), spark) as rows:
+            assert rows.count() == 3 and len(list(tmp_path.iterdir())) == 2
+    assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
 
 
 @pytest.mark.parametrize("size", [5, 1000])

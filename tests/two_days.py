@@ -6,10 +6,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from reelmart.sources.landing import Delivery, Landing, run_time
-from reelmart.sources.tables import CURRENT_RUN_AT, PRIOR_RUN_AT, Export
+from reelmart.sources.tables import DEFAULT_TIMES, Export
 from tests.support import credit, input_frame, title
 
-DAY_1, DAY_2 = PRIOR_RUN_AT, CURRENT_RUN_AT
+DAY_1, DAY_2 = DEFAULT_TIMES
 
 TITLES_1 = [
     title("t1", age_certification=" PG ", runtime="44.5", genres="['drama', 'action']", imdb_score="7.5"),
