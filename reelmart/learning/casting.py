@@ -1,96 +1,138 @@
 """Suggesting actors to directors who have not worked with them.
 
-Every title belongs to several pools: the circle of collaborators that label propagation finds for it,
-each of its genres, and the whole catalogue. Through one pool, an actor's chance of being in a
-director's next title is the share of the director's titles in the pool times the share of the pool's
-titles that have the actor. The score is the best such chance.
-
-Within a pool all directors order the actors alike. A director's best ten therefore lie within the
-first ten places, plus one for each name ruled out, of one of their pools. The search is exact although
-it reads no further, and never scores all actors for a director.
+The model. Every title belongs to up to three pools: the circle of titles that label propagation learns
+from shared credits, its leading genre, and the whole catalogue. Through one pool, an actor's chance of
+being in a director's next title is the share of the director's titles in the pool (the *leaning*) times
+the share of the pool's titles that have the actor (the *presence*). The score is the best such chance.
+
+The search. Within a pool all directors order the actors alike. A director's best ten therefore lie within
+the first ten places, plus one for each name ruled out, of one of their pools. The search is exact although
+it reads no further. Where a title with many directors rules out a huge cast, that *troupe* is struck from
+the pools' lists once for all of them, rather than being paired with each.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmart.functions.text import list_entries
 from reelmart.models.stage import named_titles
-from reelmart.models.views import credited_people, per_genre
+from reelmart.models.views import credited_people
 from reelmart.operators.graph import propagate_labels
+from reelmart.operators.merge import count_on_both_sides
 from reelmart.operators.ordered import into_bands, with_preceding
 from reelmart.operators.skew import lookup_join, salted_join
 from reelmart.schemas import ACTOR, DIRECTOR
+from reelmart.session import side_by_side
 from reelmart.sources.tables import current_export
-from reelmart.storage.scratch import checkpoint
+from reelmart.storage.scratch import counted_stash, stash
 
 SUGGESTIONS = 10
 CIRCLE_ITERATIONS = 6
 # Every pool counts this many titles more than it has, so that a tiny pool is weak evidence.
 PRIOR_TITLES = 10
-PLACES_PER_PAGE = 64
+
+# These affect the cost of the search, never its result. A cast is a troupe if pairing it with its
+# directors would give so many rows per credit in the catalogue.
+TROUPE_PAIRS_PER_CREDIT = 1
+PLACES_PER_PAGE = 16
 DIRECTORS_PER_SLICE = 10_000
 
+_NO_TROUPE = "none"
+_LIST = ["pool", "troupe"]
+_PAIR = ["director_name", "actor_name"]
+
 
 def title_pools(titles: DataFrame, credits: DataFrame) -> DataFrame:
     """Each credited title's ``id`` with every ``pool`` that it belongs to. A circle is called after a title."""
     links = credits.select(F.col("id").alias("member"), F.col("name").alias("group")).distinct()
     circles = propagate_labels(links, CIRCLE_ITERATIONS).toDF("id", "circle")
-    genres = per_genre(named_titles(titles), "id").distinct().join(circles, "id", "left_semi")
-    own_pools = circles.selectExpr("id", "explode(array('circle of ' || circle, 'catalogue')) AS pool")
-    return own_pools.union(genres.selectExpr("id", "'genre ' || genre"))
+    genres = named_titles(titles).groupBy("id").agg(F.min(F.get(list_entries("genres"), 0)).alias("genre"))
+    pools = "explode(array('circle of ' || circle, 'genre ' || genre, 'catalogue')) AS pool"
+    return circles.join(genres, "id", "left").selectExpr("id", pools).dropna()
+
+
+def _troupe_of(title_id: Column | str) -> Column:
+    return F.concat(F.lit("cast of "), title_id)
+
 
+def _with_troupes(directing: DataFrame, acting: DataFrame, min_pairs: float) -> DataFrame:
+    """Add the size of each title's ``cast``, and the largest ``troupe`` among all the director's titles."""
+    sizes = count_on_both_sides(directing.select("id"), acting.select("id")).toDF("id", "directors", "cast")
+    sized = lookup_join(directing, sizes, ["id"])
+    pairs = F.col("directors").cast("double") * F.col("cast")
+    largest = _troupe_of(F.max(F.struct("cast", "id"))["id"]).alias("troupe")
+    troupes = sized.where(pairs > min_pairs).groupBy("director_name").agg(largest)
+    return lookup_join(sized, troupes, ["director_name"], "left").fillna({"troupe": _NO_TROUPE})
 
-def _ranked_actors(acting: DataFrame, pools: DataFrame) -> DataFrame:
-    """Per pool, each actor's ``presence`` and the number of actors ``ahead`` of them."""
-    counts = acting.join(pools, "id").groupBy("pool", "actor_name").count()
-    banded = into_bands(counts.withColumn("standing", F.struct(-F.col("count"), "actor_name")), ["pool"], "standing")
-    ranked = with_preceding(banded, "ahead", F.sum, F.lit(1), ["pool"], "standing").fillna({"ahead": 0})
+
+def _leanings(directing: DataFrame, pools: DataFrame, suggestions: int) -> DataFrame:
+    """Per director and pool: the ``leaning`` towards it, and the ``depth`` to which its list must be read."""
+    # A director's other casts, and their own name, bound how many listed names can be ruled out.
+    other_casts = F.sum(F.when(F.col("troupe") != _troupe_of("id"), F.col("cast")).otherwise(0))
+    directors = directing.groupBy("director_name").agg(
+        F.count("*").alias("directed"), (other_casts + 1 + suggestions).alias("depth")
+    )
+    in_pool = directing.join(pools, "id").groupBy("director_name", *_LIST).count()
+    leaning = (F.col("count") / F.col("directed")).alias("leaning")
+    return lookup_join(in_pool, directors, ["director_name"]).select("director_name", *_LIST, leaning, "depth")
+
+
+def _actor_lists(acting: DataFrame, pools: DataFrame, lists: DataFrame) -> DataFrame:
+    """For each wanted pool and troupe, the other actors with their ``presence`` and how many are ``ahead``."""
     sizes = pools.groupBy("pool").agg((F.count("*") + PRIOR_TITLES).alias("pool_titles"))
+    counts = acting.join(pools, "id").groupBy("actor_name", "pool").count()
+    listed = lookup_join(counts, lists.join(sizes, "pool"), ["pool"])
+
+    casts = acting.select("actor_name", _troupe_of("id").alias("troupe"))
+    struck = lookup_join(casts, lists.select("troupe").distinct(), ["troupe"], "left_semi")
+    standing = F.struct(-F.col("count"), "actor_name").alias("standing")
     presence = (F.col("count") / F.col("pool_titles")).alias("presence")
-    return lookup_join(ranked, sizes, ["pool"]).select("pool", "actor_name", "ahead", presence)
+    others = listed.join(struck, ["actor_name", "troupe"], "left_anti").select(*_LIST, standing, presence)
 
+    ranked = with_preceding(into_bands(others, _LIST, "standing"), "ahead", F.sum, F.lit(1), _LIST, "standing")
+    return ranked.select(*_LIST, "standing.actor_name", "presence", "ahead").fillna({"ahead": 0})
 
-def _director_leanings(directing: DataFrame, acting: DataFrame, pools: DataFrame, suggestions: int) -> DataFrame:
-    """Per director and pool: the ``leaning`` towards it, and the ``depth`` to which it must be read."""
-    casts = lookup_join(directing, acting.groupBy("id").count(), ["id"], "left").groupBy("director_name")
-    # The sizes of a director's casts, and their own name, bound how many names can be ruled out.
-    depth = (F.coalesce(F.sum("count"), F.lit(0)) + 1 + suggestions).alias("depth")
-    directors = casts.agg(F.count("*").alias("directed"), depth)
-    in_pool = directing.join(pools, "id").groupBy("director_name", "pool").count()
-    leaning = (F.col("count") / F.col("directed")).alias("leaning")
-    return lookup_join(in_pool, directors, ["director_name"]).select("director_name", "pool", leaning, "depth")
 
+def _offers(leanings: DataFrame, actor_lists: DataFrame) -> DataFrame:
+    """The actors within each director's depth of a list, with their ``best`` score and its pool.
 
-def recommend_actors(titles: DataFrame, credits: DataFrame, suggestions: int = SUGGESTIONS) -> DataFrame:
-    """For each director the best new actors: ``place``, ``actor_name``, ``score`` and the pool as ``reason``."""
-    credits = checkpoint(credited_people(credits).select("id", "name", "role").distinct())
-    acting = credits.where(F.col("role") == ACTOR).select("id", F.col("name").alias("actor_name"))
-    directing = credits.where(F.col("role") == DIRECTOR).select("id", F.col("name").alias("director_name"))
-    pools = checkpoint(title_pools(titles, credits))
+    Lists are joined page by page, so that a director meets little more than the places within reach.
+    """
 
     def page_of(place: Column) -> Column:
         return F.floor(place / PLACES_PER_PAGE)
 
-    pages = _ranked_actors(acting, pools).withColumn("page", page_of(F.col("ahead")))
-    wanted = checkpoint(_director_leanings(directing, acting, pools, suggestions))
-    wanted = wanted.withColumn("page", F.explode(F.sequence(F.lit(0), page_of(F.col("depth") - 1))))
-    read = salted_join(wanted, pages, ["pool", "page"], rows_per_slice=DIRECTORS_PER_SLICE)
+    wanted = leanings.withColumn("page", F.explode(F.sequence(F.lit(0), page_of(F.col("depth") - 1))))
+    pages = actor_lists.withColumn("page", page_of(F.col("ahead")))
+    read = salted_join(wanted, pages, [*_LIST, "page"], rows_per_slice=DIRECTORS_PER_SLICE)
     chance = F.struct((F.col("leaning") * F.col("presence")).alias("score"), F.col("pool").alias("reason"))
-    pair = ["director_name", "actor_name"]
-    offers = read.where("ahead < depth AND actor_name <> director_name")
-    candidates = offers.groupBy(pair).agg(F.max(chance).alias("best"))
+    return read.where("ahead < depth AND actor_name <> director_name").groupBy(_PAIR).agg(F.max(chance).alias("best"))
 
-    new = candidates.join(directing.join(acting, "id"), pair, "left_anti")
+
+def recommend_actors(titles: DataFrame, credits: DataFrame, suggestions: int = SUGGESTIONS) -> DataFrame:
+    """For each director the best new actors: ``place``, ``actor_name``, ``score`` and the pool as ``reason``."""
+    credits, credit_count = counted_stash(credited_people(credits).select("id", "name", "role").distinct())
+    acting = credits.where(F.col("role") == ACTOR).select("id", F.col("name").alias("actor_name"))
+    directors = credits.where(F.col("role") == DIRECTOR).select("id", F.col("name").alias("director_name"))
+    pools, directing = side_by_side(
+        credits.sparkSession,
+        lambda: stash(title_pools(titles, credits)),
+        lambda: stash(_with_troupes(directors, acting, TROUPE_PAIRS_PER_CREDIT * credit_count)),
+    )
+    leanings = stash(_leanings(directing, pools, suggestions))
+    offers = _offers(leanings, _actor_lists(acting, pools, leanings.select(_LIST).distinct()))
+
+    known = directing.where(F.col("troupe") != _troupe_of("id")).join(acting, "id")
     place = F.row_number().over(Window.partitionBy("director_name").orderBy(F.desc("best.score"), "actor_name"))
-    placed = new.select("director_name", place.alias("place"), "actor_name", "best.*")
-    return placed.where(F.col("place") <= suggestions)
+    placed = offers.join(known, _PAIR, "left_anti").withColumn("place", place).where(F.col("place") <= suggestions)
+    return placed.select("director_name", "place", "actor_name", "best.*")
 
 
 def casting_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest to each of today's directors ten actors with whom they have not worked yet.
 
     One row per director and ``place``. ``score`` estimates the actor's chance of being in the
-    director's next title, and ``reason`` names the circle of collaborators, or the genre, that it stems
-    from.
+    director's next title, and ``reason`` names the circle of titles, or the genre, that it stems from.
     """
     export = current_export(spark, data_dir)
     return recommend_actors(export.titles, export.credits)

@@ -73,7 +73,8 @@ def standard_points(titles: DataFrame) -> DataFrame:
 
 def _tightest_fit(points: DataFrame, segments: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, predictionCol="segment").fit(points)
+        # The default block solver fails when there are fewer distinct points than segments.
+        return KMeans(k=segments, seed=seed, solver="row", predictionCol="segment").fit(points)
 
     return min(concurrently(points.sparkSession, fit, SEEDS).values(), key=lambda model: model.summary.trainingCost)
 

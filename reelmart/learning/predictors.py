@@ -4,9 +4,11 @@ Each model learns from the titles that are not held out, is stored, and scores a
 Its quality on the held-out titles goes to the ``model_quality`` table.
 """
 
-from pyspark.ml import Transformer
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +18,11 @@ from reelmart.functions.numbers import to_double, within
 from reelmart.functions.text import blank_to_null, has_text, list_entries, normal_name
 from reelmart.learning.training import (
     commonest_labels,
-    fit_and_store,
     hit_rate,
     label_decoder,
     labelled,
     record_quality,
+    store_model,
     unambiguous_titles,
 )
 from reelmart.models.views import plausible_score, plausible_year
@@ -34,7 +36,7 @@ GENRE_MODEL = "predicted_genres"
 CERTIFICATION_MODEL = "predicted_certifications"
 
 TAG_FEATURES = 512
-WORD_FEATURES = 2**16
+MAX_WORDS = 2**16
 
 
 def title_features() -> list[Column]:
@@ -72,7 +74,8 @@ def predict_scores(tx: Transaction, titles: DataFrame) -> DataFrame:
     baseline = F.lit((low + high) / 2 if mean is None else mean)
     if spread:
         regression = LinearRegression(labelCol="imdb_score", solver="normal", regParam=0.01, standardization=False)
-        rows = fit_and_store(tx, SCORE_MODEL, [*_feature_stages(), regression], training).transform(rows)
+        model = Pipeline(stages=[*_feature_stages(), regression]).fit(training)
+        rows = store_model(tx, SCORE_MODEL, model).transform(rows)
     predicted = F.least(F.greatest("prediction", F.lit(low)), F.lit(high)) if spread else baseline
     tx.replace(SCORE_MODEL, rows.select("id", "held_out", "imdb_score", predicted.alias("predicted_score")))
 
@@ -84,31 +87,40 @@ def predict_scores(tx: Transaction, titles: DataFrame) -> DataFrame:
     return scored
 
 
+def _fit_tagger(training: DataFrame, labels: Sequence[str]) -> PipelineModel | None:
+    """A model from descriptions to genres; None if the descriptions hold no word to learn from."""
+    tokenizer = RegexTokenizer(inputCol="description", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+")
+    worded = tokenizer.transform(training)
+    # Hashing the words instead would spend most of the smoothing on buckets that no word falls into.
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS, binary=True).fit(worded)
+    if not counter.vocabulary:
+        return None
+
+    # A title's one vote is shared among its genres, as each explains only a part of its words.
+    examples = counter.transform(worded).selectExpr("features", "explode(genres) AS genre", "1 / size(genres) AS vote")
+    # The complement variant does not favour the common genres (Rennie et al., ICML 2003).
+    classifier = NaiveBayes(modelType="complement", weightCol="vote").fit(labelled(examples, "genre", labels))
+    return PipelineModel([tokenizer, counter, classifier, label_decoder(labels, "predicted_genre")])
+
+
 def predict_genres(tx: Transaction, titles: DataFrame) -> DataFrame:
     """Name a genre for every described title, by naive Bayes over the words of the whole description."""
     genres = list_entries(F.coalesce("genres", F.lit(""))).alias("genres")
     rows = unambiguous_titles(titles).where(has_text("description")).select("id", "held_out", "description", genres)
-    # A title shares one vote among its genres, as each accounts for only a part of its words.
-    examples = rows.where(~F.col("held_out")).select("*", F.explode("genres").alias("genre"))
-    examples = examples.withColumn("weight", 1 / F.size("genres"))
-    labels = commonest_labels(examples.select("genre"))
-    if labels:
-        stages = [
-            RegexTokenizer(inputCol="description", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True),
-            NaiveBayes(weightCol="weight", smoothing=0.1),
-            label_decoder(labels, "predicted_genre"),
-        ]
-        rows = fit_and_store(tx, GENRE_MODEL, stages, labelled(examples, "genre", labels)).transform(rows)
+    training = rows.where(~F.col("held_out"))
+    labels = commonest_labels(training.select(F.explode("genres")))
+    commonest = F.lit(labels[0] if labels else None).cast("string")
+    model = _fit_tagger(training, labels) if labels else None
+    if model:
+        rows = store_model(tx, GENRE_MODEL, model).transform(rows)
     else:
-        rows = rows.withColumn("predicted_genre", F.lit(None).cast("string"))
+        rows = rows.withColumn("predicted_genre", commonest)
     has_genres = (F.size("genres") > 0).alias("has_genres")
     tx.replace(GENRE_MODEL, rows.select("id", "held_out", has_genres, "predicted_genre", "genres"))
 
     scored = tx.read(GENRE_MODEL)
-    if labels:
-        rates = [hit_rate(F.array_contains("genres", guess)) for guess in (F.col("predicted_genre"), F.lit(labels[0]))]
-        record_quality(tx, GENRE_MODEL, scored.where("has_genres"), "hit_rate", *rates)
+    rates = [hit_rate(F.array_contains("genres", guess)) for guess in (F.col("predicted_genre"), commonest)]
+    record_quality(tx, GENRE_MODEL, scored.where("has_genres"), "hit_rate", *rates)
     return scored.drop("genres")
 
 
@@ -122,8 +134,8 @@ def predict_certifications(tx: Transaction, titles: DataFrame) -> DataFrame:
     if len(labels) > 1:
         regression = LogisticRegression(family="multinomial", regParam=0.01, maxIter=20)
         stages = [*_feature_stages(), regression, label_decoder(labels, "predicted_certification")]
-        model = fit_and_store(tx, CERTIFICATION_MODEL, stages, labelled(examples, "age_certification", labels))
-        rows = model.transform(rows)
+        model = Pipeline(stages=stages).fit(labelled(examples, "age_certification", labels))
+        rows = store_model(tx, CERTIFICATION_MODEL, model).transform(rows)
     else:
         rows = rows.withColumn("predicted_certification", commonest)
     tx.replace(CERTIFICATION_MODEL, rows.select("id", "held_out", "age_certification", "predicted_certification"))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import IndexToString
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,12 +47,10 @@ def stored_model(snapshot: Snapshot, name: str) -> PipelineModel:
     return PipelineModel.load(str(snapshot.warehouse.root / snapshot.progress[f"model:{name}"]))
 
 
-def fit_and_store(
-    tx: Transaction, name: str, stages: Sequence[Estimator | Transformer], rows: DataFrame
-) -> PipelineModel:
-    """Fit a model, store it as part of the transaction, and return it as read back."""
+def store_model(tx: Transaction, name: str, model: PipelineModel) -> PipelineModel:
+    """Store a fitted model as part of the transaction, and return it as read back."""
     folder = f"_models/{name}/{uuid4().hex}"
-    Pipeline(stages=list(stages)).fit(rows).save(str(tx.warehouse.root / folder))
+    model.save(str(tx.warehouse.root / folder))
     tx.progress[f"model:{name}"] = folder
     return stored_model(tx, name)
 

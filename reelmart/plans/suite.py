@@ -1,15 +1,16 @@
 """Jobs that build all six models from an export, without a gate, and run every data test on them."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.frames import COPIES, small_frame, union_all
-from reelmart.models.facts import popularity_sides, repeated_title_ids
+from reelmart.models.facts import popularity, popularity_sides, repeated_title_ids, stamped
 from reelmart.models.lineage import FACT_MODELS, POPULARITY, STAGE_MODELS, Model
-from reelmart.plans.layers import rebuild, stage_export
+from reelmart.plans.layers import stage_export
 from reelmart.quality.declarations import ACCEPTED_RANGE, CATALOGUE_TESTS, DataTest, declared_for
 from reelmart.quality.testing import RESULTS_TABLE, Result, audit_table, count_failures, record_results, run_tests
 from reelmart.session import concurrently, side_by_side
@@ -17,7 +18,7 @@ from reelmart.sources.tables import DEFAULT_TIMES, Export, RunTimes, both_export
 from reelmart.storage.warehouse import Snapshot, Transaction, Warehouse
 
 # The popularity fact is built for testing only while repeated ids make no more rows of it than this.
-MAX_REPEATED_ROWS = 10_000_000
+MAX_REPEATED_ROWS = 1_000_000
 
 _OVERVIEW_SCHEMA = (
     "table_name string, column_name string, test_name string, "
@@ -92,6 +93,29 @@ def build_and_test(warehouse: Warehouse, export: Export) -> Checked:
     return checked
 
 
+def _audit_unbuilt_popularity(tx: Transaction, run_at: datetime) -> list[Result]:
+    """Audit the popularity fact test by test, so that each one's filter reaches its side ahead of the join."""
+    staged = [tx.read(name) for name in POPULARITY.inputs]
+    details, _ = popularity_sides(*staged)
+    fact = stamped(popularity(*staged), run_at)
+    results = []
+    for test in declared_for(POPULARITY.name):
+        results += run_tests(tx, {POPULARITY.name: details if test.counts_values else fact}, [test])
+    return results
+
+
+def build_and_audit(warehouse: Warehouse, export: Export) -> Snapshot:
+    """:func:`build_and_test`, also replacing every test's audit table."""
+    with warehouse.transaction() as tx:
+        stage_export(tx, export)
+        facts = build_testable_facts(tx, export)
+        results = run_tests(tx, _stored_tables(tx, export, [*STAGE_MODELS, *facts]))
+        if POPULARITY not in facts:
+            results += _audit_unbuilt_popularity(tx, export.run_at)
+        record_results(tx, results, export.run_at)
+    return warehouse.snapshot()
+
+
 def failure_overview(snapshot: Snapshot, tests: Sequence[DataTest] = CATALOGUE_TESTS) -> DataFrame:
     """The audit tables of the given tests in one common shape."""
 
@@ -141,12 +165,7 @@ def failure_audit(
     its offending values. The result lists them all: a row by its ``title_id`` and any ``number_value``
     out of range, a value as ``text_value`` with the ``n_records`` that hold it.
     """
-    export = current_export(spark, data_dir, times)
-    with Warehouse(spark, warehouse_dir).transaction() as tx:
-        stage_export(tx, export)
-        rebuild(tx, FACT_MODELS, export.run_at)
-        record_results(tx, run_tests(tx, _stored_tables(tx, export, STAGE_MODELS + FACT_MODELS)), export.run_at)
-    return failure_overview(tx)
+    return failure_overview(build_and_audit(Warehouse(spark, warehouse_dir), current_export(spark, data_dir, times)))
 
 
 def data_test_changes(

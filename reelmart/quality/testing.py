@@ -79,6 +79,10 @@ def _by_table(tests: Iterable[DataTest]) -> dict[str, list[DataTest]]:
     return by_table
 
 
+def _copies(rows: DataFrame) -> Column:
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+
+
 def _any_suspect(tests: Iterable[DataTest]) -> Column:
     return reduce(or_, [test.suspect() for test in tests])
 
@@ -108,7 +112,7 @@ def count_failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest] =
 
     def suspects_in(rows: DataFrame, own_tests: Sequence[DataTest]) -> DataFrame:
         any_suspect, per_test = _suspicions(tuple(own_tests))
-        return rows.where(any_suspect).select(per_test, COPIES if COPIES in rows.columns else F.lit(1).alias(COPIES))
+        return rows.where(any_suspect).select(per_test, _copies(rows).alias(COPIES))
 
     suspects = union_all(suspects_in(tables[table], own_tests) for table, own_tests in _by_table(tests).items())
     per_value = suspects.where("test IS NOT NULL").groupBy("test", "value").agg(F.sum(COPIES).alias("count"))
@@ -119,7 +123,7 @@ def count_failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest] =
 
 def failing_values(rows: DataFrame, test: DataTest) -> DataFrame:
     """The distinct values that fail a test of uniqueness or of listed values, each with its ``n_records``."""
-    values = rows.where(test.suspect()).groupBy(test.column).agg(F.count("*").alias("n_records"))
+    values = rows.where(test.suspect()).groupBy(test.column).agg(F.sum(_copies(rows)).alias("n_records"))
     return values.where(F.col("n_records") > 1) if test.kind == UNIQUE else values
 
 

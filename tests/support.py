@@ -5,6 +5,7 @@ import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.frames import small_frame
+from reelmart.jobs import JOBS
 from reelmart.schemas import INPUT_SCHEMAS
 
 START = datetime(2024, 1, 2, tzinfo=timezone.utc)
@@ -95,6 +97,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def sql_definition(job_name: str) -> str | None:
+    """The SQL that defines a job's result, from the ``sql`` module of its package, if it has any."""
+    package = JOBS[job_name].__module__.rpartition(".")[0]
+    return getattr(import_module(f"{package}.sql"), job_name.upper(), None)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -94,6 +94,13 @@ def test_a_single_example_is_enough(spark, warehouse, predict, expected):
         assert [row[-1] for row in rows_of(predict(tx, input_frame(spark, "titles_raw", titles)))] == [expected] * 2
 
 
+def test_without_words_to_learn_from_the_commonest_genre_is_proposed(spark, warehouse):
+    titles = [title("a1", description="?!"), title("a5", description="unseen", genres=None)]
+    with warehouse.transaction() as tx:
+        predicted = predictors.predict_genres(tx, input_frame(spark, "titles_raw", titles))
+    assert rows_of(predicted) == [("a1", False, True, "DRAMA"), ("a5", True, False, "DRAMA")]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_segments_are_tight_and_distances_exact(spark, warehouse, scale):
     measures = ", ".join(map(number, ["imdb_score", "runtime", "imdb_votes", "tmdb_popularity"]))
@@ -131,7 +138,9 @@ def jobs_of(credits):
     return credited_people(credits).select("id", "name", "role").distinct()
 
 
-def test_suggestions_equal_scoring_every_actor(spark, odd_dir, monkeypatch):
+@pytest.mark.parametrize("troupe_pairs", [0, 0.02, 99])
+def test_suggestions_equal_scoring_every_actor(spark, odd_dir, monkeypatch, troupe_pairs):
+    monkeypatch.setattr(casting, "TROUPE_PAIRS_PER_CREDIT", troupe_pairs)
     monkeypatch.setattr(casting, "PLACES_PER_PAGE", 2)
     titles, credits = (read_table(spark, odd_dir, name) for name in ("titles_raw", "credits_raw"))
     work, pools = defaultdict(lambda: defaultdict(set)), defaultdict(set)

@@ -6,6 +6,7 @@ from reelmart.models.facts import actors_of, popularity, repeated_title_ids, sha
 from reelmart.models.stage import clean_credits, clean_details, clean_scores
 from reelmart.plans.builds import run_stage_layer
 from reelmart.reports.rankings import rank_actors
+from reelmart.storage.scratch import stash
 from tests.support import credit, rows_of, settings, title, write_inputs
 from tests.two_days import DAY_1, export, first_day, second_day
 
@@ -63,7 +64,7 @@ def test_repeated_ids_are_counted_as_the_join_would_multiply_them(spark):
 def test_the_pairs_of_a_repeated_id_are_shared_out_even_if_its_rows_are_copies(spark, monkeypatch):
     monkeypatch.setattr("reelmart.models.facts.DETAILS_PER_SLICE", 2)
     titles = export(spark, [*[title("a")] * 30, title("b")]).titles
-    staged = clean_details(titles, DAY_1), clean_scores(titles.where("id = 'a'"))
+    staged = stash(clean_details(titles, DAY_1)), stash(clean_scores(titles.where("id = 'a'")))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
         spread = spread_popularity(*staged)
         assert rows_of(spread) == rows_of(popularity(*staged))

@@ -5,8 +5,8 @@ import pytest
 from reelmart.errors import FailedDataTests
 from reelmart.frames import small_frame
 from reelmart.plans.report import run_report
-from reelmart.plans.sql import DATA_TEST_SUITE, RUN_REPORT
-from reelmart.plans.suite import build_and_test, data_test_suite
+from reelmart.plans.sql import DATA_TEST_SUITE, FAILURE_AUDIT, RUN_REPORT
+from reelmart.plans.suite import build_and_test, data_test_suite, failure_audit
 from reelmart.quality.declarations import CATALOGUE_TESTS, DataTest, accepted_range, accepted_values, not_null, unique
 from reelmart.quality.drift import drift, export_buckets
 from reelmart.quality.freshness import freshness
@@ -100,7 +100,9 @@ def test_the_suite_finds_the_faults_of_the_hand_made_day(spark, warehouse):
     ]
 
 
-@pytest.mark.parametrize("job, definition", [(data_test_suite, DATA_TEST_SUITE), (run_report, RUN_REPORT)])
+@pytest.mark.parametrize(
+    "job, definition", [(data_test_suite, DATA_TEST_SUITE), (failure_audit, FAILURE_AUDIT), (run_report, RUN_REPORT)]
+)
 def test_results_are_the_same_without_building_the_popularity_fact(spark, odd_dir, monkeypatch, job, definition):
     monkeypatch.setattr("reelmart.plans.suite.MAX_REPEATED_ROWS", 0)
     assert_matches_sql(job(spark, odd_dir), odd_dir, definition)

@@ -1,37 +1,29 @@
 """Every job with a fixed result returns what its plain SQL definition does."""
 
-from importlib import import_module
-
 import pytest
 
 from reelmart.jobs import JOBS
-from tests.support import assert_matches_sql, sample_dir, settings
-
-
-def definition(name: str) -> str | None:
-    package = JOBS[name].__module__.rpartition(".")[0]
-    return getattr(import_module(f"{package}.sql"), name.upper(), None)
-
+from tests.support import assert_matches_sql, sample_dir, settings, sql_definition
 
-DEFINED = [name for name in JOBS if definition(name)]
+DEFINED = [name for name in JOBS if sql_definition(name)]
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_sample_tables(spark, name):
     data_dir = sample_dir("sf0.001")
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, definition(name))
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_definition(name))
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_odd_rows_under_unusual_settings(spark, odd_dir, name):
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": False}):
-        assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, definition(name))
+        assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, sql_definition(name))
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
     if name in DEFINED:
-        assert_matches_sql(result, empty_dir, definition(name))
+        assert_matches_sql(result, empty_dir, sql_definition(name))
     else:
         assert result.isEmpty()
