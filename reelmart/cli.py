@@ -16,7 +16,7 @@ from reelmart.incremental.merges import run_fact_layer
 from reelmart.jobs import JOB_GROUPS, JOBS
 from reelmart.models.lineage import ALL_TABLES, FACT_MODELS
 from reelmart.plans.builds import run_stage_layer
-from reelmart.plans.daily import run_day
+from reelmart.plans.daily import run_environment
 from reelmart.plans.gated import PASSED, build_day
 from reelmart.plans.layers import rebuild
 from reelmart.plans.load import LOADED, load_day
@@ -27,7 +27,7 @@ from reelmart.quality.quarantine import quarantine, quarantine_table
 from reelmart.quality.testing import record_results, require_passed, run_tests
 from reelmart.schemas import RAW_TABLES
 from reelmart.session import build_session
-from reelmart.sources.landing import DropFolder, Landing, run_time
+from reelmart.sources.landing import Landing, open_landing, run_time
 from reelmart.sources.tables import DEFAULT_TIMES, Export, RunTimes
 from reelmart.storage.warehouse import Warehouse
 from reelmart.streaming import credits, monitors, titles
@@ -58,7 +58,7 @@ def _warehouse(options: Namespace) -> Warehouse:
 
 
 def _landing(options: Namespace) -> Landing:
-    return (DropFolder if options.drop_folder else Landing)(_spark(), options.landing)
+    return open_landing(_spark(), options.landing, options.drop_folder)
 
 
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
@@ -70,7 +70,7 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
 
 def _daily(options: Namespace) -> None:
     """Wait for the day's files, load, stage, merge the facts, test and report."""
-    run = run_day(_warehouse(options), _landing(options), options.date, options.env)
+    run = run_environment(_spark(), options.env, options.landing, options.warehouse, options.date, options.drop_folder)
     if run.error:
         raise DataError(run.notice)
     print(run.notice)

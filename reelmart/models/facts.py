@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmart.frames import COPIES
 from reelmart.functions.numbers import percent
 from reelmart.functions.text import clean_list, list_parts
-from reelmart.models.stage import clean_credits, named_titles
+from reelmart.models.stage import clean_acting, named_titles
 from reelmart.operators.merge import count_on_both_sides
 from reelmart.operators.skew import lookup_join, salted_join
 from reelmart.schemas import ACTOR, MOVIE, SHOW
@@ -119,7 +119,7 @@ def type_shares(details: DataFrame) -> DataFrame:
 
 def actors_of(export: Export) -> DataFrame:
     """The actors fact of one export, without storing stage tables on the way."""
-    return stamped(actor_appearances(genre_details(export.titles), clean_credits(export.credits)), export.run_at)
+    return stamped(actor_appearances(genre_details(export.titles), clean_acting(export.credits)), export.run_at)
 
 
 def shares_of(export: Export) -> DataFrame:

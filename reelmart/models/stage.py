@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import require_number
 from reelmart.functions.text import blank_to_null, clean_list, normal_name
-from reelmart.schemas import CREDIT_COLUMNS, ROLES
+from reelmart.schemas import ACTOR, CREDIT_COLUMNS, ROLES
 
 Conversion = Callable[[str, str], Column]
 
@@ -66,3 +66,9 @@ def usable_credits(credits: DataFrame) -> DataFrame:
 def clean_credits(credits: DataFrame) -> DataFrame:
     """Each credit once. Someone who plays two characters in a title has two credits."""
     return usable_credits(credits).select(*CREDIT_COLUMNS).distinct()
+
+
+def clean_acting(credits: DataFrame) -> DataFrame:
+    """The actors' rows of :func:`clean_credits`. Their role is known, so it stays out of the shuffle."""
+    acting = usable_credits(credits).where(F.col("role") == ACTOR).select("id", "name", "character")
+    return acting.distinct().withColumn("role", F.lit(ACTOR))

@@ -1,6 +1,6 @@
 """The daily run: wait for the files, load, stage, merge the facts, test and report."""
 
-import logging
+from contextlib import suppress
 from datetime import date
 from functools import partial
 
@@ -17,12 +17,10 @@ from reelmart.quality.declarations import WARN
 from reelmart.quality.testing import FAIL, require_passed, run_tests, with_status
 from reelmart.session import concurrently, side_by_side
 from reelmart.sources.archive import restore_landing
-from reelmart.sources.landing import Landing, require_all_sources, run_time
+from reelmart.sources.landing import Landing, open_landing, require_all_sources, run_time
 from reelmart.storage.scratch import work_folder
 from reelmart.storage.warehouse import Snapshot, Warehouse
 
-logger = logging.getLogger(__name__)
-
 _UNFINISHED_RUN = "daily_run"
 _SUMMARY_SCHEMA = (
     "run_date date, outcome string, popularity_rows bigint, actor_rows bigint, genre_rows bigint, "
@@ -78,9 +76,8 @@ def run_day(warehouse: Warehouse, landing: Landing, run_date: date, env: str = "
     """
     run = Run(env, run_time(run_date))
     try:
-        _run_steps(warehouse, landing, run)
-    except DataError:
-        logger.info("%s", run.notice)
+        with suppress(DataError):
+            _run_steps(warehouse, landing, run)
     except Exception:
         _finish(warehouse, run, resumable=True)
         raise
@@ -88,9 +85,12 @@ def run_day(warehouse: Warehouse, landing: Landing, run_date: date, env: str = "
     return run
 
 
-def run_environment(spark: SparkSession, env: str, landing_dir: str, warehouse_dir: str, run_date: date) -> Run:
+def run_environment(
+    spark: SparkSession, env: str, landing_dir: str, warehouse_dir: str, run_date: date, drop_folder: bool = False
+) -> Run:
     """The entry point for a scheduler: :func:`run_day` for ``dev``, ``staging`` or ``prod``."""
-    return run_day(environment_warehouse(spark, warehouse_dir, env), Landing(spark, landing_dir), run_date, env)
+    landing = open_landing(spark, landing_dir, drop_folder)
+    return run_day(environment_warehouse(spark, warehouse_dir, env), landing, run_date, env)
 
 
 def _summary(run: Run, after: Snapshot) -> tuple:
@@ -108,9 +108,10 @@ def daily_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = No
     columns give the size of each fact after the run, and how many tests failed or warned if they ran.
     """
     landing, _, run_dates = restore_landing(spark, data_dir)
-    warehouse = environment_warehouse(spark, work_folder(spark, warehouse_dir), env)
+    warehouse_dir = work_folder(spark, warehouse_dir)
+    warehouse = environment_warehouse(spark, warehouse_dir, env)
     summaries = []
     for run_date in run_dates:
-        run = run_day(warehouse, landing, run_date, env)
+        run = run_environment(spark, env, str(landing.root), warehouse_dir, run_date)
         summaries.append(partial(_summary, run, warehouse.snapshot()))
     return small_frame(spark, side_by_side(spark, *summaries), _SUMMARY_SCHEMA)

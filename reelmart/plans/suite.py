@@ -12,7 +12,16 @@ from reelmart.models.facts import popularity, popularity_sides, repeated_title_i
 from reelmart.models.lineage import FACT_MODELS, POPULARITY, STAGE_MODELS, Model
 from reelmart.plans.layers import stage_export
 from reelmart.quality.declarations import ACCEPTED_RANGE, CATALOGUE_TESTS, DataTest, declared_for
-from reelmart.quality.testing import RESULTS_TABLE, Result, audit_table, count_failures, record_results, run_tests
+from reelmart.quality.testing import (
+    FAIL,
+    RESULTS_TABLE,
+    Result,
+    audit_table,
+    count_failures,
+    record_results,
+    run_tests,
+    verdict,
+)
 from reelmart.session import concurrently, side_by_side
 from reelmart.sources.tables import DEFAULT_TIMES, Export, RunTimes, both_exports, current_export
 from reelmart.storage.warehouse import Snapshot, Transaction, Warehouse
@@ -36,6 +45,11 @@ class Checked(NamedTuple):
     results: list[Result]
     row_counts: dict[str, int]
 
+    @property
+    def passed(self) -> bool:
+        """The one verdict on the export. Warnings do not fail it."""
+        return verdict(self.results) != FAIL
+
 
 def _stored_tables(tx: Transaction, export: Export, models: Sequence[Model]) -> dict[str, DataFrame]:
     return export.raw_tables | {model.name: tx.read(model.name) for model in models}
@@ -85,7 +99,7 @@ def check_tables(tx: Transaction, export: Export, facts: Sequence[Model]) -> Che
 
 
 def build_and_test(warehouse: Warehouse, export: Export) -> Checked:
-    """Build an export's models and store the test results. Pass the results to ``verdict`` for one answer."""
+    """Build an export's models, run all tests and store their results."""
     with warehouse.transaction() as tx:
         stage_export(tx, export)
         checked = check_tables(tx, export, build_testable_facts(tx, export))

@@ -98,26 +98,31 @@ def _suspicions(tests: tuple[DataTest, ...]) -> tuple[Column, Column]:
     return _any_suspect(tests), F.inline(F.array(*map(entry, tests)))
 
 
-def count_failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest] = CATALOGUE_TESTS) -> list[Result]:
-    """Evaluate all tests declared for the given tables in one query.
+def failure_counts(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+    """One row per ``test`` that suspects any row, with its failures as each kind of test would count them.
 
     Each table is scanned once, in the tested columns only, and counts are combined before the shuffle.
-    In a table with a ``COPIES`` column, each row counts that many times.
     """
-    tests = [test for test in tests if test.table in tables]
-    if len({test.name for test in tests}) < len(tests):
-        raise ValueError("a column can have only one test of each kind")
-    if not tests:
-        return []
 
     def suspects_in(rows: DataFrame, own_tests: Sequence[DataTest]) -> DataFrame:
         any_suspect, per_test = _suspicions(tuple(own_tests))
         return rows.where(any_suspect).select(per_test, _copies(rows).alias(COPIES))
 
-    suspects = union_all(suspects_in(tables[table], own_tests) for table, own_tests in _by_table(tests).items())
+    tested = _by_table(test for test in tests if test.table in tables)
+    suspects = union_all(suspects_in(tables[table], own_tests) for table, own_tests in tested.items())
     per_value = suspects.where("test IS NOT NULL").groupBy("test", "value").agg(F.sum(COPIES).alias("count"))
-    figures = [F.expr(f"{aggregate} AS {kind}") for kind, aggregate in _FAILURES_BY_KIND.items()]
-    found = {row["test"]: row for row in per_value.groupBy("test").agg(*figures).collect()}
+    return per_value.groupBy("test").agg(*[F.expr(f"{count} AS {kind}") for kind, count in _FAILURES_BY_KIND.items()])
+
+
+def count_failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest] = CATALOGUE_TESTS) -> list[Result]:
+    """Evaluate all tests declared for the given tables in one query.
+
+    In a table with a ``COPIES`` column, each row counts that many times.
+    """
+    tests = [test for test in tests if test.table in tables]
+    if len({test.name for test in tests}) < len(tests):
+        raise ValueError("a column can have only one test of each kind")
+    found = {row["test"]: row for row in failure_counts(tables, tests).collect()} if tests else {}
     return [Result(test, found[test.name][test.kind] if test.name in found else 0) for test in tests]
 
 

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from reelmart.sources.csv_syntax import ends_inside_quotes
 from reelmart.storage.scratch import checkpoint
 
+# A quote that stays open this long is cut off and so reported as unclosed, instead of pulling the
+# rest of its file into one task.
+MAX_RECORD_BYTES = 512 * 2**20
+
 
 def _with_quote_effect(lines: DataFrame) -> DataFrame:
     """A line ``fixes`` the state if it ends the same from both starts; otherwise it keeps or ``flips`` it."""
@@ -50,11 +54,14 @@ def _summarise_blocks(lines: DataFrame, file: Sequence[str]) -> DataFrame:
     blocks = blocks.withColumns({"fixes": F.col("last_fix.fixes"), "flips": F.size(later_flips)})
 
     in_file = Window.partitionBy(*file).orderBy("offset")
-    begins_chunk = ~F.col("starts_inside") | F.isnotnull("first_close")
-    return _with_start_state(blocks, in_file).select(
+    has_record_start = ~F.col("starts_inside") | F.isnotnull("first_close")
+    record_offset = F.last(F.when(has_record_start, F.col("offset")), ignorenulls=True).over(in_file)
+    begins_chunk = has_record_start | (F.col("offset") - record_offset > MAX_RECORD_BYTES)
+    blocks = _with_start_state(blocks, in_file).withColumn("begins_chunk", begins_chunk)
+    return blocks.select(
         *file,
         "offset",
-        F.count_if(begins_chunk).over(in_file).alias("chunk"),
+        F.count_if("begins_chunk").over(in_file).alias("chunk"),
         F.when(F.col("starts_inside"), F.col("first_close")).alias("carried_until"),
     )
 

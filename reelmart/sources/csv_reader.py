@@ -8,16 +8,16 @@ would leave a file with quoted line breaks to a single task.
 import csv
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import has_text
-from reelmart.schemas import text_schema
 from reelmart.session import concurrently
 from reelmart.sources.csv_lines import join_lines
-from reelmart.sources.csv_syntax import ends_inside_quotes, field_count, has_runaway_quote, split_records
+from reelmart.sources.csv_syntax import ends_inside_quotes, field_count, has_runaway_quote, parse_fields, split_records
 from reelmart.sources.landing import Delivery, Landing
 
 # Field values that stand for a missing value: the default markers of pandas, which suppliers export from.
@@ -48,6 +48,8 @@ TOO_MANY_FIELDS = "more fields than the header"
 
 # An uncompressed piece up to this size is cut into records by the one task that reads it.
 SMALL_PIECE_BYTES = 16 * 2**20
+# Parsing less text than this is not worth a task.
+MIN_TASK_BYTES = 2**19
 
 
 def column_names(header: str) -> list[str]:
@@ -58,9 +60,14 @@ def column_names(header: str) -> list[str]:
 class _File(NamedTuple):
     file_id: int
     path: str
+    piece_bytes: dict[str, int]
     first_piece: str
     header: str
-    has_small_pieces: bool
+
+    @property
+    def has_small_pieces(self) -> bool:
+        pieces = self.piece_bytes.items()
+        return all(size <= SMALL_PIECE_BYTES and name.endswith((".csv", ".txt")) for name, size in pieces)
 
 
 def _inspect(landing: Landing, delivery: Delivery) -> _File:
@@ -70,8 +77,7 @@ def _inspect(landing: Landing, delivery: Delivery) -> _File:
     first_path = content if content.name == first_piece else content / first_piece
     # Spark's line reader drops a leading byte-order mark.
     first_line = landing.spark.read.text(str(first_path), lineSep="\n").first()
-    small = all(size <= SMALL_PIECE_BYTES and name.endswith((".csv", ".txt")) for name, size in sizes.items())
-    return _File(delivery.file_id, str(content), first_piece, first_line["value"] if first_line else "", small)
+    return _File(delivery.file_id, str(content), sizes, first_piece, first_line["value"] if first_line else "")
 
 
 def _by_header(files: Sequence[_File], expression_for: Callable[[str], Column]) -> Column:
@@ -101,25 +107,50 @@ def _scan(landing: Landing, files: Sequence[_File], whole_pieces: bool) -> DataF
     )
 
 
+def _without_headers(records: DataFrame, files: Sequence[_File], starts_piece: Column) -> DataFrame:
+    # A header with a line break has swallowed records; it stays, so that the fault is found.
+    in_first_piece = F.col("piece").isin([f"{file.file_id}/{file.first_piece}" for file in files])
+    is_header = starts_piece & in_first_piece & ~F.col("record").contains("\n")
+    return records.where(~is_header).select("file_id", "record")
+
+
+def _records_of_small_pieces(landing: Landing, files: Sequence[_File]) -> DataFrame:
+    """One task cuts each piece into records. They are shared out for parsing only if cores would sit idle."""
+    pieces = _scan(landing, files, whole_pieces=True)
+    records = pieces.select("file_id", "piece", F.posexplode(split_records(F.col("text"))).alias("index", "record"))
+    records = _without_headers(records, files, F.col("index") == 0)
+    sizes = [size for file in files for size in file.piece_bytes.values()]
+    useful_tasks = min(landing.spark.sparkContext.defaultParallelism, sum(sizes) // MIN_TASK_BYTES)
+    return records.repartition(useful_tasks) if useful_tasks > len(sizes) else records
+
+
+def _records_of_large_pieces(landing: Landing, files: Sequence[_File]) -> DataFrame:
+    """Many tasks read each piece. Its lines are shuffled only if some record spans several."""
+    lines, text = _scan(landing, files, whole_pieces=False), F.col("text")
+    like_header = text == _by_header(files, F.lit)
+    open_lines, header_lines = lines.agg(F.count_if(ends_inside_quotes(text)), F.count_if(like_header)).first()
+    if not open_lines and header_lines == len(files):
+        return lines.where(~like_header).select("file_id", text.alias("record"))
+    return _without_headers(join_lines(lines, ["file_id", "piece"]), files, F.col("is_first"))
+
+
 def _read_records(landing: Landing, files: Sequence[_File]) -> DataFrame:
-    """The unparsed records after the headers. Only large files with quoted line breaks need a shuffle."""
-    text = F.col("text")
+    """Each ``file_id`` with every unparsed ``record`` after its header."""
     if all(file.has_small_pieces for file in files):
-        pieces = _scan(landing, files, whole_pieces=True)
-        records = pieces.select("file_id", "piece", F.posexplode(split_records(text)).alias("index", "record"))
-        is_first = F.col("index") == 0
-    else:
-        lines = _scan(landing, files, whole_pieces=False)
-        like_header = text == _by_header(files, F.lit)
-        open_lines, header_lines = lines.agg(F.count_if(ends_inside_quotes(text)), F.count_if(like_header)).first()
-        if not open_lines and header_lines == len(files):
-            return lines.where(~like_header).select("file_id", text.alias("record"))
-        records = join_lines(lines, ["file_id", "piece"])
-        is_first = F.col("is_first")
+        return _records_of_small_pieces(landing, files)
+    return _records_of_large_pieces(landing, files)
+
+
+def _without_line_end(header: str) -> Column:
+    return F.regexp_replace("record", r"\r\z", "") if header.endswith("\r") else F.col("record")
 
-    # A header with a line break has swallowed records; it stays, so that the fault is found.
-    in_first_piece = F.col("piece").isin([f"{file.file_id}/{file.first_piece}" for file in files])
-    return records.where(~(is_first & in_first_piece) | F.col("record").contains("\n"))
+
+def _declared_fields(columns: Sequence[str], header: str) -> Column:
+    """The declared columns as a struct, each from the first field that the header gives its name."""
+    names = column_names(header)
+    fields = [f"fields._{names.index(column)}" if column in names else "string(null)" for column in columns]
+    named = ", ".join(f"{field} AS {column}" for field, column in zip(fields, columns))
+    return F.expr(f"struct({named})")
 
 
 def read_deliveries(
@@ -130,27 +161,17 @@ def read_deliveries(
     Each file's own header decides which field feeds which column, so files may differ in column
     order, lack columns or bring unknown ones. ``fault`` is null for a sound record.
     """
-    files = list(concurrently(landing.spark, lambda delivery: _inspect(landing, delivery), deliveries).values())
+    files = list(concurrently(landing.spark, partial(_inspect, landing), deliveries).values())
     record = F.col("record")
-
-    def without_line_end(header: str) -> Column:
-        return F.regexp_replace(record, r"\r\z", "") if header.endswith("\r") else record
-
-    def declared_fields(header: str) -> Column:
-        names = column_names(header)
-        fields = [f"fields._{names.index(column)}" if column in names else "string(null)" for column in columns]
-        named = ", ".join(f"{field} AS {column}" for field, column in zip(fields, columns))
-        return F.expr(f"struct({named})")
-
     width = _by_header(files, lambda header: F.lit(len(column_names(header))))
     fault = F.when(has_runaway_quote(record), UNCLOSED_QUOTE).when(field_count(record) > width, TOO_MANY_FIELDS)
-    positional = text_schema(f"_{index}" for index in range(max(len(column_names(file.header)) for file in files)))
+    fields = parse_fields(record, max(len(column_names(file.header)) for file in files))
     parsed = (
         _read_records(landing, files)
-        .select("file_id", _by_header(files, without_line_end).alias("record"))
+        .select("file_id", _by_header(files, _without_line_end).alias("record"))
         .where(has_text(record))
-        .select("file_id", F.from_csv(record, positional, {"escape": '"'}).alias("fields"), fault.alias("fault"))
-        .select("file_id", _by_header(files, declared_fields).alias("raw"), "fault")
+        .select("file_id", fields.alias("fields"), fault.alias("fault"))
+        .select("file_id", _by_header(files, partial(_declared_fields, columns)).alias("raw"), "fault")
     )
     tokens = ", ".join(map(repr, null_tokens))
     values = [f"if(raw.{column} IN ({tokens}), NULL, raw.{column}) AS {column}" for column in columns]

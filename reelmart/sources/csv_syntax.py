@@ -1,4 +1,4 @@
-"""Column tests on the shape of CSV text, for the faults that Spark's CSV parser lets through.
+"""Column functions on CSV text, above all for the faults that Spark's CSV parser lets through.
 
 A quote opens a quoted field only as the field's first character; elsewhere it is ordinary text.
 All patterns are possessive, so they take linear time and no stack on records of any length.
@@ -7,6 +7,8 @@ All patterns are possessive, so they take linear time and no stack on records of
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmart.schemas import text_schema
+
 BYTE_ORDER_MARK = "\ufeff"
 
 _OPENING_QUOTE = r'(?<![^,])"'
@@ -43,6 +45,14 @@ def field_count(record: Column) -> Column:
     return F.size(F.split(unquoted.otherwise(record), ","))
 
 
+def parse_fields(record: Column, count: int) -> Column:
+    """The record's first ``count`` fields, as a struct of ``_0``, ``_1`` and so on."""
+    # Left alone, the parser drops NUL characters, and all up to a byte-order mark near the record's start.
+    options = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    schema = text_schema(["padding", *[f"_{index}" for index in range(count)]])
+    return F.from_csv(F.concat(F.lit("padding,"), record), schema, options)
+
+
 def header_names(header: Column) -> Column:
     """The lower-case column names in a header line."""
     line = F.concat(F.lit(","), F.regexp_replace(header, rf"\A{BYTE_ORDER_MARK}|\r\z", ""))

@@ -116,3 +116,8 @@ class DropFolder(Landing):
 
     def _file(self, source: str) -> SharedPath:
         return self.root / f"{source}.csv"
+
+
+def open_landing(spark: SparkSession, root: str, drop_folder: bool = False) -> Landing:
+    """The landing folder at ``root``, of either kind."""
+    return DropFolder(spark, root) if drop_folder else Landing(spark, root)

@@ -207,17 +207,13 @@ class Warehouse:
         """Open the warehouse at ``root``, or an empty one in the shared scratch space."""
         self.spark = spark
         self.root = SharedPath(spark, work_folder(spark, root))
-        self._latest: Snapshot | None = None
+        self._latest = Snapshot(self, 0, {}, {})
 
     def snapshot(self) -> Snapshot:
         """The newest published state. Use one snapshot to read tables that must fit together."""
-        latest = self._latest
-        if latest is None:
-            manifests = self.root.glob("_manifests/*.json")
-            latest = self._load(int(manifests[-1].name.removesuffix(".json")) if manifests else 0)
-        while self._manifest(latest.number + 1).exists():
-            latest = self._load(latest.number + 1)
-        self._latest = latest
+        known = self._latest
+        newest = self._newest_number(known.number)
+        self._latest = latest = known if newest == known.number else self._load(newest)
         return latest
 
     def read(self, name: str) -> DataFrame:
@@ -273,9 +269,17 @@ class Warehouse:
     def _manifest(self, number: int) -> SharedPath:
         return self.root / f"_manifests/{number:012d}.json"
 
+    def _newest_number(self, known: int) -> int:
+        """Manifests are numbered without gaps, so the last is found in growing steps rather than by listing them."""
+        step = 1
+        while step:
+            if self._manifest(known + step).exists():
+                known, step = known + step, step * 2
+            else:
+                step //= 2
+        return known
+
     def _load(self, number: int) -> Snapshot:
-        if number == 0:
-            return Snapshot(self, 0, {}, {})
         manifest = json.loads(self._manifest(number).read_text())
         tables = {name: Table.from_json(entry) for name, entry in manifest["tables"].items()}
         return Snapshot(self, number, tables, manifest["progress"])

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmart.models.facts import actor_appearances, genre_details
 from reelmart.models.lineage import ACTORS, CREDITS
-from reelmart.models.stage import clean_credits, usable_credits
-from reelmart.schemas import ACTOR, CREDIT_COLUMNS
+from reelmart.models.stage import clean_acting, clean_credits, usable_credits
+from reelmart.schemas import CREDIT_COLUMNS
 from reelmart.sources.tables import read_table
 from reelmart.storage.scratch import temporary_stash
 from reelmart.storage.warehouse import Transaction, Warehouse
@@ -51,12 +51,7 @@ def count_appearances(details: DataFrame, tx: Transaction, new_credits: DataFram
 
 def appearance_counts(titles: DataFrame) -> FeedJob:
     """The job that counts arriving performances against a fixed set of raw titles."""
-    return FeedJob(
-        LIVE_APPEARANCES,
-        ("credit_feed",),
-        lambda feed: clean_credits(feed.where(F.col("role") == ACTOR)),
-        partial(count_appearances, genre_details(titles)),
-    )
+    return FeedJob(LIVE_APPEARANCES, ("credit_feed",), clean_acting, partial(count_appearances, genre_details(titles)))
 
 
 NEW_CREDITS = FeedJob(LIVE_CREDITS, ("credit_feed",), usable_credits, append_new_credits)

@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 from datetime import datetime, timedelta, timezone
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -49,6 +50,14 @@ def test_random_files_parse_as_in_the_standard_library(read, seed):
     assert sorted(read("a,b,c\n" + body), key=repr) == sorted(expected, key=repr)
 
 
+def test_every_short_field_survives_quoting(read):
+    symbols = ['"', ",", "\n", "\r", " ", "\\", "\0", "\N{ZERO WIDTH NO-BREAK SPACE}"]
+    texts = sorted("".join(text) for length in (1, 2, 3) for text in product(symbols, repeat=length))
+    content = io.StringIO()
+    csv.writer(content, quoting=csv.QUOTE_ALL, lineterminator="\n").writerows(["ab", *zip(texts, texts)])
+    assert read(content.getvalue()) == [(text, text, None, None) for text in texts]
+
+
 def test_each_file_is_read_by_its_own_header(read):
     with_byte_order_mark = 'C,other,"A",a\n3,x,1,ignored\n'.encode("utf-8-sig")
     assert read(with_byte_order_mark, "b,a\r\n5,4\r\n", "a,b,c\n7,8,9") == [
@@ -81,6 +90,23 @@ def test_broken_records_are_flagged(read, content, fault):
     assert {row[-1] for row in read(content)} - {None} == {fault}
 
 
+def test_a_runaway_quote_does_not_gather_the_rest_of_a_large_file(spark, landing, monkeypatch):
+    monkeypatch.setattr(csv_reader, "SMALL_PIECE_BYTES", -1)
+    monkeypatch.setattr("reelmart.sources.csv_lines.MAX_RECORD_BYTES", 200)
+    delivery = land(landing, "titles", 1, 'a\n"open\n' + "swallowed\n" * 300)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
+        rows = rows_of(read_deliveries(landing, [delivery], ["a"]), "a", "fault")
+    assert UNCLOSED_QUOTE in {fault for _, fault in rows}
+    assert max(len(value) for value, _ in rows) < 400
+
+
+def test_one_piece_is_parsed_by_several_tasks(landing, monkeypatch):
+    monkeypatch.setattr(csv_reader, "MIN_TASK_BYTES", 100)
+    rows = read_deliveries(landing, [land(landing, "titles", 1, "a\n" + '"1\n2"\n' * 40)], ["a"])
+    assert rows_of(rows, "a") == [("1\n2",)] * 40
+    assert rows.rdd.getNumPartitions() == min(2, landing.spark.sparkContext.defaultParallelism)
+
+
 def test_compressed_files_are_read(read):
     assert read(gzip.compress(b'a,b\n"1\n2",3\n'), name="a.csv.gz") == [("1\n2", "3", None, None)]
 

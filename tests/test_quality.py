@@ -85,7 +85,7 @@ def test_unknown_or_incomplete_declarations_are_refused(kind, severity):
 
 
 def test_the_suite_finds_the_faults_of_the_hand_made_day(spark, warehouse):
-    assert verdict(build_and_test(warehouse, first_day(spark)).results) == "fail"
+    assert not build_and_test(warehouse, first_day(spark)).passed
     results = warehouse.read(RESULTS_TABLE)
     assert results.count() == 40
     assert rows_of(results.where("failures > 0"), "table_name", "column_name", "test_name", "failures", "status") == [

@@ -1,29 +1,50 @@
 """Every job with a fixed result returns what its plain SQL definition does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame
 
 from reelmart.jobs import JOBS
-from tests.support import assert_matches_sql, sample_dir, settings, sql_definition
+from tests.support import assert_matches_sql, sample_dir, sql_definition
 
 DEFINED = [name for name in JOBS if sql_definition(name)]
+UNDEFINED = [name for name in JOBS if name not in DEFINED]
 
+# No result may depend on these, so the odd rows are run under unusual ones.
+SETTINGS = {"odd": {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": False}}
+JOBS_AT_ONCE = 6
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, name):
-    data_dir = sample_dir("sf0.001")
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_definition(name))
+
+@pytest.fixture(scope="module")
+def folders(odd_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir("sf0.001"), "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders) -> dict[tuple[str, str], Future]:
+    """The job of every selected test, started ahead. On small tables a job keeps hardly one core busy."""
+
+    def run(tables: str, name: str) -> DataFrame:
+        session = spark.newSession()
+        for setting, value in SETTINGS.get(tables, {}).items():
+            session.conf.set(setting, value)
+        return JOBS[name](session, folders[tables])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["tables"], params["name"]) for params in selected]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    request.addfinalizer(lambda: pool.shutdown(cancel_futures=True))
+    return {case: pool.submit(run, *case) for case in cases}
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows_under_unusual_settings(spark, odd_dir, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": False}):
-        assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, sql_definition(name))
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in DEFINED:
-        assert_matches_sql(result, empty_dir, sql_definition(name))
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_a_job_matches_its_sql(runs, folders, tables, name):
+    assert_matches_sql(runs[tables, name].result(), folders[tables], sql_definition(name))
+
+
+@pytest.mark.parametrize("name", UNDEFINED)
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+def test_a_job_without_sql_has_rows_only_if_its_tables_do(runs, tables, name):
+    assert runs[tables, name].result().isEmpty() == (tables == "empty")
