@@ -65,7 +65,8 @@ def refresh_actors(tx: Transaction, old: Export, new: Export) -> None:
 
     Pairs that already carry the new run's time are passed over, so a repeated refresh adds nothing.
     """
-    affected = performance_changes(old, new).join(tx.read(ACTORS.name), list(ACTORS.key), "left")
+    differences = stash(performance_changes(old, new))
+    affected = differences.join(tx.read(ACTORS.name, differences.select(*ACTORS.key)), list(ACTORS.key), "left")
     pending = affected.where(F.isnull("updated_at") | (F.col("updated_at") < new.run_at))
     total = F.coalesce("total_performances", F.lit(0)) + F.col("change")
     changes = pending.select(*ACTORS.key, total.alias("total_performances"), (total <= 0).alias(REMOVED))

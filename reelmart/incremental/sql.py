@@ -191,7 +191,7 @@ WITH feeds AS (
     SELECT 'title_feed' AS table_name, id, exported_at, loaded_at FROM title_feed
     UNION ALL SELECT 'credit_feed', id, exported_at, loaded_at FROM credit_feed
 ),
-judged AS (
+timed AS (
     SELECT table_name, make_timestamp(epoch_us(loaded_at))::DATE AS load_date,
         (epoch_us(loaded_at) - epoch_us(exported_at)) / 3600e6 AS hours,
         EXISTS (
@@ -203,5 +203,5 @@ judged AS (
 SELECT table_name, load_date, count(*) AS row_count, count(*) - count(hours) AS undated_rows,
     count(*) FILTER (hours > 6) AS late_rows, avg(hours) AS mean_lag_hours, max(hours) AS max_lag_hours,
     count(*) FILTER (overtaken) AS overtaken_rows
-FROM judged GROUP BY ALL
+FROM timed GROUP BY ALL
 """

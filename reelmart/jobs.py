@@ -9,7 +9,7 @@ from reelmart.learning import casting, patterns, predictors
 from reelmart.network import collaboration, duplicates, pairs
 from reelmart.plans import builds, daily, gated, load, recovery, report, suite
 from reelmart.quality import audits, drift, freshness, profile, quarantine
-from reelmart.reports import dimensions, estimates, genres, rankings
+from reelmart.reports import dimensions, estimates, genres, people, rankings
 from reelmart.streaming import credits, files, monitors, titles
 
 Job = Callable[..., DataFrame]
@@ -83,6 +83,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     "Reports": (
         rankings.actor_rank_in_genre,
         rankings.top_actors_per_genre,
+        people.actor_appearances_by_person,
         rankings.top_titles_per_genre,
         rankings.popularity_movers,
         genres.country_genre_share,

@@ -55,9 +55,9 @@ def store_model(tx: Transaction, name: str, model: PipelineModel) -> PipelineMod
     return stored_model(tx, name)
 
 
-def record_quality(tx: Transaction, name: str, judged: DataFrame, metric: str, model: Column, baseline: Column) -> None:
-    """Store two aggregates over the held-out rows of ``judged``: the model's metric and the baseline's."""
-    quality = judged.where("held_out").agg(
+def record_quality(tx: Transaction, name: str, scored: DataFrame, metric: str, model: Column, baseline: Column) -> None:
+    """Store two aggregates over the held-out rows of ``scored``: the model's metric and the baseline's."""
+    quality = scored.where("held_out").agg(
         F.lit(name).alias("model_name"),
         F.lit(metric).alias("metric"),
         F.count("*").alias("held_out_rows"),

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators import skew
+from reelmart.operators.skew import SLICE, hot_keys, replicate, scatter
 from reelmart.session import side_by_side
 from reelmart.storage.scratch import counted_checkpoint, stash, work_folder, write_counted
 
@@ -50,11 +50,10 @@ def number_nodes(links: DataFrame) -> Numbered:
     return Numbered(links.join(groups, "group_name").join(names, "name").select("member", "group"), names)
 
 
-def _loop_session(spark: SparkSession, links: int) -> SparkSession:
-    """A session on the same cluster whose settings suit a loop over so many links, and affect no other job."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, links // MIN_PARTITION_LINKS)
+def _loop_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session on the same cluster whose settings suit a loop, and affect no other job."""
     settings = {
-        "spark.sql.shuffle.partitions": max(1, busy_cores, links // MAX_PARTITION_LINKS),
+        "spark.sql.shuffle.partitions": partitions,
         # Merged partitions would no longer line up with those of the cached links.
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -70,19 +69,19 @@ def _loop_session(spark: SparkSession, links: int) -> SparkSession:
 class _Direction:
     """The links, partitioned and sorted once by the side that sends. A hot sender's links are salted."""
 
-    def __init__(self, links: DataFrame, size: int, sender: str):
+    def __init__(self, links: DataFrame, sender: str, links_per_slice: int | None):
         self._sender = sender
         self._hot = None
-        if size > skew.ROWS_PER_SLICE:
-            hot, found = counted_checkpoint(skew.hot_keys(links, [sender]))
+        if links_per_slice:
+            hot, found = counted_checkpoint(hot_keys(links, [sender], links_per_slice))
             if found:
-                self._hot, links = hot, skew.scatter(links, hot, [sender])
-        self._key = [sender] if self._hot is None else [sender, skew.SLICE]
+                self._hot, links = hot, scatter(links, hot, [sender])
+        self._key = [sender] if self._hot is None else [sender, SLICE]
         self.links = links.repartition(*self._key).sortWithinPartitions(*self._key).persist()
 
     def __call__(self, values: DataFrame) -> DataFrame:
         if self._hot is not None:
-            values = skew.replicate(values, self._hot, [self._sender])
+            values = replicate(values, self._hot, [self._sender])
         return self.links.join(values, self._key).drop(*self._key)
 
 
@@ -100,9 +99,16 @@ class Graph:
         self.size = write_counted(links, folder)
         self.links = spark.read.schema(links.schema).parquet(folder)
 
-        in_loop = _loop_session(spark, self.size).read.schema(links.schema).parquet(folder)
-        self.to_groups = _Direction(in_loop, self.size, "member")
-        self.to_members = _Direction(in_loop, self.size, "group")
+        busy_cores = min(spark.sparkContext.defaultParallelism, self.size // MIN_PARTITION_LINKS)
+        partitions = max(1, busy_cores, self.size // MAX_PARTITION_LINKS)
+        in_loop = _loop_session(spark, partitions).read.schema(links.schema).parquet(folder)
+        # A sender is hot if its links alone would fill a partition.
+        links_per_slice = self.size // partitions if partitions > 1 else None
+        self.to_groups, self.to_members = side_by_side(
+            spark,
+            lambda: _Direction(in_loop, "member", links_per_slice),
+            lambda: _Direction(in_loop, "group", links_per_slice),
+        )
 
     def __enter__(self) -> Graph:
         return self

@@ -62,4 +62,6 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched rows of the replicated side")
     hot = hot_keys(skewed, key, rows_per_slice)
-    return scatter(skewed, hot, key).join(replicate(other, hot, key), [*key, SLICE], how).drop(SLICE)
+    # Only a shuffle spreads the slices. A broadcast would leave a hot key's output to one task again.
+    sliced = scatter(skewed, hot, key).hint("merge")
+    return sliced.join(replicate(other, hot, key), [*key, SLICE], how).drop(SLICE)

@@ -53,9 +53,9 @@ def quarantine(tx: Transaction, raw_tables: Mapping[str, DataFrame]) -> None:
     """Store each raw table without its bad rows, and those beside it, then prove that the rest passes."""
     outputs = {}
     for name, rows in raw_tables.items():
-        judged = with_reasons(rows, declared_for(name))
-        outputs[name] = judged.where(F.col("reasons") == "").drop("reasons")
-        outputs[quarantine_table(name)] = judged.where(F.col("reasons") != "")
+        marked = with_reasons(rows, declared_for(name))
+        outputs[name] = marked.where(F.col("reasons") == "").drop("reasons")
+        outputs[quarantine_table(name)] = marked.where(F.col("reasons") != "")
     concurrently(tx.spark, lambda name: tx.replace(name, outputs[name]), outputs)
     require_passed(run_tests(tx, {name: tx.read(name) for name in raw_tables}))
 

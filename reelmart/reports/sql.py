@@ -128,3 +128,22 @@ SELECT id, title,
     count(DISTINCT (name, character)) FILTER (role = 'ACTOR') AS performances
 FROM (SELECT id, min(title) AS title FROM named GROUP BY id) LEFT JOIN people USING (id) GROUP BY id, title
 """
+
+ACTOR_APPEARANCES_BY_PERSON = f"""
+WITH {VIEWS},
+credited AS (FROM people WHERE role = 'ACTOR'),
+only_numbers AS (
+    SELECT name, min(person_id) AS only_number FROM credited GROUP BY name HAVING count(DISTINCT person_id) = 1
+),
+usual_names AS (
+    SELECT person_id AS number, name AS usual_name FROM credited GROUP BY person_id, name
+    QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY count(*) DESC, name) = 1
+),
+resolved AS (
+    SELECT DISTINCT id, character, number AS person_id, coalesce(usual_name, name) AS actor_name
+    FROM credited LEFT JOIN only_numbers USING (name) LEFT JOIN usual_names ON number = coalesce(person_id, only_number)
+)
+SELECT genre, person_id, actor_name, count(*) AS total_performances
+FROM (SELECT id, unnest({parts("genres")}) AS genre FROM named) JOIN resolved USING (id)
+GROUP BY ALL
+"""

@@ -77,16 +77,23 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows."""
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """The table's current rows, or only those that match a row of ``keys`` in all its key columns.
+
+        If the keys are few and come from storage, so that Spark knows it, the table is scanned but not shuffled.
+        """
         if name not in self:
             raise MissingTable(f"{name} has not been written to {self.warehouse.root}")
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+
         table = self.tables[name]
-        rows = self.scan(name, table.parts)
+        rows = wanted(self.scan(name, table.parts))
         if not table.patches:
             return rows
-        patched_keys = self.scan(name, table.patches).select(*table.key)
-        patched_rows = self._latest_patch_rows(name).where(~F.col(REMOVED)).drop(REMOVED)
+        patched_keys = wanted(self.scan(name, table.patches)).select(*table.key)
+        patched_rows = wanted(self._latest_patch_rows(name)).where(~F.col(REMOVED)).drop(REMOVED)
         return patched_rows.unionByName(rows.join(patched_keys, list(table.key), "left_anti"))
 
     def read_or_empty(self, name: str, schema: str | StructType) -> DataFrame:

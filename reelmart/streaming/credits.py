@@ -40,13 +40,20 @@ def append_new_credits(tx: Transaction, credits: DataFrame) -> None:
         tx.append(LIVE_CREDITS, batch.alias("batch").join(known, same, "left_anti"))
 
 
+def _add_appearances(tx: Transaction, changes: DataFrame) -> None:
+    if LIVE_APPEARANCES not in tx:
+        tx.replace(LIVE_APPEARANCES, changes)
+        return
+    with temporary_stash(changes, tx.spark) as counts:
+        stored = tx.read(LIVE_APPEARANCES, counts.select(*ACTORS.key))
+        tx.patch(LIVE_APPEARANCES, added_to_stored(counts, stored, ACTORS.key), ACTORS.key)
+
+
 def count_appearances(details: DataFrame, tx: Transaction, new_credits: DataFrame) -> None:
     """Add credits that have not been seen before to the stored counts per genre and actor."""
     # Written out, the batch is joined under adaptive execution, which a stateful plan turns off.
     with temporary_stash(new_credits, tx.spark) as batch:
-        changes = actor_appearances(details.join(batch.select("id").distinct(), "id", "left_semi"), batch)
-        totals = added_to_stored(tx, LIVE_APPEARANCES, changes, ACTORS.key, ["total_performances"])
-        tx.patch(LIVE_APPEARANCES, totals, ACTORS.key)
+        _add_appearances(tx, actor_appearances(details.join(batch.select("id").distinct(), "id", "left_semi"), batch))
 
 
 def appearance_counts(titles: DataFrame) -> FeedJob:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmart.frames import union_all
 from reelmart.functions.numbers import is_unconvertible, to_number
 from reelmart.functions.text import names_where
-from reelmart.models.facts import SHARE_TOTALS, type_totals, typed_genre_parts, with_percentages
+from reelmart.models.facts import type_totals, typed_genre_parts, with_percentages
 from reelmart.models.stage import DETAIL_NUMBERS, detail_columns, named_titles
 from reelmart.models.views import title_versions
 from reelmart.operators.merge import latest_per_key
@@ -25,11 +25,11 @@ COUNTED_VERSIONS = f"{LIVE_SHARES}_versions"
 def stage_versions(tx: Transaction, titles: DataFrame) -> None:
     """Append cleaned rows to the stage table, and those with a bad number to the quarantine."""
     unconvertible = {column: is_unconvertible(column, kind) for column, kind in DETAIL_NUMBERS.items()}
-    judged = titles.withColumn("faulty_columns", names_where(unconvertible))
+    marked = titles.withColumn("faulty_columns", names_where(unconvertible))
     sound = F.col("faulty_columns") == ""
     outputs = {
-        STAGED_VERSIONS: judged.where(sound).select("row_id", *detail_columns(to_number), "loaded_at"),
-        QUARANTINED_VERSIONS: judged.where(~sound),
+        STAGED_VERSIONS: marked.where(sound).select("row_id", *detail_columns(to_number), "loaded_at"),
+        QUARANTINED_VERSIONS: marked.where(~sound),
     }
     concurrently(tx.spark, lambda table: tx.append(table, outputs[table]), outputs)
 
@@ -45,11 +45,12 @@ def update_shares(tx: Transaction, current: DataFrame) -> None:
     entering = tx.scan(COUNTED_VERSIONS, [tx.patch(COUNTED_VERSIONS, current, ["id"])])
     moves = [entering.withColumn("sign", F.lit(1))]
     if COUNTED_VERSIONS in tx.start:
-        leaving = tx.start.read(COUNTED_VERSIONS).join(entering, "id", "left_semi")
+        leaving = tx.start.read(COUNTED_VERSIONS, entering.select("id"))
         moves.append(leaving.withColumn("sign", F.lit(-1)))
-    changes = typed_genre_parts(union_all(moves), "sign").groupBy("genre").agg(*type_totals(F.col("sign")))
-    shares = with_percentages(added_to_stored(tx, LIVE_SHARES, changes, ["genre"], SHARE_TOTALS))
-    tx.patch(LIVE_SHARES, shares.withColumn(REMOVED, F.col("total_content") == 0), ["genre"])
+    totals = typed_genre_parts(union_all(moves), "sign").groupBy("genre").agg(*type_totals(F.col("sign")))
+    if LIVE_SHARES in tx:
+        totals = added_to_stored(totals, tx.read(LIVE_SHARES), ["genre"])
+    tx.patch(LIVE_SHARES, with_percentages(totals).withColumn(REMOVED, F.col("total_content") == 0), ["genre"])
 
 
 STAGE_TITLES = FeedJob(STAGED_VERSIONS, ("title_feed",), named_titles, stage_versions)

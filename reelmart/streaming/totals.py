@@ -5,15 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.storage.warehouse import Snapshot
 
-
-def added_to_stored(
-    snapshot: Snapshot, table: str, changes: DataFrame, key: Sequence[str], totals: Sequence[str]
-) -> DataFrame:
-    """For each key in ``changes``, its ``totals`` plus those stored so far."""
-    if table not in snapshot:
-        return changes
-    stored = snapshot.read(table).select(*key, F.struct(*totals).alias("stored"))
+def added_to_stored(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key in ``changes``, its other columns plus the totals stored under their names so far."""
+    totals = [column for column in changes.columns if column not in key]
+    earlier = stored.select(*key, F.struct(*totals).alias("stored"))
     sums = {total: F.col(total) + F.coalesce(f"stored.{total}", F.lit(0)) for total in totals}
-    return changes.join(stored, list(key), "left").withColumns(sums).select(changes.columns)
+    return changes.join(earlier, list(key), "left").withColumns(sums).select(changes.columns)

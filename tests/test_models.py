@@ -65,7 +65,7 @@ def test_the_pairs_of_a_repeated_id_are_shared_out_even_if_its_rows_are_copies(s
     monkeypatch.setattr("reelmart.models.facts.DETAILS_PER_SLICE", 2)
     titles = export(spark, [*[title("a")] * 30, title("b")]).titles
     staged = stash(clean_details(titles, DAY_1)), stash(clean_scores(titles.where("id = 'a'")))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
         spread = spread_popularity(*staged)
         assert rows_of(spread) == rows_of(popularity(*staged))
         assert len(set(rows_of(spread.where("id = 'a'").selectExpr("spark_partition_id()")))) > 2

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelmart.frames import small_frame
 from reelmart.operators import graph, overlap, skew
 from reelmart.operators.edits import one_edit_pairs
+from reelmart.operators.links import Graph
 from reelmart.operators.merge import keys_with_changes
 from reelmart.operators.ordered import BAND, as_of_join, count_ranks, into_bands, value_ranks, with_preceding
 from tests.support import assert_same_rows, rows_of, settings
@@ -21,7 +22,7 @@ def tiny_slices(monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 5)
     monkeypatch.setattr(overlap, "OWNERS_PER_SLICE", 3)
     monkeypatch.setattr(graph, "ITERATIONS_PER_CHECKPOINT", 2)
-    monkeypatch.setattr("reelmart.operators.links.MIN_PARTITION_LINKS", 40)
+    monkeypatch.setattr("reelmart.operators.links.MAX_PARTITION_LINKS", 17)
 
 
 def random_links(seed: int, lefts: int = 40, rights: int = 25, size: int = 90) -> set[tuple[str, str]]:
@@ -190,6 +191,20 @@ def brute_distances(links, origin: str) -> dict[str, int]:
     return found
 
 
+def test_hot_members_and_hot_groups_are_both_cut_into_slices(spark, links):
+    with Graph(graph_frame(spark, links)) as cached:
+        for direction, sender in [(cached.to_groups, "member"), (cached.to_members, "group")]:
+            assert set(rows_of(direction.links.where(F.col(skew.SLICE) > 0), sender)) == {("0",)}
+
+
+def test_a_step_shuffles_values_but_not_the_cached_links(spark, links, monkeypatch):
+    monkeypatch.setattr("reelmart.operators.links.MAX_PARTITION_LINKS", 50)
+    with Graph(graph_frame(spark, links)) as cached:
+        plan = cached.to_groups(cached.members()).groupBy("group").count()._jdf.queryExecution().executedPlan()
+        before_cache = plan.toString().split("InMemoryRelation")[0]
+    assert before_cache.count("Exchange") == 1 and "Sort " not in before_cache
+
+
 def test_components(spark, links):
     reachable = {member: brute_distances(links, member) for member in grouped(links)}
     expected = sorted(

@@ -97,6 +97,9 @@ def test_patches_behave_like_updates_of_a_dictionary(spark, warehouse, size):
 
     reopened = Warehouse(spark, str(warehouse.root)).snapshot()
     assert reopened.row_count("table") == len(expected)
+    wanted = [-3, -1, 0, 0, 2, 4, 500]
+    found = reopened.read("table", small_frame(spark, zip(wanted), "key int"))
+    assert rows_of(found) == [(key, value) for key, value in sorted(expected.items()) if key in wanted]
     assert len(reopened.tables["table"].patches) <= MAX_PATCHES
     assert (reopened.tables["table"].parts == first_parts) == (size == 1000)
 
