@@ -170,9 +170,10 @@ def _jobs(options: Namespace) -> None:
     if options.name:
         print(inspect.getdoc(JOBS[options.name]))
         return
+    lines = []
     for heading, jobs in JOB_GROUPS.items():
-        print(f"\n{heading}")
-        print("\n".join(f"  {job.__name__:30} {job.__doc__.splitlines()[0]}" for job in jobs))
+        lines += [heading, *[f"  {job.__name__:30} {job.__doc__.splitlines()[0]}" for job in jobs], ""]
+    print("\n".join(lines), end="")
 
 
 def _job(options: Namespace) -> None:

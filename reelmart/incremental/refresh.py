@@ -20,10 +20,9 @@ from reelmart.models.facts import (
     with_percentages,
 )
 from reelmart.models.lineage import ACTORS, POPULARITY, SHARES, Model
-from reelmart.models.stage import named_titles, usable_credits
+from reelmart.models.stage import named_titles, parts_played
 from reelmart.operators.merge import count_on_both_sides, keys_with_changes
 from reelmart.operators.skew import lookup_join
-from reelmart.schemas import ACTOR
 from reelmart.sources.tables import DEFAULT_TIMES, Export, RunTimes, both_exports
 from reelmart.storage.scratch import stash
 from reelmart.storage.warehouse import REMOVED, Transaction, Warehouse
@@ -44,10 +43,7 @@ def performance_changes(old: Export, new: Export) -> DataFrame:
     A first pass finds the titles whose genres or cast changed, and only their rows are shuffled.
     """
     details = [genre_details(export.titles).select("id", "genres") for export in (old, new)]
-    acting = [
-        usable_credits(export.credits).where(F.col("role") == ACTOR).select("id", "name", "character")
-        for export in (old, new)
-    ]
+    acting = [parts_played(export.credits) for export in (old, new)]
     changed_ids = stash(keys_with_changes(*details, "id").union(keys_with_changes(*acting, "id")))
 
     listings = count_on_both_sides(*[genre_parts(rows.join(changed_ids, "id", "left_semi"), "id") for rows in details])

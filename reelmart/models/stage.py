@@ -68,7 +68,11 @@ def clean_credits(credits: DataFrame) -> DataFrame:
     return usable_credits(credits).select(*CREDIT_COLUMNS).distinct()
 
 
+def parts_played(credits: DataFrame) -> DataFrame:
+    """The title, name and character of every usable acting credit; repeats stay."""
+    return usable_credits(credits).where(F.col("role") == ACTOR).select("id", "name", "character")
+
+
 def clean_acting(credits: DataFrame) -> DataFrame:
     """The actors' rows of :func:`clean_credits`. Their role is known, so it stays out of the shuffle."""
-    acting = usable_credits(credits).where(F.col("role") == ACTOR).select("id", "name", "character")
-    return acting.distinct().withColumn("role", F.lit(ACTOR))
+    return parts_played(credits).distinct().withColumn("role", F.lit(ACTOR))

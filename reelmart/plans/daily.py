@@ -11,7 +11,7 @@ from reelmart.errors import DataError
 from reelmart.frames import small_frame
 from reelmart.models.lineage import ACTORS, ALL_TABLES, FACT_MODELS, STAGE_MODELS
 from reelmart.plans.layers import merge_facts, rebuild
-from reelmart.plans.load import replace_raw_tables
+from reelmart.plans.load import loaded_date, replace_raw_tables
 from reelmart.plans.report import Run, environment_warehouse, record_run
 from reelmart.quality.declarations import WARN
 from reelmart.quality.testing import FAIL, require_passed, run_tests, with_status
@@ -28,10 +28,11 @@ _SUMMARY_SCHEMA = (
 )
 
 
-def _steps_done(warehouse: Warehouse, files: list[str]) -> list[str]:
-    """The steps that an interrupted run has already published for these very files."""
-    unfinished = warehouse.snapshot().progress.get(_UNFINISHED_RUN)
-    return unfinished["done"] if unfinished and unfinished["files"] == files else []
+def _steps_done(snapshot: Snapshot, run_date: date, files: list[str]) -> list[str]:
+    """The steps that an interrupted run has published for these very files, unless others were loaded since."""
+    unfinished = snapshot.progress.get(_UNFINISHED_RUN)
+    resumable = unfinished and unfinished["files"] == files and loaded_date(snapshot) == run_date
+    return unfinished["done"] if resumable else []
 
 
 def _run_steps(warehouse: Warehouse, landing: Landing, run: Run) -> None:
@@ -46,7 +47,7 @@ def _run_steps(warehouse: Warehouse, landing: Landing, run: Run) -> None:
         "facts": lambda tx: merge_facts(tx, run.run_at),
     }
     files = sorted(delivery.folder for delivery in deliveries.values())
-    done = _steps_done(warehouse, files)
+    done = _steps_done(warehouse.snapshot(), run_date, files)
     for name, step in steps.items():
         if name not in done:
             done = [*done, name]

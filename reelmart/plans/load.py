@@ -14,7 +14,7 @@ from reelmart.session import concurrently
 from reelmart.sources.archive import restore_files, restore_landing
 from reelmart.sources.csv_reader import read_deliveries
 from reelmart.sources.landing import Delivery, Landing, require_all_sources, run_time
-from reelmart.storage.warehouse import Transaction, Warehouse
+from reelmart.storage.warehouse import Snapshot, Transaction, Warehouse
 
 LOADED, WAIT_FAILED, LOAD_FAILED = "loaded", "wait_failed", "load_failed"
 LOAD_LOG = "load_log"
@@ -54,10 +54,15 @@ def read_raw_rows(landing: Landing, deliveries: Sequence[Delivery], loaded_at: d
     return Reading(rows, observation)
 
 
+def loaded_date(snapshot: Snapshot) -> date | None:
+    """The date whose files the raw tables hold."""
+    stored = snapshot.progress.get(_LOADED_DATE)
+    return date.fromisoformat(stored) if stored else None
+
+
 def _log_load(
     tx: Transaction, run_date: date, deliveries: Mapping[str, Delivery], outcome: str, rows_read: Mapping[str, int]
 ) -> None:
-    loaded_date = tx.progress.get(_LOADED_DATE)
     entries = [
         (
             run_date,
@@ -67,7 +72,7 @@ def _log_load(
             rows_read.get(source),
             tx.row_count(table) if outcome == LOADED else 0,
             tx.row_count(table),
-            loaded_date and date.fromisoformat(loaded_date),
+            loaded_date(tx),
         )
         for source, table in RAW_TABLES.items()
     ]

@@ -14,7 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.frames import small_frame, union_all
 from reelmart.functions.text import has_text
+from reelmart.schemas import text_schema
 from reelmart.session import concurrently
 from reelmart.sources.csv_lines import join_lines
 from reelmart.sources.csv_syntax import ends_inside_quotes, field_count, has_runaway_quote, parse_fields, split_records
@@ -43,6 +45,7 @@ NULL_TOKENS = (
     "null",
 )
 
+NO_CONTENT = "no content"
 UNCLOSED_QUOTE = "unclosed quote"
 TOO_MANY_FIELDS = "more fields than the header"
 
@@ -70,9 +73,12 @@ class _File(NamedTuple):
         return all(size <= SMALL_PIECE_BYTES and name.endswith((".csv", ".txt")) for name, size in pieces)
 
 
-def _inspect(landing: Landing, delivery: Delivery) -> _File:
+def _inspect(landing: Landing, delivery: Delivery) -> _File | None:
+    """What must be known of a file to plan its reading; None if nothing at all was uploaded."""
     content = landing.content(delivery)
-    sizes = content.file_sizes()
+    sizes = content.file_sizes() if content.exists() else {}
+    if not any(sizes.values()):
+        return None
     first_piece = min(sizes, key=lambda name: (len(name), name))
     first_path = content if content.name == first_piece else content / first_piece
     # Spark's line reader drops a leading byte-order mark.
@@ -153,15 +159,7 @@ def _declared_fields(columns: Sequence[str], header: str) -> Column:
     return F.expr(f"struct({named})")
 
 
-def read_deliveries(
-    landing: Landing, deliveries: Sequence[Delivery], columns: Sequence[str], null_tokens: Sequence[str] = NULL_TOKENS
-) -> DataFrame:
-    """One row per non-blank record of the files: ``file_id``, the declared ``columns`` and ``fault``.
-
-    Each file's own header decides which field feeds which column, so files may differ in column
-    order, lack columns or bring unknown ones. ``fault`` is null for a sound record.
-    """
-    files = list(concurrently(landing.spark, partial(_inspect, landing), deliveries).values())
+def _parse(landing: Landing, files: Sequence[_File], columns: Sequence[str], null_tokens: Sequence[str]) -> DataFrame:
     record = F.col("record")
     width = _by_header(files, lambda header: F.lit(len(column_names(header))))
     fault = F.when(has_runaway_quote(record), UNCLOSED_QUOTE).when(field_count(record) > width, TOO_MANY_FIELDS)
@@ -176,3 +174,21 @@ def read_deliveries(
     tokens = ", ".join(map(repr, null_tokens))
     values = [f"if(raw.{column} IN ({tokens}), NULL, raw.{column}) AS {column}" for column in columns]
     return parsed.selectExpr("file_id", *values, "fault")
+
+
+def read_deliveries(
+    landing: Landing, deliveries: Sequence[Delivery], columns: Sequence[str], null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
+    """One row per non-blank record of the files: ``file_id``, the declared ``columns`` and ``fault``.
+
+    Each file's own header decides which field feeds which column, so files may differ in column
+    order, lack columns or bring unknown ones. ``fault`` is null for a sound record. A file
+    without even a header gives one row, whose fault says so.
+    """
+    inspected = concurrently(landing.spark, partial(_inspect, landing), deliveries)
+    files = [file for file in inspected.values() if file]
+    frames = [_parse(landing, files, columns, null_tokens)] if files else []
+    empty = [(delivery.file_id, *[None] * len(columns), NO_CONTENT) for delivery, file in inspected.items() if not file]
+    if empty:
+        frames.append(small_frame(landing.spark, empty, f"file_id bigint, {text_schema(columns)}, fault string"))
+    return union_all(frames)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from reelmart.models.facts import actor_appearances, genre_details
 from reelmart.models.lineage import ACTORS, CREDITS
-from reelmart.models.stage import clean_acting, clean_credits, usable_credits
-from reelmart.schemas import CREDIT_COLUMNS
+from reelmart.models.stage import clean_credits, parts_played, usable_credits
+from reelmart.schemas import ACTOR, CREDIT_COLUMNS
 from reelmart.sources.tables import read_table
 from reelmart.storage.scratch import temporary_stash
 from reelmart.storage.warehouse import Transaction, Warehouse
 from reelmart.streaming.runner import FeedJob, replay
-from reelmart.streaming.totals import added_to_stored
+from reelmart.streaming.state import added_to_stored, first_seen
 
 LIVE_CREDITS = f"live_{CREDITS.name}"
 LIVE_APPEARANCES = "live_actor_appearances"
@@ -56,9 +56,15 @@ def count_appearances(details: DataFrame, tx: Transaction, new_credits: DataFram
         _add_appearances(tx, actor_appearances(details.join(batch.select("id").distinct(), "id", "left_semi"), batch))
 
 
+def new_acting_credits(feed: DataFrame) -> DataFrame:
+    """The feed's acting credits, each only when it first arrives."""
+    return first_seen(parts_played(feed)).withColumn("role", F.lit(ACTOR))
+
+
 def appearance_counts(titles: DataFrame) -> FeedJob:
     """The job that counts arriving performances against a fixed set of raw titles."""
-    return FeedJob(LIVE_APPEARANCES, ("credit_feed",), clean_acting, partial(count_appearances, genre_details(titles)))
+    count = partial(count_appearances, genre_details(titles))
+    return FeedJob(LIVE_APPEARANCES, ("credit_feed",), new_acting_credits, count, "update")
 
 
 NEW_CREDITS = FeedJob(LIVE_CREDITS, ("credit_feed",), usable_credits, append_new_credits)

@@ -10,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.frames import union_all
 from reelmart.schemas import INPUT_SCHEMAS
-from reelmart.session import concurrently
+from reelmart.session import concurrently, is_local
 from reelmart.sources.tables import read_table
 from reelmart.storage.paths import SharedPath
 from reelmart.storage.scratch import work_folder
 from reelmart.storage.warehouse import Transaction, Warehouse
 
 REPLAY_BATCHES = 3
+MIN_CLUSTER_STATE_PARTITIONS = 200
 
 # By default Spark ignores a file that was written a week before the newest, as a copied backlog may be.
 FILE_SOURCE_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "3650d"}
@@ -50,15 +51,16 @@ def upserting(table: str, feeds: tuple[str, ...], plan: Callable[..., DataFrame]
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings for a starting stream, which copies them, wherever the session has made no choice.
 
-    State grows with the catalogue, so it lives on disk rather than on the heap. It cannot be
-    coalesced later, so it gets one partition per core instead of Spark's fixed 200.
+    State grows with the catalogue, so it lives on disk rather than on the heap. Its number of
+    partitions is fixed for good: one per core, with a floor on a cluster, which may not have scaled up yet.
     """
+    partitions = max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else MIN_CLUSTER_STATE_PARTITIONS)
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(partitions),
     }
     unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
     for setting in unset:

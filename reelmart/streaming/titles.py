@@ -13,7 +13,7 @@ from reelmart.operators.merge import latest_per_key
 from reelmart.session import concurrently
 from reelmart.storage.warehouse import REMOVED, Transaction, Warehouse
 from reelmart.streaming.runner import FeedJob, replay, upserting
-from reelmart.streaming.totals import added_to_stored
+from reelmart.streaming.state import added_to_stored
 
 STAGED_VERSIONS = "title_versions_stage"
 QUARANTINED_VERSIONS = "title_versions_quarantine"

@@ -87,6 +87,22 @@ def test_a_run_that_is_cut_off_resumes_where_it_was(spark, warehouse, landing):
     assert rows_of(warehouse.read(ACTORS.name), "total_performances") == [(2,), (2,)]
 
 
+def test_a_run_starts_afresh_if_another_date_was_loaded_since_it_was_cut_off(warehouse, landing):
+    cut_off_run(warehouse, landing, land_day(landing, 2, "t2,Beta,SHOW,1999\n"), STAGE, written="credits_stage")
+    load_day(warehouse, landing, land_day(landing, 1))
+    assert "load" in run_day(warehouse, landing, march(2)).step_seconds
+    assert rows_of(warehouse.read(POPULARITY.name), "id") == [("t1",), ("t2",)]
+
+
+def test_an_empty_upload_does_not_empty_the_raw_tables(warehouse, landing):
+    load_day(warehouse, landing, land_day(landing, 1))
+    run_date = land_day(landing, 2)
+    land(landing, "titles", 2, "", hours_late=0)
+    run = run_day(warehouse, landing, run_date)
+    assert run.outcome == "load" and run.notice.endswith("file 5: no content")
+    assert warehouse.read("titles_raw").count() == 1
+
+
 def test_an_unexpected_error_is_reported_and_raised(warehouse, landing, monkeypatch):
     def fail(*arguments):
         raise OSError("disk full")

@@ -110,6 +110,13 @@ def test_landed_files_are_taken_in_once(warehouse, landing):
     assert rows_of(warehouse.read("credits_raw"), "file_id", "name") == [(3, "Ann")]
 
 
+def test_a_marker_without_a_file_does_not_block_the_stream(warehouse, landing):
+    sound = land(landing, "titles", 1, TITLES_CSV)
+    landing.announce(sound._replace(file_id=2))
+    watch_landing(warehouse, landing).awaitTermination()
+    assert rows_of(warehouse.read(INGESTED_FILES), "status", "rows_loaded") == [("loaded", 1), ("rejected", 0)]
+
+
 def test_a_backlog_of_old_files_is_still_read(spark, deliver, tmp_path):
     deliver(titles.STAGE_TITLES, title_feed=[title("new")])
     input_frame(spark, "title_feed", [title("old")]).write.parquet(f"{tmp_path}/inbox/title_feed/backlog")
