@@ -45,16 +45,17 @@ def fingerprint() -> Column:
     return F.xxhash64(whole_text()).alias("fingerprint")
 
 
-def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], dict[str, Any]], schema: str) -> DataFrame:
-    """Call ``work`` on batches of about a megabyte of whole ``text``; it returns the output columns."""
+def bounded_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about a megabyte of whole ``text``."""
+    for batch in filter(len, batches):
+        parts = np.cumsum(byte_rows(batch["text"]).sizes + ROW_BYTES) // BATCH_BYTES
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(parts)) + 1), len(batch)]):
+            yield batch.slice(start, end - start)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            parts = np.cumsum(byte_rows(batch["text"]).sizes + ROW_BYTES) // BATCH_BYTES
-            for start, end in pairwise([0, *(np.flatnonzero(np.diff(parts)) + 1), len(batch)]):
-                yield pa.record_batch(work(batch.slice(start, end - start)))
 
-    return rows.mapInArrow(run, schema)
+def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], dict[str, Any]], schema: str) -> DataFrame:
+    """Call ``work`` on :func:`bounded_batches` of the rows; it returns the output columns."""
+    return rows.mapInArrow(lambda batches: (pa.record_batch(work(batch)) for batch in bounded_batches(batches)), schema)
 
 
 def per_text(work: Callable[[str], Any], result: pa.DataType) -> Column:

@@ -4,8 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm.chunking import remove_repeated_chunks
+from reelmart.llm.classifier import ACCEPTED_SCORE, featurize, fit_quality_model
 from reelmart.llm.corpus import read_corpus_table, whole_text
+from reelmart.llm.decontamination import contamination_report, split_items
+from reelmart.llm.jaccard import JaccardJoin
 from reelmart.llm.licenses import find_notices
+from reelmart.llm.outliers import COUNTS, judge_outliers
+from reelmart.llm.packing import cut_pieces, pack_pieces
 from reelmart.llm.secrets import RULES, find_secrets
 from reelmart.llm.sharding import assign_shards, record_bytes
 from reelmart.llm.suffixes import remove_repeated_substrings
@@ -41,6 +46,17 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles are at least 90% alike, directly or through others."""
+    return JaccardJoin(_documents(spark, data_dir), width=3, threshold=0.9).components()
+
+
+def outlier_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reject short and repetitive documents, and those far from the usual for their language and source."""
+    judged = judge_outliers(_documents(spark, data_dir))
+    return judged.select("doc_id", *COUNTS[:5], "base_failed", "kept", "distance", "compared_with")
+
+
 def _removal_report(cut: DataFrame, *more: Column) -> DataFrame:
     return cut.select(
         "doc_id",
@@ -98,3 +114,38 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
         F.array_join(spans, ",").alias("spans"),
     )
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that ``labels`` marks as good, but for the fifth that is held out. Bad labels are never used."""
+    return read_corpus_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~_held_out()).select("doc_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a classifier learnt from good and unlabelled texts that are not ``held_out``."""
+    featurized = featurize(_documents(spark, data_dir))
+    model = fit_quality_model(featurized.where(~_held_out()), trusted_documents(spark, data_dir))
+    scored = featurized.select("doc_id", _held_out().alias("held_out"), model.score())
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum in place of its ids."""
+    pieces = cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    columns = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens"
+    return pack_pieces(pieces).select(*columns)
+
+
+def vector_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenise all documents and pack them into sequences; one row per piece."""
+    return packing_plan(_documents(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it gives away items of the ``benchmark`` table, and which."""
+    items = split_items(read_corpus_table(spark, data_dir, "benchmark"))
+    return contamination_report(_documents(spark, data_dir), items)

@@ -27,7 +27,7 @@ def prose(rng: random.Random, count: int) -> str:
 def junk(rng: random.Random, count: int) -> str:
     """Made-up spam of three kinds: symbols, shouting and a table without sentences."""
     found = words(rng, count)
-    return rng.choice(["$$$ ".join(found), "!! ".join(found).upper(), " | ".join(found)])
+    return rng.choice(["$$$ ".join(found), "!! ".join(found).upper(), "| ".join(found)])
 
 
 def documents(spark, rows, partitions=3):
