@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from reelmart.errors import DataError
 from reelmart.functions.times import parse_instant
+from reelmart.incremental.availability import stored_spells, track_availability
 from reelmart.incremental.merges import run_fact_layer
 from reelmart.jobs import JOB_GROUPS, JOBS
 from reelmart.models.lineage import ALL_TABLES, FACT_MODELS
 from reelmart.plans.builds import run_stage_layer
-from reelmart.plans.daily import run_environment
+from reelmart.plans.daily import RunOptions, run_environment
 from reelmart.plans.gated import PASSED, build_day
 from reelmart.plans.layers import rebuild
 from reelmart.plans.load import LOADED, load_day
@@ -25,6 +26,7 @@ from reelmart.quality.declarations import ERROR
 from reelmart.quality.freshness import freshness
 from reelmart.quality.quarantine import quarantine, quarantine_table
 from reelmart.quality.testing import record_results, require_passed, run_tests
+from reelmart.reports.stored import REPORTS, stored_report
 from reelmart.schemas import RAW_TABLES
 from reelmart.session import build_session
 from reelmart.sources.landing import Landing, open_landing, run_time
@@ -41,7 +43,6 @@ _FEED_JOBS = {
         titles.STAGE_TITLES,
         titles.POPULARITY_UPSERT,
         titles.TYPE_SHARES,
-        credits.NEW_CREDITS,
         monitors.PAIRING,
         monitors.HOURLY_QUALITY,
         monitors.GAP_ALERTS,
@@ -70,7 +71,8 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
 
 def _daily(options: Namespace) -> None:
     """Wait for the day's files, load, stage, merge the facts, test and report."""
-    run = run_environment(_spark(), options.env, options.landing, options.warehouse, options.date, options.drop_folder)
+    folders, chosen = (options.landing, options.warehouse), RunOptions(options.all_columns, options.changed_only)
+    run = run_environment(_spark(), options.env, *folders, options.date, options.drop_folder, chosen)
     if run.error:
         raise DataError(run.notice)
     print(run.notice)
@@ -89,7 +91,7 @@ def _gated(options: Namespace) -> None:
 
 def _load(options: Namespace) -> None:
     """Replace both raw tables by the day's files."""
-    outcome = load_day(_warehouse(options), _landing(options), options.date)
+    outcome = load_day(_warehouse(options), _landing(options), options.date, options.all_columns)
     if outcome != LOADED:
         raise DataError(outcome)
     print(outcome)
@@ -110,7 +112,7 @@ def _facts(options: Namespace) -> None:
             rebuild(tx, FACT_MODELS, run_time(options.date))
         print("\n".join(f"{fact.name}: {tx.row_count(fact.name)} rows" for fact in FACT_MODELS))
     else:
-        _deliver(run_fact_layer(warehouse, run_time(options.date)))
+        _deliver(run_fact_layer(warehouse, run_time(options.date), options.changed_only))
 
 
 def _test(options: Namespace) -> None:
@@ -138,6 +140,18 @@ def _freshness(options: Namespace) -> None:
         raise DataError("a raw table is out of date")
 
 
+def _availability(options: Namespace) -> None:
+    """Note which titles the loaded export added or dropped, and list all their spells."""
+    warehouse = _warehouse(options)
+    track_availability(warehouse)
+    _deliver(stored_spells(warehouse.snapshot()), options.output)
+
+
+def _report(options: Namespace) -> None:
+    """Report on the stored facts without changing anything."""
+    _deliver(stored_report(_spark(), options.report, options.warehouse, options.env), options.output)
+
+
 def _watch(options: Namespace) -> None:
     """Append CSV files to the raw tables as they land."""
     watch_landing(_warehouse(options), Landing(_spark(), options.landing), options.interval).awaitTermination()
@@ -146,7 +160,10 @@ def _watch(options: Namespace) -> None:
 def _follow(options: Namespace) -> None:
     """Keep a live table current from the feed files that arrive in an inbox."""
     warehouse = _warehouse(options)
-    job = _FEED_JOBS.get(options.live_table) or credits.appearance_counts(warehouse.read(RAW_TABLES["titles"]))
+    if options.live_table == credits.LIVE_CREDITS:
+        job = credits.new_credits(warehouse)
+    else:
+        job = _FEED_JOBS.get(options.live_table) or credits.appearance_counts(warehouse.read(RAW_TABLES["titles"]))
     job.start(warehouse, options.inbox, options.interval).awaitTermination()
 
 
@@ -195,6 +212,8 @@ _ARGUMENTS = {
     "--drop-folder": dict(action="store_true", help="that folder simply holds titles.csv and credits.csv"),
     "--date": dict(type=date.fromisoformat, default=datetime.now(timezone.utc).date(), help="default: today in UTC"),
     "--full-refresh": dict(action="store_true", help="rebuild instead, which drops keys that have vanished"),
+    "--changed-only": dict(action="store_true", help="write and stamp only the fact rows that are new or differ"),
+    "--all-columns": dict(action="store_true", help="keep the files' undeclared columns in the raw tables"),
     "--tables": dict(nargs="+", choices=ALL_TABLES, default=ALL_TABLES, metavar="TABLE", help="default: all eight"),
     "--folders": dict(action="store_true", help="list the folders that are in use instead"),
     "--inbox": dict(required=True, help="folder with one subfolder of Parquet files per feed"),
@@ -204,7 +223,8 @@ _ARGUMENTS = {
     "--run-at": dict(type=parse_instant, default=DEFAULT_TIMES.current, help="time of today's run"),
     "--prior-run-at": dict(type=parse_instant, default=DEFAULT_TIMES.prior, help="time of yesterday's run"),
     "--output": dict(help="new folder for the whole result as Parquet; default: print the first rows"),
-    "live_table": dict(choices=[*_FEED_JOBS, credits.LIVE_APPEARANCES]),
+    "live_table": dict(choices=[*_FEED_JOBS, credits.LIVE_CREDITS, credits.LIVE_APPEARANCES]),
+    "report": dict(choices=REPORTS),
     "table": dict(help="as listed by the tables command"),
     "job": dict(choices=JOBS, metavar="JOB", help="as listed by the jobs command"),
     "name": dict(nargs="?", choices=JOBS, metavar="JOB"),
@@ -212,14 +232,16 @@ _ARGUMENTS = {
 _STORED = ("--warehouse", "--env")
 _DELIVERED = (*_STORED, "--landing", "--drop-folder", "--date")
 _COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
-    "daily": (_daily, _DELIVERED),
+    "daily": (_daily, [*_DELIVERED, "--all-columns", "--changed-only"]),
     "gated": (_gated, _DELIVERED),
-    "load": (_load, _DELIVERED),
+    "load": (_load, [*_DELIVERED, "--all-columns"]),
     "quarantine": (_quarantine, _STORED),
     "stage": (_stage, [*_STORED, "--date"]),
-    "facts": (_facts, [*_STORED, "--date", "--full-refresh"]),
+    "facts": (_facts, [*_STORED, "--date", "--full-refresh", "--changed-only"]),
     "test": (_test, [*_STORED, "--tables"]),
     "freshness": (_freshness, _STORED),
+    "availability": (_availability, [*_STORED, "--output"]),
+    "report": (_report, ["report", *_STORED, "--output"]),
     "watch": (_watch, [*_STORED, "--landing", "--interval"]),
     "follow": (_follow, ["live_table", *_STORED, "--inbox", "--interval"]),
     "tables": (_tables, [*_STORED, "--folders"]),

@@ -12,6 +12,11 @@ from pyspark.sql.types import StructType
 COPIES = "_copies"
 
 
+def quoted(column: str) -> str:
+    """A column name as an identifier, whatever characters it holds."""
+    return f"`{column.replace('`', '``')}`"
+
+
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     """A few bookkeeping rows as an Arrow table with the types of a Spark schema."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

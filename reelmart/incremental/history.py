@@ -4,6 +4,7 @@ One id may own a large part of a feed, so no job here puts an id into a single w
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from reelmart.storage.scratch import checkpoint
 from reelmart.storage.warehouse import Warehouse
 
 TRACKED_COLUMNS = ("title", "type", "genres", "age_certification")
+# Stands for the time before any feed, since when a title is taken to have been as the full export has it.
+ALWAYS = datetime(1900, 1, 2, tzinfo=timezone.utc)
 
 
 def validity_periods(
@@ -34,7 +37,7 @@ def validity_periods(
     dated = versions.where(F.isnotnull("exported_at")).withColumnRenamed("exported_at", "valid_from")
     states = dated.select("id", "valid_from", "row_id", F.struct(*tracked).alias("state"))
     timeline = {"key": ["id"], "order": "valid_from"}
-    states = into_bands(latest_per_key(states, ["id", "valid_from"], ["row_id"]), bands=bands, **timeline)
+    states = into_bands(latest_per_key(states, ["id", "valid_from"], ["row_id", "state"]), bands=bands, **timeline)
 
     compared = with_preceding(states, "previous", F.max, F.struct("valid_from", "state"), **timeline)
     starts = checkpoint(compared.where(~F.col("state").eqNullSafe(F.col("previous.state"))).drop("previous"))
@@ -44,11 +47,15 @@ def validity_periods(
     return periods.select("id", version_no, "state.*", "valid_from", "valid_to")
 
 
-def shares_by_day(periods: DataFrame) -> DataFrame:
-    """The share fact at the end of each day that changed it. A period is counted in once, and out once."""
+def shares_by_day(periods: DataFrame, first_day: date | None = None) -> DataFrame:
+    """The share fact at the end of each day that changed it. A period is counted in once, and out once.
+
+    All that happened before ``first_day`` counts on that day.
+    """
     listed = typed_genre_parts(periods, "valid_from", "valid_to")
     moves = listed.selectExpr("genre", "type", "stack(2, valid_from, 1, valid_to, -1) AS (time, sign)").dropna()
-    changes = moves.groupBy("genre", utc_date("time").alias("as_of_date")).agg(*type_totals(F.col("sign")))
+    day = F.greatest(utc_date("time"), F.lit(first_day).cast("date")).alias("as_of_date")
+    changes = moves.groupBy("genre", day).agg(*type_totals(F.col("sign")))
     changes = changes.where(" OR ".join(f"{total} <> 0" for total in SHARE_TOTALS))
     # A partition holds at most one row per calendar day.
     so_far = Window.partitionBy("genre").orderBy("as_of_date")
@@ -56,9 +63,9 @@ def shares_by_day(periods: DataFrame) -> DataFrame:
 
 
 def credits_in_period(credits: DataFrame, periods: DataFrame, bands: int | None = None) -> DataFrame:
-    """Each distinct dated credit, with when it was first exported and its title's period at that moment."""
-    dated = usable_credits(credits).where(F.isnotnull("exported_at"))
-    first_sent = dated.groupBy(*CREDIT_COLUMNS).agg(F.min("exported_at").alias("credited_at"))
+    """Each distinct credit, with when it was first exported, else loaded, and its title's period at that moment."""
+    sent_at = F.min(F.coalesce("exported_at", "loaded_at")).alias("credited_at")
+    first_sent = usable_credits(credits).groupBy(*CREDIT_COLUMNS).agg(sent_at)
     return as_of_join(first_sent, periods.drop("valid_to"), ["id"], "credited_at", "valid_from", bands)
 
 
@@ -89,8 +96,14 @@ def lateness(feeds: Mapping[str, DataFrame], bands: int | None = None) -> DataFr
     return delays.join(overtaken, ["table_name", "load_date"], "left").fillna({"overtaken_rows": 0})
 
 
-def _title_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validity_periods(title_versions(read_table(spark, data_dir, "title_feed")))
+def catalogue_periods(titles: DataFrame, feed: DataFrame) -> DataFrame:
+    """:func:`validity_periods` of all titles: first as in a full export, then as the feed changes them.
+
+    A feed row without an export time is dated by its load.
+    """
+    exported = titles.withColumns({"exported_at": F.lit(ALWAYS), "row_id": F.lit(None).cast("bigint")})
+    dated = feed.withColumn("exported_at", F.coalesce("exported_at", "loaded_at"))
+    return validity_periods(title_versions(exported.unionByName(dated)))
 
 
 def title_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -99,25 +112,31 @@ def title_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     One row per stretch in which a title's name, type, genres and certification stayed the same, by
     time of export. ``valid_to`` is exclusive, and null for the current one. New scores start no period.
     """
-    return Warehouse(spark, warehouse_dir).store("title_history", _title_periods(spark, data_dir))
+    periods = validity_periods(title_versions(read_table(spark, data_dir, "title_feed")))
+    return Warehouse(spark, warehouse_dir).store("title_history", periods)
 
 
 def genre_share_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the feed's films and shows per genre developed, where the share fact keeps only the present.
+    """Show how films and shows per genre developed, where the share fact keeps only the present.
 
+    The catalogue starts as the full export on the day of its load, and follows the feed from there.
     One row per genre and UTC day on which its totals changed, as they stood at the end of that day.
-    A genre that its last title has left gets a row of zeros without percentages.
+    An id counts once. A genre that its last title has left gets a row of zeros without percentages.
     """
-    return shares_by_day(_title_periods(spark, data_dir))
+    titles, feed = (read_table(spark, data_dir, name) for name in ("titles_raw", "title_feed"))
+    return shares_by_day(catalogue_periods(titles, feed), titles.agg(F.min(utc_date("loaded_at"))).first()[0])
 
 
 def credits_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each credit in the feed the version of its title that held when the credit was first exported.
 
     Counts made from these rows do not shift when a title is later renamed or moves to other genres.
-    The title's columns are null if the feed had no version of it yet. Undated credits are left out.
+    A title's first version is its row in the full export, which has no ``valid_from``. The title's
+    columns are null only if it was unknown at the time. A credit without an export time is dated by its load.
     """
-    return credits_in_period(read_table(spark, data_dir, "credit_feed"), _title_periods(spark, data_dir))
+    titles, feed, credits = (read_table(spark, data_dir, name) for name in ("titles_raw", *FEEDS))
+    attached = credits_in_period(credits, catalogue_periods(titles, feed))
+    return attached.withColumn("valid_from", F.nullif("valid_from", F.lit(ALWAYS)))
 
 
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.frames import small_frame
-from reelmart.functions.numbers import to_number
+from reelmart.functions.numbers import conversion_errors, require_number, to_number
 from reelmart.models.facts import actor_appearances, actors_of, genre_details, popularity, shares_of, stamped
 from reelmart.models.lineage import ACTORS, DETAILS, POPULARITY, SCORES, SHARES, Model
-from reelmart.models.stage import clean_details, clean_scores, usable_credits
-from reelmart.operators.merge import changed_rows, update_where
+from reelmart.models.stage import Conversion, clean_details, clean_scores, usable_credits
+from reelmart.operators.merge import update_where
 from reelmart.operators.skew import lookup_join
-from reelmart.plans.layers import merge_facts, merge_into, stage_export, write_screened_popularity
+from reelmart.plans.layers import merge_facts, merge_into, stage_export
 from reelmart.schemas import CREDIT_COLUMNS, TITLE_COLUMNS
 from reelmart.sources.tables import DEFAULT_TIMES, Export, RunTimes, both_exports
 from reelmart.storage.scratch import stash
@@ -23,10 +23,10 @@ KEY_CONFLICTS = f"{POPULARITY.name}_key_conflicts"
 _MERGE_FIGURES = ("rows_before", "rejected_keys", "inserted", "updated", "changed", "untouched", "rows_after")
 
 
-def run_fact_layer(warehouse: Warehouse, run_at: datetime) -> DataFrame:
+def run_fact_layer(warehouse: Warehouse, run_at: datetime, changed_only: bool = False) -> DataFrame:
     """Merge all three facts from the stored stage tables and tell what each merge did."""
     with warehouse.transaction() as tx:
-        merges = merge_facts(tx, run_at, set_aside_repeats=True)
+        merges = merge_facts(tx, run_at, set_aside_repeats=True, changed_only=changed_only)
     rows = [(name, *[getattr(counts, figure) for figure in _MERGE_FIGURES]) for name, counts in merges.items()]
     schema = ", ".join(["table_name string", *[f"{figure} bigint" for figure in _MERGE_FIGURES]])
     return small_frame(warehouse.spark, rows, schema)
@@ -34,14 +34,8 @@ def run_fact_layer(warehouse: Warehouse, run_at: datetime) -> DataFrame:
 
 def merge_changed_popularity(tx: Transaction, run_at: datetime) -> int:
     """Write only the staged titles that are new or really differ; returns how many those were."""
-
-    def write_changes(source: DataFrame) -> int:
-        if POPULARITY.name in tx:
-            source = changed_rows(tx.read(POPULARITY.name), source, POPULARITY.key)
-        return tx.patch(POPULARITY.name, source, POPULARITY.key).rows
-
-    written, _ = write_screened_popularity(tx, run_at, write_changes)
-    return written
+    counts = merge_facts(tx, run_at, [POPULARITY], set_aside_repeats=True, changed_only=True)[POPULARITY.name]
+    return counts.inserted + counts.changed
 
 
 def merge_recent(
@@ -77,16 +71,16 @@ def key_conflicts(titles: DataFrame, target: DataFrame) -> DataFrame:
     return conflicts.join(stored, "id", "left").fillna({"in_target": False})
 
 
-def _unstaged_popularity(titles: DataFrame, run_at: datetime) -> DataFrame:
-    return stamped(popularity(clean_details(titles, run_at, to_number), clean_scores(titles, to_number)), run_at)
+def _unstaged_popularity(titles: DataFrame, run_at: datetime, convert: Conversion = require_number) -> DataFrame:
+    return stamped(popularity(clean_details(titles, run_at, convert), clean_scores(titles, convert)), run_at)
 
 
 def merge_unless_conflicting(warehouse: Warehouse, export: Export) -> DataFrame:
     """Merge an export into the stored popularity fact only if no id conflicts; returns the conflicts.
 
-    Only keys decide here, so a value that is no number is merged as null.
+    As in every merge of that fact, a value that is no number fails it.
     """
-    with warehouse.transaction() as tx:
+    with conversion_errors(), warehouse.transaction() as tx:
         if not tx.replace(KEY_CONFLICTS, key_conflicts(export.titles, tx.read(POPULARITY.name))).rows:
             merge_into(tx, POPULARITY, _unstaged_popularity(export.titles, export.run_at))
     return tx.read(KEY_CONFLICTS)
@@ -199,5 +193,5 @@ def merge_key_guard(
     repeated = id_census(prior.titles).where(F.col("raw_rows") > 1)
     unambiguous = lookup_join(prior.titles, repeated, ["id"], "left_anti")
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.store(POPULARITY.name, _unstaged_popularity(unambiguous, prior.run_at))
+    warehouse.store(POPULARITY.name, _unstaged_popularity(unambiguous, prior.run_at, to_number))
     return merge_unless_conflicting(warehouse, current)

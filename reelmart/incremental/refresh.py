@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.frames import union_all
+from reelmart.functions.text import normal_name
 from reelmart.incremental.merges import id_census
 from reelmart.models.facts import (
     actors_of,
@@ -21,12 +22,21 @@ from reelmart.models.facts import (
 )
 from reelmart.models.lineage import ACTORS, POPULARITY, SHARES, Model
 from reelmart.models.stage import named_titles, parts_played
-from reelmart.operators.merge import count_on_both_sides, keys_with_changes
-from reelmart.operators.skew import lookup_join
+from reelmart.operators.merge import checksums, count_on_both_sides, keys_with_changes
+from reelmart.operators.skew import hot_keys, lookup_join
+from reelmart.schemas import ACTOR, CREDIT_COLUMNS
+from reelmart.session import side_by_side
 from reelmart.sources.tables import DEFAULT_TIMES, Export, RunTimes, both_exports
 from reelmart.storage.scratch import stash
 from reelmart.storage.warehouse import REMOVED, Transaction, Warehouse
 
+SOURCE_CHECKSUMS = f"{ACTORS.name}_checksums"
+LARGE_CASTS = f"{ACTORS.name}_large_casts"
+# A larger cast is summed in slices, so that one changed credit does not bring up all of it.
+CREDITS_PER_CHECKSUM = 200
+# Stands for the title's own rows, a change to which concerns every slice.
+_ALL_SLICES = -1
+
 
 def refresh_shares(tx: Transaction, old: Export, new: Export) -> None:
     """Take the stored share fact from ``old`` to ``new``, writing the genres that a title entered or left."""
@@ -37,17 +47,41 @@ def refresh_shares(tx: Transaction, old: Export, new: Export) -> None:
     tx.patch(SHARES.name, changes, SHARES.key)
 
 
-def performance_changes(old: Export, new: Export) -> DataFrame:
+def _sliced_acting(credits: DataFrame, large_casts: DataFrame) -> DataFrame:
+    """Raw acting credits, each in a ``slice`` of its title that all spellings of a name share."""
+    acting = credits.where(F.isnotnull("id") & (F.col("role") == ACTOR)).join(F.broadcast(large_casts), "id", "left")
+    by_name = F.pmod(F.xxhash64(normal_name("name")), F.col("_slices"))
+    return acting.select(*CREDIT_COLUMNS, F.when(F.col("_slices") > 1, by_name).otherwise(0).alias("slice"))
+
+
+def _source_checksums(export: Export, large_casts: DataFrame) -> DataFrame:
+    """Checksums of the raw text behind the actors fact. Nothing is cleaned, as a false alarm only costs a look."""
+    genres = named_titles(export.titles).select("id", F.lit(_ALL_SLICES).alias("slice"), "genres")
+    return checksums(union_all([genres, _sliced_acting(export.credits, large_casts).drop("role")]), ["id", "slice"])
+
+
+def remember_sources(tx: Transaction, export: Export) -> None:
+    """Store beside the actors fact what :func:`refresh_actors` must know of the export that it was built from."""
+    tx.replace(LARGE_CASTS, hot_keys(export.credits, ["id"], CREDITS_PER_CHECKSUM))
+    tx.replace(SOURCE_CHECKSUMS, _source_checksums(export, tx.read(LARGE_CASTS)))
+
+
+def performance_changes(old: Export, new: Export, changed: DataFrame, large_casts: DataFrame) -> DataFrame:
     """The net ``change`` of each genre and actor to which some title contributes differently; it may be 0.
 
-    A first pass finds the titles whose genres or cast changed, and only their rows are shuffled.
+    Only the rows of the ``changed`` titles and slices are cleaned and shuffled.
     """
-    details = [genre_details(export.titles).select("id", "genres") for export in (old, new)]
-    acting = [parts_played(export.credits) for export in (old, new)]
-    changed_ids = stash(keys_with_changes(*details, "id").union(keys_with_changes(*acting, "id")))
+    whole_titles = changed.where(F.col("slice") == _ALL_SLICES).join(F.broadcast(large_casts), "id", "left")
+    slices = stash(changed.union(whole_titles.selectExpr("id", "explode(sequence(0, coalesce(_slices, 1) - 1))")))
+
+    def genres_in(export: Export) -> DataFrame:
+        return genre_parts(genre_details(export.titles.join(slices, "id", "left_semi")), "id")
 
-    listings = count_on_both_sides(*[genre_parts(rows.join(changed_ids, "id", "left_semi"), "id") for rows in details])
-    credits = count_on_both_sides(*[rows.join(changed_ids, "id", "left_semi") for rows in acting])
+    def credits_in(export: Export) -> DataFrame:
+        return parts_played(_sliced_acting(export.credits, large_casts).join(slices, ["id", "slice"], "left_semi"))
+
+    listings = count_on_both_sides(genres_in(old), genres_in(new))
+    credits = count_on_both_sides(credits_in(old), credits_in(new))
     casts = credits.groupBy("id", F.col("name").alias("actor_name")).agg(
         F.count_if(F.col("old_rows") > 0).alias("old_parts"), F.count_if(F.col("new_rows") > 0).alias("new_parts")
     )
@@ -59,9 +93,15 @@ def performance_changes(old: Export, new: Export) -> DataFrame:
 def refresh_actors(tx: Transaction, old: Export, new: Export) -> None:
     """Take the stored actors fact from ``old`` to ``new`` by adding each affected pair's change.
 
-    Pairs that already carry the new run's time are passed over, so a repeated refresh adds nothing.
+    The new export's checksums are compared with the stored ones and then take their place, so a
+    repeated refresh finds nothing to do.
     """
-    differences = stash(performance_changes(old, new))
+    if SOURCE_CHECKSUMS not in tx:
+        remember_sources(tx, old)
+    large_casts, before = tx.read(LARGE_CASTS), tx.read(SOURCE_CHECKSUMS)
+    tx.replace(SOURCE_CHECKSUMS, _source_checksums(new, large_casts))
+    changed = keys_with_changes(before, tx.read(SOURCE_CHECKSUMS))
+    differences = stash(performance_changes(old, new, changed, large_casts))
     affected = differences.join(tx.read(ACTORS.name, differences.select(*ACTORS.key)), list(ACTORS.key), "left")
     pending = affected.where(F.isnull("updated_at") | (F.col("updated_at") < new.run_at))
     total = F.coalesce("total_performances", F.lit(0)) + F.col("change")
@@ -113,7 +153,8 @@ def actors_affected_refresh(
     """
     prior, current = both_exports(spark, data_dir, times)
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.store(ACTORS.name, actors_of(prior))
+    with warehouse.transaction() as tx:
+        side_by_side(spark, lambda: tx.replace(ACTORS.name, actors_of(prior)), lambda: remember_sources(tx, prior))
     with warehouse.transaction() as tx:
         refresh_actors(tx, prior, current)
     return tx.read(ACTORS.name)

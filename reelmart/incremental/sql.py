@@ -8,9 +8,11 @@ from reelmart.models.sql import (
     TITLE_VERSIONS,
     TODAY,
     YESTERDAY,
+    cleaned,
     parts,
     upper,
 )
+from reelmart.plans.sql import LOADED_MODELS
 from reelmart.schemas import TITLE_COLUMNS
 
 _MERGE_SOURCES = f"""{BOTH_DAYS_MODELS},
@@ -81,10 +83,9 @@ FROM versions QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC
 """
 
 SHARE_WATERMARK_MERGE = f"""
-SELECT genre, {SHARE_FIGURES},
-    CASE WHEN max(loaded_at) > {TODAY} THEN {TODAY} + INTERVAL 6 HOUR ELSE {TODAY} END AS updated_at
-FROM (SELECT *, unnest({parts("genres")}) AS genre FROM titles_raw)
-WHERE id IS NOT NULL AND title IS NOT NULL AND type IS NOT NULL AND loaded_at <= {TODAY} + INTERVAL 6 HOUR
+SELECT genre, {SHARE_FIGURES}, to_timestamp(ceil(epoch_us(max(loaded_at)) / 86400e6) * 86400) AS updated_at
+FROM (SELECT *, unnest({parts("genres")}) AS genre FROM (FROM titles_raw UNION ALL BY NAME FROM title_feed))
+WHERE id IS NOT NULL AND title IS NOT NULL AND type IS NOT NULL
 GROUP BY genre
 """
 
@@ -143,11 +144,12 @@ SELECT id, name, role, character, CASE WHEN max(run_at) = {TODAY} THEN 'added' E
 FROM staged_credits GROUP BY id, name, role, character HAVING count(*) = 1
 """
 
-TITLE_HISTORY = f"""
-WITH {TITLE_VERSIONS},
+_PERIODS = """
 counted AS (
-    SELECT *, (title, type, genres, age_certification) AS state FROM versions WHERE exported_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id, exported_at ORDER BY row_id DESC) = 1
+    SELECT *, (title, type, genres, age_certification) AS state FROM dated WHERE exported_at IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY id, exported_at ORDER BY row_id DESC, title DESC, type DESC, genres DESC, age_certification DESC
+    ) = 1
 ),
 starts AS (FROM counted QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY exported_at))
 SELECT id, (row_number() OVER timeline)::INTEGER AS version_no, title, type, genres, age_certification,
@@ -155,11 +157,25 @@ SELECT id, (row_number() OVER timeline)::INTEGER AS version_no, title, type, gen
 FROM starts WINDOW timeline AS (PARTITION BY id ORDER BY exported_at)
 """
 
+TITLE_HISTORY = f"WITH {TITLE_VERSIONS}, dated AS (FROM versions), {_PERIODS}"
+
+_ALWAYS = "TIMESTAMPTZ '1900-01-02 00:00:00+00'"
+_CATALOGUE_PERIODS = f"""
+WITH {TITLE_VERSIONS},
+dated AS (
+    SELECT id, title, type, genres, age_certification, row_id, coalesce(exported_at, loaded_at) AS exported_at
+    FROM versions
+    UNION ALL SELECT id, title, type, {cleaned("genres")}, nullif(trim(age_certification, ' '), ''), NULL, {_ALWAYS}
+    FROM titles_raw WHERE id IS NOT NULL AND title IS NOT NULL
+), {_PERIODS}"""
+
 GENRE_SHARE_HISTORY = f"""
 WITH listed AS (
-    SELECT type, unnest({parts("genres")}) AS genre, make_timestamp(epoch_us(valid_from))::DATE AS first_day,
-        make_timestamp(epoch_us(valid_to))::DATE AS end_day
-    FROM ({TITLE_HISTORY}) WHERE type IS NOT NULL
+    SELECT type, unnest({parts("genres")}) AS genre,
+        make_timestamp(epoch_us(greatest(valid_from, (SELECT min(loaded_at) FROM titles_raw))))::DATE AS first_day,
+        CASE WHEN valid_to IS NOT NULL THEN greatest(make_timestamp(epoch_us(valid_to))::DATE,
+            (SELECT make_timestamp(epoch_us(min(loaded_at)))::DATE FROM titles_raw)) END AS end_day
+    FROM ({_CATALOGUE_PERIODS}) WHERE type IS NOT NULL
 ),
 days AS (SELECT DISTINCT genre, unnest([first_day, coalesce(end_day, first_day)]) AS as_of_date FROM listed),
 totals AS (
@@ -176,13 +192,13 @@ QUALIFY [total_movies, total_shows, total_content]
 
 CREDITS_AS_OF = f"""
 WITH first_sent AS (
-    SELECT id, {upper("name")} AS name, role, character, min(exported_at) AS credited_at
+    SELECT id, {upper("name")} AS name, role, character, min(coalesce(exported_at, loaded_at)) AS credited_at
     FROM credit_feed
-    WHERE id IS NOT NULL AND name IS NOT NULL AND role IN ('ACTOR', 'DIRECTOR') AND exported_at IS NOT NULL
+    WHERE id IS NOT NULL AND name IS NOT NULL AND role IN ('ACTOR', 'DIRECTOR')
     GROUP BY ALL
 )
-SELECT first_sent.*, version_no, title, type, genres, age_certification, valid_from
-FROM first_sent LEFT JOIN ({TITLE_HISTORY}) periods
+SELECT first_sent.*, version_no, title, type, genres, age_certification, nullif(valid_from, {_ALWAYS}) AS valid_from
+FROM first_sent LEFT JOIN ({_CATALOGUE_PERIODS}) periods
     ON first_sent.id = periods.id AND valid_from <= credited_at AND (valid_to IS NULL OR credited_at < valid_to)
 """
 
@@ -205,3 +221,19 @@ SELECT table_name, load_date, count(*) AS row_count, count(*) - count(hours) AS
     count(*) FILTER (overtaken) AS overtaken_rows
 FROM timed GROUP BY ALL
 """
+
+TITLE_AVAILABILITY = f"""
+WITH {LOADED_MODELS},
+exports AS (
+    SELECT run_date, run_at, row_number() OVER in_order AS number, lead(run_date) OVER in_order AS next_date
+    FROM loads WHERE load_outcome = 'loaded' WINDOW in_order AS (ORDER BY run_date)
+),
+listed AS (
+    SELECT *, number - row_number() OVER (PARTITION BY id ORDER BY number) AS missed
+    FROM (SELECT run_at, id, min(title) AS title FROM details GROUP BY ALL) JOIN exports USING (run_at)
+)
+SELECT id, (row_number() OVER (PARTITION BY id ORDER BY missed))::INTEGER AS spell_no, arg_max(title, number) AS title,
+    min(run_date) AS first_listed, max(run_date) AS last_listed, count(*) AS exports,
+    arg_max_null(next_date, number) AS removed_on
+FROM listed GROUP BY id, missed
+"""

@@ -4,12 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from reelmart.incremental import diffs, history, merges, refresh, watermark
+from reelmart.incremental import availability, diffs, history, merges, refresh, watermark
 from reelmart.learning import casting, patterns, predictors
 from reelmart.network import collaboration, duplicates, pairs
-from reelmart.plans import builds, daily, gated, load, recovery, report, suite
-from reelmart.quality import audits, drift, freshness, profile, quarantine
-from reelmart.reports import dimensions, estimates, genres, people, rankings
+from reelmart.plans import builds, daily, declared, gated, load, recovery, report, suite
+from reelmart.quality import audits, drift, freshness, impact, profile, quarantine
+from reelmart.reports import dimensions, estimates, genres, people, rankings, stored
 from reelmart.streaming import credits, files, monitors, titles
 
 Job = Callable[..., DataFrame]
@@ -17,13 +17,16 @@ Job = Callable[..., DataFrame]
 JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     "Daily runs": (
         daily.daily_run,
+        daily.daily_changed_merge,
         gated.gated_build,
         recovery.daily_run_restart,
         load.raw_load,
+        load.raw_schema_evolution,
         load.load_titles_csv,
         load.load_credits_csv,
         builds.stage_layer_build,
         merges.fact_layer_merge,
+        declared.declared_fact_merge,
         report.run_report,
     ),
     "Models": (
@@ -51,6 +54,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         diffs.titles_snapshot_diff,
         diffs.credits_snapshot_diff,
         history.title_history,
+        availability.title_availability,
         history.genre_share_history,
         history.credits_as_of,
         history.late_rows_report,
@@ -61,6 +65,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         suite.data_test_changes,
         freshness.source_freshness,
         quarantine.quarantine_bad_rows,
+        impact.bad_row_impact,
         audits.delivery_audit,
         audits.delivery_volume_check,
         audits.number_cast_audit,
@@ -94,6 +99,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         dimensions.title_list_bridge,
         dimensions.person_dimension,
         dimensions.title_cast_export,
+        stored.warehouse_genre_report,
     ),
     "Estimates": (
         estimates.approx_actors_per_genre,

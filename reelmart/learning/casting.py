@@ -1,22 +1,22 @@
 """Suggesting actors to directors who have not worked with them.
 
-The model. Every title belongs to up to three pools: the circle of titles that label propagation learns
-from shared credits, its leading genre, and the whole catalogue. Through one pool, an actor's chance of
+The model. Every title belongs to a few pools: the circle of titles that label propagation learns
+from shared credits, each of its genres, and the whole catalogue. Through one pool, an actor's chance of
 being in a director's next title is the share of the director's titles in the pool (the *leaning*) times
 the share of the pool's titles that have the actor (the *presence*). The score is the best such chance.
 
 The search. Within a pool all directors order the actors alike. A director's best ten therefore lie within
 the first ten places, plus one for each name ruled out, of one of their pools. The search is exact although
-it reads no further. Where a title with many directors rules out a huge cast, that *troupe* is struck from
-the pools' lists once for all of them, rather than being paired with each.
+it reads no further. A title with many directors and a large cast is *crowded*, and the two are never
+paired. The casts of all of a director's crowded titles form a *troupe*, which is struck from the lists once
+for all directors who share it. Other titles make only a few pairs per credit.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import list_entries
 from reelmart.models.stage import named_titles
-from reelmart.models.views import credited_people
+from reelmart.models.views import credited_people, per_genre
 from reelmart.operators.graph import propagate_labels
 from reelmart.operators.merge import count_on_both_sides
 from reelmart.operators.ordered import into_bands, with_preceding
@@ -24,16 +24,16 @@ from reelmart.operators.skew import lookup_join, salted_join
 from reelmart.schemas import ACTOR, DIRECTOR
 from reelmart.session import side_by_side
 from reelmart.sources.tables import current_export
-from reelmart.storage.scratch import counted_stash, stash
+from reelmart.storage.scratch import stash
 
 SUGGESTIONS = 10
 CIRCLE_ITERATIONS = 6
 # Every pool counts this many titles more than it has, so that a tiny pool is weak evidence.
 PRIOR_TITLES = 10
 
-# These affect the cost of the search, never its result. A cast is a troupe if pairing it with its
-# directors would give so many rows per credit in the catalogue.
-TROUPE_PAIRS_PER_CREDIT = 1
+# These affect the cost of the search, never its result. A title is crowded if pairing its directors
+# with its cast would give more than so many rows per credit of its own.
+CROWDED_PAIRS_PER_CREDIT = 4
 PLACES_PER_PAGE = 16
 DIRECTORS_PER_SLICE = 10_000
 
@@ -45,30 +45,26 @@ _PAIR = ["director_name", "actor_name"]
 def title_pools(titles: DataFrame, credits: DataFrame) -> DataFrame:
     """Each credited title's ``id`` with every ``pool`` that it belongs to. A circle is called after a title."""
     links = credits.select(F.col("id").alias("member"), F.col("name").alias("group")).distinct()
-    circles = propagate_labels(links, CIRCLE_ITERATIONS).toDF("id", "circle")
-    genres = named_titles(titles).groupBy("id").agg(F.min(F.get(list_entries("genres"), 0)).alias("genre"))
-    pools = "explode(array('circle of ' || circle, 'genre ' || genre, 'catalogue')) AS pool"
-    return circles.join(genres, "id", "left").selectExpr("id", pools).dropna()
+    circles = stash(propagate_labels(links, CIRCLE_ITERATIONS).toDF("id", "circle"))
+    genres = per_genre(named_titles(titles), "id").distinct().join(circles, "id", "left_semi")
+    pools = circles.selectExpr("id", "explode(array('circle of ' || circle, 'catalogue')) AS pool")
+    return pools.union(genres.selectExpr("id", "'genre ' || genre"))
 
 
-def _troupe_of(title_id: Column | str) -> Column:
-    return F.concat(F.lit("cast of "), title_id)
-
-
-def _with_troupes(directing: DataFrame, acting: DataFrame, min_pairs: float) -> DataFrame:
-    """Add the size of each title's ``cast``, and the largest ``troupe`` among all the director's titles."""
+def _with_troupes(directing: DataFrame, acting: DataFrame) -> DataFrame:
+    """Add the size of each title's ``cast``, whether it is ``crowded``, and a name for the director's ``troupe``."""
     sizes = count_on_both_sides(directing.select("id"), acting.select("id")).toDF("id", "directors", "cast")
-    sized = lookup_join(directing, sizes, ["id"])
-    pairs = F.col("directors").cast("double") * F.col("cast")
-    largest = _troupe_of(F.max(F.struct("cast", "id"))["id"]).alias("troupe")
-    troupes = sized.where(pairs > min_pairs).groupBy("director_name").agg(largest)
+    crowded = F.expr(f"double(directors) * `cast` > {CROWDED_PAIRS_PER_CREDIT} * (directors + `cast`)")
+    sized = lookup_join(directing, sizes.withColumn("crowded", crowded), ["id"])
+    name = F.expr("hex(bit_xor(xxhash64(id))) || '-' || hex(bit_xor(xxhash64(1, id))) AS troupe")
+    troupes = sized.where("crowded").groupBy("director_name").agg(name)
     return lookup_join(sized, troupes, ["director_name"], "left").fillna({"troupe": _NO_TROUPE})
 
 
 def _leanings(directing: DataFrame, pools: DataFrame, suggestions: int) -> DataFrame:
     """Per director and pool: the ``leaning`` towards it, and the ``depth`` to which its list must be read."""
     # A director's other casts, and their own name, bound how many listed names can be ruled out.
-    other_casts = F.sum(F.when(F.col("troupe") != _troupe_of("id"), F.col("cast")).otherwise(0))
+    other_casts = F.sum(F.when(F.col("crowded"), 0).otherwise(F.col("cast")))
     directors = directing.groupBy("director_name").agg(
         F.count("*").alias("directed"), (other_casts + 1 + suggestions).alias("depth")
     )
@@ -77,52 +73,63 @@ def _leanings(directing: DataFrame, pools: DataFrame, suggestions: int) -> DataF
     return lookup_join(in_pool, directors, ["director_name"]).select("director_name", *_LIST, leaning, "depth")
 
 
-def _actor_lists(acting: DataFrame, pools: DataFrame, lists: DataFrame) -> DataFrame:
-    """For each wanted pool and troupe, the other actors with their ``presence`` and how many are ``ahead``."""
-    sizes = pools.groupBy("pool").agg((F.count("*") + PRIOR_TITLES).alias("pool_titles"))
-    counts = acting.join(pools, "id").groupBy("actor_name", "pool").count()
-    listed = lookup_join(counts, lists.join(sizes, "pool"), ["pool"])
+def _numbered(listed: DataFrame, key: list[str]) -> DataFrame:
+    """Store lists of actors, each with the number of those ``ahead`` of it by ``standing``."""
+    ranked = with_preceding(into_bands(listed, key, "standing"), "ahead", F.sum, F.lit(1), key, "standing")
+    return stash(ranked.select(*listed.columns, "ahead").fillna({"ahead": 0}))
 
-    casts = acting.select("actor_name", _troupe_of("id").alias("troupe"))
-    struck = lookup_join(casts, lists.select("troupe").distinct(), ["troupe"], "left_semi")
-    standing = F.struct(-F.col("count"), "actor_name").alias("standing")
-    presence = (F.col("count") / F.col("pool_titles")).alias("presence")
-    others = listed.join(struck, ["actor_name", "troupe"], "left_anti").select(*_LIST, standing, presence)
 
-    ranked = with_preceding(into_bands(others, _LIST, "standing"), "ahead", F.sum, F.lit(1), _LIST, "standing")
-    return ranked.select(*_LIST, "standing.actor_name", "presence", "ahead").fillna({"ahead": 0})
+def _read_to_depth(readers: DataFrame, lists: DataFrame, key: list[str]) -> DataFrame:
+    """Each reader beside the first ``depth`` places of its list.
 
+    Lists are joined page by page, so that a reader meets little more than the places within reach.
+    """
+    reaching = lookup_join(readers, lists.groupBy(key).agg(F.count("*").alias("places")), key)
+    pages = F.expr(f"explode(sequence(0, (least(depth, places) - 1) DIV {PLACES_PER_PAGE}))")
+    paged = lists.withColumn("page", F.expr(f"ahead DIV {PLACES_PER_PAGE}"))
+    read = salted_join(reaching.withColumn("page", pages), paged, [*key, "page"], rows_per_slice=DIRECTORS_PER_SLICE)
+    return read.where("ahead < depth").withColumn("actor_name", F.col("standing.actor_name"))
 
-def _offers(leanings: DataFrame, actor_lists: DataFrame) -> DataFrame:
-    """The actors within each director's depth of a list, with their ``best`` score and its pool.
 
-    Lists are joined page by page, so that a director meets little more than the places within reach.
-    """
+def _actor_lists(acting: DataFrame, directing: DataFrame, pools: DataFrame, leanings: DataFrame) -> DataFrame:
+    """Per pool and troupe, the other actors with their ``standing``, ``presence`` and how many are ``ahead``."""
+    sizes = pools.groupBy("pool").agg((F.count("*") + PRIOR_TITLES).alias("pool_titles"))
+    counts = lookup_join(acting.join(pools, "id").groupBy("actor_name", "pool").count(), sizes, ["pool"])
+    figures = "struct(-count, actor_name) AS standing", "count / pool_titles AS presence"
+    everyone = _numbered(counts.selectExpr("pool", *figures), ["pool"])
+    lists = everyone.withColumn("troupe", F.lit(_NO_TROUPE))
+    crowded = directing.where("crowded").select("troupe", "id", "cast").distinct()
+    if crowded.isEmpty():
+        return lists
 
-    def page_of(place: Column) -> Column:
-        return F.floor(place / PLACES_PER_PAGE)
+    deepest = leanings.groupBy(_LIST).agg(F.max("depth").alias("depth"))
+    wanted = lookup_join(deepest, crowded.groupBy("troupe").agg(F.sum("cast").alias("struck")), ["troupe"])
+    read = _read_to_depth(wanted.selectExpr(*_LIST, "depth + struck AS depth"), everyone, ["pool"])
+    others = read.join(salted_join(acting, crowded, ["id"]), ["actor_name", "troupe"], "left_anti")
+    return lists.unionByName(_numbered(others.select(*_LIST, "standing", "presence"), _LIST))
 
-    wanted = leanings.withColumn("page", F.explode(F.sequence(F.lit(0), page_of(F.col("depth") - 1))))
-    pages = actor_lists.withColumn("page", page_of(F.col("ahead")))
-    read = salted_join(wanted, pages, [*_LIST, "page"], rows_per_slice=DIRECTORS_PER_SLICE)
+
+def _offers(leanings: DataFrame, actor_lists: DataFrame) -> DataFrame:
+    """The actors within each director's depth of a list, with their ``best`` score and its pool."""
     chance = F.struct((F.col("leaning") * F.col("presence")).alias("score"), F.col("pool").alias("reason"))
-    return read.where("ahead < depth AND actor_name <> director_name").groupBy(_PAIR).agg(F.max(chance).alias("best"))
+    read = _read_to_depth(leanings, actor_lists, _LIST).where("actor_name <> director_name")
+    return read.groupBy(_PAIR).agg(F.max(chance).alias("best"))
 
 
 def recommend_actors(titles: DataFrame, credits: DataFrame, suggestions: int = SUGGESTIONS) -> DataFrame:
     """For each director the best new actors: ``place``, ``actor_name``, ``score`` and the pool as ``reason``."""
-    credits, credit_count = counted_stash(credited_people(credits).select("id", "name", "role").distinct())
+    credits = stash(credited_people(credits).select("id", "name", "role").distinct())
     acting = credits.where(F.col("role") == ACTOR).select("id", F.col("name").alias("actor_name"))
     directors = credits.where(F.col("role") == DIRECTOR).select("id", F.col("name").alias("director_name"))
     pools, directing = side_by_side(
         credits.sparkSession,
         lambda: stash(title_pools(titles, credits)),
-        lambda: stash(_with_troupes(directors, acting, TROUPE_PAIRS_PER_CREDIT * credit_count)),
+        lambda: stash(_with_troupes(directors, acting)),
     )
     leanings = stash(_leanings(directing, pools, suggestions))
-    offers = _offers(leanings, _actor_lists(acting, pools, leanings.select(_LIST).distinct()))
+    offers = _offers(leanings, _actor_lists(acting, directing, pools, leanings))
 
-    known = directing.where(F.col("troupe") != _troupe_of("id")).join(acting, "id")
+    known = salted_join(acting, directing.where("NOT crowded").select("id", "director_name"), ["id"])
     place = F.row_number().over(Window.partitionBy("director_name").orderBy(F.desc("best.score"), "actor_name"))
     placed = offers.join(known, _PAIR, "left_anti").withColumn("place", place).where(F.col("place") <= suggestions)
     return placed.select("director_name", "place", "actor_name", "best.*")

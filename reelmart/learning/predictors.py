@@ -4,11 +4,9 @@ Each model learns from the titles that are not held out, is stored, and scores a
 Its quality on the held-out titles goes to the ``model_quality`` table.
 """
 
-from collections.abc import Sequence
-
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer, VectorAssembler
+from pyspark.ml import Pipeline, Transformer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +14,9 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import to_double, within
 from reelmart.functions.text import blank_to_null, has_text, list_entries, normal_name
+from reelmart.learning.tagger import fit_word_weights, likeliest_genres
 from reelmart.learning.training import (
-    commonest_labels,
+    by_frequency,
     hit_rate,
     label_decoder,
     labelled,
@@ -33,10 +32,10 @@ from reelmart.storage.warehouse import Transaction, Warehouse
 
 SCORE_MODEL = "predicted_scores"
 GENRE_MODEL = "predicted_genres"
+GENRE_WORDS = "genre_word_weights"
 CERTIFICATION_MODEL = "predicted_certifications"
 
 TAG_FEATURES = 512
-MAX_WORDS = 2**16
 
 
 def title_features() -> list[Column]:
@@ -87,34 +86,17 @@ def predict_scores(tx: Transaction, titles: DataFrame) -> DataFrame:
     return scored
 
 
-def _fit_tagger(training: DataFrame, labels: Sequence[str]) -> PipelineModel | None:
-    """A model from descriptions to genres; None if the descriptions hold no word to learn from."""
-    tokenizer = RegexTokenizer(inputCol="description", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+")
-    worded = tokenizer.transform(training)
-    # Hashing the words instead would spend most of the smoothing on buckets that no word falls into.
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_WORDS, binary=True).fit(worded)
-    if not counter.vocabulary:
-        return None
-
-    # A title's one vote is shared among its genres, as each explains only a part of its words.
-    examples = counter.transform(worded).selectExpr("features", "explode(genres) AS genre", "1 / size(genres) AS vote")
-    # The complement variant does not favour the common genres (Rennie et al., ICML 2003).
-    classifier = NaiveBayes(modelType="complement", weightCol="vote").fit(labelled(examples, "genre", labels))
-    return PipelineModel([tokenizer, counter, classifier, label_decoder(labels, "predicted_genre")])
-
-
 def predict_genres(tx: Transaction, titles: DataFrame) -> DataFrame:
     """Name a genre for every described title, by naive Bayes over the words of the whole description."""
     genres = list_entries(F.coalesce("genres", F.lit(""))).alias("genres")
     rows = unambiguous_titles(titles).where(has_text("description")).select("id", "held_out", "description", genres)
+    rows = checkpoint(rows)
     training = rows.where(~F.col("held_out"))
-    labels = commonest_labels(training.select(F.explode("genres")))
-    commonest = F.lit(labels[0] if labels else None).cast("string")
-    model = _fit_tagger(training, labels) if labels else None
-    if model:
-        rows = store_model(tx, GENRE_MODEL, model).transform(rows)
-    else:
-        rows = rows.withColumn("predicted_genre", commonest)
+    tx.replace(GENRE_WORDS, fit_word_weights(training))
+    leader = by_frequency(training.select(F.explode("genres"))).first()
+    commonest = F.lit(leader and leader["label"]).cast("string")
+    tagged = rows.join(likeliest_genres(rows, tx.read(GENRE_WORDS)), "id", "left")
+    rows = tagged.withColumn("predicted_genre", F.coalesce("genre", commonest))
     has_genres = (F.size("genres") > 0).alias("has_genres")
     tx.replace(GENRE_MODEL, rows.select("id", "held_out", has_genres, "predicted_genre", "genres"))
 
@@ -129,7 +111,7 @@ def predict_certifications(tx: Transaction, titles: DataFrame) -> DataFrame:
     certification = blank_to_null("age_certification").alias("age_certification")
     rows = checkpoint(unambiguous_titles(titles).select("id", "held_out", certification, *title_features()))
     examples = rows.where(~F.col("held_out") & F.isnotnull("age_certification"))
-    labels = commonest_labels(examples.select("age_certification"))
+    labels = [label for (label,) in by_frequency(examples.select("age_certification")).collect()]
     commonest = F.lit(labels[0] if labels else None).cast("string")
     if len(labels) > 1:
         regression = LogisticRegression(family="multinomial", regParam=0.01, maxIter=20)

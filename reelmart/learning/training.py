@@ -13,9 +13,6 @@ from reelmart.storage.warehouse import Snapshot, Transaction
 
 MODEL_QUALITY = "model_quality"
 
-# A classifier's size grows with its classes, and dirty labels have no end. Rarer ones are never proposed.
-MAX_CLASSES = 32
-
 
 def unambiguous_titles(titles: DataFrame) -> DataFrame:
     """The raw rows whose id occurs once. Ids that end in 0 or 5 are ``held_out`` from training."""
@@ -25,10 +22,9 @@ def unambiguous_titles(titles: DataFrame) -> DataFrame:
     return single.withColumn("held_out", F.right("id", F.lit(1)).isin("0", "5"))
 
 
-def commonest_labels(labels: DataFrame) -> list[str]:
-    """Up to ``MAX_CLASSES`` values of a one-column frame, the most frequent first."""
-    counts = labels.toDF("label").groupBy("label").count()
-    return [row["label"] for row in counts.orderBy(F.desc("count"), "label").take(MAX_CLASSES)]
+def by_frequency(labels: DataFrame) -> DataFrame:
+    """Each ``label`` of a one-column frame, the most frequent first."""
+    return labels.toDF("label").groupBy("label").count().orderBy(F.desc("count"), "label").select("label")
 
 
 def label_decoder(labels: Sequence[str], output: str) -> Transformer:

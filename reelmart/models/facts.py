@@ -69,14 +69,25 @@ def popularity_sides(details: DataFrame, scores: DataFrame) -> tuple[DataFrame,
     return weighted_details, lookup_join(scores, rows_per_id(details), ["id"])
 
 
+def _staged_rows_per_id(details: DataFrame, scores: DataFrame) -> DataFrame:
+    counts = count_on_both_sides(details.select("id"), scores.select("id")).toDF("id", "detail_rows", "score_rows")
+    return counts.withColumn("source_rows", F.col("detail_rows") * F.greatest("score_rows", F.lit(1)))
+
+
+def popularity_keys(details: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each ``id`` of :func:`popularity` with its ``source_rows``, without a join that is quadratic in them."""
+    return _staged_rows_per_id(details, scores).where("source_rows > 0").select("id", "source_rows")
+
+
 def repeated_title_ids(details: DataFrame, scores: DataFrame) -> DataFrame:
-    """The ids that either stage table repeats, and the ``source_rows`` that :func:`popularity` would give them.
+    """The ids that either stage table repeats, and the ``source_rows`` that :func:`popularity` would give them."""
+    repeated = _staged_rows_per_id(details, scores).where("greatest(detail_rows, score_rows) > 1")
+    return repeated.select("id", "source_rows")
 
-    Multiplying counts finds them without running a join that is quadratic in their rows.
-    """
-    counts = count_on_both_sides(details.select("id"), scores.select("id")).toDF("id", "detail_rows", "score_rows")
-    source_rows = F.col("detail_rows") * F.greatest("score_rows", F.lit(1))
-    return counts.where(F.greatest("detail_rows", "score_rows") > 1).select("id", source_rows.alias("source_rows"))
+
+def title_countries(details: DataFrame) -> DataFrame:
+    """One row per title row and listed production ``country``; repeats stay."""
+    return details.select("id", F.explode(list_parts("production_countries")).alias("country")).where("country <> ''")
 
 
 def performances(details: DataFrame, credits: DataFrame) -> DataFrame:

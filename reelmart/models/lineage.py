@@ -8,36 +8,67 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmart.models import facts, stage
 from reelmart.schemas import RAW_TABLES
 
 
 class Model(NamedTuple):
-    """A table that ``transform`` computes from its input tables and the time of the run."""
+    """A table that ``transform`` computes from its input tables and the time of the run.
+
+    A fact also has a ``key``; see :func:`fact` for the rest.
+    """
 
     name: str
     inputs: tuple[str, ...]
     transform: Callable[..., DataFrame]
     key: tuple[str, ...] = ()
+    grouped_by_key: bool = False
+    count_keys: Callable[..., DataFrame] | None = None
+    measure: str | None = None
 
     def build(self, read: Callable[[str], DataFrame], run_at: datetime) -> DataFrame:
         """The model's rows, with each input looked up by name through ``read``."""
         return self.transform(*map(read, self.inputs), run_at=run_at)
 
+    def source_keys(self, read: Callable[[str], DataFrame], run_at: datetime) -> DataFrame:
+        """Each key that :meth:`build` gives, with its number of ``source_rows``."""
+        if self.count_keys:
+            return self.count_keys(*map(read, self.inputs))
+        return self.build(read, run_at).groupBy(*self.key).agg(F.count("*").alias("source_rows"))
+
+
+def fact(
+    name: str, inputs: tuple[Model, ...], compute: Callable[..., DataFrame], key: tuple[str, ...], **traits
+) -> Model:
+    """Declare a fact that ``compute`` derives from its inputs, and that is merged by ``key``.
 
-def _fact(name: str, inputs: tuple[Model, ...], compute: Callable[..., DataFrame], key: tuple[str, ...]) -> Model:
+    Every merge first checks that no key repeats, unless the fact is declared ``grouped_by_key``.
+    ``count_keys`` may count the keys more cheaply than by building the rows, and merges report the
+    total of a ``measure`` column.
+    """
     names = tuple(model.name for model in inputs)
-    return Model(name, names, lambda *tables, run_at: facts.stamped(compute(*tables), run_at), key)
+    return Model(name, names, lambda *tables, run_at: facts.stamped(compute(*tables), run_at), key, **traits)
 
 
 DETAILS = Model("show_details_stage", ("titles_raw",), stage.clean_details)
 CREDITS = Model("credits_stage", ("credits_raw",), lambda credits, run_at: stage.clean_credits(credits))
 SCORES = Model("scores_votes_stage", ("titles_raw",), lambda titles, run_at: stage.clean_scores(titles))
 
-POPULARITY = _fact("popularity_fact", (DETAILS, SCORES), facts.spread_popularity, key=("id",))
-ACTORS = _fact("actors_dominating_fact", (DETAILS, CREDITS), facts.actor_appearances, key=facts.APPEARANCE_KEY)
-SHARES = _fact("content_type_share_fact", (DETAILS,), facts.type_shares, key=("genre",))
+POPULARITY = fact(
+    "popularity_fact", (DETAILS, SCORES), facts.spread_popularity, ("id",), count_keys=facts.popularity_keys
+)
+ACTORS = fact(
+    "actors_dominating_fact",
+    (DETAILS, CREDITS),
+    facts.actor_appearances,
+    facts.APPEARANCE_KEY,
+    grouped_by_key=True,
+    measure="total_performances",
+)
+SHARES = fact("content_type_share_fact", (DETAILS,), facts.type_shares, ("genre",), grouped_by_key=True)
+TITLE_COUNTRIES = fact("title_country_fact", (DETAILS,), facts.title_countries, ("id", "country"))
 
 STAGE_MODELS = (DETAILS, CREDITS, SCORES)
 FACT_MODELS = (POPULARITY, ACTORS, SHARES)

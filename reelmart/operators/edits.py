@@ -1,31 +1,36 @@
 """Finding all texts that are one edit apart, without comparing texts that are not."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def one_edit_pairs(rows: DataFrame, column: str) -> DataFrame:
     """The pairs of rows whose distinct texts differ by one inserted, deleted or replaced code point.
 
-    Returns both rows as structs ``a`` and ``b``, ordered by text. Each text is listed whole and once
-    without each position. Two listings meet only if one edit explains them, so a listing's partners
-    are bounded by the alphabet. Hashes stand in for the texts, which keeps long ones out of the shuffle.
+    Returns both rows as structs ``a`` and ``b``, ordered by text. A text's signature is the XOR of a
+    hash per character and position, so that of the text with one character blanked or deleted follows
+    in constant time, however long it is. Two signatures meet only if one edit explains them.
     """
-    text, gap = F.col(column), F.col("gap")
-    whole = gap == 0
-    rest = F.when(whole, text).otherwise(F.overlay(text, F.lit(""), gap, F.lit(1)))
-    positions = F.sequence(F.lit(0), F.length(text))
-    gaps = rows.select(text, F.xxhash64(text).alias("text_hash"), F.explode(positions).alias("gap"))
-    listings = gaps.select(F.xxhash64(rest).alias("rest"), "gap", "text_hash")
+    texts = rows.select(F.xxhash64(column).alias("text_hash"), F.array_remove(F.split(column, ""), "").alias("chars"))
+    signature = "aggregate(transform(chars, (char, gap) -> xxhash64(char, gap)), 0L, (all, one) -> all ^ one)"
+    # Dealt out whole, a text's characters need no shuffle for the window.
+    texts = texts.withColumn("whole", F.expr(signature)).repartition("text_hash")
+    chars = texts.selectExpr("text_hash", "whole", "posexplode(chars) AS (gap, char)")
+    blanked = chars.withColumn("rest", F.expr("whole ^ xxhash64(char, gap)"))
+    later = Window.partitionBy("text_hash").orderBy(F.desc("gap")).rowsBetween(Window.unboundedPreceding, -1)
+    moved = blanked.withColumn("moved", F.bit_xor(F.expr("xxhash64(char, gap) ^ xxhash64(char, gap - 1)")).over(later))
+    # Within a run of equal characters every deletion gives the same text.
+    following = F.lag("char").over(Window.partitionBy("text_hash").orderBy(F.desc("gap")))
+    deleted = moved.withColumn("following", following).where("NOT char <=> following")
 
-    # The planner does not know how much the listings outnumber the texts, and might broadcast them.
-    listings = listings.hint("merge")
-    meetings = listings.toDF("rest", "gap_a", "hash_a").join(listings.toDF("rest", "gap_b", "hash_b"), "rest")
-    replaced = (F.col("gap_a") == F.col("gap_b")) & (F.col("hash_a") < F.col("hash_b"))
-    inserted = (F.col("gap_a") == 0) & (F.col("gap_b") > 0)
-    candidates = meetings.where(replaced | inserted).select("hash_a", "hash_b").distinct()
+    # The planner does not know how much the characters outnumber the texts, and might broadcast them.
+    gaps = blanked.select("rest", "gap", "text_hash").hint("merge")
+    replaced = gaps.toDF("rest", "gap", "hash_a").join(gaps.toDF("rest", "gap", "hash_b"), ["rest", "gap"])
+    shortened = deleted.selectExpr("rest ^ coalesce(moved, 0) AS whole", "text_hash AS hash_b").hint("merge")
+    inserted = texts.selectExpr("whole", "text_hash AS hash_a").join(shortened, "whole")
+    candidates = replaced.where("hash_a < hash_b").drop("rest", "gap").union(inserted.drop("whole"))
 
-    by_hash = rows.select(F.xxhash64(text), F.struct(text, *[other for other in rows.columns if other != column]))
+    by_hash = rows.select(F.xxhash64(column), F.struct(column, *[other for other in rows.columns if other != column]))
     pairs = candidates.join(by_hash.toDF("hash_a", "one"), "hash_a").join(by_hash.toDF("hash_b", "other"), "hash_b")
     confirmed = pairs.where(F.levenshtein(F.col("one")[column], F.col("other")[column], 1) == 1)
     return confirmed.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))

@@ -1,15 +1,17 @@
 """Keyed merges and differences, written as joins and aggregations because Parquet has no MERGE."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.errors import RepeatedMergeKey
-
 ACTION = "_action"
 INSERTED, CHANGED, RESTAMPED, UNTOUCHED = "inserted", "changed", "restamped", "untouched"
 ACTIONS = (INSERTED, CHANGED, RESTAMPED, UNTOUCHED)
+MAX_PUSHED_KEYS = 256
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -23,11 +25,21 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return latest.selectExpr(*[column if column in key else f"_latest.{column}" for column in rows.columns])
 
 
-def require_unique_key(rows: DataFrame, key: Sequence[str]) -> None:
-    """Raise :class:`RepeatedMergeKey` if any key is on several rows."""
-    repeated = rows.groupBy(*key).count().where(F.col("count") > 1).first()
-    if repeated is not None:
-        raise RepeatedMergeKey(f"{repeated['count']} source rows have the key {tuple(repeated[:-1])}")
+def scan_filter(keys: DataFrame) -> Column:
+    """A condition that all rows with these keys meet, and by which Parquet can skip pages if the keys are few.
+
+    Beyond ``MAX_PUSHED_KEYS`` values of their first column it is just true, as they would touch most pages.
+    """
+    name = keys.columns[0]
+    values = {value for (value,) in keys.select(name).distinct().take(MAX_PUSHED_KEYS + 1)}
+    if len(values) > MAX_PUSHED_KEYS:
+        return F.lit(True)
+    # Parquet tests a long IN list only by its extremes. Pairing up keeps the tree of alternatives shallow.
+    column = F.col(name)
+    tests = [column == value for value in values] or [F.lit(False)]
+    while len(tests) > 1:
+        tests = [reduce(or_, pair) for pair in batched(tests, 2)]
+    return tests[0]
 
 
 def classify_merge(target: DataFrame, source: DataFrame, key: Sequence[str], stamp: str = "updated_at") -> DataFrame:
@@ -47,12 +59,6 @@ def classify_merge(target: DataFrame, source: DataFrame, key: Sequence[str], sta
     )
 
 
-def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace the rows of matched keys, insert the others, and delete nothing. A repeated source key raises."""
-    require_unique_key(source, key)
-    return classify_merge(target, source, key).drop(ACTION)
-
-
 def update_where(target: DataFrame, source: DataFrame, key: Sequence[str], condition: Column) -> DataFrame:
     """Replace those matched rows of ``target`` that meet the condition, and insert nothing."""
     values = [column for column in target.columns if column not in key]
@@ -61,9 +67,19 @@ def update_where(target: DataFrame, source: DataFrame, key: Sequence[str], condi
     return matched.withColumns({column: row[column] for column in values}).select(target.columns)
 
 
-def changed_rows(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The source rows that are new to the target or differ from it in more than their time stamp."""
-    return classify_merge(target, source, key).where(F.col(ACTION).isin(INSERTED, CHANGED)).drop(ACTION)
+def changed_rows(target: DataFrame, source: DataFrame, key: Sequence[str], stamp: str = "updated_at") -> DataFrame:
+    """The source rows that are new to the target or differ from it in more than their ``stamp``.
+
+    Their ``change_kind`` is ``inserted`` or ``updated``, and the latter list their ``changed_columns``.
+    """
+    values = [column for column in source.columns if column not in key]
+    differing = (f"if(_old.{column} <=> {column}, NULL, '{column}')" for column in values if column != stamp)
+    compared = source.join(target.select(*key, F.struct(*values).alias("_old")), list(key), "left").selectExpr(
+        *source.columns,
+        f"if(_old IS NULL, '{INSERTED}', 'updated') AS change_kind",
+        f"if(_old IS NULL, NULL, concat_ws({', '.join([repr(','), *differing])})) AS changed_columns",
+    )
+    return compared.where("changed_columns IS DISTINCT FROM ''")
 
 
 def count_on_both_sides(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -82,13 +98,18 @@ def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     return count_on_both_sides(old, new).where(F.col("old_rows") != F.col("new_rows"))
 
 
-def keys_with_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` whose rows are not the same on both sides, without shuffling those rows.
+def checksums(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key, the sums of both halves of its rows' 64-bit hashes, without shuffling those rows.
 
-    Each task adds up the 64-bit hashes of a key's new rows and subtracts those of its old ones. The
-    chance that a changed key still comes to zero is about one in 2**64.
+    The chance that other rows give the same sums is about one in 2**64.
     """
+    values = [column for column in rows.columns if column not in key]
     # Spark's hash passes over nulls, so it has to be told which values those are.
-    row_hash = F.xxhash64(*old.columns, *map(F.isnull, old.columns)).cast("decimal(20,0)")
-    signed = new.select(key, row_hash.alias("hash")).union(old.select(key, -row_hash))
-    return signed.groupBy(key).agg(F.sum("hash").alias("balance")).where(F.col("balance") != 0).select(key)
+    hashed = rows.select(*key, F.xxhash64(*values, *map(F.isnull, values)).alias("hash"))
+    halves = F.expr("sum(shiftright(hash, 32)) AS high"), F.expr("sum(shiftright(shiftleft(hash, 32), 32)) AS low")
+    return hashed.groupBy(*key).agg(*halves)
+
+
+def keys_with_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The keys whose :func:`checksums` are not the same on both sides."""
+    return row_differences(old, new).drop("high", "low", "old_rows", "new_rows").distinct()

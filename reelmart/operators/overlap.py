@@ -71,28 +71,36 @@ def repeated_overlaps(first: DataFrame, second: DataFrame | None = None) -> Data
 
 
 def _jaccard_prefixes(members: DataFrame, similarity: float, min_shared: int) -> DataFrame:
-    """Each set's elements, less the commonest ones as long as those alone could not make a match."""
+    """Each set's elements, less the commonest ones as long as those alone could not make a match.
+
+    An element's ``tail`` counts those of its set that are at least as common.
+    """
     per_owner = Window.partitionBy("owner")
     # A window partition holds the set's distinct frequencies, at most sqrt(2n) for n rows in all.
     levels = members.groupBy("owner", "frequency").count().select(
         "owner",
         "frequency",
         F.sum("count").over(per_owner).alias("size"),
-        F.sum("count").over(per_owner.orderBy(F.desc("frequency"))).alias("at_least_as_common"),
+        F.sum("count").over(per_owner.orderBy(F.desc("frequency"))).alias("tail"),
     )
-    tail = F.col("at_least_as_common")
+    tail = F.col("tail")
     needed = levels.where((tail >= min_shared) & (tail / F.col("size") >= similarity))
-    return lookup_join(members, needed, ["owner", "frequency"]).select("owner", "element", "size")
+    return lookup_join(members, needed, ["owner", "frequency"]).select("owner", "element", "size", "tail")
 
 
 def similar_sets(members: DataFrame, similarity: float, min_shared: int = 1) -> DataFrame:
     """All pairs ``owner_a`` < ``owner_b`` with at least the given ``shared`` count and Jaccard ``similarity``."""
     members = checkpoint(_with_frequency(members))
     prefixes = checkpoint(_jaccard_prefixes(members, similarity, min_shared))
+    # From their rarest common element on, two sets can share no more than the shorter tail. So the smaller
+    # set, whose partner is at least its size, needs a much shorter prefix.
+    short_prefixes = prefixes.where(F.expr("tail / (2 * size - tail)") >= similarity)
     candidates = (
-        _meetings(prefixes, prefixes, "owner", "size")
+        _meetings(prefixes, short_prefixes, "owner", "size", "tail")
+        .toDF("owner_b", "size_b", "tail_b", "owner_a", "size_a", "tail_a")
         .where("size_a < size_b OR (size_a = size_b AND owner_a < owner_b)")
-        .where(F.col("size_a") / F.col("size_b") >= similarity)
+        .where(F.expr("least(tail_a, tail_b) / (size_a + size_b - least(tail_a, tail_b))") >= similarity)
+        .drop("tail_a", "tail_b")
         .distinct()
     )
 

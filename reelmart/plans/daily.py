@@ -1,21 +1,23 @@
 """The daily run: wait for the files, load, stage, merge the facts, test and report."""
 
+from collections.abc import Iterator
 from contextlib import suppress
 from datetime import date
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.errors import DataError
-from reelmart.frames import small_frame
-from reelmart.models.lineage import ACTORS, ALL_TABLES, FACT_MODELS, STAGE_MODELS
-from reelmart.plans.layers import merge_facts, rebuild
+from reelmart.frames import small_frame, union_all
+from reelmart.functions.times import utc_date
+from reelmart.models.lineage import ACTORS, ALL_TABLES, FACT_MODELS, STAGE_MODELS, Model
+from reelmart.plans.layers import change_log, merge_facts, rebuild
 from reelmart.plans.load import loaded_date, replace_raw_tables
 from reelmart.plans.report import Run, environment_warehouse, record_run
 from reelmart.quality.declarations import WARN
 from reelmart.quality.testing import FAIL, require_passed, run_tests, with_status
-from reelmart.session import concurrently, side_by_side
+from reelmart.session import concurrently
 from reelmart.sources.archive import restore_landing
 from reelmart.sources.landing import Landing, open_landing, require_all_sources, run_time
 from reelmart.storage.scratch import work_folder
@@ -26,6 +28,17 @@ _SUMMARY_SCHEMA = (
     "run_date date, outcome string, popularity_rows bigint, actor_rows bigint, genre_rows bigint, "
     "performances bigint, failed_tests bigint, warned_tests bigint"
 )
+_CHANGES_SCHEMA = (
+    "run_date date, table_name string, id string, genre string, actor_name string, "
+    "change_kind string, changed_columns string, final_updated_at timestamp"
+)
+
+
+class RunOptions(NamedTuple):
+    """Whether the raw tables keep ``all_columns`` of the files, and the facts take ``changed_only`` rows."""
+
+    all_columns: bool = False
+    changed_only: bool = False
 
 
 def _steps_done(snapshot: Snapshot, run_date: date, files: list[str]) -> list[str]:
@@ -35,16 +48,16 @@ def _steps_done(snapshot: Snapshot, run_date: date, files: list[str]) -> list[st
     return unfinished["done"] if resumable else []
 
 
-def _run_steps(warehouse: Warehouse, landing: Landing, run: Run) -> None:
+def _run_steps(warehouse: Warehouse, landing: Landing, run: Run, options: RunOptions) -> None:
     run_date = run.run_at.date()
     with run.step("wait"):
         deliveries = landing.wait_for(run_date)
         require_all_sources(deliveries)
 
     steps = {
-        "load": lambda tx: replace_raw_tables(tx, landing, deliveries, run_date),
+        "load": lambda tx: replace_raw_tables(tx, landing, deliveries, run_date, options.all_columns),
         "stage": lambda tx: rebuild(tx, STAGE_MODELS, run.run_at),
-        "facts": lambda tx: merge_facts(tx, run.run_at),
+        "facts": lambda tx: run.merges.update(merge_facts(tx, run.run_at, changed_only=options.changed_only)),
     }
     files = sorted(delivery.folder for delivery in deliveries.values())
     done = _steps_done(warehouse.snapshot(), run_date, files)
@@ -68,7 +81,9 @@ def _finish(warehouse: Warehouse, run: Run, resumable: bool = False) -> None:
             tx.progress[_UNFINISHED_RUN] = None
 
 
-def run_day(warehouse: Warehouse, landing: Landing, run_date: date, env: str = "dev") -> Run:
+def run_day(
+    warehouse: Warehouse, landing: Landing, run_date: date, env: str = "dev", options: RunOptions = RunOptions()
+) -> Run:
     """Run one date and store its report and notice.
 
     Each step publishes its tables together with a note that it is done. A run that was cut off thus
@@ -78,7 +93,7 @@ def run_day(warehouse: Warehouse, landing: Landing, run_date: date, env: str = "
     run = Run(env, run_time(run_date))
     try:
         with suppress(DataError):
-            _run_steps(warehouse, landing, run)
+            _run_steps(warehouse, landing, run, options)
     except Exception:
         _finish(warehouse, run, resumable=True)
         raise
@@ -87,18 +102,32 @@ def run_day(warehouse: Warehouse, landing: Landing, run_date: date, env: str = "
 
 
 def run_environment(
-    spark: SparkSession, env: str, landing_dir: str, warehouse_dir: str, run_date: date, drop_folder: bool = False
+    spark: SparkSession,
+    env: str,
+    landing_dir: str,
+    warehouse_dir: str,
+    run_date: date,
+    drop_folder: bool = False,
+    options: RunOptions = RunOptions(),
 ) -> Run:
     """The entry point for a scheduler: :func:`run_day` for ``dev``, ``staging`` or ``prod``."""
     landing = open_landing(spark, landing_dir, drop_folder)
-    return run_day(environment_warehouse(spark, warehouse_dir, env), landing, run_date, env)
+    return run_day(environment_warehouse(spark, warehouse_dir, env), landing, run_date, env, options)
+
+
+def backfill(warehouse: Warehouse, data_dir: str, env: str, options: RunOptions = RunOptions()) -> Iterator[Run]:
+    """Run every date of the delivery archive in order, and give each run as it ends."""
+    landing, _, run_dates = restore_landing(warehouse.spark, data_dir)
+    return (run_day(warehouse, landing, run_date, env, options) for run_date in run_dates)
 
 
-def _summary(run: Run, after: Snapshot) -> tuple:
-    has_actors = after.row_count(ACTORS.name) > 0
-    performances = after.read(ACTORS.name).agg(F.sum("total_performances")).first()[0] if has_actors else 0
-    tests = [len(with_status(run.results, status)) if run.results else None for status in (FAIL, WARN)]
-    return run.run_at.date(), run.outcome, *[after.row_count(fact.name) for fact in FACT_MODELS], performances, *tests
+def backfilled(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, env: str, options: RunOptions = RunOptions()
+) -> Snapshot:
+    """An environment's tables after a whole :func:`backfill`."""
+    warehouse = environment_warehouse(spark, work_folder(spark, warehouse_dir), env)
+    list(backfill(warehouse, data_dir, env, options))
+    return warehouse.snapshot()
 
 
 def daily_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, env: str = "dev") -> DataFrame:
@@ -108,11 +137,34 @@ def daily_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = No
     ``facts`` or ``tests``. A failed step changes no table and does not stop later dates. The other
     columns give the size of each fact after the run, and how many tests failed or warned if they ran.
     """
-    landing, _, run_dates = restore_landing(spark, data_dir)
-    warehouse_dir = work_folder(spark, warehouse_dir)
-    warehouse = environment_warehouse(spark, warehouse_dir, env)
+    warehouse = environment_warehouse(spark, work_folder(spark, warehouse_dir), env)
+    has_actors = warehouse.snapshot().row_count(ACTORS.name) > 0
+    performances = warehouse.read(ACTORS.name).agg(F.sum(ACTORS.measure)).first()[0] if has_actors else 0
     summaries = []
-    for run_date in run_dates:
-        run = run_environment(spark, env, str(landing.root), warehouse_dir, run_date)
-        summaries.append(partial(_summary, run, warehouse.snapshot()))
-    return small_frame(spark, side_by_side(spark, *summaries), _SUMMARY_SCHEMA)
+    for run in backfill(warehouse, data_dir, env):
+        performances = run.merges[ACTORS.name].measured if run.merges else performances
+        sizes = [warehouse.snapshot().row_count(fact.name) for fact in FACT_MODELS]
+        tests = [len(with_status(run.results, status)) if run.results else None for status in (FAIL, WARN)]
+        summaries.append((run.run_at.date(), run.outcome, *sizes, performances, *tests))
+    return small_frame(spark, summaries, _SUMMARY_SCHEMA)
+
+
+def _logged_changes(snapshot: Snapshot, fact: Model) -> DataFrame:
+    stamps = snapshot.read(fact.name).select(*fact.key, F.col("updated_at").alias("final_updated_at"))
+    run = utc_date("updated_at").alias("run_date"), F.lit(fact.name).alias("table_name")
+    changes = snapshot.read(change_log(fact)).select(*run, *fact.key, "change_kind", "changed_columns")
+    return changes.join(stamps, list(fact.key), "left")
+
+
+def daily_changed_merge(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, env: str = "dev"
+) -> DataFrame:
+    """Backfill like :func:`daily_run`, but merge only new and changed fact rows, and list what each date wrote.
+
+    The facts end with the same values, and ``updated_at`` tells when a row last changed. One row per
+    date and written row, with its key, whether it was ``inserted`` or ``updated``, the columns that
+    changed, and the key's stamp after the last run.
+    """
+    after = backfilled(spark, data_dir, warehouse_dir, env, RunOptions(changed_only=True))
+    logged = [_logged_changes(after, fact) for fact in FACT_MODELS if change_log(fact) in after]
+    return union_all([small_frame(spark, [], _CHANGES_SCHEMA), *logged])

@@ -6,10 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.errors import UnconvertibleNumber
-from reelmart.models.facts import popularity, stamped
-from reelmart.models.lineage import FACT_MODELS, POPULARITY, STAGE_MODELS, Model
-from reelmart.plans.layers import merge_into, rebuild
+from reelmart.errors import RepeatedMergeKey, UnconvertibleNumber
+from reelmart.models.lineage import FACT_MODELS, STAGE_MODELS, Model
+from reelmart.plans.layers import guarded_source, merge_into, rebuild
 from reelmart.plans.load import LOADED, load_day
 from reelmart.quality.testing import FAIL, Result, record_results, run_tests, verdict, with_status
 from reelmart.schemas import RAW_TABLES
@@ -35,16 +34,13 @@ class Built(NamedTuple):
 
 
 def _write(tx: Transaction, model: Model, run_at: datetime) -> bool:
-    """Write one model; false if it met a number that it cannot convert."""
+    """Write one model; false if it met a number that it cannot convert or would repeat a key."""
     try:
-        if model is POPULARITY:
-            # The inputs have passed their tests of uniqueness, so the source repeats no key.
-            merge_into(tx, model, stamped(popularity(*map(tx.read, model.inputs)), run_at))
-        elif model.key:
-            merge_into(tx, model, model.build(tx.read, run_at))
+        if model.key:
+            merge_into(tx, model, guarded_source(tx, model, run_at))
         else:
             rebuild(tx, [model], run_at)
-    except UnconvertibleNumber:
+    except (UnconvertibleNumber, RepeatedMergeKey):
         return False
     return True
 

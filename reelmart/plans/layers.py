@@ -12,7 +12,7 @@ from reelmart.frames import union_all
 from reelmart.functions.numbers import conversion_errors
 from reelmart.models.facts import popularity, repeated_title_ids, stamped
 from reelmart.models.lineage import FACT_MODELS, POPULARITY, STAGE_MODELS, Model
-from reelmart.operators.merge import ACTION, ACTIONS, classify_merge
+from reelmart.operators.merge import ACTION, ACTIONS, INSERTED, changed_rows, classify_merge
 from reelmart.session import concurrently, side_by_side
 from reelmart.sources.tables import Export
 from reelmart.storage.warehouse import Transaction
@@ -24,13 +24,17 @@ REJECTED_ROWS = f"{POPULARITY.name}_rejected"
 
 
 class MergeCounts(NamedTuple):
-    """What a merge did, in rows. ``restamped`` rows were matched but had the same values."""
+    """What a merge did, in rows. ``restamped`` rows were matched but had the same values.
+
+    ``measured`` is the sum of the model's measure afterwards, if it has one and the whole table was written.
+    """
 
     inserted: int = 0
     changed: int = 0
     restamped: int = 0
     untouched: int = 0
     rejected_keys: int = 0
+    measured: int | None = None
 
     @property
     def updated(self) -> int:
@@ -62,25 +66,54 @@ def merge_into(tx: Transaction, model: Model, source: DataFrame) -> MergeCounts:
     """Upsert rows with unique keys into a fact, or create it from them.
 
     The table is rewritten, which is cheapest when the source covers most of it, as a full export
-    does. For a small source use ``Transaction.patch``.
+    does. Where few rows really change, use :func:`merge_changes`.
     """
-    if model.name not in tx:
-        return MergeCounts(inserted=tx.replace(model.name, source).rows)
+    if model.name in tx:
+        merged = classify_merge(tx.read(model.name), source, model.key)
+    else:
+        merged = source.withColumn(ACTION, F.lit(INSERTED))
+    figures = [f"count_if({ACTION} = '{action}') AS {action}" for action in ACTIONS]
+    if model.measure:
+        figures.append(f"coalesce(sum({model.measure}), 0) AS measured")
     observation = Observation()
-    counts = [F.expr(f"count_if({ACTION} = '{action}') AS {action}") for action in ACTIONS]
-    merged = classify_merge(tx.read(model.name), source, model.key)
-    tx.replace(model.name, merged.observe(observation, *counts).drop(ACTION))
+    tx.replace(model.name, merged.observe(observation, *map(F.expr, figures)).drop(ACTION))
     return MergeCounts(**observation.get)
 
 
-def guarded_popularity(tx: Transaction, run_at: datetime) -> DataFrame:
-    """The popularity merge's source; raises :class:`RepeatedMergeKey` if it would repeat an id."""
-    details, scores = map(tx.read, POPULARITY.inputs)
-    repeated = repeated_title_ids(details, scores).where(F.col("source_rows") > 1)
-    keys, example = repeated.agg(F.count("*"), F.min("id")).first()
-    if keys:
-        raise RepeatedMergeKey(f"{keys} ids have several rows for {POPULARITY.name}, among them {example!r}")
-    return stamped(popularity(details, scores), run_at)
+def change_log(model: Model) -> str:
+    """The name of the table with every row that :func:`merge_changes` has written to a fact."""
+    return f"{model.name}_changes"
+
+
+def merge_changes(tx: Transaction, model: Model, source: DataFrame) -> MergeCounts:
+    """Like :func:`merge_into`, but write, stamp and log only the rows that are new or really differ."""
+    changes = changed_rows(tx.read_or_empty(model.name, source.schema), source, model.key)
+    observation = Observation()
+    changes = changes.observe(observation, F.count("changed_columns").alias("changed"))
+    log = change_log(model)
+    part, stored = side_by_side(tx.spark, lambda: tx.warehouse.write_part(log, changes), lambda: tx.row_count(model.name))
+    tx.append_part(log, changes.schema, part)
+    tx.patch(model.name, tx.scan(log, [part]).select(source.columns), model.key)
+    changed = observation.get["changed"]
+    return MergeCounts(inserted=part.rows - changed, changed=changed, untouched=stored - changed)
+
+
+def unique_source(tx: Transaction, model: Model, run_at: datetime) -> DataFrame:
+    """A fact's rows from the stored stage tables, once it is known that they repeat no key."""
+    if model is POPULARITY:
+        # Without repeated ids the join needs no salt.
+        return stamped(popularity(*map(tx.read, model.inputs)), run_at)
+    return model.build(tx.read, run_at)
+
+
+def guarded_source(tx: Transaction, model: Model, run_at: datetime) -> DataFrame:
+    """A fact's rows from the stored stage tables; raises :class:`RepeatedMergeKey` if they would repeat a key."""
+    if not model.grouped_by_key:
+        repeated = model.source_keys(tx.read, run_at).where("source_rows > 1").orderBy(*model.key).first()
+        if repeated:
+            key = ", ".join(map(repr, repeated[:-1]))
+            raise RepeatedMergeKey(f"{model.name} would get {repeated.source_rows} rows for the key {key}")
+    return unique_source(tx, model, run_at)
 
 
 def write_screened_popularity(
@@ -108,20 +141,23 @@ def write_screened_popularity(
 
 
 def merge_facts(
-    tx: Transaction, run_at: datetime, models: Sequence[Model] = FACT_MODELS, set_aside_repeats: bool = False
+    tx: Transaction,
+    run_at: datetime,
+    models: Sequence[Model] = FACT_MODELS,
+    set_aside_repeats: bool = False,
+    changed_only: bool = False,
 ) -> dict[str, MergeCounts]:
-    """Compute facts from the stored stage tables and upsert them. Nothing is ever deleted.
+    """Compute facts from the stored stage tables and upsert them, or their ``changed_only`` rows.
 
-    A repeated title id refuses the merge, unless ``set_aside_repeats`` leaves just that id out.
-    The other facts are aggregates by their key and cannot repeat it.
+    Nothing is ever deleted. A repeated key in any fact refuses the merge, except that
+    ``set_aside_repeats`` leaves a repeated title id out of the popularity fact instead.
     """
+    write = merge_changes if changed_only else merge_into
 
     def merge(model: Model) -> MergeCounts:
-        if model is not POPULARITY:
-            return merge_into(tx, model, model.build(tx.read, run_at))
-        if not set_aside_repeats:
-            return merge_into(tx, model, guarded_popularity(tx, run_at))
-        counts, rejected_keys = write_screened_popularity(tx, run_at, lambda source: merge_into(tx, model, source))
+        if model is not POPULARITY or not set_aside_repeats:
+            return write(tx, model, guarded_source(tx, model, run_at))
+        counts, rejected_keys = write_screened_popularity(tx, run_at, lambda source: write(tx, model, source))
         return counts._replace(rejected_keys=rejected_keys)
 
     return {model.name: counts for model, counts in concurrently(tx.spark, merge, models).items()}

@@ -9,22 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.errors import BrokenDelivery, MissingDelivery
+from reelmart.frames import quoted, small_frame, union_all
 from reelmart.schemas import RAW_TABLES, SOURCE_COLUMNS, text_schema
 from reelmart.session import concurrently
 from reelmart.sources.archive import restore_files, restore_landing
-from reelmart.sources.csv_reader import read_deliveries
+from reelmart.sources.csv_reader import read_deliveries, sent_name
 from reelmart.sources.landing import Delivery, Landing, require_all_sources, run_time
 from reelmart.storage.warehouse import Snapshot, Transaction, Warehouse
 
 LOADED, WAIT_FAILED, LOAD_FAILED = "loaded", "wait_failed", "load_failed"
 LOAD_LOG = "load_log"
 REJECTED_FILES = "rejected_files"
+CHECKSUM_MISMATCH = "records differ from those sent, as after an unclosed quote"
 _LOADED_DATE = "raw_load"
 _REJECTED_SCHEMA = "file_id bigint, source_name string, fault string"
 _LOG_SCHEMA = (
     "run_date date, source_name string, file_id bigint, outcome string, "
     "rows_read bigint, rows_loaded bigint, table_rows bigint, table_run_date date"
 )
+_FURTHER_SCHEMA = "run_date date, source_name string, id string, label string, column_name string, raw_value string"
 
 
 class Reading(NamedTuple):
@@ -32,6 +35,7 @@ class Reading(NamedTuple):
 
     rows: DataFrame
     observation: Observation
+    deliveries: Sequence[Delivery]
 
     @property
     def records(self) -> int:
@@ -40,18 +44,38 @@ class Reading(NamedTuple):
     @property
     def faults(self) -> dict[int, str]:
         """Why each broken file is broken, by file id."""
-        found = (entry.split(":") for entry in self.observation.get["faults"].splitlines())
-        return {int(file_id): fault for file_id, fault in found}
+        seen = self.observation.get
+        sums = zip(self.deliveries, map(int, seen["checksums"].split()))
+        faults = {file.file_id: CHECKSUM_MISMATCH for file, checksum in sums if file.checksum not in (None, checksum)}
+        found = (entry.split(":") for entry in seen["faults"].splitlines())
+        return faults | {int(file_id): fault for file_id, fault in found}
 
 
-def read_raw_rows(landing: Landing, deliveries: Sequence[Delivery], loaded_at: datetime) -> Reading:
-    """The rows of some files of one source, with file id and load time, checked while they are read."""
-    records = read_deliveries(landing, deliveries, SOURCE_COLUMNS[deliveries[0].source])
+def read_raw_rows(
+    landing: Landing, deliveries: Sequence[Delivery], loaded_at: datetime, further: Sequence[str] | None = None
+) -> Reading:
+    """The rows of some files of one source, with file id and load time, checked while they are read.
+
+    Given a list of ``further`` columns, they have those and all others in the files besides the declared ones.
+    """
+    columns = [*SOURCE_COLUMNS[deliveries[0].source], *(further or [])]
+    records = read_deliveries(landing, deliveries, columns, all_columns=further is not None)
+    sums = (f"nvl(sum(CAST(if(file_id = {file.file_id}, checksum, NULL) AS DEC(20))), 0)" for file in deliveries)
     observation = Observation()
-    faults = F.collect_set(F.concat(F.col("file_id").cast("string"), F.lit(":"), "fault"))
-    seen = [F.count("*").alias("records"), F.array_join(F.sort_array(faults), "\n").alias("faults")]
-    rows = records.observe(observation, *seen).drop("fault").withColumn("loaded_at", F.lit(loaded_at))
-    return Reading(rows, observation)
+    observed = records.observe(
+        observation,
+        F.expr("count(*) AS records"),
+        F.expr(r"array_join(sort_array(collect_set(file_id || ':' || fault)), '\n') AS faults"),
+        F.expr(f"concat_ws(' ', {', '.join(f'string({total})' for total in sums)}) AS checksums"),
+    )
+    rows = observed.drop("fault", "checksum").withColumn("loaded_at", F.lit(loaded_at))
+    return Reading(rows, observation, deliveries)
+
+
+def further_columns(snapshot: Snapshot, source: str) -> list[str]:
+    """The columns that a source's raw table has gained beyond the declared ones."""
+    stored = snapshot.read(RAW_TABLES[source]).columns if RAW_TABLES[source] in snapshot else []
+    return [column for column in stored if column not in ("file_id", *SOURCE_COLUMNS[source], "loaded_at")]
 
 
 def loaded_date(snapshot: Snapshot) -> date | None:
@@ -79,11 +103,17 @@ def _log_load(
     tx.record(LOAD_LOG, run_date.isoformat(), entries, _LOG_SCHEMA)
 
 
-def replace_raw_tables(tx: Transaction, landing: Landing, deliveries: Mapping[str, Delivery], run_date: date) -> None:
-    """Replace both raw tables by the day's files. A broken file raises, so neither is published."""
+def replace_raw_tables(
+    tx: Transaction, landing: Landing, deliveries: Mapping[str, Delivery], run_date: date, all_columns: bool = False
+) -> None:
+    """Replace both raw tables by the day's files. A broken file raises, so neither is published.
+
+    With ``all_columns``, a table gains every column that its file brings and keeps those it had.
+    """
 
     def write(source: str) -> Reading:
-        reading = read_raw_rows(landing, [deliveries[source]], run_time(run_date))
+        further = further_columns(tx.start, source) if all_columns else None
+        reading = read_raw_rows(landing, [deliveries[source]], run_time(run_date), further)
         tx.replace(RAW_TABLES[source], reading.rows)
         return reading
 
@@ -96,12 +126,12 @@ def replace_raw_tables(tx: Transaction, landing: Landing, deliveries: Mapping[st
     _log_load(tx, run_date, deliveries, LOADED, {source: reading.records for source, reading in readings.items()})
 
 
-def load_day(warehouse: Warehouse, landing: Landing, run_date: date) -> str:
+def load_day(warehouse: Warehouse, landing: Landing, run_date: date, all_columns: bool = False) -> str:
     """Wait for a date's files and load them. The outcome is logged and returned."""
     deliveries = landing.wait_for(run_date)
     try:
         with warehouse.transaction() as tx:
-            replace_raw_tables(tx, landing, deliveries, run_date)
+            replace_raw_tables(tx, landing, deliveries, run_date, all_columns)
         return LOADED
     except MissingDelivery:
         outcome = WAIT_FAILED
@@ -173,3 +203,30 @@ def raw_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = Non
     for run_date in run_dates:
         load_day(warehouse, landing, run_date)
     return warehouse.snapshot().read_or_empty(LOAD_LOG, _LOG_SCHEMA).drop("rows_read")
+
+
+def _further_values(snapshot: Snapshot, source: str) -> DataFrame:
+    entries = (
+        F.struct(F.lit(sent_name(column)).alias("column_name"), F.col(quoted(column)).alias("raw_value"))
+        for column in further_columns(snapshot, source)
+    )
+    run = F.lit(loaded_date(snapshot)).alias("run_date"), F.lit(source).alias("source_name")
+    label = F.col(SOURCE_COLUMNS[source][1]).alias("label")
+    return snapshot.read(RAW_TABLES[source]).select(*run, "id", label, F.inline(F.array(*entries)))
+
+
+def raw_schema_evolution(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load every archived date with all columns that the supplier sends, and list the undeclared ones' values.
+
+    A raw table gains a text column when a file with it loads, and keeps it, as null, when later files
+    lack it. One row per loaded date, raw row and such column, with the row's id and its title or name
+    as ``label``.
+    """
+    landing, _, run_dates = restore_landing(spark, data_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    listed = [small_frame(spark, [], _FURTHER_SCHEMA)]
+    for run_date in run_dates:
+        if load_day(warehouse, landing, run_date, all_columns=True) == LOADED:
+            after = warehouse.snapshot()
+            listed += [_further_values(after, source) for source in RAW_TABLES if further_columns(after, source)]
+    return union_all(listed)

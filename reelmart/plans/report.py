@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.errors import FailedDataTests
-from reelmart.plans.layers import stage_export
-from reelmart.plans.suite import build_testable_facts, check_tables
+from reelmart.plans.layers import MergeCounts
+from reelmart.plans.suite import TrialBuild
 from reelmart.quality.declarations import WARN
 from reelmart.quality.testing import FAIL, Result, record_results, require_passed, verdict, with_status
 from reelmart.sources.tables import DEFAULT_TIMES, RunTimes, current_export
@@ -49,6 +49,7 @@ class Run:
     last_step: str | None = None
     error: Exception | None = None
     step_seconds: dict[str, float] = field(default_factory=dict)
+    merges: dict[str, MergeCounts] = field(default_factory=dict)
     results: list[Result] = field(default_factory=list)
 
     @contextmanager
@@ -115,17 +116,19 @@ def run_report(
 
     One row per raw, stage and fact table: its size, the tests that failed or warned (as ``column:kind``),
     its own ``status`` and that of the run. The rows are added to ``run_history`` with the duration of
-    each step, and the alert's text to ``notices``.
+    each step, and the alert's text to ``notices``. No stored raw, stage or fact table changes.
     """
     export = current_export(spark, data_dir, times)
     run = Run(env, export.run_at)
-    with environment_warehouse(spark, work_folder(spark, warehouse_dir), env).transaction() as tx:
-        with run.step("stage"):
-            stage_export(tx, export)
-        with run.step("facts"):
-            facts = build_testable_facts(tx, export)
-        with suppress(FailedDataTests), run.step("tests"):
-            run.results, row_counts = check_tables(tx, export, facts)
-            require_passed(run.results)
+    warehouse = environment_warehouse(spark, work_folder(spark, warehouse_dir), env)
+    build = TrialBuild(export)
+    with run.step("stage"):
+        build.stage()
+    with run.step("facts"):
+        build.build_facts()
+    with suppress(FailedDataTests), run.step("tests"):
+        run.results, row_counts = build.check()
+        require_passed(run.results)
+    with warehouse.transaction() as tx:
         record_run(tx, run, row_counts)
     return tx.read(RUN_HISTORY).where(F.col("run_at") == run.run_at).drop("step_seconds")

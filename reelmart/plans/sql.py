@@ -1,7 +1,8 @@
 """What the loads, builds and daily runs return, in plain DuckDB SQL."""
 
-from reelmart.models.sql import BOTH_DAYS_MODELS, MODELS, TODAY, TODAYS_MODELS, YESTERDAY, number, whole
+from reelmart.models.sql import BOTH_DAYS_MODELS, MODELS, TODAY, TODAYS_MODELS, YESTERDAY, number, parts, whole
 from reelmart.quality.sql import TEST_RESULTS
+from reelmart.schemas import CREDIT_COLUMNS, TITLE_COLUMNS
 from reelmart.sources.sql import PARSED_FILES
 
 SHOW_DETAILS_STAGE = f"WITH {TODAYS_MODELS} SELECT * EXCLUDE run_at, run_at AS loaded_at FROM details"
@@ -131,7 +132,7 @@ _BAD_SCORES = _any_unconvertible(
     | {column: number(column) for column in ("imdb_score", "tmdb_popularity", "tmdb_score")}
 )
 
-_LOADED_MODELS = f"""{_LOADS},
+LOADED_MODELS = f"""{_LOADS},
 loaded AS (SELECT run_at, file_id FROM taken JOIN loads USING (run_at) WHERE load_outcome = 'loaded'),
 titles AS (FROM loaded JOIN title_rows USING (file_id)),
 credits AS (FROM loaded JOIN credit_rows USING (file_id)),
@@ -139,7 +140,7 @@ credits AS (FROM loaded JOIN credit_rows USING (file_id)),
 bad_details AS (SELECT run_at FROM titles WHERE id IS NOT NULL AND title IS NOT NULL AND ({_BAD_DETAILS})),
 bad_scores AS (SELECT run_at FROM titles WHERE id IS NOT NULL AND ({_BAD_SCORES}))"""
 
-_DAILY_STEPS = f"""{_LOADED_MODELS},
+_DAILY_STEPS = f"""{LOADED_MODELS},
 steps AS (
     SELECT run_date, run_at,
         CASE WHEN load_outcome = 'wait_failed' THEN 'wait'
@@ -151,11 +152,13 @@ steps AS (
 ),
 merged_runs AS (SELECT run_at FROM steps WHERE failed_step IS NULL)"""
 
-DAILY_RUN = f"""
-WITH {_DAILY_STEPS},
+MERGED_FACTS = f"""{_DAILY_STEPS},
 {_stored("popularity", "id", "FROM merged_runs")},
 {_stored("actors", "genre, actor_name", "FROM merged_runs")},
-{_stored("shares", "genre", "FROM merged_runs")},
+{_stored("shares", "genre", "FROM merged_runs")}"""
+
+DAILY_RUN = f"""
+WITH {MERGED_FACTS},
 {TEST_RESULTS},
 tested AS (
     SELECT run_at, count(*) FILTER (status = 'fail') AS failed_tests, count(*) FILTER (status = 'warn') AS warned_tests
@@ -183,7 +186,7 @@ _STORED_BEHIND_GATES = ",".join(
 )
 
 GATED_BUILD = f"""
-WITH {_LOADED_MODELS},
+WITH {LOADED_MODELS},
 faults AS (
     SELECT run_date, run_at,
         run_at IN (
@@ -226,3 +229,80 @@ SELECT run_date, table_name,
 FROM attempts JOIN verdicts USING (run_at, table_name) JOIN sizes USING (run_at, table_name)
 WINDOW so_far AS (PARTITION BY table_name ORDER BY run_at)
 """
+
+RAW_SCHEMA_EVOLUTION = f"""
+WITH {LOADED_MODELS},
+sent AS (SELECT run_date, source_name, unnest(names) AS column_name FROM loaded JOIN files USING (file_id)),
+gained AS (
+    SELECT source_name, column_name, min(run_date) AS since FROM sent
+    WHERE trim(column_name, ' ') <> '' AND NOT list_contains(
+        CASE source_name WHEN 'titles' THEN {list(TITLE_COLUMNS)} ELSE {list(CREDIT_COLUMNS)} END, column_name)
+    GROUP BY ALL
+)
+SELECT run_date, source_name, fields[list_position(names, 'id')] AS id,
+    fields[list_position(names, CASE source_name WHEN 'titles' THEN 'title' ELSE 'name' END)] AS label,
+    column_name, fields[list_position(names, column_name)] AS raw_value
+FROM loaded JOIN runs USING (run_at) JOIN accepted USING (file_id) JOIN gained USING (source_name)
+WHERE since <= run_date
+"""
+
+# Per fact: its table, its key and its other columns.
+_FACTS = {
+    "popularity": (
+        "popularity_fact",
+        "id",
+        "title type description release_year genres runtime_minutes age_certification "
+        "imdb_id imdb_score imdb_votes tmdb_popularity tmdb_score",
+    ),
+    "actors": ("actors_dominating_fact", "genre, actor_name", "total_performances"),
+    "shares": ("content_type_share_fact", "genre", "total_movies total_shows total_content movie_pct show_pct"),
+}
+
+
+def _written(fact: str, table: str, key: str, columns: str) -> str:
+    differing = (f"CASE WHEN {name} IS DISTINCT FROM lag({name}) OVER own THEN '{name}' END" for name in columns.split())
+    return f"""
+    SELECT '{table}' AS table_name, *, max(run_at) OVER (PARTITION BY {key}) AS final_updated_at FROM (
+        SELECT run_at, {key},
+            CASE WHEN row_number() OVER own > 1 THEN concat_ws(',', {", ".join(differing)}) END AS changed_columns
+        FROM {fact} SEMI JOIN merged_runs USING (run_at) WINDOW own AS (PARTITION BY {key} ORDER BY run_at)
+    ) WHERE changed_columns IS DISTINCT FROM ''"""
+
+
+DAILY_CHANGED_MERGE = f"""
+WITH {_DAILY_STEPS},
+written AS ({" UNION ALL BY NAME ".join(_written(fact, *described) for fact, described in _FACTS.items())})
+SELECT run_date, table_name, id, genre, actor_name,
+    CASE WHEN changed_columns IS NULL THEN 'inserted' ELSE 'updated' END AS change_kind,
+    changed_columns, final_updated_at
+FROM written JOIN runs USING (run_at)
+"""
+
+_OFFERED_KEYS = " UNION ALL ".join(
+    f"SELECT run_at, '{table}' AS table_name, [{key}] AS key FROM {fact}" for fact, (table, key, _) in _FACTS.items()
+)
+
+DECLARED_FACT_MERGE = f"""
+WITH {_DAILY_STEPS},
+countries AS (SELECT run_at, id, unnest({parts("production_countries")}) AS country FROM details),
+offered AS ({_OFFERED_KEYS}
+    UNION ALL SELECT run_at, 'title_country_fact', [id, country] FROM countries WHERE country <> ''),
+attempts AS (
+    SELECT run_date, run_at, unnest({[table for table, _, _ in _FACTS.values()] + ["title_country_fact"]}) AS table_name
+    FROM steps WHERE coalesce(failed_step, 'facts') = 'facts'
+),
+keys AS (SELECT run_at, table_name, key, count(*) AS n FROM offered GROUP BY ALL),
+guarded AS (
+    SELECT run_date, run_at, table_name, coalesce(sum(n), 0)::BIGINT AS source_rows,
+        count(*) FILTER (n > 1) AS repeated_keys
+    FROM attempts LEFT JOIN keys USING (run_at, table_name) GROUP BY ALL
+),
+entered AS (
+    SELECT table_name, min(run_at) AS since FROM keys JOIN guarded USING (run_at, table_name)
+    WHERE repeated_keys = 0 GROUP BY table_name, key
+)
+SELECT run_date, table_name, source_rows, repeated_keys, if(repeated_keys > 0, 'refused', 'merged') AS status,
+    count(*) FILTER (since = run_at) AS inserted, if(repeated_keys > 0, 0, source_rows - inserted) AS updated,
+    count(*) FILTER (since <= run_at) AS rows_after
+FROM guarded LEFT JOIN entered USING (table_name) GROUP BY run_date, table_name, source_rows, repeated_keys
+"""

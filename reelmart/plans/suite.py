@@ -1,16 +1,22 @@
-"""Jobs that build all six models from an export, without a gate, and run every data test on them."""
+"""Jobs that build all six models from an export, without a gate, and run every data test on them.
+
+The models are built in scratch space, so only results and audits reach the warehouse. The popularity
+fact is never built at all: an id on n raw rows makes n squared of its rows, and such a delivery is
+just the one for which the tests must finish. Every test reads one column, so one side of its join,
+weighted by the other, is enough.
+"""
 
 from collections.abc import Sequence
-from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.frames import COPIES, small_frame, union_all
-from reelmart.models.facts import popularity, popularity_sides, repeated_title_ids, stamped
-from reelmart.models.lineage import FACT_MODELS, POPULARITY, STAGE_MODELS, Model
-from reelmart.plans.layers import stage_export
+from reelmart.models.facts import popularity_sides, spread_popularity, stamped
+from reelmart.models.lineage import ALL_TABLES, FACT_MODELS, POPULARITY
+from reelmart.plans.layers import rebuild, stage_export
 from reelmart.quality.declarations import ACCEPTED_RANGE, CATALOGUE_TESTS, DataTest, declared_for
 from reelmart.quality.testing import (
     FAIL,
@@ -19,16 +25,13 @@ from reelmart.quality.testing import (
     audit_table,
     count_failures,
     record_results,
-    run_tests,
+    replace_audits,
     verdict,
 )
-from reelmart.session import concurrently, side_by_side
+from reelmart.session import side_by_side
 from reelmart.sources.tables import DEFAULT_TIMES, Export, RunTimes, both_exports, current_export
 from reelmart.storage.warehouse import Snapshot, Transaction, Warehouse
 
-# The popularity fact is built for testing only while repeated ids make no more rows of it than this.
-MAX_REPEATED_ROWS = 1_000_000
-
 _OVERVIEW_SCHEMA = (
     "table_name string, column_name string, test_name string, "
     "title_id string, text_value string, number_value double, n_records bigint"
@@ -51,85 +54,77 @@ class Checked(NamedTuple):
         return verdict(self.results) != FAIL
 
 
-def _stored_tables(tx: Transaction, export: Export, models: Sequence[Model]) -> dict[str, DataFrame]:
-    return export.raw_tables | {model.name: tx.read(model.name) for model in models}
-
+class TrialBuild:
+    """The models of one export in a scratch transaction that is never published.
 
-def build_testable_facts(tx: Transaction, export: Export) -> list[Model]:
-    """Build the facts from scratch, but not a popularity fact that repeated ids blow up; returns those built.
-
-    An id on n raw rows makes n squared rows of that fact, and such a delivery is just the one for which
-    the tests must finish.
+    Descriptions make up most of a title and no test reads them, so only ``whole_rows`` has them staged.
     """
 
-    def build(fact: Model) -> bool:
-        if fact is POPULARITY:
-            repeated = repeated_title_ids(*map(tx.read, fact.inputs))
-            if (repeated.agg(F.sum(F.col("source_rows").cast("double"))).first()[0] or 0) > MAX_REPEATED_ROWS:
-                return False
-        tx.replace(fact.name, fact.build(tx.read, export.run_at))
-        return True
-
-    return [fact for fact, built in concurrently(tx.spark, build, FACT_MODELS).items() if built]
-
-
-def _check_unbuilt_popularity(tx: Transaction) -> Checked:
-    """What testing the popularity fact would find. Every test reads one column, so one side is enough for it."""
-    details, scores = popularity_sides(*map(tx.read, POPULARITY.inputs))
-    tests = declared_for(POPULARITY.name)
-    results = count_failures({POPULARITY.name: details}, [test for test in tests if test.column in details.columns])
-    others = [test for test in tests if test.column not in details.columns]
-    results += count_failures({POPULARITY.name: scores}, others)
-    return Checked(results, {POPULARITY.name: details.agg(F.sum(COPIES)).first()[0]})
-
-
-def check_tables(tx: Transaction, export: Export, facts: Sequence[Model]) -> Checked:
-    """Test an export's raw tables, the stored stage tables and the facts from :func:`build_testable_facts`."""
-    models = [*STAGE_MODELS, *facts]
-    results, *raw_counts = side_by_side(
-        tx.spark,
-        lambda: count_failures(_stored_tables(tx, export, models)),
-        *[rows.count for rows in export.raw_tables.values()],
-    )
-    row_counts = dict(zip(export.raw_tables, raw_counts)) | {model.name: tx.row_count(model.name) for model in models}
-    if POPULARITY in facts:
-        return Checked(results, row_counts)
-    unbuilt = _check_unbuilt_popularity(tx)
-    return Checked(results + unbuilt.results, row_counts | unbuilt.row_counts)
-
-
-def build_and_test(warehouse: Warehouse, export: Export) -> Checked:
-    """Build an export's models, run all tests and store their results."""
+    def __init__(self, export: Export, whole_rows: bool = False):
+        self.export, self.spark = export, export.titles.sparkSession
+        self._scratch = Transaction(Warehouse(self.spark).snapshot())
+        self._descriptions = whole_rows or any(test.column == "description" for test in CATALOGUE_TESTS)
+
+    def stage(self) -> None:
+        """Write the stage tables; a number that cannot be converted raises."""
+        bare = self.export._replace(titles=self.export.titles.withColumn("description", F.lit("")))
+        stage_export(self._scratch, self.export if self._descriptions else bare)
+
+    def build_facts(self) -> None:
+        """Write all facts but the popularity fact."""
+        rebuild(self._scratch, [fact for fact in FACT_MODELS if fact is not POPULARITY], self.export.run_at)
+
+    def _tables(self) -> dict[str, DataFrame]:
+        return self.export.raw_tables | {name: self._scratch.read(name) for name in self._scratch.tables}
+
+    def check(self) -> Checked:
+        """Run all tests, and count the rows of all tables."""
+        tables = self._tables()
+        details, scores = popularity_sides(*map(tables.get, POPULARITY.inputs))
+        on_scores = [test for test in declared_for(POPULARITY.name) if test.column not in details.columns]
+        others = [test for test in CATALOGUE_TESTS if test not in on_scores]
+        results, score_results, *counts = side_by_side(
+            self.spark,
+            lambda: count_failures(tables | {POPULARITY.name: details}, others),
+            lambda: count_failures({POPULARITY.name: scores}, on_scores),
+            lambda: details.agg(F.sum(COPIES)).first()[0] or 0,
+            *[rows.count for rows in self.export.raw_tables.values()],
+        )
+        counted = dict(zip([POPULARITY.name, *self.export.raw_tables], counts))
+        sizes = {name: counted.get(name, self._scratch.row_count(name)) for name in ALL_TABLES}
+        return Checked(results + score_results, sizes)
+
+    def _popularity_for(self, test: DataTest) -> DataFrame:
+        """As much of the popularity fact as holds all that fails one test."""
+        details, scores = map(self._scratch.read, POPULARITY.inputs)
+        if test.counts_values:
+            return next(side for side in popularity_sides(details, scores) if test.column in side.columns)
+        details = details.where(test.suspect()) if test.column in details.columns else details
+        return stamped(spread_popularity(details, scores), self.export.run_at)
+
+    def audit(self, tx: Transaction, results: Sequence[Result]) -> None:
+        """Replace the audit table of every test."""
+        tables = self._tables()
+        calls = [partial(replace_audits, tx, tables, [result for result in results if result.test.table in tables])]
+        for result in results:
+            if result.test.table == POPULARITY.name:
+                calls.append(partial(replace_audits, tx, {POPULARITY.name: self._popularity_for(result.test)}, [result]))
+        side_by_side(self.spark, *calls)
+
+
+def build_and_test(warehouse: Warehouse, export: Export, audit: bool = False) -> Checked:
+    """Test an export's models and store the results; with ``audit``, also what failed."""
+    build = TrialBuild(export, whole_rows=audit)
+    build.stage()
+    build.build_facts()
+    checked = build.check()
     with warehouse.transaction() as tx:
-        stage_export(tx, export)
-        checked = check_tables(tx, export, build_testable_facts(tx, export))
         record_results(tx, checked.results, export.run_at)
+        if audit:
+            build.audit(tx, checked.results)
     return checked
 
 
-def _audit_unbuilt_popularity(tx: Transaction, run_at: datetime) -> list[Result]:
-    """Audit the popularity fact test by test, so that each one's filter reaches its side ahead of the join."""
-    staged = [tx.read(name) for name in POPULARITY.inputs]
-    details, _ = popularity_sides(*staged)
-    fact = stamped(popularity(*staged), run_at)
-    results = []
-    for test in declared_for(POPULARITY.name):
-        results += run_tests(tx, {POPULARITY.name: details if test.counts_values else fact}, [test])
-    return results
-
-
-def build_and_audit(warehouse: Warehouse, export: Export) -> Snapshot:
-    """:func:`build_and_test`, also replacing every test's audit table."""
-    with warehouse.transaction() as tx:
-        stage_export(tx, export)
-        facts = build_testable_facts(tx, export)
-        results = run_tests(tx, _stored_tables(tx, export, [*STAGE_MODELS, *facts]))
-        if POPULARITY not in facts:
-            results += _audit_unbuilt_popularity(tx, export.run_at)
-        record_results(tx, results, export.run_at)
-    return warehouse.snapshot()
-
-
 def failure_overview(snapshot: Snapshot, tests: Sequence[DataTest] = CATALOGUE_TESTS) -> DataFrame:
     """The audit tables of the given tests in one common shape."""
 
@@ -179,7 +174,9 @@ def failure_audit(
     its offending values. The result lists them all: a row by its ``title_id`` and any ``number_value``
     out of range, a value as ``text_value`` with the ``n_records`` that hold it.
     """
-    return failure_overview(build_and_audit(Warehouse(spark, warehouse_dir), current_export(spark, data_dir, times)))
+    warehouse = Warehouse(spark, warehouse_dir)
+    build_and_test(warehouse, current_export(spark, data_dir, times), audit=True)
+    return failure_overview(warehouse.snapshot())
 
 
 def data_test_changes(

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.frames import union_all
+from reelmart.frames import quoted, union_all
 from reelmart.functions.text import names_where
 from reelmart.quality.declarations import (
     ACCEPTED_RANGE,
@@ -29,19 +29,23 @@ REASONS = {NOT_NULL: "null", UNIQUE: "repeated", ACCEPTED_VALUES: "unlisted", AC
 _LABEL_AND_KIND = {"titles_raw": ("title", "type"), "credits_raw": ("name", "role")}
 
 
+def blocking_tests(columns: Sequence[str], tests: Sequence[DataTest]) -> dict[str, DataTest]:
+    """The error-level tests by the reason that each gives, in the order in which reasons are listed."""
+    ordered = sorted(tests, key=lambda test: (columns.index(test.column), list(REASONS).index(test.kind)))
+    return {f"{test.column}_{REASONS[test.kind]}": test for test in ordered if test.severity == ERROR}
+
+
 def with_reasons(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     """Add ``reasons``: the error-level tests that a row fails, or empty text. All copies of a repeated value fail."""
     columns = rows.columns
-    blocking = [test for test in tests if test.severity == ERROR]
     broken = {}
-    for test in sorted(blocking, key=lambda test: (columns.index(test.column), list(REASONS).index(test.kind))):
-        reason = f"{test.column}_{REASONS[test.kind]}"
+    for reason, test in blocking_tests(columns, tests).items():
         broken[reason] = test.suspect()
         if test.kind == UNIQUE:
             repeated = rows.where(test.suspect()).groupBy(test.column).count().where(F.col("count") > 1)
             rows = rows.join(stash(repeated.select(test.column, F.lit(True).alias(reason))), test.column, "left")
             broken[reason] = F.col(reason)
-    return rows.select(*columns, names_where(broken).alias("reasons"))
+    return rows.select(*map(quoted, columns), names_where(broken).alias("reasons"))
 
 
 def quarantine_table(table: str) -> str:
@@ -50,12 +54,18 @@ def quarantine_table(table: str) -> str:
 
 
 def quarantine(tx: Transaction, raw_tables: Mapping[str, DataFrame]) -> None:
-    """Store each raw table without its bad rows, and those beside it, then prove that the rest passes."""
+    """Store each raw table without its bad rows, and those beside it, then prove that the rest passes.
+
+    Rows set aside from other loads stay, as do those of this load if it has been cleaned already.
+    """
     outputs = {}
     for name, rows in raw_tables.items():
         marked = with_reasons(rows, declared_for(name))
         outputs[name] = marked.where(F.col("reasons") == "").drop("reasons")
-        outputs[quarantine_table(name)] = marked.where(F.col("reasons") != "")
+        outputs[quarantine_table(name)] = bad = marked.where(F.col("reasons") != "")
+        if quarantine_table(name) in tx:
+            earlier = tx.read(quarantine_table(name)).join(bad.select("loaded_at").distinct(), "loaded_at", "left_anti")
+            outputs[quarantine_table(name)] = union_all([bad, earlier])
     concurrently(tx.spark, lambda name: tx.replace(name, outputs[name]), outputs)
     require_passed(run_tests(tx, {name: tx.read(name) for name in raw_tables}))
 

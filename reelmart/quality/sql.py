@@ -1,6 +1,6 @@
 """What the quality jobs return, in plain DuckDB SQL."""
 
-from reelmart.models.sql import VIEWS, entries, is_number, limited, number, whole
+from reelmart.models.sql import TODAYS_MODELS, VIEWS, entries, is_number, limited, number, parts, whole
 from reelmart.schemas import CREDIT_COLUMNS, TITLE_COLUMNS
 from reelmart.sources.sql import PARSED_FILES
 
@@ -114,14 +114,37 @@ SELECT table_name, checked_at, newest_loaded_at,
 FROM checks
 """
 
-QUARANTINE_BAD_ROWS = """
-SELECT * FROM (
-    SELECT 'titles_raw' AS table_name, id, title AS label, type AS kind, concat_ws(',',
+_TITLE_REASONS = """concat_ws(',',
         CASE WHEN id IS NULL THEN 'id_null' END,
         CASE WHEN count(id) OVER (PARTITION BY id) > 1 THEN 'id_repeated' END,
         CASE WHEN type IS NULL THEN 'type_null' END,
         CASE WHEN type NOT IN ('MOVIE', 'SHOW') THEN 'type_unlisted' END,
-        CASE WHEN release_year IS NULL THEN 'release_year_null' END) AS reasons
+        CASE WHEN release_year IS NULL THEN 'release_year_null' END)"""
+
+BAD_ROW_IMPACT = f"""
+WITH {TODAYS_MODELS},
+marked AS (SELECT id, title, type, genres, {_TITLE_REASONS} AS broken FROM titles_raw),
+listed AS (SELECT *, unnest({parts("genres")}) AS genre FROM marked WHERE id IS NOT NULL AND title IS NOT NULL),
+counted (table_name, id, genre, actor_name, title_id, broken) AS (
+    SELECT 'popularity_fact', id, NULL, NULL, id, other.broken
+    FROM marked own JOIN marked other USING (id) WHERE own.title IS NOT NULL
+    UNION ALL SELECT 'actors_dominating_fact', NULL, genre, name, id, broken
+    FROM listed JOIN staged_credits USING (id) WHERE role = 'ACTOR'
+    UNION ALL SELECT 'content_type_share_fact', NULL, genre, NULL, id, broken FROM listed WHERE type IS NOT NULL
+)
+SELECT * EXCLUDE seen, array_to_string([
+    reason FOR reason IN ['id_repeated', 'type_null', 'type_unlisted', 'release_year_null'] IF contains(seen, reason)
+], ',') AS reasons
+FROM (
+    SELECT table_name, id, genre, actor_name, count(*) AS total_count, count(*) FILTER (broken = '') AS clean_count,
+        count(DISTINCT title_id) FILTER (broken <> '') AS faulty_titles, string_agg(DISTINCT broken) AS seen
+    FROM counted GROUP BY ALL
+) WHERE clean_count < total_count
+"""
+
+QUARANTINE_BAD_ROWS = f"""
+SELECT * FROM (
+    SELECT 'titles_raw' AS table_name, id, title AS label, type AS kind, {_TITLE_REASONS} AS reasons
     FROM titles_raw
     UNION ALL
     SELECT 'credits_raw', id, name, role, concat_ws(',',

@@ -163,17 +163,22 @@ def _replace_audits(tx: Transaction, rows: DataFrame, tests: Sequence[DataTest],
         tx.assemble(audit_table(test), schema, [parts[test]] if test in parts else [])
 
 
+def replace_audits(tx: Transaction, tables: Mapping[str, DataFrame], results: Sequence[Result]) -> None:
+    """Replace the audit table of each result's test. Only a table with failures is scanned for it."""
+    tested = _by_table(result.test for result in results)
+    failed = _by_table(result.test for result in results if result.failures)
+    concurrently(tx.spark, lambda name: _replace_audits(tx, tables[name], tested[name], failed.get(name, [])), tested)
+
+
 def run_tests(
     tx: Transaction, tables: Mapping[str, DataFrame], tests: Sequence[DataTest] = CATALOGUE_TESTS
 ) -> list[Result]:
     """Run every test declared for the given tables and replace each one's audit table.
 
-    A failing test does not stop the others. Only a table with failures is scanned a second time.
+    A failing test does not stop the others.
     """
     results = count_failures(tables, tests)
-    tested = _by_table(result.test for result in results)
-    failed = _by_table(result.test for result in results if result.failures)
-    concurrently(tx.spark, lambda name: _replace_audits(tx, tables[name], tested[name], failed.get(name, [])), tested)
+    replace_audits(tx, tables, results)
     return results
 
 

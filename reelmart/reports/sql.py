@@ -1,6 +1,7 @@
 """What the exact reports return, in plain DuckDB SQL."""
 
-from reelmart.models.sql import PERCENTAGES, TODAYS_MODELS, VIEWS, entries, number, parts, whole
+from reelmart.models.sql import PERCENTAGES, TODAYS_MODELS, VIEWS, entries, limited, number, parts, whole
+from reelmart.plans.sql import MERGED_FACTS
 
 ACTOR_RANK_IN_GENRE = f"""
 WITH {TODAYS_MODELS}
@@ -147,3 +148,26 @@ SELECT genre, person_id, actor_name, count(*) AS total_performances
 FROM (SELECT id, unnest({parts("genres")}) AS genre FROM named) JOIN resolved USING (id)
 GROUP BY ALL
 """
+
+_LAST_RUN = "run_at = (SELECT max(run_at) FROM runs)"
+
+WAREHOUSE_GENRE_REPORT = f"""
+WITH {MERGED_FACTS},
+casts AS (
+    SELECT genre, count(*) AS actors, sum(total_performances)::BIGINT AS performances,
+        array_to_string(list(actor_name ORDER BY total_performances DESC, actor_name)[:10], '|') AS top_actors
+    FROM stored_actors WHERE {_LAST_RUN} GROUP BY genre
+),
+rated AS (
+    SELECT genre, count(score) AS rated_titles, avg(score) AS mean_imdb_score,
+        first(id ORDER BY tmdb_popularity DESC, id) FILTER (tmdb_popularity IS NOT NULL) AS most_popular_id
+    FROM (
+        SELECT *, {limited("imdb_score", 0, 10)} AS score, unnest(list_distinct({parts("genres")})) AS genre
+        FROM stored_popularity WHERE {_LAST_RUN}
+    ) GROUP BY genre
+)
+SELECT genre, total_content, movie_pct, show_pct, coalesce(actors, 0) AS actors,
+    coalesce(performances, 0) AS performances, top_actors, coalesce(rated_titles, 0) AS rated_titles,
+    mean_imdb_score, most_popular_id
+FROM (FROM stored_shares WHERE {_LAST_RUN}) FULL JOIN casts USING (genre) LEFT JOIN rated USING (genre)
+"""

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.times import from_micros
 from reelmart.schemas import SOURCE_COLUMNS
+from reelmart.session import side_by_side
+from reelmart.sources.csv_syntax import text_checksum
 from reelmart.sources.landing import Delivery, Landing
 from reelmart.sources.tables import read_table
 from reelmart.storage.scratch import work_folder
@@ -28,7 +30,7 @@ def restore_files(spark: SparkSession, data_dir: str, *sources: str, landing_dir
     """Write the archived files of the given sources (by default both) without announcing them.
 
     Records are range-partitioned, so a long file is written by many tasks as consecutive pieces.
-    Only the list of files, a few rows a day, is collected.
+    Only the list of files with their checksums, a few rows a day, is collected.
     """
     sources = sources or tuple(SOURCE_COLUMNS)
     landing = Landing(spark, work_folder(spark, landing_dir))
@@ -36,14 +38,21 @@ def restore_files(spark: SparkSession, data_dir: str, *sources: str, landing_dir
     listing = read_table(spark, data_dir, "csv_files")
     files = listing.where(F.col("source_name").isin(*sources))
 
-    records = read_table(spark, data_dir, "csv_records").join(files.select(place), "file_id")
+    records = read_table(spark, data_dir, "csv_records")
     # Null sorts first, which puts each header before its file's records.
     headers = files.select(*place, F.lit(None).alias("record_id"), F.col("header_line").alias("record_text"))
-    lines = records.unionByName(headers).orderBy(*place, "record_id").select(*place, "record_text")
-    lines.write.partitionBy(place).text(str(landing.root), lineSep="\n")
+    lines = records.join(files.select(place), "file_id").unionByName(headers).orderBy(*place, "record_id")
+    writer = lines.select(*place, "record_text").write.partitionBy(place)
 
-    listed = listing.select(*place, F.unix_micros("arrived_at")).collect()
-    deliveries = [Delivery(*row[:3], from_micros(row[3])) for row in listed if row["source_name"] in sources]
+    checksum = F.sum(text_checksum(F.col("record_text")).cast("decimal(20)")).alias("checksum")
+    summed = listing.join(records.groupBy("file_id").agg(checksum), "file_id", "left")
+    described = summed.select(*place, F.unix_micros("arrived_at").alias("micros"), "checksum")
+    _, listed = side_by_side(spark, lambda: writer.text(str(landing.root), lineSep="\n"), described.collect)
+    deliveries = [
+        Delivery(*row[:3], from_micros(row.micros), int(row.checksum or 0))
+        for row in listed
+        if row.source_name in sources
+    ]
     deliveries.sort(key=lambda delivery: (delivery.arrived_at, delivery.file_id))
     return Restored(landing, deliveries, sorted({row["run_date"] for row in listed}))
 

@@ -1,86 +1,105 @@
-"""Joining the lines of a large CSV file into records, with many tasks.
+"""Joining the lines of CSV files into records, with many tasks and at most one shuffle.
 
 Spark's ``multiLine`` option gives a whole file to one task, because a reader that starts in the
-middle cannot know whether it is inside quotes. Here a file is read as splittable text. Each line
-keeps, flips or fixes the state "inside quotes", and so does each block of lines; a running summary
-with one row per block then tells every block which state it starts in.
+middle cannot know whether it is inside quotes. Here files are read as splittable text. Each line
+keeps, flips or fixes the state "inside quotes", and so does each block of lines. A survey with one
+row per block thus tells which lines finish a record of the block before, and which quotes never close.
 """
 
-from collections.abc import Sequence
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmart.frames import small_frame
 from reelmart.sources.csv_syntax import ends_inside_quotes
-from reelmart.storage.scratch import checkpoint
 
-# A quote that stays open this long is cut off and so reported as unclosed, instead of pulling the
-# rest of its file into one task.
-MAX_RECORD_BYTES = 512 * 2**20
+_BLOCK = ["file_id", "piece", "offset"]
+_CARRY_SCHEMA = "file_id bigint, piece string, offset bigint, carried_until bigint, carried_to bigint"
+_LAST_LINE = 2**63 - 1
 
 
-def _with_quote_effect(lines: DataFrame) -> DataFrame:
-    """A line ``fixes`` the state if it ends the same from both starts; otherwise it keeps or ``flips`` it."""
-    line = F.col("text")
-    tried = lines.withColumns(
-        {"from_outside": ends_inside_quotes(line), "from_inside": ends_inside_quotes(F.concat(F.lit('"'), line))}
-    )
-    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    return tried.select(
-        *lines.columns,
-        F.when(from_outside == from_inside, from_outside.cast("int")).alias("fixes"),
-        (from_outside & ~from_inside).cast("int").alias("flips"),
-        (~from_inside).alias("closes"),
-    )
+class Survey(NamedTuple):
+    """What lies across the borders of blocks: the lines to be carried back, and the files left ``unclosed``."""
+
+    carries: tuple[tuple, ...] = ()
+    unclosed: frozenset[int] = frozenset()
+    # Where every line is a record, the numbers of those that begin a piece.
+    first_lines: list[int] | None = None
 
 
-def _with_start_state(rows: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add ``starts_inside``: the last state that an earlier row fixed, turned over by every flip since."""
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("earlier_flips", F.coalesce(F.sum("flips").over(earlier), F.lit(0)))
-    fixed = F.last(F.col("fixes") - F.col("earlier_flips"), ignorenulls=True).over(earlier)
-    return rows.withColumn("starts_inside", F.pmod(F.coalesce(fixed, F.lit(0)) + F.col("earlier_flips"), 2) == 1)
+def smallest_block(spark: SparkSession) -> int:
+    """The size in bytes up to which Spark never splits a file."""
+    settings = spark._jsparkSession.sessionState().conf()
+    return min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
 
 
-def _summarise_blocks(lines: DataFrame, file: Sequence[str]) -> DataFrame:
-    """One row per block: up to which line it finishes an earlier record, and the ``chunk`` of its other lines."""
-    line_no = F.col("line_no")
-    blocks = lines.groupBy(*file, "offset").agg(
-        F.max(F.when(F.isnotnull("fixes"), F.struct("line_no", "fixes"))).alias("last_fix"),
-        F.collect_list(F.when(F.col("flips") == 1, line_no)).alias("flipping_lines"),
-        F.min(F.when(F.col("closes"), line_no)).alias("first_close"),
+def _with_quote_effect(lines: DataFrame) -> DataFrame:
+    """A line ``fixes`` the state if it ends the same from both starts; otherwise it keeps or ``flips`` it."""
+    line = F.col("text")
+    tried = lines.withColumns(
+        {"opens": ends_inside_quotes(line), "closes": ~ends_inside_quotes(F.concat(F.lit('"'), line))}
     )
-    later_flips = F.filter("flipping_lines", lambda flip: flip > F.coalesce("last_fix.line_no", F.lit(-1)))
-    blocks = blocks.withColumns({"fixes": F.col("last_fix.fixes"), "flips": F.size(later_flips)})
-
-    in_file = Window.partitionBy(*file).orderBy("offset")
-    has_record_start = ~F.col("starts_inside") | F.isnotnull("first_close")
-    record_offset = F.last(F.when(has_record_start, F.col("offset")), ignorenulls=True).over(in_file)
-    begins_chunk = has_record_start | (F.col("offset") - record_offset > MAX_RECORD_BYTES)
-    blocks = _with_start_state(blocks, in_file).withColumn("begins_chunk", begins_chunk)
-    return blocks.select(
-        *file,
-        "offset",
-        F.count_if("begins_chunk").over(in_file).alias("chunk"),
-        F.when(F.col("starts_inside"), F.col("first_close")).alias("carried_until"),
+    return tried.selectExpr("*", "if(opens != closes, int(opens), NULL) AS fixes", "int(opens AND closes) AS flips")
+
+
+def survey_blocks(lines: DataFrame) -> Survey:
+    """Follow the quotes from block to block. As many rows are collected as the scan has splits."""
+    # Blocks depend on the cluster's size unless this is set, and the next scan must see the same ones.
+    spark, setting = lines.sparkSession, "spark.sql.files.minPartitionNum"
+    spark.conf.set(setting, spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism)
+    blocks = _with_quote_effect(lines).groupBy(_BLOCK).agg(
+        F.expr("min(line_no) AS first_line"),
+        F.expr("bool_or(opens) AS opens"),
+        F.expr("min(if(closes, line_no, NULL)) AS first_close"),
+        F.expr("max(if(isnotnull(fixes), struct(line_no, fixes), NULL)) AS last_fix"),
+        F.expr("collect_list(if(flips = 1, line_no, NULL)) AS flips"),
     )
-
-
-def join_lines(lines: DataFrame, file: Sequence[str]) -> DataFrame:
-    """Each ``record`` of the files, and whether it ``is_first`` in its file.
-
-    ``lines`` comes straight from a text scan, with each line's ``text``, the ``offset`` of its block
-    and the columns that identify its ``file``. A task holds one block and the rest of its last record.
+    later_flips = F.expr("size(filter(flips, flip -> flip > coalesce(last_fix.line_no, -1)))")
+    blocks = sorted(blocks.withColumn("flips", later_flips).collect())
+    if not any(block.opens for block in blocks):
+        return Survey(first_lines=[block.first_line for block in blocks if not block.offset])
+
+    carries, unclosed = [], set()
+    for (file_id, _), piece in groupby(blocks, lambda block: block[:2]):
+        inside = record_block = 0
+        for block in piece:
+            closes = block.first_close is not None
+            if inside:
+                carries.append((*block[:3], block.first_close if closes else _LAST_LINE, record_block))
+            if closes or not inside:
+                record_block = block.offset
+            inside = ((block.last_fix.fixes if block.last_fix else inside) + block.flips) % 2
+        if inside:
+            unclosed.add(file_id)
+    return Survey(tuple(carries), frozenset(unclosed))
+
+
+def join_lines(lines: DataFrame, survey: Survey) -> DataFrame:
+    """Each ``record`` with its ``file_id`` and ``piece``, and whether it ``is_first`` there.
+
+    ``lines`` comes straight from a text scan, with each line's ``text``, its rising ``line_no`` and
+    the ``offset`` of its block. A task holds one block and the rest of its last record. Files that the
+    survey found unclosed give no records, so a runaway quote never gathers the rest of one.
     """
-    # Both passes below must see the same blocks, even if the cluster's size changes in between.
-    lines = checkpoint(_with_quote_effect(lines.withColumn("line_no", F.monotonically_increasing_id())))
-    finishes_earlier_record = F.coalesce(F.col("line_no") <= F.col("carried_until"), F.lit(False))
-    chunk = F.col("chunk") - finishes_earlier_record.cast("int")
-    chunked = lines.join(_summarise_blocks(lines, file), [*file, "offset"]).withColumn("chunk", chunk)
-
-    in_chunk = Window.partitionBy(*file, "chunk").orderBy("offset", "line_no")
-    record_no = F.count_if(~F.col("starts_inside")).over(in_chunk)
-    numbered = _with_start_state(chunked, in_chunk).withColumn("record_no", record_no)
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "line_no", "text")))
-    records = numbered.groupBy(*file, "chunk", "record_no").agg(F.array_join(in_order["text"], "\n").alias("record"))
-    return records.select(*file, "record", ((F.col("chunk") == 1) & (F.col("record_no") == 1)).alias("is_first"))
+    if survey.first_lines is not None:
+        is_first = F.col("line_no").isin(survey.first_lines).alias("is_first")
+        return lines.select("file_id", "piece", F.col("text").alias("record"), is_first)
+
+    lines = lines.where(~F.col("file_id").isin(list(survey.unclosed))).withColumn("chunk", F.col("offset"))
+    if survey.carries:
+        carries = F.broadcast(small_frame(lines.sparkSession, survey.carries, _CARRY_SCHEMA))
+        chunk = F.expr("if(line_no <= carried_until, carried_to, offset)")
+        lines = lines.join(carries, _BLOCK, "left").withColumn("chunk", chunk)
+
+    # The state before a line is the last one that a line fixed, turned over by every flip since.
+    in_chunk = Window.partitionBy("file_id", "piece", "chunk").orderBy("offset", "line_no")
+    earlier = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    flipped = _with_quote_effect(lines).withColumn("flipped", F.coalesce(F.sum("flips").over(earlier), F.lit(0)))
+    fixed = F.coalesce(F.last(F.expr("fixes - flipped"), ignorenulls=True).over(earlier), F.lit(0))
+    marked = flipped.withColumn("starts_record", (fixed + F.col("flipped")) % 2 == 0)
+    numbered = marked.withColumn("record_no", F.count_if("starts_record").over(in_chunk))
+    record = F.expr(r"array_join(sort_array(collect_list(struct(offset, line_no, text))).text, '\n') AS record")
+    records = numbered.groupBy("file_id", "piece", "chunk", "record_no").agg(record)
+    return records.selectExpr("file_id", "piece", "record", "chunk = 0 AND record_no = 1 AS is_first")

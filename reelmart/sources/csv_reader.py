@@ -1,11 +1,12 @@
 """Reading landed CSV files into rows of text with a declared set of columns.
 
-Files are cut into records first, and Spark's CSV parser then reads each record. Given a whole file,
-that parser would let unclosed quotes pass, could not tell a short record from an overlong one, and
+Files are read as lines, joined into records and split into fields. Spark's own CSV source would let
+unclosed quotes pass, could not tell a short record from an overlong one, drops some characters, and
 would leave a file with quoted line breaks to a single task.
 """
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -14,12 +15,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.frames import small_frame, union_all
+from reelmart.frames import quoted, small_frame, union_all
 from reelmart.functions.text import has_text
 from reelmart.schemas import text_schema
 from reelmart.session import concurrently
-from reelmart.sources.csv_lines import join_lines
-from reelmart.sources.csv_syntax import ends_inside_quotes, field_count, has_runaway_quote, parse_fields, split_records
+from reelmart.sources.csv_lines import Survey, join_lines, smallest_block, survey_blocks
+from reelmart.sources.csv_syntax import (
+    BYTE_ORDER_MARK,
+    ends_inside_quotes,
+    has_runaway_quote,
+    record_checksum,
+    split_fields,
+    unquote,
+)
 from reelmart.sources.landing import Delivery, Landing
 
 # Field values that stand for a missing value: the default markers of pandas, which suppliers export from.
@@ -49,28 +57,33 @@ NO_CONTENT = "no content"
 UNCLOSED_QUOTE = "unclosed quote"
 TOO_MANY_FIELDS = "more fields than the header"
 
-# An uncompressed piece up to this size is cut into records by the one task that reads it.
-SMALL_PIECE_BYTES = 16 * 2**20
-# Parsing less text than this is not worth a task.
-MIN_TASK_BYTES = 2**19
+# A supplier's column gets this prefix once more if its name is one that raw, audit or quarantine tables use.
+_SENT = "sent_"
+_RESERVED = re.compile(rf"({_SENT})*(file_id|loaded_at|fault|checksum|reasons|id_repeated|n_records|failed_test|_.*)")
+
+
+def stored_name(name: str) -> str:
+    """What a column of a header is called in a raw table."""
+    return _SENT + name if _RESERVED.fullmatch(name) else name
+
+
+def sent_name(column: str) -> str:
+    """The reverse of :func:`stored_name`."""
+    return column.removeprefix(_SENT) if _RESERVED.fullmatch(column) else column
 
 
 def column_names(header: str) -> list[str]:
-    """The names in a header line, in lower case like all column names in this library."""
-    return [name.lower() for name in next(csv.reader([header.removesuffix("\r")]))] or [""]
+    """The stored names of a header line's fields, in lower case like all column names in this library."""
+    return [stored_name(name.lower()) for name in next(csv.reader([header.removesuffix("\r")]))] or [""]
 
 
 class _File(NamedTuple):
     file_id: int
     path: str
-    piece_bytes: dict[str, int]
+    largest_piece: int
     first_piece: str
     header: str
-
-    @property
-    def has_small_pieces(self) -> bool:
-        pieces = self.piece_bytes.items()
-        return all(size <= SMALL_PIECE_BYTES and name.endswith((".csv", ".txt")) for name, size in pieces)
+    has_checksum: bool
 
 
 def _inspect(landing: Landing, delivery: Delivery) -> _File | None:
@@ -79,11 +92,9 @@ def _inspect(landing: Landing, delivery: Delivery) -> _File | None:
     sizes = content.file_sizes() if content.exists() else {}
     if not any(sizes.values()):
         return None
-    first_piece = min(sizes, key=lambda name: (len(name), name))
-    first_path = content if content.name == first_piece else content / first_piece
-    # Spark's line reader drops a leading byte-order mark.
-    first_line = landing.spark.read.text(str(first_path), lineSep="\n").first()
-    return _File(delivery.file_id, str(content), sizes, first_piece, first_line["value"] if first_line else "")
+    first = min(sizes, key=lambda name: (len(name), name))
+    header = (content if content.name == first else content / first).first_line().removeprefix(BYTE_ORDER_MARK)
+    return _File(delivery.file_id, str(content), max(sizes.values()), first, header, delivery.checksum is not None)
 
 
 def _by_header(files: Sequence[_File], expression_for: Callable[[str], Column]) -> Column:
@@ -97,9 +108,9 @@ def _by_header(files: Sequence[_File], expression_for: Callable[[str], Column])
     return chosen
 
 
-def _scan(landing: Landing, files: Sequence[_File], whole_pieces: bool) -> DataFrame:
-    """The ``text`` of each line or of each whole piece, with the file, piece and block that it comes from."""
-    reader = landing.spark.read.options(wholetext=whole_pieces, lineSep="\n")
+def _lines(landing: Landing, files: Sequence[_File]) -> DataFrame:
+    """The ``text`` and rising ``line_no`` of each line, with the file, piece and block that it comes from."""
+    reader = landing.spark.read.option("lineSep", "\n")
     if len(files) == 1:
         texts = reader.load(files[0].path, "text").withColumn("file_id", F.lit(files[0].file_id).cast("bigint"))
     else:
@@ -109,86 +120,72 @@ def _scan(landing: Landing, files: Sequence[_File], whole_pieces: bool) -> DataF
         "file_id",
         "file_id || '/' || _metadata.file_name AS piece",
         "_metadata.file_block_start AS offset",
+        "monotonically_increasing_id() AS line_no",
         "value AS text",
     )
 
 
-def _without_headers(records: DataFrame, files: Sequence[_File], starts_piece: Column) -> DataFrame:
-    # A header with a line break has swallowed records; it stays, so that the fault is found.
-    in_first_piece = F.col("piece").isin([f"{file.file_id}/{file.first_piece}" for file in files])
-    is_header = starts_piece & in_first_piece & ~F.col("record").contains("\n")
-    return records.where(~is_header).select("file_id", "record")
-
-
-def _records_of_small_pieces(landing: Landing, files: Sequence[_File]) -> DataFrame:
-    """One task cuts each piece into records. They are shared out for parsing only if cores would sit idle."""
-    pieces = _scan(landing, files, whole_pieces=True)
-    records = pieces.select("file_id", "piece", F.posexplode(split_records(F.col("text"))).alias("index", "record"))
-    records = _without_headers(records, files, F.col("index") == 0)
-    sizes = [size for file in files for size in file.piece_bytes.values()]
-    useful_tasks = min(landing.spark.sparkContext.defaultParallelism, sum(sizes) // MIN_TASK_BYTES)
-    return records.repartition(useful_tasks) if useful_tasks > len(sizes) else records
-
-
-def _records_of_large_pieces(landing: Landing, files: Sequence[_File]) -> DataFrame:
-    """Many tasks read each piece. Its lines are shuffled only if some record spans several."""
-    lines, text = _scan(landing, files, whole_pieces=False), F.col("text")
-    like_header = text == _by_header(files, F.lit)
-    open_lines, header_lines = lines.agg(F.count_if(ends_inside_quotes(text)), F.count_if(like_header)).first()
-    if not open_lines and header_lines == len(files):
-        return lines.where(~like_header).select("file_id", text.alias("record"))
-    return _without_headers(join_lines(lines, ["file_id", "piece"]), files, F.col("is_first"))
-
-
-def _read_records(landing: Landing, files: Sequence[_File]) -> DataFrame:
-    """Each ``file_id`` with every unparsed ``record`` after its header."""
-    if all(file.has_small_pieces for file in files):
-        return _records_of_small_pieces(landing, files)
-    return _records_of_large_pieces(landing, files)
-
-
 def _without_line_end(header: str) -> Column:
     return F.regexp_replace("record", r"\r\z", "") if header.endswith("\r") else F.col("record")
 
 
-def _declared_fields(columns: Sequence[str], header: str) -> Column:
-    """The declared columns as a struct, each from the first field that the header gives its name."""
+def _positions(columns: Sequence[str], header: str) -> Column:
+    """For each column, the first field that the header gives its name, or -1."""
     names = column_names(header)
-    fields = [f"fields._{names.index(column)}" if column in names else "string(null)" for column in columns]
-    named = ", ".join(f"{field} AS {column}" for field, column in zip(fields, columns))
-    return F.expr(f"struct({named})")
+    return F.expr(f"array({', '.join(str(names.index(column)) if column in names else '-1' for column in columns)})")
 
 
-def _parse(landing: Landing, files: Sequence[_File], columns: Sequence[str], null_tokens: Sequence[str]) -> DataFrame:
+def _parse(records: DataFrame, files: Sequence[_File], columns: Sequence[str], null_tokens: Sequence[str]) -> DataFrame:
     record = F.col("record")
+    # A header with a line break has swallowed records; it stays, so that the fault is found.
+    in_first_piece = F.col("piece").isin([f"{file.file_id}/{file.first_piece}" for file in files])
+    is_header = F.col("is_first") & in_first_piece & ~record.contains("\n")
+    checked = F.col("file_id").isin([file.file_id for file in files if file.has_checksum])
+    unclosed = F.when(checked, ends_inside_quotes(record)).otherwise(has_runaway_quote(record))
     width = _by_header(files, lambda header: F.lit(len(column_names(header))))
-    fault = F.when(has_runaway_quote(record), UNCLOSED_QUOTE).when(field_count(record) > width, TOO_MANY_FIELDS)
-    fields = parse_fields(record, max(len(column_names(file.header)) for file in files))
+    fault = F.when(unclosed, UNCLOSED_QUOTE).when(F.size("fields") > width, TOO_MANY_FIELDS)
+    positions = _by_header(files, partial(_positions, columns))
     parsed = (
-        _read_records(landing, files)
+        records.where(~is_header)
         .select("file_id", _by_header(files, _without_line_end).alias("record"))
         .where(has_text(record))
-        .select("file_id", fields.alias("fields"), fault.alias("fault"))
-        .select("file_id", _by_header(files, partial(_declared_fields, columns)).alias("raw"), "fault")
+        .withColumn("fields", F.transform(split_fields(record), unquote))
+        .withColumns({"positions": positions, "fault": fault, "checksum": record_checksum(record)})
     )
     tokens = ", ".join(map(repr, null_tokens))
-    values = [f"if(raw.{column} IN ({tokens}), NULL, raw.{column}) AS {column}" for column in columns]
-    return parsed.selectExpr("file_id", *values, "fault")
+    fields = {quoted(column): f"get(fields, positions[{number}])" for number, column in enumerate(columns)}
+    values = [f"if({field} IN ({tokens}), NULL, {field}) AS {column}" for column, field in fields.items()]
+    return parsed.selectExpr("file_id", *values, "fault", "checksum")
 
 
 def read_deliveries(
-    landing: Landing, deliveries: Sequence[Delivery], columns: Sequence[str], null_tokens: Sequence[str] = NULL_TOKENS
+    landing: Landing,
+    deliveries: Sequence[Delivery],
+    columns: Sequence[str],
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    all_columns: bool = False,
 ) -> DataFrame:
-    """One row per non-blank record of the files: ``file_id``, the declared ``columns`` and ``fault``.
+    """One row per non-blank record of the files: ``file_id``, the declared ``columns``, ``fault`` and ``checksum``.
 
     Each file's own header decides which field feeds which column, so files may differ in column
-    order, lack columns or bring unknown ones. ``fault`` is null for a sound record. A file
-    without even a header gives one row, whose fault says so.
+    order, lack columns or bring unknown ones, which ``all_columns`` keeps. ``fault`` is null for a
+    sound record. A file that is found broken before it is parsed gives one row, whose fault says why.
     """
     inspected = concurrently(landing.spark, partial(_inspect, landing), deliveries)
     files = [file for file in inspected.values() if file]
-    frames = [_parse(landing, files, columns, null_tokens)] if files else []
-    empty = [(delivery.file_id, *[None] * len(columns), NO_CONTENT) for delivery, file in inspected.items() if not file]
-    if empty:
-        frames.append(small_frame(landing.spark, empty, f"file_id bigint, {text_schema(columns)}, fault string"))
+    if all_columns:
+        sent = (name for file in files for name in column_names(file.header) if name.strip(" "))
+        columns = list(dict.fromkeys([*columns, *sent]))
+    frames, broken = [], [(delivery.file_id, NO_CONTENT) for delivery, file in inspected.items() if not file]
+    if files:
+        lines = _lines(landing, files)
+        # A piece that is a single block has no borders to survey.
+        has_borders = max(file.largest_piece for file in files) > smallest_block(landing.spark)
+        survey = survey_blocks(lines) if has_borders else Survey()
+        broken += [(file_id, UNCLOSED_QUOTE) for file_id in survey.unclosed]
+        frames.append(_parse(join_lines(lines, survey), files, columns, null_tokens))
+    if broken:
+        rows = [(file_id, *[None] * len(columns), fault, 0) for file_id, fault in broken]
+        schema = f"file_id bigint, {text_schema(map(quoted, columns))}, fault string, checksum bigint"
+        frames.append(small_frame(landing.spark, rows, schema))
     return union_all(frames)

@@ -1,4 +1,4 @@
-"""Column functions on CSV text, above all for the faults that Spark's CSV parser lets through.
+"""Column functions on CSV text, for the faults that Spark's CSV parser lets through and the characters it loses.
 
 A quote opens a quoted field only as the field's first character; elsewhere it is ordinary text.
 All patterns are possessive, so they take linear time and no stack on records of any length.
@@ -7,8 +7,6 @@ All patterns are possessive, so they take linear time and no stack on records of
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelmart.schemas import text_schema
-
 BYTE_ORDER_MARK = "\ufeff"
 
 _OPENING_QUOTE = r'(?<![^,])"'
@@ -20,46 +18,52 @@ _SOUND_FIELD = rf'(?:"{_QUOTED_LINE}"[^,]*+|"{_QUOTED_TEXT}"|{_PLAIN_FIELD})'
 _FIELD_IN_FILE = rf'(?:"{_QUOTED_TEXT}"?)?[^,\n]*+'
 
 
-def split_records(text: Column) -> Column:
-    """The records in CSV text, cut at the line feeds that lie outside quotes."""
-    return F.regexp_extract_all(text, F.lit(rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\n|\z)"))
-
-
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text that starts at the beginning of a field leaves a quoted field open."""
     return text.contains('"') & ~text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
 def has_runaway_quote(record: Column) -> Column:
-    """Whether a record read from a file stems from a quote that was never closed.
+    """Whether a record read from a file seems to stem from a quote that was never closed.
 
     Such a quote swallows the next lines up to the end of the file, or up to the opening quote of a
     later field. The latter shows as a quoted line break whose closing quote does not end the field.
+    The bytes cannot prove it either way; only a :func:`record_checksum` from the sender can.
     """
     return record.contains('"') & ~record.rlike(rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
 
 
+def record_checksum(record: Column) -> Column:
+    """The CRC-32 of a record without spaces and carriage returns at its end. A file's is the sum of them."""
+    return F.crc32(F.rtrim(record, F.lit(" \r")).cast("binary"))
+
+
+def text_checksum(text: Column) -> Column:
+    """The summed :func:`record_checksum` of the records in a text, which mostly is just one."""
+    records = F.regexp_extract_all(text, F.lit(rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\n|\z)"))
+    summed = F.aggregate(records, F.lit(0).cast("bigint"), lambda total, record: total + record_checksum(record))
+    return F.when(text.contains("\n"), summed).otherwise(record_checksum(text))
+
+
 def field_count(record: Column) -> Column:
     """The number of fields, trailing empty ones included, of a record whose quotes are closed."""
     unquoted = F.when(record.contains('"'), F.regexp_replace(record, f'{_OPENING_QUOTE}{_QUOTED_TEXT}"', ""))
     return F.size(F.split(unquoted.otherwise(record), ","))
 
 
-def parse_fields(record: Column, count: int) -> Column:
-    """The record's first ``count`` fields, as a struct of ``_0``, ``_1`` and so on."""
-    # Left alone, the parser drops NUL characters, and all up to a byte-order mark near the record's start.
-    options = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-    schema = text_schema(["padding", *[f"_{index}" for index in range(count)]])
-    return F.from_csv(F.concat(F.lit("padding,"), record), schema, options)
+def split_fields(record: Column) -> Column:
+    """A record's fields as they are written, quotes included."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'))
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
 
 
-def header_names(header: Column) -> Column:
-    """The lower-case column names in a header line."""
-    line = F.concat(F.lit(","), F.regexp_replace(header, rf"\A{BYTE_ORDER_MARK}|\r\z", ""))
-    fields = F.regexp_extract_all(line, F.lit(rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'))
+def unquote(field: Column) -> Column:
+    """The value of a field. Text after its closing quote is kept as it stands."""
+    quoted, rest = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
-    def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.transform(fields, lambda field: F.lower(unquote(field)))
+def header_names(header: Column) -> Column:
+    """The lower-case column names in a header line."""
+    line = F.regexp_replace(header, rf"\A{BYTE_ORDER_MARK}|\r\z", "")
+    return F.transform(split_fields(line), lambda field: F.lower(unquote(field)))

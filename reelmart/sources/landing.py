@@ -7,7 +7,8 @@ Each file has a folder of its own::
 
 A long file may come in pieces cut between records and numbered in order; only the first has the header.
 The ``.arrived`` marker is written last and holds the time of arrival in ISO format. Without it a
-file is still being uploaded, and nothing reads it.
+file is still being uploaded, and nothing reads it. A second line may give the sum of the records'
+CRC-32 checksums, which proves that the file was cut into the very records that were sent.
 
 A supplier who just overwrites two files every day is served by :class:`DropFolder` instead.
 """
@@ -38,6 +39,7 @@ class Delivery(NamedTuple):
     run_date: date
     file_id: int
     arrived_at: datetime
+    checksum: int | None = None
 
     @property
     def folder(self) -> str:
@@ -48,7 +50,8 @@ class Delivery(NamedTuple):
     def from_marker(cls, path: str, content: str) -> "Delivery":
         """The delivery that a marker announces. A time without a zone is UTC."""
         source, run_date, file_id = _MARKER_PATH.search(path).groups()
-        return cls(source, date.fromisoformat(run_date), int(file_id), parse_instant(content))
+        arrived_at, *checksum = content.strip().splitlines()
+        return cls(source, date.fromisoformat(run_date), int(file_id), parse_instant(arrived_at), *map(int, checksum))
 
 
 def run_time(run_date: date) -> datetime:
@@ -76,7 +79,8 @@ class Landing:
 
     def announce(self, delivery: Delivery) -> None:
         """Mark a file as complete."""
-        (self.root / f"{delivery.folder}{MARKER_SUFFIX}").create_text(delivery.arrived_at.isoformat())
+        checksum = "" if delivery.checksum is None else f"\n{delivery.checksum}"
+        (self.root / f"{delivery.folder}{MARKER_SUFFIX}").create_text(delivery.arrived_at.isoformat() + checksum)
 
     def in_time(self, run_date: date) -> dict[str, Delivery]:
         """Per source, the date's last file to arrive before the wait ended, if there is one."""

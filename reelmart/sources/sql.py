@@ -8,7 +8,8 @@ _NULL_TOKENS = """'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN',
 
 
 def _fields(line: str) -> str:
-    return f"""[CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
+    quoted, rest = (f"""regexp_extract(field, '(?s)^"((?:[^"]|"")*)"(.*)', {group})""" for group in (1, 2))
+    return f"""[CASE WHEN field LIKE '"%' THEN replace({quoted}, '""', '"') || {rest} ELSE field END
         FOR field IN regexp_extract_all(',' || {line}, ',({_FIELD})', 1)]"""
 
 

@@ -71,6 +71,22 @@ class SharedPath:
         finally:
             stream.close()
 
+    def first_line(self) -> str:
+        """The text up to the first line feed, decompressed if the file's name asks for that."""
+
+        def hadoop(name: str):
+            return getattr(self._spark._jvm, f"org.apache.hadoop.{name}")
+
+        codecs = hadoop("io.compress.CompressionCodecFactory")(self._spark._jsc.hadoopConfiguration())
+        codec, line = codecs.getCodec(self._path), hadoop("io.Text")()
+        stream = self._file_system.open(self._path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            hadoop("util.LineReader")(stream, b"\n").readLine(line)
+            return bytes(line.copyBytes()).decode(errors="replace")
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Create the file, refusing to replace one."""
         stream = self._file_system.create(self._path, False)

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from reelmart.errors import MissingTable
 from reelmart.frames import arrow_table, small_frame
-from reelmart.operators.merge import latest_per_key
+from reelmart.operators.merge import latest_per_key, scan_filter
 from reelmart.storage.paths import SharedPath
 from reelmart.storage.scratch import work_folder, write_counted, write_parquet
 
@@ -81,12 +81,17 @@ class Snapshot:
         """The table's current rows, or only those that match a row of ``keys`` in all its key columns.
 
         If the keys are few and come from storage, so that Spark knows it, the table is scanned but not shuffled.
+        Very few also reach the scan, which skips most of a table that was written in their order.
         """
         if name not in self:
             raise MissingTable(f"{name} has not been written to {self.warehouse.root}")
 
+        nearby = None if keys is None else scan_filter(keys)
+
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+            if keys is None:
+                return rows
+            return rows.where(nearby).join(keys, keys.columns, "left_semi").select(rows.columns)
 
         table = self.tables[name]
         rows = wanted(self.scan(name, table.parts))
@@ -179,8 +184,17 @@ class Transaction(Snapshot):
     def record(self, name: str, label: str, rows: Iterable[Sequence], schema: str) -> None:
         """Add a run's few bookkeeping rows to a log table, in place of any recorded under the same label."""
         struct = StructType.fromDDL(schema)
-        others = [part for part in self.tables[name].parts if part.label != label] if name in self else []
-        self.assemble(name, struct, [*others, self.warehouse.write_log_part(name, label, rows, struct)])
+        self._put_labelled(name, struct, self.warehouse.write_log_part(name, label, rows, struct))
+
+    def replace_labelled(self, name: str, label: str, rows: DataFrame) -> Part:
+        """:meth:`record` for any number of rows."""
+        part = self.warehouse.write_part(name, rows)._replace(label=label)
+        self._put_labelled(name, rows.schema, part)
+        return part
+
+    def _put_labelled(self, name: str, schema: StructType, new: Part) -> None:
+        others = [part for part in self.tables[name].parts if part.label != new.label] if name in self else []
+        self.assemble(name, schema, [*others, new])
 
     def _reduced_parts(self, name: str) -> Sequence[Part]:
         parts = self.tables[name].parts
@@ -193,9 +207,9 @@ class Transaction(Snapshot):
     def _reduce_patches(self, name: str) -> None:
         table = self.tables[name]
         if 4 * sum(part.rows for part in table.patches) >= sum(part.rows for part in table.parts):
-            self.replace(name, self.read(name))
+            self.replace(name, self.read(name).sortWithinPartitions(*table.key))
         else:
-            combined = self.warehouse.write_part(name, self._latest_patch_rows(name))
+            combined = self.warehouse.write_part(name, self._latest_patch_rows(name).sortWithinPartitions(*table.key))
             self.tables[name] = table._replace(patches=(combined,))
 
     def _require_same_columns(self, name: str, schema: StructType) -> None:

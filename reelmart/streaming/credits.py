@@ -1,73 +1,89 @@
 """Tables that follow the credit feed, in which any credit may be sent again at any time."""
 
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.frames import union_all
 from reelmart.models.facts import actor_appearances, genre_details
 from reelmart.models.lineage import ACTORS, CREDITS
 from reelmart.models.stage import clean_credits, parts_played, usable_credits
-from reelmart.schemas import ACTOR, CREDIT_COLUMNS
+from reelmart.schemas import ACTOR, CREDIT_COLUMNS, text_schema
 from reelmart.sources.tables import read_table
-from reelmart.storage.scratch import temporary_stash
+from reelmart.storage.paths import SharedPath
+from reelmart.storage.scratch import temporary_stash, write_parquet
 from reelmart.storage.warehouse import Transaction, Warehouse
 from reelmart.streaming.runner import FeedJob, replay
 from reelmart.streaming.state import added_to_stored, first_seen
 
 LIVE_CREDITS = f"live_{CREDITS.name}"
 LIVE_APPEARANCES = "live_actor_appearances"
+STAGED_GENRES = f"{LIVE_APPEARANCES}_genres"
+
+
+def _seed_folder(warehouse: Warehouse) -> SharedPath:
+    return warehouse.root / f"_streams/{LIVE_CREDITS}_seed"
 
 
 def seed_credits(warehouse: Warehouse, credits: DataFrame) -> None:
     """Start the live stage table from a full export, whose credits have no ``first_loaded_at``."""
-    warehouse.store(LIVE_CREDITS, clean_credits(credits).withColumn("first_loaded_at", F.lit(None).cast("timestamp")))
+    undated = clean_credits(credits).withColumn("first_loaded_at", F.lit(None).cast("timestamp"))
+    write_parquet(warehouse.store(LIVE_CREDITS, undated), str(_seed_folder(warehouse)))
 
 
-def append_new_credits(tx: Transaction, credits: DataFrame) -> None:
-    """Append the credits that the stage table lacks.
+def new_credits(warehouse: Warehouse) -> FeedJob:
+    """The job that appends each credit to the live stage table when it first arrives.
 
-    The table itself is the memory of what has been seen, so no second copy is kept as stream state.
-    It is narrowed to the batch's credits first, which takes a scan but no shuffle while batches are small.
+    Spark's state store remembers the credits, so a batch looks up its own and never reads the table.
+    The seed reaches that store as a second source, which the first batch takes whole.
     """
-    arrived = credits.groupBy(*CREDIT_COLUMNS).agg(F.min("loaded_at").alias("first_loaded_at"))
-    if LIVE_CREDITS not in tx:
-        tx.append(LIVE_CREDITS, arrived)
-        return
-    same = [F.col(f"stored.{column}").eqNullSafe(F.col(f"batch.{column}")) for column in CREDIT_COLUMNS]
-    with temporary_stash(arrived, tx.spark) as batch:
-        known = tx.read(LIVE_CREDITS).alias("stored").join(batch.alias("batch"), same, "left_semi")
-        tx.append(LIVE_CREDITS, batch.alias("batch").join(known, same, "left_anti"))
+    folder = _seed_folder(warehouse)
+    folder.make_folder()
+
+    def unseen(feed: DataFrame) -> DataFrame:
+        reader = feed.sparkSession.readStream if feed.isStreaming else feed.sparkSession.read
+        seed = reader.schema(text_schema(CREDIT_COLUMNS)).parquet(str(folder))
+        credits = union_all([usable_credits(feed).select(*CREDIT_COLUMNS, "loaded_at"), seed])
+        first_loaded_at = F.expr("if(count(*) = count(loaded_at), min(loaded_at), NULL) AS first_loaded_at")
+        return first_seen(credits, CREDIT_COLUMNS, first_loaded_at).where(F.isnotnull("first_loaded_at"))
+
+    return FeedJob(LIVE_CREDITS, ("credit_feed",), unseen, lambda tx, rows: tx.append(LIVE_CREDITS, rows), "update")
 
 
 def _add_appearances(tx: Transaction, changes: DataFrame) -> None:
     if LIVE_APPEARANCES not in tx:
-        tx.replace(LIVE_APPEARANCES, changes)
+        tx.replace(LIVE_APPEARANCES, changes.sortWithinPartitions(*ACTORS.key))
         return
     with temporary_stash(changes, tx.spark) as counts:
-        stored = tx.read(LIVE_APPEARANCES, counts.select(*ACTORS.key))
-        tx.patch(LIVE_APPEARANCES, added_to_stored(counts, stored, ACTORS.key), ACTORS.key)
+        totals = added_to_stored(counts, tx.read(LIVE_APPEARANCES, counts.select(*ACTORS.key)), ACTORS.key)
+        tx.patch(LIVE_APPEARANCES, totals.sortWithinPartitions(*ACTORS.key), ACTORS.key)
 
 
-def count_appearances(details: DataFrame, tx: Transaction, new_credits: DataFrame) -> None:
-    """Add credits that have not been seen before to the stored counts per genre and actor."""
+def count_appearances(titles: DataFrame, tx: Transaction, credits: DataFrame) -> None:
+    """Add credits that have not been seen before to the stored counts per genre and actor.
+
+    The genres are staged once for each set of title files. Like the counts they are stored in the
+    order of their key, so a small batch reads only the pages that it needs of either.
+    """
+    version = sha256(repr(sorted(titles.inputFiles()) or titles.semanticHash()).encode()).hexdigest()
+    if tx.progress.get(STAGED_GENRES) != version:
+        tx.replace(STAGED_GENRES, genre_details(titles).select("id", "genres").orderBy("id"))
+        tx.progress[STAGED_GENRES] = version
     # Written out, the batch is joined under adaptive execution, which a stateful plan turns off.
-    with temporary_stash(new_credits, tx.spark) as batch:
-        _add_appearances(tx, actor_appearances(details.join(batch.select("id").distinct(), "id", "left_semi"), batch))
+    with temporary_stash(credits, tx.spark) as batch:
+        _add_appearances(tx, actor_appearances(tx.read(STAGED_GENRES, batch.select("id").distinct()), batch))
 
 
 def new_acting_credits(feed: DataFrame) -> DataFrame:
     """The feed's acting credits, each only when it first arrives."""
-    return first_seen(parts_played(feed)).withColumn("role", F.lit(ACTOR))
+    return first_seen(parts_played(feed), ["id", "name", "character"]).withColumn("role", F.lit(ACTOR))
 
 
 def appearance_counts(titles: DataFrame) -> FeedJob:
     """The job that counts arriving performances against a fixed set of raw titles."""
-    count = partial(count_appearances, genre_details(titles))
-    return FeedJob(LIVE_APPEARANCES, ("credit_feed",), new_acting_credits, count, "update")
-
-
-NEW_CREDITS = FeedJob(LIVE_CREDITS, ("credit_feed",), usable_credits, append_new_credits)
+    return FeedJob(LIVE_APPEARANCES, ("credit_feed",), new_acting_credits, partial(count_appearances, titles), "update")
 
 
 def stream_credits_dedup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -78,7 +94,7 @@ def stream_credits_dedup(spark: SparkSession, data_dir: str, warehouse_dir: str
     """
     warehouse = Warehouse(spark, warehouse_dir)
     seed_credits(warehouse, read_table(spark, data_dir, "credits_raw"))
-    return replay(NEW_CREDITS, warehouse, data_dir).where(F.isnotnull("first_loaded_at"))
+    return replay(new_credits(warehouse), warehouse, data_dir).where(F.isnotnull("first_loaded_at"))
 
 
 def stream_actor_genre_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_seen(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch that first brings it. Write the result in update mode.
+def first_seen(rows: DataFrame, key: Sequence[str], *figures: Column) -> DataFrame:
+    """Each key of a stream with some aggregates, in the batch that first brings it. Write this in update mode.
 
     Unlike ``dropDuplicates``, an aggregation combines a row's copies before they are shuffled. It emits
     the rows that the batch holds, and of those the new ones have been seen at a single batch time.
+    Spark logs that time in milliseconds and reuses it on a retry, so this fails only if the clock is set
+    back to the very millisecond of an earlier batch.
     """
     timed = rows.withColumn("_batch_time", F.current_timestamp())
     is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
-    return timed.groupBy(rows.columns).agg(is_new).where("_is_new").select(rows.columns)
+    return timed.groupBy(*key).agg(is_new, *figures).where("_is_new").drop("_is_new")
 
 
 def added_to_stored(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -42,7 +42,7 @@ def current_versions(feed: DataFrame, *columns: str) -> DataFrame:
 
 def update_shares(tx: Transaction, current: DataFrame) -> None:
     """Count the given versions into the stored shares, and the versions that they replace out."""
-    entering = tx.scan(COUNTED_VERSIONS, [tx.patch(COUNTED_VERSIONS, current, ["id"])])
+    entering = tx.scan(COUNTED_VERSIONS, [tx.patch(COUNTED_VERSIONS, current.sortWithinPartitions("id"), ["id"])])
     moves = [entering.withColumn("sign", F.lit(1))]
     if COUNTED_VERSIONS in tx.start:
         leaving = tx.start.read(COUNTED_VERSIONS, entering.select("id"))

@@ -8,7 +8,7 @@ from reelmart.jobs import JOBS
 from reelmart.reports.dimensions import title_cast_export
 from reelmart.storage.warehouse import Warehouse
 from tests.support import credit, hours, input_frame, rows_of, title, write_inputs
-from tests.two_days import CREDITS_1, CREDITS_CSV, TITLES_1, TITLES_CSV, land_day
+from tests.two_days import CREDITS_1, CREDITS_CSV, TITLES_1, TITLES_CSV, land_day, march
 
 
 @pytest.fixture
@@ -90,3 +90,41 @@ def test_cast_documents_are_json_lines_with_name_lists(spark, tmp_path):
     lines = [line for path in (tmp_path / "documents").glob("*.json") for line in path.read_text().splitlines()]
     expected = {"id": "a", "title": "Two\nlines", "directors": [], "actors": ["A|B", "ZOE"], "performances": 3}
     assert list(map(json.loads, lines)) == [expected]
+
+
+def test_a_warehouse_takes_only_changed_rows_and_is_reported_on(spark, run, landing, tmp_path):
+    assert run(f"daily --date {land_day(landing, 1)}")[0] == 0
+    second = land_day(landing, 2, "t2,Beta,SHOW,1999,['war'],9.5\n", "t2,Ann,ACTOR\nt2,Bob,ACTOR\n")
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouses/dev")
+    written = warehouse.snapshot().tables["actors_dominating_fact"].parts
+    for command in ("daily", "daily", "facts"):
+        assert run(f"{command} --date {second} --changed-only")[0] == 0
+        changes = warehouse.read("actors_dominating_fact_changes")
+        assert rows_of(changes, "genre", "actor_name", "change_kind", "changed_columns") == [
+            ("WAR", "ANN", "updated", "total_performances"),
+            ("WAR", "BOB", "inserted", None),
+        ]
+    before = warehouse.snapshot()
+    assert before.tables["actors_dominating_fact"].parts == written
+
+    for report in ("top_actors", "genres"):
+        assert run(f"report {report} --output {tmp_path}/{report}")[0] == 0
+    ranks = rows_of(spark.read.parquet(f"{tmp_path}/top_actors"), "genre", "genre_rank", "actor_name")
+    assert ranks == [("DRAMA", 1, "ANN"), ("WAR", 1, "ANN"), ("WAR", 2, "BOB")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/genres")) == [
+        ("DRAMA", 1, 100.0, 0.0, 1, 1, "ANN", 1, 7.5, None),
+        ("WAR", 2, 50.0, 50.0, 2, 3, "ANN|BOB", 2, 8.5, None),
+    ]
+    assert warehouse.snapshot().number == before.number
+
+
+def test_a_title_that_returns_starts_a_new_spell(spark, run, landing, tmp_path):
+    for day, more in enumerate(["t2,Old\n", 't2,"broken\n', "t2,Z\nt2,New\n", "t2,\n", "t2,Back\n"], 1):
+        run(f"load --date {land_day(landing, day, more)}")
+        assert run("availability")[0] == 0
+    assert run(f"availability --output {tmp_path}/spells")[0] == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/spells")) == [
+        ("t1", 1, "Alpha", march(1), march(5), 4, None),
+        ("t2", 1, "New", march(1), march(3), 2, march(4)),
+        ("t2", 2, "Back", march(5), march(5), 1, None),
+    ]

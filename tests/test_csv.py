@@ -10,25 +10,24 @@ from random import Random
 
 import pytest
 
-from reelmart.plans.load import REJECTED_FILES, append_files
-from reelmart.sources import csv_reader
+from reelmart.plans.load import CHECKSUM_MISMATCH, REJECTED_FILES, append_files, load_credits_csv
+from reelmart.quality.audits import delivery_audit
 from reelmart.sources.archive import restore_landing
 from reelmart.sources.csv_reader import NULL_TOKENS, TOO_MANY_FIELDS, UNCLOSED_QUOTE, read_deliveries
-from reelmart.sources.landing import Delivery
-from tests.support import rows_of, sample_dir, settings, sql_rows
+from reelmart.sources.landing import Delivery, run_time
+from tests.support import rows_of, sample_dir, settings, sql_rows, write_inputs
 from tests.two_days import CREDITS_CSV, land, march
 
 
 @pytest.fixture(params=["whole", "split"])
-def read(request, spark, landing, monkeypatch):
+def read(request, spark, landing):
     """Parse contents into rows of (a, b, c, fault), either as small files or cut into tiny blocks."""
-    if request.param == "split":
-        monkeypatch.setattr(csv_reader, "SMALL_PIECE_BYTES", -1)
 
     def parse(*contents, name="a.csv"):
         deliveries = [land(landing, "titles", 1, content, name=name) for content in contents]
-        with settings(spark, {"spark.sql.files.maxPartitionBytes": max(16, len(contents[0]) // 60)}):
-            return rows_of(read_deliveries(landing, deliveries, ["a", "b", "c"]).drop("file_id"))
+        block_bytes = max(7, len(contents[0]) // 60) if request.param == "split" else 2**20
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+            return rows_of(read_deliveries(landing, deliveries, ["a", "b", "c"]).drop("file_id", "checksum"))
 
     return parse
 
@@ -51,7 +50,7 @@ def test_random_files_parse_as_in_the_standard_library(read, seed):
 
 
 def test_every_short_field_survives_quoting(read):
-    symbols = ['"', ",", "\n", "\r", " ", "\\", "\0", "\N{ZERO WIDTH NO-BREAK SPACE}"]
+    symbols = ['"', ",", "\n", "\r", " ", "\\", "\0", "\N{ZERO WIDTH NO-BREAK SPACE}", "\uffff"]
     texts = sorted("".join(text) for length in (1, 2, 3) for text in product(symbols, repeat=length))
     content = io.StringIO()
     csv.writer(content, quoting=csv.QUOTE_ALL, lineterminator="\n").writerows(["ab", *zip(texts, texts)])
@@ -90,21 +89,65 @@ def test_broken_records_are_flagged(read, content, fault):
     assert {row[-1] for row in read(content)} - {None} == {fault}
 
 
-def test_a_runaway_quote_does_not_gather_the_rest_of_a_large_file(spark, landing, monkeypatch):
-    monkeypatch.setattr(csv_reader, "SMALL_PIECE_BYTES", -1)
-    monkeypatch.setattr("reelmart.sources.csv_lines.MAX_RECORD_BYTES", 200)
+def test_a_runaway_quote_does_not_gather_the_rest_of_a_large_file(spark, landing):
     delivery = land(landing, "titles", 1, 'a\n"open\n' + "swallowed\n" * 300)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
-        rows = rows_of(read_deliveries(landing, [delivery], ["a"]), "a", "fault")
-    assert UNCLOSED_QUOTE in {fault for _, fault in rows}
-    assert max(len(value) for value, _ in rows) < 400
-
-
-def test_one_piece_is_parsed_by_several_tasks(landing, monkeypatch):
-    monkeypatch.setattr(csv_reader, "MIN_TASK_BYTES", 100)
-    rows = read_deliveries(landing, [land(landing, "titles", 1, "a\n" + '"1\n2"\n' * 40)], ["a"])
-    assert rows_of(rows, "a") == [("1\n2",)] * 40
-    assert rows.rdd.getNumPartitions() == min(2, landing.spark.sparkContext.defaultParallelism)
+        assert rows_of(read_deliveries(landing, [delivery], ["a"]), "a", "fault") == [(None, UNCLOSED_QUOTE)]
+
+
+def test_a_closed_field_may_span_any_number_of_blocks(read):
+    long = "line\n" * 3000
+    assert read(f'a,b\n1,"{long}"\n2,x\n') == [("1", long, None, None), ("2", "x", None, None)]
+
+
+@pytest.mark.parametrize("field, shuffles", [("1\n2", 1), ("1,2", 0)])
+def test_many_tasks_read_one_piece_and_shuffle_it_at_most_once(spark, landing, field, shuffles):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 20, "spark.sql.adaptive.enabled": False}):
+        rows = read_deliveries(landing, [land(landing, "titles", 1, "a\n" + f'"{field}"\n' * 40)], ["a"])
+        assert rows_of(rows, "a") == [(field,)] * 40
+        assert len(set(rows_of(rows.selectExpr("spark_partition_id()")))) > 1
+        assert rows._jdf.queryExecution().executedPlan().toString().count("- Exchange ") == shuffles
+
+
+def archive(folder: Path, files: list[list[str]]) -> str:
+    """A data folder with one archived credits file for each list of records."""
+    common = dict(source_name="credits", run_date=march(1), arrived_at=run_time(march(1)), header_line="id,name")
+    texts = [(file_id, text) for file_id, records in enumerate(files) for text in records]
+    return write_inputs(
+        folder,
+        csv_files=[common | {"file_id": file_id} for file_id in range(len(files))],
+        csv_records=[dict(record_id=at, file_id=file_id, record_text=text) for at, (file_id, text) in enumerate(texts)],
+    )
+
+
+def test_a_checksum_tells_swallowed_records_from_odd_but_closed_quotes(spark, warehouse, tmp_path):
+    swallowing = ['t1,"open', "t2,Bob", "t3,Mr 6'2\"", "t4,Cid"]
+    sound = ['t1,"two\nlines" jr', 't2,"Doc" Brown', "t3,An\uffffn"]
+    loaded = load_credits_csv(spark, archive(tmp_path / "data", [swallowing, sound]), str(warehouse.root))
+    assert rows_of(loaded, "file_id", "name") == [(1, "An\uffffn"), (1, "Doc Brown"), (1, "two\nlines jr")]
+    assert rows_of(warehouse.read(REJECTED_FILES)) == [(0, "credits", CHECKSUM_MISMATCH)]
+
+
+@pytest.mark.parametrize("block_bytes", [16, 2**20])
+def test_the_loader_and_the_audit_agree_on_random_files(spark, warehouse, tmp_path, block_bytes):
+    random = Random(block_bytes)
+    fields = ["", " ", "x", 'x"', '"x"', '"x', '"x\ny"', '"x\ny" z', '"\n"', '",\n"', '"x""']
+
+    def record() -> str:
+        first = random.choice(fields)
+        # Behind an open quote, another one would leave its line break outside of any field.
+        others = fields[:3] if first in ('"x', '"x""') else fields[:5] + fields[6:-1]
+        return ",".join([first, *random.choices(others, k=random.choice([0, *[1] * 9, 2]))])
+
+    data_dir = archive(tmp_path / "data", [[record() for _ in range(random.randint(0, 4))] for _ in range(60)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        loaded = rows_of(load_credits_csv(spark, data_dir, str(warehouse.root)), "file_id")
+    audit = delivery_audit(spark, data_dir).collect()
+    broken = sorted((file.file_id,) for file in audit if file.unclosed_records or file.long_records)
+    assert 10 < len(broken) < 50 and rows_of(warehouse.read(REJECTED_FILES), "file_id") == broken
+    for file in audit:
+        expected = 0 if (file.file_id,) in broken else file.short_records + file.good_records
+        assert loaded.count((file.file_id,)) == expected
 
 
 def test_compressed_files_are_read(read):

@@ -2,24 +2,27 @@ from datetime import timedelta
 
 import pytest
 
-from reelmart.errors import RepeatedMergeKey
+from reelmart.errors import RepeatedMergeKey, UnconvertibleNumber
 from reelmart.frames import small_frame
+from reelmart.incremental import history
 from reelmart.incremental.diffs import keyed_diff, set_diff
 from reelmart.incremental.history import credits_in_period, lateness, shares_by_day, validity_periods
 from reelmart.incremental.merges import merge_changed_popularity, merge_recent, merge_unless_conflicting, run_fact_layer
-from reelmart.incremental.refresh import refresh_actors, refresh_shares, stale_rows
+from reelmart.incremental.refresh import SOURCE_CHECKSUMS, refresh_actors, refresh_shares, remember_sources, stale_rows
 from reelmart.incremental.sql import LATE_ROWS_REPORT, TITLE_HISTORY
 from reelmart.incremental.watermark import LATEST_LOADED, merge_new_loads, merge_touched_genres, watermark
+from reelmart.jobs import JOBS
 from reelmart.models.facts import actors_of, shares_of
-from reelmart.models.lineage import ACTORS, FACT_MODELS, POPULARITY, SHARES
+from reelmart.models.lineage import ACTORS, DETAILS, FACT_MODELS, POPULARITY, SHARES, fact
 from reelmart.models.stage import clean_credits
 from reelmart.models.views import title_versions
-from reelmart.operators.merge import require_unique_key, upsert
+from reelmart.operators.merge import ACTION, classify_merge, keys_with_changes
+from reelmart.plans.declared import merge_declared, refused_keys
 from reelmart.plans.layers import REJECTED_ROWS, merge_facts, stage_export
 from reelmart.plans.recovery import differing_tables
 from reelmart.sources.tables import FEEDS, read_table
-from tests.support import assert_matches_sql, credit, hours, input_frame, numbered, rows_of, title
-from tests.two_days import DAY_1, DAY_2, export, first_day, second_day
+from tests.support import assert_matches_sql, credit, hours, input_frame, numbered, rows_of, title, write_inputs
+from tests.two_days import DAY_1, DAY_2, TITLES_1, export, first_day, second_day
 
 
 def run_layers(warehouse, day):
@@ -32,11 +35,22 @@ def test_upsert_matches_on_every_key_column_and_lets_nulls_overwrite(spark):
     schema = "genre string, actor string, total int"
     target = small_frame(spark, [("A|B", "C", 1), ("A", "kept", 2), ("A", "nulled", 3)], schema)
     source = small_frame(spark, [("A", "B|C", 4), ("A", "nulled", None)], schema)
-    merged = upsert(target, source, ["genre", "actor"])
+    merged = classify_merge(target, source, ["genre", "actor"]).drop(ACTION)
     assert rows_of(merged) == [("A", "B|C", 4), ("A", "kept", 2), ("A", "nulled", None), ("A|B", "C", 1)]
-    require_unique_key(merged, ["genre", "actor"])
-    with pytest.raises(RepeatedMergeKey, match="3 source rows"):
-        upsert(target, merged, ["genre"])
+
+
+def test_any_declared_fact_is_refused_if_it_repeats_a_key(spark, warehouse):
+    by_type = fact("by_type", (DETAILS,), lambda details: details.select("type", "title"), ("type",))
+    run_layers(warehouse, export(spark, [title("a"), title("b"), title("c", type="SHOW")]))
+    with pytest.raises(RepeatedMergeKey, match="by_type would get 2 rows for the key 'MOVIE'"):
+        with warehouse.transaction() as tx:
+            merge_facts(tx, DAY_2, [by_type])
+
+    for _ in range(2):
+        with warehouse.transaction() as tx:
+            outcomes = merge_declared(tx, [by_type, SHARES], DAY_2)
+    assert outcomes == {"by_type": (3, 1, "refused", 0, 0), SHARES.name: (1, 0, "merged", 0, 1)}
+    assert "by_type" not in tx and rows_of(tx.read(refused_keys(by_type))) == [("MOVIE", 2, DAY_2)]
 
 
 def test_the_fact_layer_creates_then_merges_and_never_deletes(spark, warehouse):
@@ -80,6 +94,8 @@ def test_the_key_guard_lets_a_merge_through_only_without_conflicts(spark, wareho
     assert rows_of(warehouse.read(POPULARITY.name), "id") == [("a",)]
     assert merge_unless_conflicting(warehouse, export(spark, [title("c")])).isEmpty()
     assert rows_of(warehouse.read(POPULARITY.name), "id") == [("a",), ("c",)]
+    with pytest.raises(UnconvertibleNumber):
+        merge_unless_conflicting(warehouse, export(spark, [title("d", imdb_score="TBA")]))
 
 
 def test_merging_changes_writes_only_the_rows_that_differ(spark, warehouse):
@@ -197,3 +213,45 @@ def test_shares_and_credits_follow_a_title_through_its_periods(spark):
     sent = [credit("a", name, exported_at=hours(at)) for name, at in [("Ann", 0), ("Bob", 25), ("Bob", 30)]]
     credits = credits_in_period(input_frame(spark, "credit_feed", sent), periods)
     assert rows_of(credits, "name", "version_no", "genres") == [("ANN", None, None), ("BOB", 2, "WAR")]
+
+
+def test_without_a_feed_the_share_history_is_the_share_fact(spark, tmp_path):
+    shares = history.genre_share_history(spark, write_inputs(tmp_path, titles_raw=TITLES_1))
+    assert set(rows_of(shares, "as_of_date")) == {(hours(0).date(),)}
+    assert rows_of(shares.drop("as_of_date")) == rows_of(shares_of(first_day(spark)).drop("updated_at"))
+
+
+def test_every_credit_is_kept_and_finds_a_title_of_the_full_export(spark, tmp_path):
+    sent = [
+        credit("a", "Ann", exported_at=hours(-9)),
+        credit("a", "Bob", loaded_at=hours(5)),
+        credit("unknown", "Cid", exported_at=hours(9)),
+    ]
+    feed = numbered([title("a", genres="war", exported_at=hours(5))])
+    data_dir = write_inputs(tmp_path, titles_raw=[title("a")], title_feed=feed, credit_feed=numbered(sent))
+    assert rows_of(history.credits_as_of(spark, data_dir), "name", "credited_at", "genres", "valid_from") == [
+        ("ANN", hours(-9), "DRAMA", None),
+        ("BOB", hours(5), "WAR", hours(5)),
+        ("CID", hours(9), None, None),
+    ]
+
+
+def test_each_night_restamps_only_the_genres_that_the_feed_touched(spark, tmp_path):
+    feed = numbered([title("b", type="SHOW", loaded_at=hours(30))])
+    data_dir = write_inputs(tmp_path, titles_raw=[title("a", genres="drama,war", loaded_at=hours(1))], title_feed=feed)
+    shares = JOBS["share_watermark_merge"](spark, data_dir)
+    assert rows_of(shares, "genre", "total_content", "updated_at") == [("DRAMA", 2, hours(48)), ("WAR", 1, hours(24))]
+
+
+@pytest.mark.parametrize("genres, looked_at", [("['drama']", 1), ("['war']", 2)])
+def test_one_new_credit_of_a_huge_cast_changes_one_checksum(spark, warehouse, genres, looked_at):
+    cast = [credit("a", f"Extra {number}") for number in range(2000)]
+    old = export(spark, [title("a")], cast, DAY_1)
+    new = export(spark, [title("a", genres=genres)], [*cast, credit("a", " extra 7", character="Twin")])
+    with warehouse.transaction() as tx:
+        tx.replace(ACTORS.name, actors_of(old))
+        remember_sources(tx, old)
+        before = tx.read(SOURCE_CHECKSUMS)
+        refresh_actors(tx, old, new)
+    assert (before.count(), keys_with_changes(before, tx.read(SOURCE_CHECKSUMS)).count()) == (11, looked_at)
+    assert rows_of(tx.read(ACTORS.name).drop("updated_at")) == rows_of(actors_of(new).drop("updated_at"))

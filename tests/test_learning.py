@@ -4,13 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.frames import small_frame
 from reelmart.learning import casting, patterns, predictors
-from reelmart.learning.training import MODEL_QUALITY, stored_model
+from reelmart.learning.tagger import likeliest_genres
+from reelmart.learning.training import MODEL_QUALITY
 from reelmart.models.sql import entries, limited, number
 from reelmart.models.views import credited_people
 from reelmart.sources.tables import read_table
-from tests.support import assert_same_rows, input_frame, rows_of, sample_dir, sql_rows, title
+from tests.support import assert_same_rows, credit, input_frame, rows_of, sample_dir, sql_rows, title
 
 PREDICTORS = [predictors.predict_scores, predictors.predict_genres, predictors.predict_certifications]
 
@@ -64,8 +64,20 @@ def test_genres_beat_the_commonest_on_held_out_titles(spark, warehouse):
     assert hits >= baseline + 0.15
     assert_recorded(warehouse, held_out, hits, baseline)
 
-    unseen = small_frame(spark, [("words nobody has used",)], "description string")
-    assert stored_model(warehouse.snapshot(), predictors.GENRE_MODEL).transform(unseen).first()["predicted_genre"]
+    described = read_table(spark, sample_dir("sf0.01"), "titles_raw").where(F.col("id").isin(list(held_out)))
+    from_storage = dict(rows_of(likeliest_genres(described, warehouse.read(predictors.GENRE_WORDS))))
+    assert len(from_storage) > 0.9 * len(held_out) and from_storage.items() <= predicted.items()
+
+
+@pytest.mark.parametrize("predict", PREDICTORS[1:])
+def test_the_rarest_of_forty_classes_is_predicted(spark, warehouse, predict):
+    def example(key: str, label: int) -> dict:
+        return title(key, description=f"word{label} and more", genres=f"C{label}", age_certification=f"C{label}")
+
+    titles = [example(f"{label}-{copy}-1", label) for label in range(40) for copy in range(6 if label < 39 else 5)]
+    with warehouse.transaction() as tx:
+        predicted = predict(tx, input_frame(spark, "titles_raw", [*titles, example("held out 5", 39)]))
+    assert rows_of(predicted.where("held_out"))[0][-1] == "C39"
 
 
 def test_certifications_beat_the_commonest_on_held_out_titles(spark, warehouse):
@@ -138,9 +150,9 @@ def jobs_of(credits):
     return credited_people(credits).select("id", "name", "role").distinct()
 
 
-@pytest.mark.parametrize("troupe_pairs", [0, 0.02, 99])
-def test_suggestions_equal_scoring_every_actor(spark, odd_dir, monkeypatch, troupe_pairs):
-    monkeypatch.setattr(casting, "TROUPE_PAIRS_PER_CREDIT", troupe_pairs)
+@pytest.mark.parametrize("crowded_pairs", [0, 1, 99])
+def test_suggestions_equal_scoring_every_actor(spark, odd_dir, monkeypatch, crowded_pairs):
+    monkeypatch.setattr(casting, "CROWDED_PAIRS_PER_CREDIT", crowded_pairs)
     monkeypatch.setattr(casting, "PLACES_PER_PAGE", 2)
     titles, credits = (read_table(spark, odd_dir, name) for name in ("titles_raw", "credits_raw"))
     work, pools = defaultdict(lambda: defaultdict(set)), defaultdict(set)
@@ -163,6 +175,25 @@ def test_suggestions_equal_scoring_every_actor(spark, odd_dir, monkeypatch, trou
     assert_same_rows(rows_of(casting.recommend_actors(titles, credits).drop("reason")), expected)
 
 
+def test_two_huge_casts_are_not_paired_with_their_many_directors(spark):
+    """That would make a billion pairs."""
+
+    def people(count: int, role: str, ids: str):
+        return spark.range(count).selectExpr(f"explode({ids}) AS id", f"'{role} ' || id AS name", f"'{role}' AS role")
+
+    actors = people(100_003, "ACTOR", "array(if(id < 3, 'small', if(id % 2 = 0, 'a', 'b')))")
+    credits = actors.union(people(10_000, "DIRECTOR", "array('a', 'b')"))
+    suggested = casting.recommend_actors(input_frame(spark, "titles_raw", [title("a"), title("b")]), credits)
+    expected = [(place + 1, f"ACTOR {place}", 10_000) for place in range(3)]
+    assert rows_of(suggested.groupBy("place", "actor_name").count()) == expected
+
+
+def test_a_title_is_in_the_pool_of_each_of_its_genres(spark):
+    titles = input_frame(spark, "titles_raw", [title("a", genres="['war', 'drama']")])
+    pools = casting.title_pools(titles, input_frame(spark, "credits_raw", [credit("a", "Ann")]))
+    assert rows_of(pools, "pool") == [("catalogue",), ("circle of a",), ("genre DRAMA",), ("genre WAR",)]
+
+
 def test_suggestions_foresee_held_out_titles_better_than_popularity(spark):
     titles, credits = (read_table(spark, sample_dir("sf0.01"), name) for name in ("titles_raw", "credits_raw"))
     training = credits.where(~F.col("id").rlike("[05]$"))

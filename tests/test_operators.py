@@ -12,7 +12,7 @@ from reelmart.frames import small_frame
 from reelmart.operators import graph, overlap, skew
 from reelmart.operators.edits import one_edit_pairs
 from reelmart.operators.links import Graph
-from reelmart.operators.merge import keys_with_changes
+from reelmart.operators.merge import checksums, keys_with_changes
 from reelmart.operators.ordered import BAND, as_of_join, count_ranks, into_bands, value_ranks, with_preceding
 from tests.support import assert_same_rows, rows_of, settings
 
@@ -109,7 +109,8 @@ def test_checksums_find_every_key_whose_rows_differ(spark):
     old = [*same, ("moved", "x", None), ("emptied", "x", None), ("copied", "x", "y"), ("gone", None, None)]
     new = [*same[::-1], ("moved", None, "x"), ("emptied", "x", ""), *[("copied", "x", "y")] * 3, (None, None, None)]
     sides = [small_frame(spark, rows, "key string, a string, b string") for rows in (old, new)]
-    assert rows_of(keys_with_changes(*sides, "key")) == [(None,), ("copied",), ("emptied",), ("gone",), ("moved",)]
+    changed = keys_with_changes(*[checksums(side, ["key"]) for side in sides])
+    assert rows_of(changed) == [(None,), ("copied",), ("emptied",), ("gone",), ("moved",)]
 
 
 @pytest.mark.parametrize("ranks", [value_ranks, count_ranks])
@@ -157,6 +158,19 @@ def test_an_element_in_every_set_is_not_paired_out(spark, monkeypatch):
     assert rows_of(overlap.similar_sets(members, 0.5, 2)) == [(0, 1, 2, 1.0)]
 
 
+def test_two_placeholders_in_every_set_are_not_paired_out(spark, monkeypatch):
+    monkeypatch.undo()
+    elements = "explode(array(-1, -2, 2 * greatest(id, 1), 2 * id + 1)) AS element"
+    members = spark.range(100_000).selectExpr("id AS owner", elements)
+    assert rows_of(overlap.similar_sets(members, 0.5, 2)) == [(0, 1, 3, 0.6)]
+
+
+def test_very_long_runs_of_one_letter_cost_their_length(spark):
+    texts = small_frame(spark, [("x" * 300_000,), ("x" * 300_001,), ("x" * 299_999 + "y",)], "text string")
+    pairs = one_edit_pairs(texts, "text").selectExpr("length(a.text) AS a", "length(b.text) AS b")
+    assert rows_of(pairs) == [(300_000, 300_000), (300_000, 300_001)]
+
+
 def one_edit_apart(first: str, second: str) -> bool:
     shorter, longer = sorted((first, second), key=len)
     if len(shorter) == len(longer):

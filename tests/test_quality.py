@@ -4,16 +4,18 @@ import pytest
 
 from reelmart.errors import FailedDataTests
 from reelmart.frames import small_frame
-from reelmart.plans.report import run_report
-from reelmart.plans.sql import DATA_TEST_SUITE, FAILURE_AUDIT, RUN_REPORT
-from reelmart.plans.suite import build_and_test, data_test_suite, failure_audit
+from reelmart.models.lineage import ALL_TABLES
+from reelmart.plans.layers import merge_facts, stage_export
+from reelmart.plans.report import environment_warehouse, run_report
+from reelmart.plans.suite import build_and_test, data_test_changes, data_test_suite, failure_audit
 from reelmart.quality.declarations import CATALOGUE_TESTS, DataTest, accepted_range, accepted_values, not_null, unique
 from reelmart.quality.drift import drift, export_buckets
 from reelmart.quality.freshness import freshness
+from reelmart.quality.impact import fault_impact
 from reelmart.quality.quarantine import quarantine, quarantine_table
 from reelmart.quality.testing import RESULTS_TABLE, audit_table, count_failures, require_passed, run_tests, verdict
-from tests.support import assert_matches_sql, hours, rows_of, title
-from tests.two_days import CREDITS_1, TITLES_1, export, first_day
+from tests.support import credit, hours, rows_of, title
+from tests.two_days import CREDITS_1, DAY_1, TITLES_1, export, first_day
 
 
 @pytest.fixture
@@ -100,12 +102,15 @@ def test_the_suite_finds_the_faults_of_the_hand_made_day(spark, warehouse):
     ]
 
 
-@pytest.mark.parametrize(
-    "job, definition", [(data_test_suite, DATA_TEST_SUITE), (failure_audit, FAILURE_AUDIT), (run_report, RUN_REPORT)]
-)
-def test_results_are_the_same_without_building_the_popularity_fact(spark, odd_dir, monkeypatch, job, definition):
-    monkeypatch.setattr("reelmart.plans.suite.MAX_REPEATED_ROWS", 0)
-    assert_matches_sql(job(spark, odd_dir), odd_dir, definition)
+@pytest.mark.parametrize("job", [data_test_suite, failure_audit, data_test_changes, run_report])
+def test_testing_and_reporting_leave_the_stored_tables_alone(spark, odd_dir, tmp_path, job):
+    warehouse = environment_warehouse(spark, str(tmp_path), "dev")
+    with warehouse.transaction() as tx:
+        stage_export(tx, first_day(spark))
+        merge_facts(tx, DAY_1)
+    job(spark, odd_dir, str(tmp_path if job is run_report else warehouse.root))
+    after = warehouse.snapshot()
+    assert RESULTS_TABLE in after and {name: after.tables[name] for name in ALL_TABLES if name in after} == tx.tables
 
 
 def test_the_suite_finishes_when_one_id_floods_the_export(spark, warehouse):
@@ -151,3 +156,32 @@ def test_quarantined_and_kept_rows_together_are_the_input(spark, warehouse):
         ("t5", "type_unlisted"),
     ]
     assert verdict(count_failures({name: warehouse.read(name) for name in raw_tables})) == "warn"
+
+
+def test_quarantined_rows_are_kept_once_per_load(spark, warehouse):
+    def set_aside(titles):
+        with warehouse.transaction() as tx:
+            quarantine(tx, {"titles_raw": titles})
+        return rows_of(tx.read(quarantine_table("titles_raw")), "id")
+
+    first = export(spark, [title("good"), title("a", type=None)]).titles
+    assert set_aside(first) == set_aside(warehouse.read("titles_raw")) == set_aside(first) == [("a",)]
+    assert set_aside(export(spark, [title("b", type=None, loaded_at=hours(24))]).titles) == [("a",), ("b",)]
+
+
+def test_faulty_titles_are_traced_into_all_three_facts(spark):
+    titles = [
+        title("good", runtime="TBA"),
+        title("twice", genres="['drama', 'Drama']"),
+        title("twice", title=None, release_year=None),
+        title("untyped", type=None, genres="['drama', 'war']"),
+        title("unnamed", title=None, type="x"),
+    ]
+    credits = [credit("good", "Ann"), credit("good", "Bob"), credit("twice", "Ann"), credit("twice", "ann")]
+    assert rows_of(fault_impact(export(spark, titles, [*credits, credit("untyped", "Ann")]))) == [
+        ("actors_dominating_fact", None, "DRAMA", "ANN", 4, 1, 2, "id_repeated,type_null"),
+        ("actors_dominating_fact", None, "WAR", "ANN", 1, 0, 1, "type_null"),
+        ("content_type_share_fact", None, "DRAMA", None, 3, 1, 1, "id_repeated"),
+        ("popularity_fact", "twice", None, None, 2, 0, 1, "id_repeated,release_year_null"),
+        ("popularity_fact", "untyped", None, None, 1, 0, 1, "type_null"),
+    ]

@@ -4,16 +4,17 @@ import pytest
 
 from reelmart.models.lineage import ACTORS, ALL_TABLES, FACT_MODELS, POPULARITY, SHARES
 from reelmart.plans import daily
-from reelmart.plans.daily import run_day, run_environment
+from reelmart.plans.daily import RunOptions, run_day, run_environment
 from reelmart.plans.gated import build_day
-from reelmart.plans.load import LOAD_LOG, load_day
+from reelmart.plans.load import LOAD_LOG, further_columns, load_day
 from reelmart.plans.recovery import cut_off_run, differing_tables
 from reelmart.plans.report import NOTICES, RUN_HISTORY, environment_warehouse, run_report
+from reelmart.quality.quarantine import quarantine
 from reelmart.quality.testing import RESULTS_TABLE
 from reelmart.sources.landing import run_time
 from reelmart.storage.warehouse import Warehouse
 from tests.support import rows_of, write_inputs
-from tests.two_days import CREDITS_1, TITLES_1, TITLES_CSV, land, land_day, march
+from tests.two_days import CREDITS_1, CREDITS_CSV, TITLES_1, TITLES_CSV, land, land_day, march
 
 RAW, STAGE, FACTS = set(ALL_TABLES[:2]), set(ALL_TABLES[2:5]), {fact.name for fact in FACT_MODELS}
 
@@ -138,3 +139,20 @@ def test_reporting_a_run_twice_keeps_one_copy_with_step_times(spark, tmp_path):
         run_report(spark, data_dir, str(tmp_path))
     history = environment_warehouse(spark, str(tmp_path), "dev").read(RUN_HISTORY)
     assert [set(row["step_seconds"]) for row in history.collect()] == [{"stage", "facts", "tests"}] * 8
+
+
+def test_raw_tables_gain_columns_of_any_name_and_never_lose_one(warehouse, landing):
+    def run(day: int, credits: str):
+        land(landing, "titles", day, TITLES_CSV)
+        land(landing, "credits", day, credits)
+        outcome = run_day(warehouse, landing, march(day), options=RunOptions(all_columns=True)).outcome
+        return outcome, rows_of(warehouse.read("credits_raw"))[0][5:-1]
+
+    odd = 'id,name,role,Person_ID,person_id, ,"a.`b`, c",loaded_at,sent_loaded_at\nt1,Ann,WRITER,7,8,x,NA,now,then\n'
+    assert run(1, odd) == ("tests", ("7", None, "now", "then"))
+    assert run(2, 'id,never\n"cut off') == ("load", ("7", None, "now", "then"))
+    with warehouse.transaction() as tx:
+        quarantine(tx, {"credits_raw": tx.read("credits_raw")})
+    assert run(3, CREDITS_CSV) == ("success", (None,) * 4)
+    gained = ["person_id", "a.`b`, c", "sent_loaded_at", "sent_sent_loaded_at"]
+    assert further_columns(warehouse.snapshot(), "credits") == gained

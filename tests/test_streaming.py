@@ -3,12 +3,14 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from reelmart.storage.scratch import stash
 from reelmart.storage.warehouse import Warehouse
 from reelmart.streaming import credits, monitors, titles
 from reelmart.streaming.files import INGESTED_FILES, stream_file_ingest, watch_landing
 from reelmart.streaming.runner import replay
-from tests.support import credit, hours, input_frame, rows_of, title
+from tests.support import credit, hours, input_frame, rows_of, settings, title
 from tests.two_days import CREDITS_CSV, TITLES_CSV, land
 
 
@@ -67,11 +69,44 @@ def test_a_replaced_version_is_counted_out_of_the_shares(deliver):
 
 def test_a_credit_is_appended_once_however_late_it_is_repeated(spark, warehouse, deliver):
     credits.seed_credits(warehouse, input_frame(spark, "credits_raw", [credit("a", "Ann")]))
-    deliver(credits.NEW_CREDITS, credit_feed=[credit("a", "ann "), credit("a", "Ann", character="")])
-    stage = deliver(credits.NEW_CREDITS, credit_feed=[credit("a", "ANN", character="", loaded_at=hours(9000))])
+    job = credits.new_credits(warehouse)
+    deliver(job, credit_feed=[credit("a", "ann "), credit("a", "Ann", character="")])
+    stage = deliver(job, credit_feed=[credit("a", "ANN", character="", loaded_at=hours(9000))])
     assert rows_of(stage, "character", "first_loaded_at") == [(None, None), ("", hours(0))]
 
 
+def rows_scanned(spark) -> dict[int, int]:
+    """How many rows the session's recent stages have read from files, by stage."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+    newest = [stages.apply(at) for at in range(min(stages.size(), 150))]
+    return {stage.stageId(): stage.inputRecords() for stage in newest}
+
+
+@pytest.mark.parametrize("table", [credits.LIVE_CREDITS, credits.LIVE_APPEARANCES, titles.LIVE_SHARES])
+def test_a_small_batch_does_not_scan_the_stored_tables(spark, warehouse, deliver, tmp_path, table):
+    def many(feed, row):
+        copies = input_frame(spark, feed, [row]).selectExpr("*", "explode(sequence(1, 40000)) AS copy")
+        numbered = {name: F.col("copy").cast("string") for name in ("id", "name") if name in copies.columns}
+        return copies.withColumns(numbered).drop("copy")
+
+    feed, row = ("title_feed", title("7")) if table == titles.LIVE_SHARES else ("credit_feed", credit("7", "7"))
+    job = {
+        credits.LIVE_CREDITS: credits.new_credits(warehouse),
+        credits.LIVE_APPEARANCES: credits.appearance_counts(stash(many("titles_raw", title("7")))),
+        titles.LIVE_SHARES: titles.TYPE_SHARES,
+    }[table]
+    many(feed, row).write.parquet(f"{tmp_path}/inbox/{feed}")
+    with settings(spark, {"parquet.page.row.count.limit": 200}):
+        before = rows_of(deliver(job))
+    earlier = rows_scanned(spark)
+    after = deliver(job, **{feed: [row | {"row_id": 1, "type": "SHOW", "character": "Twin"}]})
+    assert 0 < sum(rows for stage, rows in rows_scanned(spark).items() if stage > max(earlier)) < 4000
+    assert len(set(rows_of(after)) - set(before)) == 1
+
+
 def test_a_late_half_corrects_the_pairing_status(deliver):
     assert rows_of(deliver(monitors.PAIRING, title_feed=[title("a"), title("b")]), "status") == [("no_credits",)] * 2
     arriving = [credit("a", "Ann", loaded_at=hours(6)), credit("b", "Bob", loaded_at=hours(6.5)), credit("c", None)]
