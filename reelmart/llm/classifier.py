@@ -112,10 +112,11 @@ def fit_quality_model(
 
     The trusted documents should be like the good ones at large. Without a ``prior``, a first model
     ranks the texts, and :func:`best_bin_prior` estimates it from the scores of them all. Texts without
-    words teach nothing. If no trusted text is left, the model gives all texts with words 0.5.
+    words teach nothing, and a repeated row teaches once. If no trusted text is left, the model gives
+    all texts with words 0.5.
     """
     trusted_ids = key_table(trusted_ids.select(doc_id(), F.lit(True).alias("trusted")).distinct())
-    rows = featurized.where("n_words > 0").join(trusted_ids, "doc_id", "left").fillna({"trusted": False})
+    rows = stash(featurized.where("n_words > 0").distinct().join(trusted_ids, "doc_id", "left").fillna(False))
     total, trusted = rows.agg(F.count("*"), F.count_if("trusted")).first()
     if not trusted:
         return QualityModel((0.0,) * FEATURES, 0.0, 1.0 if prior is None else prior)

@@ -3,8 +3,8 @@
 That is vector bin packing. A sequence is filled by the dot-product heuristic (Panigrahy and others,
 2011): of all pieces that fit, take the one whose demands best match what is left of the three limits.
 
-Pieces are dealt by a hash into pools of a few thousand, which are packed independently. Each pool is
-a fair mix of lengths and wastes about one sequence, and no source or group of copies can enlarge it.
+Pieces are shuffled by a hash and cut into pools of a few thousand, which are packed independently. Each
+pool is a fair mix of lengths and wastes about one sequence, and no source or group of copies can enlarge it.
 """
 
 import math
@@ -105,25 +105,23 @@ def dot_product_packing(lengths: np.ndarray, losses: np.ndarray, limits: Limits)
 def pack_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int = POOL_PIECES) -> DataFrame:
     """All rows and columns of :func:`cut_pieces`, with a ``sequence_id`` and an ``offset``, both gapless from 0.
 
-    Only ``doc_id``, ``start``, ``length`` and ``loss_tokens`` are needed, and they decide the packing.
-    Repeated rows are each placed. Columns already called ``sequence_id`` or ``offset`` are replaced.
+    Only ``doc_id``, ``start``, ``length`` and ``loss_tokens`` are needed. The packing does not depend on how
+    the rows are partitioned. Repeated rows are each placed. Columns already called ``sequence_id`` or
+    ``offset`` are replaced.
     """
-    rows = pieces.drop("sequence_id", "offset")
-    stored, count = counted_stash(rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("piece")))
-    order = ["doc_id", "start", "length", "loss_tokens", "piece"]
 
     def pack(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([(name, "ascending") for name in order])
+        pool = pool.sort_by("rank")
         sequences, offsets = dot_product_packing(pool["length"].to_numpy(), pool["loss_tokens"].to_numpy(), limits)
-        return pa.table({"piece": pool["piece"], "pool": pool["pool"], "sequence": sequences, "offset": offsets})
+        return pa.table({"rank": pool["rank"], "pool": pool["pool"], "sequence": sequences, "offset": offsets})
 
-    pool = f"pmod(xxhash64(coalesce(row.doc_id, piece), row.start), {max(math.ceil(count / pool_pieces), 1)}) AS pool"
-    pools = stored.selectExpr(pool, *(f"row.{name}" for name in order[:-1]), "piece").groupBy("pool")
-    placed = stash(pools.applyInArrow(pack, "piece long, pool long, sequence long, offset long"))
+    ranked = prefix_sums(pieces.drop("sequence_id", "offset"), F.lit(1), [F.xxhash64("doc_id", "start")])
+    pools = ranked.selectExpr(f"rank DIV {pool_pieces} AS pool", "rank", "row.length", "row.loss_tokens")
+    placed = stash(pools.groupBy("pool").applyInArrow(pack, "rank long, pool long, sequence long, offset long"))
     sizes = placed.groupBy("pool").agg((F.max("sequence") + 1).alias("sequences"))
     firsts = prefix_sums(sizes, F.col("sequences"), ["pool"]).select("row.pool", "before")
-    numbered = placed.join(firsts, "pool").selectExpr("piece", "before + sequence AS sequence_id", "offset")
-    return stored.join(numbered, "piece").select("row.*", "sequence_id", "offset")
+    numbered = placed.join(firsts, "pool").selectExpr("rank", "before + sequence AS sequence_id", "offset")
+    return ranked.join(numbered, "rank").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:

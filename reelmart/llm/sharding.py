@@ -14,11 +14,12 @@ def record_bytes() -> Column:
     return F.octet_length(whole_text()).cast("long") + 1
 
 
-def prefix_sums(rows: DataFrame, size: Column, order_by: Sequence[str]) -> DataFrame:
+def prefix_sums(rows: DataFrame, size: Column, order_by: Sequence[Column | str]) -> DataFrame:
     """Each ``row`` as a struct, with its ``size``, its ``rank`` from 0, the sizes ``before`` it and their ``total``.
 
     Rows are dealt into ranges of the order and each range adds up its own; only the ranges' totals
-    meet in one place. Nulls sort first, ties go by a hash of the row, and a null or negative size is 0.
+    meet in one place. All that is done on keys and sizes, so the rows themselves are shuffled once.
+    Nulls sort first, ties go by a hash of the row, and a null or negative size is 0.
     """
     sized = rows.select(
         F.struct("*").alias("row"),
@@ -27,9 +28,10 @@ def prefix_sums(rows: DataFrame, size: Column, order_by: Sequence[str]) -> DataF
     )
     # Numbers let a range end within a flood of equal rows. They and the sampled ranges are stored,
     # as a retried task could choose others.
-    numbered = stash(sized.withColumn("copy", F.monotonically_increasing_id()))
-    order = ["key", F.xxhash64(F.col("row").cast("string")), "copy"]
-    ranged = stash(numbered.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    tie, number = F.xxhash64(F.col("row").cast("string")), F.monotonically_increasing_id()
+    numbered = stash(sized.withColumns({"tie": tie, "number": number}))
+    order = ["key", "tie", "number"]
+    ranged = stash(numbered.drop("row").repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
 
     totals = ranged.groupBy("part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     so_far = Window.orderBy("part")
@@ -41,13 +43,13 @@ def prefix_sums(rows: DataFrame, size: Column, order_by: Sequence[str]) -> DataF
     )
     within = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     # One row per shuffle partition is broadcast.
-    return ranged.join(F.broadcast(starts), "part").select(
-        "row",
-        "size",
+    summed = ranged.join(F.broadcast(starts), "part").select(
+        "number",
         (F.col("rows_before") + F.row_number().over(within) - 1).alias("rank"),
         (F.col("bytes_before") + F.sum("size").over(within) - F.col("size")).alias("before"),
         "total",
     )
+    return numbered.join(summed, "number").select("row", "size", "rank", "before", "total")
 
 
 def assign_shards(

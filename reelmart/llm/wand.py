@@ -6,12 +6,17 @@ then be added up at once, and cursors only ever run in the few blocks that stay
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 
 from reelmart.llm.arrays import Ragged, changes, offsets_of, ranges
 
 BLOCK_ENTRIES = 4
+# These bound a task's memory, whatever the size of the index.
+MAXIMA_PER_STEP = 2**20
+CACHED_BLOCKS = 2**9
 _SLACK = 1e-9
 
 
@@ -21,10 +26,10 @@ class BlockMaxIndex:
     def __init__(self, terms: Ragged, weights: np.ndarray, threshold: float):
         self.threshold = threshold - _SLACK
         self.vocabulary, codes, lengths = np.unique(terms.values, return_inverse=True, return_counts=True)
-        self.entries, self.weights = Ragged(codes, terms.offsets), weights
+        self.entries, self.weights = Ragged(codes, terms.offsets), Ragged(weights, terms.offsets)
         owners = terms.owners
         self.blocks = -(-len(terms.sizes) // BLOCK_ENTRIES)
-        self._lists = {}
+        self._lists = lru_cache(CACHED_BLOCKS)(self._block_lists)
 
         # The terms with the longest lists weigh little. Taking them as present is a tighter bound than
         # adding up their maxima, and saves reading them until a block is alive.
@@ -39,7 +44,8 @@ class BlockMaxIndex:
         keys, slots = np.unique(codes[counted] * self.blocks + owners[counted] // BLOCK_ENTRIES, return_inverse=True)
         self.maxima = np.zeros(len(keys))
         np.maximum.at(self.maxima, slots, weights[counted])
-        self.term_blocks = Ragged(keys % self.blocks, offsets_of(np.bincount(keys // self.blocks, minlength=len(lengths))))
+        self.block_counts = np.bincount(keys // self.blocks, minlength=len(lengths))
+        self.term_blocks = Ragged(keys % self.blocks, offsets_of(self.block_counts))
 
     def encode(self, words: np.ndarray) -> np.ndarray:
         """The number of each word in the vocabulary, or -1."""
@@ -48,26 +54,26 @@ class BlockMaxIndex:
 
     def _live_blocks(self, queries: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, int]]:
         """The pairs of query and block whose maxima reach the threshold."""
-        starts = self.term_blocks.offsets[terms]
-        counts = self.term_blocks.offsets[terms + 1] - starts
-        slots = ranges(starts, counts)
-        pairs, which = np.unique(np.repeat(queries, counts) * self.blocks + self.term_blocks.values[slots], return_inverse=True)
-        bounds = np.bincount(which, self.maxima[slots]) + self.granted[pairs % self.blocks]
-        return (divmod(pair, self.blocks) for pair in pairs[bounds >= self.threshold].tolist())
+        counts = self.block_counts[terms]
+        firsts = np.flatnonzero(changes(queries))
+        steps = firsts[changes(offsets_of(counts)[firsts] // MAXIMA_PER_STEP)]
+        for step in (slice(*bounds) for bounds in pairwise([*steps, len(queries)])):
+            slots = ranges(self.term_blocks.offsets[terms[step]], counts[step])
+            keys = np.repeat(queries[step], counts[step]) * self.blocks + self.term_blocks.values[slots]
+            pairs, which = np.unique(keys, return_inverse=True)
+            bounds = np.bincount(which, self.maxima[slots]) + self.granted[pairs % self.blocks]
+            yield from (divmod(pair, self.blocks) for pair in pairs[bounds >= self.threshold].tolist())
 
     def _block_lists(self, block: int) -> dict[int, tuple[float, list[tuple[int, float]]]]:
         """Per term of a block: its maximum, and its postings with the smallest entry last."""
-        if block not in self._lists:
-            postings = defaultdict(list)
-            for entry in reversed(range(len(self.entries.offsets) - 1)[block * BLOCK_ENTRIES :][:BLOCK_ENTRIES]):
-                weights = Ragged(self.weights, self.entries.offsets).row(entry)
-                for term, weight in zip(self.entries.row(entry).tolist(), weights.tolist()):
-                    postings[term].append((entry, weight))
-            self._lists[block] = {term: (max(weight for _, weight in rest), rest) for term, rest in postings.items()}
-        return self._lists[block]
+        postings = defaultdict(list)
+        for entry in reversed(range(len(self.entries.offsets) - 1)[block * BLOCK_ENTRIES :][:BLOCK_ENTRIES]):
+            for term, weight in zip(self.entries.row(entry).tolist(), self.weights.row(entry).tolist()):
+                postings[term].append((entry, weight))
+        return {term: (max(weight for _, weight in own), own) for term, own in postings.items()}
 
     def _wand(self, terms: list[int], block: int) -> Iterator[tuple[int, float]]:
-        lists = self._block_lists(block)
+        lists = self._lists(block)
         cursors = [(lists[term][0], lists[term][1].copy()) for term in terms if term in lists]
         while True:
             cursors = sorted((cursor for cursor in cursors if cursor[1]), key=lambda cursor: cursor[1][-1])
