@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.frames import union_all
-from reelmart.llm.arrays import ASCII_NON_ALPHANUMERIC, Ragged, byte_rows, folding, list_rows, ranges, shingles, split_words
+from reelmart.llm.arrays import (
+    ASCII_NON_ALPHANUMERIC,
+    Ragged,
+    byte_rows,
+    folding,
+    list_rows,
+    ranges,
+    shingles,
+    split_words,
+)
 from reelmart.llm.corpus import bounded_batches, doc_id, fingerprint, key_table, map_texts, whole_text, without
 from reelmart.llm.wand import BlockMaxIndex
 from reelmart.operators.skew import lookup_join
@@ -88,7 +97,9 @@ def _weighted(parts: DataFrame, count: int, words: int) -> DataFrame:
     idf = f"ln(1 + ({count} - df + 0.5D) / (df + 0.5D))"
     saturation = f"tf * {K1 + 1}D / (tf + {K1}D * ({1 - B}D + {B}D * length / {words / count}D))"
     scored = lookup_join(postings, frequencies, ["term"]).withColumn("weight", F.expr(f"{idf} * {saturation}"))
-    listed = scored.groupBy("item", "part").agg(F.expr("collect_list(struct(term, weight)) own"), F.expr("sum(weight) total"))
+    listed = scored.groupBy("item", "part").agg(
+        F.collect_list(F.struct("term", "weight")).alias("own"), F.sum("weight").alias("total")
+    )
     return listed.selectExpr("item", "own.term AS terms", "transform(own.weight, weight -> weight / total) AS weights")
 
 
@@ -118,21 +129,28 @@ class _Detector:
         passages = np.append(step[opens], step[closes] - 1)
         for passage, part, score in self.index.search(passages, np.append(terms[opens], terms[closes])):
             scores, item = found[rows[passage]], self.item_of[part]
-            scores[item] = max(min(score, 1.0), scores.get(item, 0))
+            scores[item] = max(score, scores.get(item, 0))
         return found
 
     def _phrases(self, words: np.ndarray) -> np.ndarray:
         return shingles(Ragged(words.view(np.uint64), np.array([0, len(words)])), self.phrase).values
 
+    def _verify(self, item: int, phrases: np.ndarray) -> list[float | None] | None:
+        """The quoted shares of an item's question and answer, if a text with these phrases gives it away."""
+        shared = np.isin(self._phrases(self.words.row(item)), phrases)
+        quoted = np.convolve(shared, np.ones(self.phrase)) > 0
+        overlaps = [part.mean() if len(part) else None for part in np.split(quoted, [self.asked[item]])]
+        beyond_chance = quoted.sum() >= min(len(quoted), 2 * self.phrase)
+        return overlaps if beyond_chance and max(overlaps[0] or 0, quoted.mean()) >= self.min_overlap else None
+
     def leaks(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         words = plain_words(batch["text"])
         for row, scores in self._retrieve(words).items():
             phrases = self._phrases(words.row(row))
+            keys = batch["doc_id"][row].as_py(), batch["fingerprint"][row].as_py()
             for item, score in scores.items():
-                quoted = np.convolve(np.isin(self._phrases(self.words.row(item)), phrases), np.ones(self.phrase)) > 0
-                question, answer = (part.mean() if len(part) else None for part in np.split(quoted, [self.asked[item]]))
-                if quoted.sum() >= min(len(quoted), 2 * self.phrase) and max(question or 0, quoted.mean()) >= self.min_overlap:
-                    yield batch["doc_id"][row].as_py(), batch["fingerprint"][row].as_py(), self.ids[item], score, question, answer
+                if overlaps := self._verify(item, phrases):
+                    yield *keys, self.ids[item], round(score, 9), *overlaps
 
 
 def find_leaks(
@@ -188,7 +206,8 @@ def contamination_report(docs: DataFrame, items: DataFrame, **settings: Any) ->
     """
     figures = _LEAK.names[3:]
     leaks = find_leaks(docs, items, **settings).groupBy(F.struct("doc_id", "fingerprint").alias("key"))
-    found = leaks.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), *(F.max(name).alias(name) for name in figures))
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    found = leaks.agg(item_ids, *(F.max(name).alias(name) for name in figures))
     rows = docs.select(F.struct(doc_id(), fingerprint()).alias("key")).join(key_table(found), "key", "left")
     return rows.select(
         "key.doc_id",

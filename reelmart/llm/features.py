@@ -24,7 +24,7 @@ FEATURES = len(BYTE_KINDS) + len(WORD_LENGTHS) + 1 + 5
 _FOLD = folding(WHITE_SPACE)
 _LINES = bytes.maketrans(b" \n", b"_ ")
 _KIND_OF = bytes(
-    next((kind for kind, members in enumerate(BYTE_KINDS.values(), 1) if chr(byte) in members), 0) for byte in range(256)
+    next((kind for kind, chars in enumerate(BYTE_KINDS.values(), 1) if chr(byte) in chars), 0) for byte in range(256)
 )
 
 

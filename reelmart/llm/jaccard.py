@@ -81,7 +81,7 @@ def _seats(sets: DataFrame) -> DataFrame:
     leading = sets.select("doc_id", F.explode("leading").alias("shingle")).where("shingle IS NOT NULL")
     lists = leading.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("cell"))
     own = lists.where("holders = 1").groupBy(F.col("cell").alias("doc_id")).agg(F.count("*").alias("own"))
-    undecided = sets.join(own, "doc_id", "left").withColumn("open", F.expr("prefix - coalesce(own, 0)")).where("open > 0")
+    undecided = sets.join(own, "doc_id", "left").selectExpr("*", "prefix - coalesce(own, 0) AS open").where("open > 0")
     entries = undecided.select("doc_id", "size", "open", F.explode("leading").alias("shingle"))
     shared = lookup_join(entries, lists.where("holders > 1"), ["shingle"])
     ranked = shared.groupBy("doc_id", "size", "open").agg(
@@ -145,7 +145,8 @@ class JaccardJoin:
         )
 
         seats = stash(_seats(linkable.join(copies, "doc_id", "left_anti")))
-        cells = seats.groupBy("cell").agg(F.count("*").alias("sets"), F.ceil(F.sum("weight") / tile_shingles).alias("parts"))
+        parts = F.ceil(F.sum("weight") / tile_shingles).alias("parts")
+        cells = seats.groupBy("cell").agg(F.count("*").alias("sets"), parts)
         self._seats = stash(lookup_join(seats, cells.where("sets > 1"), ["cell"]))
         seated = texts.join(key_table(self._seats.select("doc_id").distinct()), "doc_id", "left_semi")
         self._sets = stash(map_texts(seated, rule.whole_sets, "doc_id long, shingles array<long>"))

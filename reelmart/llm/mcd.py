@@ -84,7 +84,8 @@ class RobustScatter:
         """Two estimates per group: the classical one, and a ball around the medians."""
         classical = self._estimates(points.groupBy("scope").agg(*self._sums()), 1).withColumn("start", F.lit(0))
         # In steps of a tenth a coordinate has few values, so the exact median needs little memory.
-        medians = points.groupBy("scope").agg(*(F.expr(f"median(rint(x{row} * 10)) / 10 AS m{row}") for row in self.axes))
+        middles = (F.expr(f"median(rint(x{row} * 10)) / 10 AS m{row}") for row in self.axes)
+        medians = points.groupBy("scope").agg(*middles)
         identity = (f"{int(row == column)}D AS l{row}_{column}" for row, column in self.pairs)
         both = classical.drop("log_det").unionByName(medians.selectExpr("*", "1 AS start", *identity))
         return both.withColumn("log_det", F.lit(math.inf))

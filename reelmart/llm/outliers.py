@@ -112,11 +112,12 @@ def judge_outliers(
     estimates = scatter.fit(stash(members.join(needed, "scope", "left_semi")), support)
 
     measured = scoped.join(estimates, "scope", "left").withColumn("squared", F.expr(scatter.squared_distance()))
+    limit = chi_square_quantile(1 - false_alarms, len(COORDINATES))
     return measured.select(
         "doc_id",
         *COUNTS,
         "base_failed",
-        (~F.col("base_failed") & (F.col("squared") <= chi_square_quantile(1 - false_alarms, len(COORDINATES)))).alias("kept"),
+        (~F.col("base_failed") & (F.col("squared") <= limit)).alias("kept"),
         F.sqrt("squared").alias("distance"),
         F.get(F.lit(list(LEVELS)), "level").alias("compared_with"),
     )

@@ -7,7 +7,6 @@ Pieces are shuffled by a hash and cut into pools of a few thousand, which are pa
 pool is a fair mix of lengths and wastes about one sequence, and no source or group of copies can enlarge it.
 """
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,9 +19,10 @@ from reelmart.llm.arrays import Ragged, binary_column, byte_rows, offsets_of, ra
 from reelmart.llm.corpus import bounded_batches, doc_id, whole_text
 from reelmart.llm.sharding import prefix_sums
 from reelmart.llm.tokens import Encoder, read_vocabulary
-from reelmart.storage.scratch import counted_stash, stash
+from reelmart.storage.scratch import stash
 
 POOL_PIECES = 4096
+_PIECE_SCHEMA = "doc_id long, start long, length long, loss_tokens long, doc_tokens long, ids binary"
 
 
 class Limits(NamedTuple):
@@ -77,7 +77,7 @@ def cut_pieces(
             yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), **numbers, "ids": packed})
 
     texts = examples.select(doc_id(), (whole_text(prompt) if prompt else F.lit("")).alias("prompt"), whole_text())
-    return texts.mapInArrow(tokenise, "doc_id long, start long, length long, loss_tokens long, doc_tokens long, ids binary")
+    return texts.mapInArrow(tokenise, _PIECE_SCHEMA)
 
 
 def dot_product_packing(lengths: np.ndarray, losses: np.ndarray, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +139,7 @@ def assemble_sequences(packed: DataFrame, limits: Limits = Limits(), pad_id: int
         return f"concat(flatten(transform(pieces, (piece, at) -> {per_piece})), array_repeat({filler}, padding))"
 
     sequences = packed.withColumn("ids", unpack("ids")).groupBy("sequence_id").agg(
-        F.expr("sort_array(collect_list(struct(offset, int(length) AS size, int(loss_tokens) AS loss, ids))) AS pieces"),
+        F.expr("sort_array(collect_list(struct(offset, int(length) size, int(loss_tokens) loss, ids))) AS pieces"),
         F.expr(f"int({limits.tokens} - sum(length)) AS padding"),
     )
     mask = "concat(array_repeat(false, piece.size - piece.loss), array_repeat(true, piece.loss))"

@@ -32,10 +32,10 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ",")
+        return F.array_join(F.transform(secrets, lambda hit: F.concat_ws(":", hit.kind, hit.start, hit.end)), ",")
 
     def of_kind(*kinds: str) -> Column:
-        return F.filter("secrets", lambda found: found.kind.isin(*kinds))
+        return F.filter("secrets", lambda hit: hit.kind.isin(*kinds))
 
     return find_secrets(_documents(spark, data_dir)).select(
         "doc_id",

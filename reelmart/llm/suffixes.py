@@ -111,7 +111,8 @@ class _Steps:
 
         bounds = np.sort(np.concatenate([turns[changes(anchors)], texts.offsets]))
         firsts = bounds[bounds < len(texts.values)]
-        beyond = np.minimum(bounds[1 : len(firsts) + 1], texts.offsets[_rows_of(texts, firsts) + 1] - self.min_length + 1)
+        text_ends = texts.offsets[_rows_of(texts, firsts) + 1]
+        beyond = np.minimum(bounds[1 : len(firsts) + 1], text_ends - self.min_length + 1)
         # Periodic text keeps one anchor for ever, and is cut to the length of other pieces.
         counts = np.maximum(-((firsts - beyond) // self.windows), 0)
         starts = np.repeat(firsts, counts) + ranges(0, counts) * self.windows
@@ -248,7 +249,8 @@ def remove_repeated_substrings(
     numbered = texts.where(F.col("doc_id").isNotNull())
 
     # A later copy of a whole text loses everything, and holds nothing that the first does not.
-    digests = stash(numbered.selectExpr("doc_id", "bigint(octet_length(text)) n_bytes", "unhex(sha2(text, 256)) digest"))
+    described = "bigint(octet_length(text)) AS n_bytes", "unhex(sha2(text, 256)) AS digest"
+    digests = stash(numbered.selectExpr("doc_id", *described))
     firsts = digests.where(F.col("n_bytes") >= min_length).groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = key_table(lookup_join(digests, firsts, ["digest"]).where("doc_id > first").select("doc_id", "n_bytes"))
     emptied = copies.selectExpr("doc_id", "n_bytes", "array(struct(0L AS start, n_bytes AS end))", "X''")

@@ -34,7 +34,8 @@ def _is_plain_byte_bpe(config: dict) -> bool:
         return False
     if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
         return False
-    if any(token["lstrip"] or token["rstrip"] or _WORD_END.search(token["content"]) for token in config["added_tokens"]):
+    added = config["added_tokens"]
+    if any(token["lstrip"] or token["rstrip"] or _WORD_END.search(token["content"]) for token in added):
         return False
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
     return merged == list(range(256, 256 + len(merged)))

@@ -15,14 +15,16 @@ ITEMS = "item_id long, question string, answer string"
 
 
 @pytest.mark.parametrize("threshold", [0.1, 0.45, 0.9])
-def test_block_max_wand_returns_what_scoring_everything_does(threshold):
+def test_block_max_wand_returns_what_scoring_everything_does(monkeypatch, threshold):
+    monkeypatch.setattr("reelmart.llm.wand.MAXIMA_PER_STEP", 1000)
     rng = np.random.default_rng(1)
     entries = [np.unique(rng.zipf(1.3, rng.integers(1, 30)) % 300) for _ in range(103)]
     weights = [rng.dirichlet(np.ones(len(terms))) for terms in entries]
     queries = list_rows(pa.array([rng.zipf(1.2, rng.integers(0, 200)) % 400 for _ in range(100)]))
     index = BlockMaxIndex(list_rows(pa.array(entries)), np.concatenate(weights), threshold)
     codes = index.encode(queries.values)
-    found = {(query, entry): score for query, entry, score in index.search(queries.owners[codes >= 0], codes[codes >= 0])}
+    hits = index.search(queries.owners[codes >= 0], codes[codes >= 0])
+    found = {(query, entry): score for query, entry, score in hits}
     scores = {
         (query, entry): weights[entry][np.isin(terms, queries.row(query))].sum()
         for query in range(100)
@@ -69,13 +71,14 @@ def test_quotes_are_found_at_every_offset_and_only_quotes(spark):
 
 
 def test_single_texts_are_split_into_question_and_answer(spark):
-    benchmark = spark.createDataFrame([(1, "Who? Or what? This one."), (2, "a b c d"), (3, None)], "item_id long, text string")
+    texts = [(1, "Who? Or what? This one."), (2, "a b c d"), (3, None)]
+    benchmark = spark.createDataFrame(texts, "item_id long, text string")
     assert split_items(benchmark).collect() == [(1, "Who? Or what?", "This one."), (2, "a b c", "d"), (3, "", "")]
 
 
 def test_odd_rows(spark):
     leak = prose(random.Random(4), 30)
-    items = spark.createDataFrame([(1, leak, None), (1, leak, None), (None, None, leak), (2, None, None), (3, "ok", "")], ITEMS)
+    items = spark.createDataFrame([(1, leak, None)] * 2 + [(None, None, leak), (2, None, None), (3, "ok", "")], ITEMS)
     docs = documents(spark, [(None, leak), (None, "ok"), (1, leak), (1, leak), (1, "ok"), (2, None), (3, "")])
     report = contamination_report(docs, items).orderBy("doc_id", "contaminated").select("doc_id", "item_ids")
     assert report.collect() == [(None, []), (None, [1]), (1, []), (1, [1]), (1, [1]), (2, []), (3, [])]

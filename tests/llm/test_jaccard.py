@@ -80,7 +80,7 @@ def test_groups_and_pairs_equal_all_comparisons(spark, width, percent, tile):
     }
     labels = smallest_linked(sets, links)
     join = JaccardJoin(documents(spark, rows), width, percent / 100, tile)
-    assert sorted(map(tuple, join.components().collect())) == [(key, len(sets[key]), labels[key]) for key in sorted(sets)]
+    assert sorted(join.components().collect()) == [(key, len(sets[key]), labels[key]) for key in sorted(sets)]
 
     firsts = smallest_linked(sets, [pair for pair, similarity in links.items() if similarity == 1])
     assert {key: row.set_id for key, row in by_id(join.members).items()} == firsts
@@ -107,7 +107,7 @@ def test_a_long_shuffled_chain_becomes_one_star(spark):
 
 
 def test_missing_and_repeated_ids_and_empty_tables(spark):
-    docs = documents(spark, [(None, "a b"), (None, "a b"), (1, "a b"), (1, "a b"), (2, "A b"), (3, "y"), (3, "x"), (4, None)])
+    docs = documents(spark, [(None, "a b"), (1, "a b")] * 2 + [(2, "A b"), (3, "y"), (3, "x"), (4, None)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(None, "a b"), (None, "a b"), (1, "a b"), (3, "x"), (4, None)]

@@ -26,7 +26,8 @@ def test_statistics_equal_plain_counting(spark):
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(400)]
     texts += [None, "a a a", "a a a a", prose(rng, 100_000), "spam " * 50_000]
     found = by_id(text_statistics(numbered(spark, texts)))
-    assert [tuple(found[key][name] for name in COUNTS) for key in range(len(texts))] == list(map(counted_by_hand, texts))
+    for key, text in enumerate(texts):
+        assert tuple(found[key][name] for name in COUNTS) == counted_by_hand(text)
 
 
 def test_chi_square_matches_printed_tables():

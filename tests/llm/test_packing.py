@@ -22,7 +22,8 @@ def test_ids_equal_those_of_the_tokenizers_library(encode):
     rng = random.Random(1)
     parts = ["'s", "'", "t", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", "é", "語", "😀", "12", "<|endoftext|>", "..."]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
-    texts += [" ".join(f"a{chr(point)}'s 1{chr(point)}" for point in range(0, 0x30000, 7) if not 0xD800 <= point < 0xE000)]
+    every_character = map(chr, [*range(0xD800), *range(0xE000, 0x34000)])
+    texts += [" ".join(f"a{character}'s 1{character}" for character in every_character)]
     texts += [prose(rng, 20_000), "".join(rng.choices(parts[:-2], k=80_000)), "a" * 100_000, " " * 70_000 + "x"]
     encoder = Encoder(read_vocabulary())
     assert all(encoder.encode(text).tolist() == encode(text) for text in texts)
@@ -82,6 +83,7 @@ def test_documents_leave_little_padding(spark):
 
 def test_missing_and_repeated_ids_and_empty_tables(spark):
     pieces = cut_pieces(documents(spark, [(None, "a"), (None, "a"), (1, "b"), (1, "b")]))
-    packed = pack_pieces(pieces.selectExpr("*", "'x' AS offset", "'x' AS piece", "'x' AS pool")).orderBy("offset")
-    assert packed.select("doc_id", "sequence_id", "offset").collect() == [(1, 0, 0), (1, 0, 2), (None, 0, 4), (None, 0, 6)]
+    packed = pack_pieces(pieces.selectExpr("*", "'x' AS offset", "'x' AS rank", "'x' AS pool")).orderBy("offset")
+    assert packed.select("sequence_id", "offset", "pool").collect() == [(0, offset, "x") for offset in (0, 2, 4, 6)]
+    assert sorted(row.doc_id or 0 for row in packed.collect()) == [0, 0, 1, 1]
     assert pack_pieces(cut_pieces(documents(spark, []))).collect() == []
