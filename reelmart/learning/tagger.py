@@ -20,8 +20,8 @@ def fit_word_weights(training: DataFrame) -> DataFrame:
     which holds for any word, plus a ``gain`` for the words that the genre has.
     """
     # A title's one vote is shared among its genres, as each explains only a part of its words.
-    votes = training.selectExpr("genres", _WORDS).selectExpr("word", "explode(genres) AS genre", "size(genres) AS among")
-    counts = stash(votes.groupBy("word", "genre").agg(F.sum(1 / F.col("among")).alias("votes")))
+    votes = training.selectExpr("genres", _WORDS).selectExpr("word", "explode(genres) genre", "1 / size(genres) vote")
+    counts = stash(votes.groupBy("word", "genre").agg(F.sum("vote").alias("votes")))
     total, vocabulary = counts.agg(F.coalesce(F.sum("votes"), F.lit(0.0)), F.count_distinct("word")).first()
     bases = counts.groupBy("genre").agg(F.log(total + vocabulary - F.sum("votes")).alias("base"))
     by_word = lookup_join(counts, bases, ["genre"]).groupBy("word")
@@ -34,8 +34,12 @@ def likeliest_genres(described: DataFrame, model: DataFrame) -> DataFrame:
     """Each ``id`` whose description has a known word, with the best ``genre`` of those that share a word with it."""
     # A title's words come together before they are multiplied by their genres.
     known = described.selectExpr("id", _WORDS).join(model, "word").repartition("id")
-    evidence = known.selectExpr("id", "posexplode(weights) AS (place, weight)").groupBy("id", "weight.genre", "weight.base")
-    per_genre = evidence.agg(F.sum("weight.gain").alias("gain"), F.expr("count_if(place = 0) AS words"))
-    per_title = per_genre.groupBy("id").agg(F.expr("sum(words) words"), F.expr("collect_list(struct(genre, base, gain)) own"))
+    evidence = known.selectExpr("id", "posexplode(weights) AS (place, weight)")
+    per_genre = evidence.groupBy("id", "weight.genre", "weight.base").agg(
+        F.sum("weight.gain").alias("gain"), F.expr("count_if(place = 0) AS words")
+    )
+    per_title = per_genre.groupBy("id").agg(
+        F.sum("words").alias("words"), F.collect_list(F.struct("genre", "base", "gain")).alias("own")
+    )
     best = "array_min(transform(own, one -> struct(-round(one.gain + words * one.base, 9), one.genre))).genre"
     return per_title.selectExpr("id", f"{best} AS genre")

@@ -91,7 +91,9 @@ def merge_changes(tx: Transaction, model: Model, source: DataFrame) -> MergeCoun
     observation = Observation()
     changes = changes.observe(observation, F.count("changed_columns").alias("changed"))
     log = change_log(model)
-    part, stored = side_by_side(tx.spark, lambda: tx.warehouse.write_part(log, changes), lambda: tx.row_count(model.name))
+    part, stored = side_by_side(
+        tx.spark, lambda: tx.warehouse.write_part(log, changes), lambda: tx.row_count(model.name)
+    )
     tx.append_part(log, changes.schema, part)
     tx.patch(model.name, tx.scan(log, [part]).select(source.columns), model.key)
     changed = observation.get["changed"]

@@ -260,7 +260,7 @@ _FACTS = {
 
 
 def _written(fact: str, table: str, key: str, columns: str) -> str:
-    differing = (f"CASE WHEN {name} IS DISTINCT FROM lag({name}) OVER own THEN '{name}' END" for name in columns.split())
+    differing = (f"if({name} IS DISTINCT FROM lag({name}) OVER own, '{name}', NULL)" for name in columns.split())
     return f"""
     SELECT '{table}' AS table_name, *, max(run_at) OVER (PARTITION BY {key}) AS final_updated_at FROM (
         SELECT run_at, {key},

@@ -108,7 +108,8 @@ class TrialBuild:
         calls = [partial(replace_audits, tx, tables, [result for result in results if result.test.table in tables])]
         for result in results:
             if result.test.table == POPULARITY.name:
-                calls.append(partial(replace_audits, tx, {POPULARITY.name: self._popularity_for(result.test)}, [result]))
+                rows = self._popularity_for(result.test)
+                calls.append(partial(replace_audits, tx, {POPULARITY.name: rows}, [result]))
         side_by_side(self.spark, *calls)
 
 
