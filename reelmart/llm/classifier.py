@@ -27,7 +27,9 @@ SHARD_ROWS = 20_000
 SHARD_TRUSTED = 2_000
 SCORE_BINS = 2_000
 # The model that only ranks texts for the prior is kept simpler, as any overfitting lowers the estimate.
-DECAY, RANKING_DECAY = 1e-4, 3e-3
+DECAY, RANKING_DECAY = 1e-5, 3e-3
+# Of a normal prior on the weights, which holds the model back where trusted texts are few.
+WEIGHT_PRECISION = 0.01
 
 
 class QualityModel(NamedTuple):
@@ -72,7 +74,7 @@ def minimise_risk(
         good_slope = -prior * (on_good * (1 - on_good)) @ good / len(good)
         bad_slope = (on_mixed * (1 - on_mixed)) @ mixed / len(mixed) + good_slope
         slope = good_slope + bad_slope if on_mixed.mean() >= prior * on_good.mean() else -bad_slope
-        slope[:-1] += decay * weights[:-1]
+        slope[:-1] += (decay + WEIGHT_PRECISION / len(good)) * weights[:-1]
         momentum = 0.9 * momentum + 0.1 * slope
         energy = 0.99 * energy + 0.01 * slope**2
         rate = 0.3 * (1 - step / (steps + 1)) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
@@ -80,13 +82,13 @@ def minimise_risk(
     return np.append(weights[:-1], weights[-1] - centre @ weights[:-1])
 
 
-def best_bin_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
+def best_bin_prior(trusted: np.ndarray, unlabelled: np.ndarray, risk: float = 1e-6) -> float:
     """The share of good text, from counts of both kinds per score bin, best first (Garg and others, 2021).
 
     Above a high enough score all text is good, and the unlabelled share there is the prior times the
-    trusted share. The cut is put where the upper confidence bound of their ratio is least.
+    trusted share. The cut is put at the least upper bound on their ratio, a bound that fails with this ``risk``.
     """
-    doubt = sum(math.sqrt(math.log(40) / (2 * counts.sum())) for counts in (trusted, unlabelled))
+    doubt = sum(math.sqrt(math.log(4 / risk) / (2 * counts.sum())) for counts in (trusted, unlabelled))
     above_trusted, above_unlabelled = (np.cumsum(counts) / counts.sum() for counts in (trusted, unlabelled))
     cut = np.argmax(above_trusted / (above_unlabelled + doubt))
     return min(float(above_unlabelled[cut] / above_trusted[cut]), 1.0)

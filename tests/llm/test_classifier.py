@@ -52,11 +52,12 @@ def test_held_out_texts_are_told_apart_without_bad_labels(spark, good, shard_row
 def test_odd_rows(spark):
     long, spam = prose(random.Random(6), 100_000), junk(random.Random(6), 100)
     rows = list(enumerate(mixture(7, 160, 40)))
-    odd = [(None, rows[0][1]), (None, spam), (300, None), (301, " "), (302, long), (302, long), (302, spam)]
+    odd = [(None, rows[0][1]), (None, spam), (300, None), (301, " "), (302, long), (302, long)]
+    odd += [(303, spam), (303, rows[1][1])]
     docs = documents(spark, rows + odd)
     trusted = spark.createDataFrame([(key,) for key in (*range(80), 0, None, 300, 302, 999)], "doc_id long")
     kept = drop_low_quality(docs, trusted)
     assert kept.columns == docs.columns
-    assert [row.doc_id for row in kept.orderBy("doc_id").collect()] == [None, *range(160), 302, 302]
+    assert [row.doc_id for row in kept.orderBy("doc_id").collect()] == [None, *range(160), 302, 302, 303]
     assert drop_low_quality(docs, trusted.limit(0)).count() == len(rows + odd) - 2
     assert drop_low_quality(documents(spark, []), trusted).collect() == []
