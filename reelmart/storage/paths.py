@@ -101,6 +101,13 @@ class SharedPath:
         draft.write_bytes(text.encode())
         draft.move_to(self)
 
+    def session_folder(self) -> SharedPath:
+        """A newly made folder inside this one, which is removed again when the application ends."""
+        folder = self / f"reelmart-{uuid4().hex}"
+        folder.make_folder()
+        folder._file_system.deleteOnExit(folder._path)
+        return folder
+
     @contextmanager
     def temporary_folder(self) -> Iterator[SharedPath]:
         """A newly made folder inside this one, which is removed again when the block ends."""

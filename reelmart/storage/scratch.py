@@ -59,7 +59,7 @@ def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
 def counted_stash(rows: DataFrame, spark: SparkSession | None = None) -> tuple[DataFrame, int]:
     """:func:`stash`, counting the rows in the same pass."""
     spark = spark or rows.sparkSession
-    folder = work_folder(rows.sparkSession)
+    folder = str(SharedPath(spark, shared_folder(rows.sparkSession)).session_folder() / "rows")
     count = write_counted(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder), count
 
@@ -68,7 +68,7 @@ def stash(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that the planner knows the rows' true size.
 
     Where that is small, a join broadcasts them and leaves its large side unshuffled. The rows are
-    read back in ``spark``, by default their own session.
+    read back in ``spark``, by default their own session, and last as long as the application.
     """
     return counted_stash(rows, spark)[0]
 
