@@ -156,7 +156,7 @@ class JaccardJoin:
             tile = tile.sort_by("doc_id")
             return pa.table(work(tile["doc_id"].to_numpy(), list_rows(tile["shingles"])))
 
-        return tiles.join(self._sets, "doc_id").groupBy("cell", "tile").applyInArrow(run, schema)
+        return self._sets.join(key_table(tiles), "doc_id").groupBy("cell", "tile").applyInArrow(run, schema)
 
     def _stars(self, tiles: DataFrame) -> DataFrame:
         """Per tile, a link from each set to the first that it is connected with, in place of all its pairs."""
