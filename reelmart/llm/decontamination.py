@@ -29,7 +29,7 @@ from reelmart.llm.arrays import (
     shingles,
     split_words,
 )
-from reelmart.llm.corpus import bounded_batches, doc_id, fingerprint, key_table, map_texts, whole_text, without
+from reelmart.llm.corpus import bounded_batches, doc_id, fingerprint, map_texts, whole_text, without
 from reelmart.llm.wand import BlockMaxIndex
 from reelmart.operators.skew import lookup_join
 from reelmart.storage.scratch import stash
@@ -208,7 +208,7 @@ def contamination_report(docs: DataFrame, items: DataFrame, **settings: Any) ->
     leaks = find_leaks(docs, items, **settings).groupBy(F.struct("doc_id", "fingerprint").alias("key"))
     item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
     found = leaks.agg(item_ids, *(F.max(name).alias(name) for name in figures))
-    rows = docs.select(F.struct(doc_id(), fingerprint()).alias("key")).join(key_table(found), "key", "left")
+    rows = lookup_join(docs.select(F.struct(doc_id(), fingerprint()).alias("key")), found, ["key"], "left")
     return rows.select(
         "key.doc_id",
         F.col("item_ids").isNotNull().alias("contaminated"),
