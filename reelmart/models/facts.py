@@ -13,7 +13,7 @@ from reelmart.functions.numbers import percent
 from reelmart.functions.text import clean_list, list_parts
 from reelmart.models.stage import clean_acting, named_titles
 from reelmart.operators.merge import count_on_both_sides
-from reelmart.operators.skew import lookup_join, salted_join
+from reelmart.operators.skew import salted_join
 from reelmart.schemas import ACTOR, MOVIE, SHOW
 from reelmart.sources.tables import Export
 
@@ -58,20 +58,27 @@ def spread_popularity(details: DataFrame, scores: DataFrame) -> DataFrame:
     return salted_join(numbered, scores, ["id"], "left", DETAILS_PER_SLICE).drop("_position")
 
 
-def popularity_sides(details: DataFrame, scores: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The details and the scores of :func:`popularity` unjoined, each with its number of ``COPIES`` in it."""
+def _staged_rows_per_id(details: DataFrame, scores: DataFrame) -> DataFrame:
+    counts = count_on_both_sides(details.select("id"), scores.select("id")).toDF("id", "detail_rows", "score_rows")
+    return counts.withColumn("source_rows", F.col("detail_rows") * F.greatest("score_rows", F.lit(1)))
 
-    def rows_per_id(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("id").agg(F.count("*").alias(COPIES))
 
-    details = details.select("id", *_POPULARITY_DETAILS)
-    weighted_details = lookup_join(details, rows_per_id(scores), ["id"], "left").fillna({COPIES: 1})
-    return weighted_details, lookup_join(scores, rows_per_id(details), ["id"])
+def uneven_title_ids(details: DataFrame, scores: DataFrame) -> DataFrame:
+    """The ids that are not on exactly one row of each stage table, with their ``detail_rows`` and ``score_rows``."""
+    return _staged_rows_per_id(details, scores).where("detail_rows <> 1 OR score_rows <> 1")
 
 
-def _staged_rows_per_id(details: DataFrame, scores: DataFrame) -> DataFrame:
-    counts = count_on_both_sides(details.select("id"), scores.select("id")).toDF("id", "detail_rows", "score_rows")
-    return counts.withColumn("source_rows", F.col("detail_rows") * F.greatest("score_rows", F.lit(1)))
+def popularity_sides(details: DataFrame, scores: DataFrame, uneven: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The details and the scores of :func:`popularity` unjoined, each with its number of ``COPIES`` in it.
+
+    ``uneven`` is their :func:`uneven_title_ids`, which are few unless the export is broken.
+    """
+
+    def weighted(rows: DataFrame, partners: str) -> DataFrame:
+        return rows.join(uneven.selectExpr("id", f"{partners} AS {COPIES}"), "id", "left").fillna({COPIES: 1})
+
+    weighted_details = weighted(details.select("id", *_POPULARITY_DETAILS), "greatest(score_rows, 1)")
+    return weighted_details, weighted(scores, "detail_rows").where(F.col(COPIES) > 0)
 
 
 def popularity_keys(details: DataFrame, scores: DataFrame) -> DataFrame:

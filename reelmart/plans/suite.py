@@ -7,14 +7,15 @@ weighted by the other, is enough.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.frames import COPIES, small_frame, union_all
-from reelmart.models.facts import popularity_sides, spread_popularity, stamped
+from reelmart.frames import small_frame, union_all
+from reelmart.models.facts import popularity_sides, spread_popularity, stamped, uneven_title_ids
 from reelmart.models.lineage import ALL_TABLES, FACT_MODELS, POPULARITY
 from reelmart.plans.layers import rebuild, stage_export
 from reelmart.quality.declarations import ACCEPTED_RANGE, CATALOGUE_TESTS, DataTest, declared_for
@@ -24,6 +25,7 @@ from reelmart.quality.testing import (
     Result,
     audit_table,
     count_failures,
+    count_rows,
     record_results,
     replace_audits,
     verdict,
@@ -32,6 +34,7 @@ from reelmart.session import side_by_side
 from reelmart.sources.tables import DEFAULT_TIMES, Export, RunTimes, both_exports, current_export
 from reelmart.storage.warehouse import Snapshot, Transaction, Warehouse
 
+_UNEVEN_IDS = "uneven_title_ids"
 _OVERVIEW_SCHEMA = (
     "table_name string, column_name string, test_name string, "
     "title_id string, text_value string, number_value double, n_records bigint"
@@ -71,8 +74,13 @@ class TrialBuild:
         stage_export(self._scratch, self.export if self._descriptions else bare)
 
     def build_facts(self) -> None:
-        """Write all facts but the popularity fact."""
-        rebuild(self._scratch, [fact for fact in FACT_MODELS if fact is not POPULARITY], self.export.run_at)
+        """Write all facts but the popularity fact, and in its place the ids that multiply or lose rows in it."""
+        scratch, others = self._scratch, [fact for fact in FACT_MODELS if fact is not POPULARITY]
+        side_by_side(
+            self.spark,
+            lambda: rebuild(scratch, others, self.export.run_at),
+            lambda: scratch.replace(_UNEVEN_IDS, uneven_title_ids(*map(scratch.read, POPULARITY.inputs))),
+        )
 
     def _tables(self) -> dict[str, DataFrame]:
         return self.export.raw_tables | {name: self._scratch.read(name) for name in self._scratch.tables}
@@ -80,37 +88,45 @@ class TrialBuild:
     def check(self) -> Checked:
         """Run all tests, and count the rows of all tables."""
         tables = self._tables()
-        details, scores = popularity_sides(*map(tables.get, POPULARITY.inputs))
+        details, scores = popularity_sides(*map(tables.get, POPULARITY.inputs), tables[_UNEVEN_IDS])
         on_scores = [test for test in declared_for(POPULARITY.name) if test.column not in details.columns]
         others = [test for test in CATALOGUE_TESTS if test not in on_scores]
-        results, score_results, *counts = side_by_side(
+        unstored = self.export.raw_tables | {POPULARITY.name: details}
+        results, score_results, counted = side_by_side(
             self.spark,
-            lambda: count_failures(tables | {POPULARITY.name: details}, others),
+            lambda: count_failures(tables | unstored, others),
             lambda: count_failures({POPULARITY.name: scores}, on_scores),
-            lambda: details.agg(F.sum(COPIES)).first()[0] or 0,
-            *[rows.count for rows in self.export.raw_tables.values()],
+            lambda: count_rows(unstored),
         )
-        counted = dict(zip([POPULARITY.name, *self.export.raw_tables], counts))
         sizes = {name: counted.get(name, self._scratch.row_count(name)) for name in ALL_TABLES}
         return Checked(results + score_results, sizes)
 
-    def _popularity_for(self, test: DataTest) -> DataFrame:
-        """As much of the popularity fact as holds all that fails one test."""
+    def _suspect_popularity(self, tests: Sequence[DataTest]) -> DataFrame:
+        """The rows of the popularity fact whose details or scores fail one of these tests of rows."""
         details, scores = map(self._scratch.read, POPULARITY.inputs)
-        if test.counts_values:
-            return next(side for side in popularity_sides(details, scores) if test.column in side.columns)
-        details = details.where(test.suspect()) if test.column in details.columns else details
-        return stamped(spread_popularity(details, scores), self.export.run_at)
+
+        def suspect(side: DataFrame) -> Column:
+            return reduce(or_, (test.suspect() for test in tests if test.column in side.columns), F.lit(False))
+
+        sound = details.where(~suspect(details).eqNullSafe(True)).join(scores.where(suspect(scores)), "id", "left_semi")
+        pairs = spread_popularity(details.where(suspect(details)), scores)
+        return stamped(pairs.union(spread_popularity(sound, scores.where(suspect(scores)))), self.export.run_at)
 
     def audit(self, tx: Transaction, results: Sequence[Result]) -> None:
         """Replace the audit table of every test."""
         tables = self._tables()
-        calls = [partial(replace_audits, tx, tables, [result for result in results if result.test.table in tables])]
-        for result in results:
-            if result.test.table == POPULARITY.name:
-                rows = self._popularity_for(result.test)
-                calls.append(partial(replace_audits, tx, {POPULARITY.name: rows}, [result]))
-        side_by_side(self.spark, *calls)
+        unbuilt = [result for result in results if result.test.table == POPULARITY.name]
+        on_rows = [result for result in unbuilt if not result.test.counts_values]
+        suspects = self._suspect_popularity([result.test for result in on_rows if result.failures])
+        details, scores = popularity_sides(*map(tables.get, POPULARITY.inputs), tables[_UNEVEN_IDS])
+        on_details = [result for result in unbuilt if result not in on_rows and result.test.column in details.columns]
+        audits = [
+            (tables, [result for result in results if result not in unbuilt]),
+            ({POPULARITY.name: suspects}, on_rows),
+            ({POPULARITY.name: details}, on_details),
+            ({POPULARITY.name: scores}, [result for result in unbuilt if result not in on_rows + on_details]),
+        ]
+        side_by_side(self.spark, *[partial(replace_audits, tx, *audit) for audit in audits])
 
 
 def build_and_test(warehouse: Warehouse, export: Export, audit: bool = False) -> Checked:

@@ -126,6 +126,12 @@ def count_failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest] =
     return [Result(test, found[test.name][test.kind] if test.name in found else 0) for test in tests]
 
 
+def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows in each table, ``COPIES`` included, in one query."""
+    counts = (rows.agg(F.lit(name), F.sum(_copies(rows))).toDF("name", "rows") for name, rows in tables.items())
+    return {name: count or 0 for name, count in union_all(counts).collect()}
+
+
 def failing_values(rows: DataFrame, test: DataTest) -> DataFrame:
     """The distinct values that fail a test of uniqueness or of listed values, each with its ``n_records``."""
     values = rows.where(test.suspect()).groupBy(test.column).agg(F.sum(_copies(rows)).alias("n_records"))
