@@ -43,6 +43,8 @@ from reelmart.storage.scratch import counted_stash, stash
 TILE_SHINGLES = 2**19
 # The work of a tile also grows with its number of sets, so a small set counts as this many shingles.
 LEAST_WEIGHT = 2**9
+# Tiles that only have to connect a flood are smaller still, as its cost is its size times theirs.
+INTERLOCKING_SETS = 128
 # Any common order gives the same links, so only shingles with low hashes are ranked by their holders, and the
 # others follow by hash. That share is larger by this much than the share of a set that its prefix takes.
 RANKED_SURPLUS = Fraction(3, 20)
@@ -145,7 +147,7 @@ class JaccardJoin:
         )
 
         seats = stash(_seats(linkable.join(copies, "doc_id", "left_anti")))
-        parts = F.ceil(F.sum("weight") / tile_shingles).alias("parts")
+        parts = F.ceil(F.greatest(F.sum("weight") / tile_shingles, F.count("*") / INTERLOCKING_SETS)).alias("parts")
         cells = seats.groupBy("cell").agg(F.count("*").alias("sets"), parts)
         self._seats = stash(lookup_join(seats, cells.where("sets > 1"), ["cell"]))
         seated = texts.join(key_table(self._seats.select("doc_id").distinct()), "doc_id", "left_semi")
