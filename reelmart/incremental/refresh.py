@@ -32,8 +32,9 @@ from reelmart.storage.warehouse import REMOVED, Transaction, Warehouse
 
 SOURCE_CHECKSUMS = f"{ACTORS.name}_checksums"
 LARGE_CASTS = f"{ACTORS.name}_large_casts"
-# A larger cast is summed in slices, so that one changed credit does not bring up all of it.
-CREDITS_PER_CHECKSUM = 200
+# A cast is summed in lanes by name, and a large one in slices too, so that one changed credit brings up few others.
+LANES = 16
+CREDITS_PER_SLICE = 64
 # Stands for the title's own rows, a change to which concerns every slice.
 _ALL_SLICES = -1
 
@@ -48,37 +49,41 @@ def refresh_shares(tx: Transaction, old: Export, new: Export) -> None:
 
 
 def _sliced_acting(credits: DataFrame, large_casts: DataFrame) -> DataFrame:
-    """Raw acting credits, each in a ``slice`` of its title that all spellings of a name share."""
+    """Raw acting credits, each in a ``slice`` and ``lane`` of its title that all spellings of a name share."""
     acting = credits.where(F.isnotnull("id") & (F.col("role") == ACTOR)).join(F.broadcast(large_casts), "id", "left")
-    by_name = F.pmod(F.xxhash64(normal_name("name")), F.col("_slices"))
-    return acting.select(*CREDIT_COLUMNS, F.when(F.col("_slices") > 1, by_name).otherwise(0).alias("slice"))
+    place = F.pmod(F.xxhash64(normal_name("name")), F.coalesce("_slices", F.lit(1)).cast("bigint") * LANES)
+    return acting.withColumn("at", place).selectExpr(*CREDIT_COLUMNS, f"at DIV {LANES} slice", f"int(at % {LANES}) lane")
 
 
 def _source_checksums(export: Export, large_casts: DataFrame) -> DataFrame:
     """Checksums of the raw text behind the actors fact. Nothing is cleaned, as a false alarm only costs a look."""
-    genres = named_titles(export.titles).select("id", F.lit(_ALL_SLICES).alias("slice"), "genres")
-    return checksums(union_all([genres, _sliced_acting(export.credits, large_casts).drop("role")]), ["id", "slice"])
+    genres = named_titles(export.titles).selectExpr("id", f"{_ALL_SLICES} AS slice", "0 AS lane", "genres")
+    acting = _sliced_acting(export.credits, large_casts).drop("role")
+    return checksums(union_all([genres, acting]), ["id", "slice"], LANES)
 
 
 def remember_sources(tx: Transaction, export: Export) -> None:
     """Store beside the actors fact what :func:`refresh_actors` must know of the export that it was built from."""
-    tx.replace(LARGE_CASTS, hot_keys(export.credits, ["id"], CREDITS_PER_CHECKSUM))
+    tx.replace(LARGE_CASTS, hot_keys(export.credits, ["id"], CREDITS_PER_SLICE))
     tx.replace(SOURCE_CHECKSUMS, _source_checksums(export, tx.read(LARGE_CASTS)))
 
 
 def performance_changes(old: Export, new: Export, changed: DataFrame, large_casts: DataFrame) -> DataFrame:
     """The net ``change`` of each genre and actor to which some title contributes differently; it may be 0.
 
-    Only the rows of the ``changed`` titles and slices are cleaned and shuffled.
+    Only the rows of the ``changed`` titles and lanes are cleaned and shuffled.
     """
     whole_titles = changed.where(F.col("slice") == _ALL_SLICES).join(F.broadcast(large_casts), "id", "left")
-    slices = stash(changed.union(whole_titles.selectExpr("id", "explode(sequence(0, coalesce(_slices, 1) - 1))")))
+    every_lane = whole_titles.selectExpr("id", "explode(sequence(0, coalesce(_slices, 1) - 1))", "-1L")
+    slices = stash(changed.union(every_lane))
 
     def genres_in(export: Export) -> DataFrame:
         return genre_parts(genre_details(export.titles.join(slices, "id", "left_semi")), "id")
 
     def credits_in(export: Export) -> DataFrame:
-        return parts_played(_sliced_acting(export.credits, large_casts).join(slices, ["id", "slice"], "left_semi"))
+        touched = F.expr("id = changed_id AND slice = changed_slice AND bit_get(lanes, lane) = 1")
+        lanes = slices.toDF("changed_id", "changed_slice", "lanes")
+        return parts_played(_sliced_acting(export.credits, large_casts).join(lanes, touched, "left_semi"))
 
     listings = count_on_both_sides(genres_in(old), genres_in(new))
     credits = count_on_both_sides(credits_in(old), credits_in(new))

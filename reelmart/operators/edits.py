@@ -26,11 +26,12 @@ def one_edit_pairs(rows: DataFrame, column: str) -> DataFrame:
     # The planner does not know how much the characters outnumber the texts, and might broadcast them.
     gaps = blanked.select("rest", "gap", "text_hash").hint("merge")
     replaced = gaps.toDF("rest", "gap", "hash_a").join(gaps.toDF("rest", "gap", "hash_b"), ["rest", "gap"])
-    shortened = deleted.selectExpr("rest ^ coalesce(moved, 0) AS whole", "text_hash AS hash_b").hint("merge")
+    shortened = deleted.selectExpr("rest ^ coalesce(moved, 0) AS whole", "text_hash AS hash_b", "gap").hint("merge")
     inserted = texts.selectExpr("whole", "text_hash AS hash_a").join(shortened, "whole")
-    candidates = replaced.where("hash_a < hash_b").drop("rest", "gap").union(inserted.drop("whole"))
+    candidates = replaced.where("hash_a < hash_b").drop("rest").unionByName(inserted.drop("whole"))
 
     by_hash = rows.select(F.xxhash64(column), F.struct(column, *[other for other in rows.columns if other != column]))
     pairs = candidates.join(by_hash.toDF("hash_a", "one"), "hash_a").join(by_hash.toDF("hash_b", "other"), "hash_b")
-    confirmed = pairs.where(F.levenshtein(F.col("one")[column], F.col("other")[column], 1) == 1)
+    one, other = (F.overlay(F.col(side)[column], F.lit(""), F.col("gap") + 1, 1) for side in ("one", "other"))
+    confirmed = pairs.where(other.isin(one, F.col("one")[column]))
     return confirmed.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))

@@ -98,18 +98,23 @@ def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     return count_on_both_sides(old, new).where(F.col("old_rows") != F.col("new_rows"))
 
 
-def checksums(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, the sums of both halves of its rows' 64-bit hashes, without shuffling those rows.
+def checksums(rows: DataFrame, key: Sequence[str], lanes: int) -> DataFrame:
+    """Per key, a list with the summed hashes of its rows in each ``lane``, without shuffling those rows.
 
-    The chance that other rows give the same sums is about one in 2**64.
+    The chance that other rows give the same sum is about one in 2**48.
     """
-    values = [column for column in rows.columns if column not in key]
+    values = [column for column in rows.columns if column not in (*key, "lane")]
     # Spark's hash passes over nulls, so it has to be told which values those are.
-    hashed = rows.select(*key, F.xxhash64(*values, *map(F.isnull, values)).alias("hash"))
-    halves = F.expr("sum(shiftright(hash, 32)) AS high"), F.expr("sum(shiftright(shiftleft(hash, 32), 32)) AS low")
-    return hashed.groupBy(*key).agg(*halves)
+    hashed = rows.select(*key, "lane", F.shiftright(F.xxhash64(*values, *map(F.isnull, values)), 16).alias("hash"))
+    sums = ", ".join(f"try_sum(if(lane = {lane}, hash, 0))" for lane in range(lanes))
+    return hashed.groupBy(*key).agg(F.expr(f"array({sums}) AS sums"))
 
 
 def keys_with_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The keys whose :func:`checksums` are not the same on both sides."""
-    return row_differences(old, new).drop("high", "low", "old_rows", "new_rows").distinct()
+    """The keys whose :func:`checksums` differ, with a bit set in ``lanes`` for each lane that may have changed."""
+    key = old.columns[:-1]
+    paired = old.toDF(*key, "old").join(new.toDF(*key, "new"), key, "full")
+    # A sum that has overflowed is null and proves nothing.
+    suspect = paired.where("NOT old <=> new OR exists(new, sum -> sum IS NULL)")
+    bits = "transform(coalesce(old, new), (sum, lane) -> if(old[lane] = new[lane], 0L, shiftleft(1L, lane)))"
+    return suspect.selectExpr(*key, f"aggregate({bits}, 0L, (all, bit) -> all | bit) AS lanes")

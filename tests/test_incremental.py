@@ -253,5 +253,5 @@ def test_one_new_credit_of_a_huge_cast_changes_one_checksum(spark, warehouse, ge
         remember_sources(tx, old)
         before = tx.read(SOURCE_CHECKSUMS)
         refresh_actors(tx, old, new)
-    assert (before.count(), keys_with_changes(before, tx.read(SOURCE_CHECKSUMS)).count()) == (11, looked_at)
+    assert (before.count(), keys_with_changes(before, tx.read(SOURCE_CHECKSUMS)).count()) == (33, looked_at)
     assert rows_of(tx.read(ACTORS.name).drop("updated_at")) == rows_of(actors_of(new).drop("updated_at"))

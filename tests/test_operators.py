@@ -107,10 +107,10 @@ def test_an_as_of_join_finds_the_state_in_force_across_bands(spark):
 def test_checksums_find_every_key_whose_rows_differ(spark):
     same = [("same", "x", None), ("same", "y", "")]
     old = [*same, ("moved", "x", None), ("emptied", "x", None), ("copied", "x", "y"), ("gone", None, None)]
-    new = [*same[::-1], ("moved", None, "x"), ("emptied", "x", ""), *[("copied", "x", "y")] * 3, (None, None, None)]
+    new = [*same[::-1], ("moved", None, "x"), ("emptied", "x", ""), *[("copied", "x", "y")] * 3, ("new", None, None)]
     sides = [small_frame(spark, rows, "key string, a string, b string") for rows in (old, new)]
-    changed = keys_with_changes(*[checksums(side, ["key"]) for side in sides])
-    assert rows_of(changed) == [(None,), ("copied",), ("emptied",), ("gone",), ("moved",)]
+    changed = keys_with_changes(*[checksums(side.selectExpr("*", "int(a <=> 'x') lane"), ["key"], 2) for side in sides])
+    assert rows_of(changed) == [("copied", 2), ("emptied", 2), ("gone", 3), ("moved", 3), ("new", 3)]
 
 
 @pytest.mark.parametrize("ranks", [value_ranks, count_ranks])

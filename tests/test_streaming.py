@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelmart.storage.scratch import stash
-from reelmart.storage.warehouse import Warehouse
+from reelmart.storage.warehouse import Snapshot, Warehouse
 from reelmart.streaming import credits, monitors, titles
 from reelmart.streaming.files import INGESTED_FILES, stream_file_ingest, watch_landing
 from reelmart.streaming.runner import replay
@@ -75,18 +75,15 @@ def test_a_credit_is_appended_once_however_late_it_is_repeated(spark, warehouse,
     assert rows_of(stage, "character", "first_loaded_at") == [(None, None), ("", hours(0))]
 
 
-def rows_scanned(spark) -> dict[int, int]:
-    """How many rows the session's recent stages have read from files, by stage."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
-    newest = [stages.apply(at) for at in range(min(stages.size(), 150))]
-    return {stage.stageId(): stage.inputRecords() for stage in newest}
+def rows_scanned(frame) -> int:
+    """Compute a frame, and count the rows that the scans in its plan gave."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))
 
 
 @pytest.mark.parametrize("table", [credits.LIVE_CREDITS, credits.LIVE_APPEARANCES, titles.LIVE_SHARES])
-def test_a_small_batch_does_not_scan_the_stored_tables(spark, warehouse, deliver, tmp_path, table):
+def test_a_small_batch_does_not_scan_the_stored_tables(spark, warehouse, deliver, tmp_path, monkeypatch, table):
     def many(feed, row):
         copies = input_frame(spark, feed, [row]).selectExpr("*", "explode(sequence(1, 40000)) AS copy")
         numbered = {name: F.col("copy").cast("string") for name in ("id", "name") if name in copies.columns}
@@ -101,9 +98,19 @@ def test_a_small_batch_does_not_scan_the_stored_tables(spark, warehouse, deliver
     many(feed, row).write.parquet(f"{tmp_path}/inbox/{feed}")
     with settings(spark, {"parquet.page.row.count.limit": 200}):
         before = rows_of(deliver(job))
-    earlier = rows_scanned(spark)
-    after = deliver(job, **{feed: [row | {"row_id": 1, "type": "SHOW", "character": "Twin"}]})
-    assert 0 < sum(rows for stage, rows in rows_scanned(spark).items() if stage > max(earlier)) < 4000
+
+    scanned, read = [], Snapshot.read
+
+    def counting_read(*arguments):
+        scanned.append(rows_scanned(read(*arguments)))
+        return read(*arguments)
+
+    monkeypatch.setattr(Snapshot, "read", counting_read)
+    staged = warehouse.snapshot().tables.get(credits.STAGED_GENRES)
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        after = deliver(job, **{feed: [row | {"row_id": 1, "type": "SHOW", "character": "Twin"}]})
+    # The last read is the test's own, of the finished table.
+    assert sum(scanned[:-1]) < 4000 and warehouse.snapshot().tables.get(credits.STAGED_GENRES) == staged
     assert len(set(rows_of(after)) - set(before)) == 1
 
 
