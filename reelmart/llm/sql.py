@@ -27,9 +27,9 @@ SELECT doc_id, n_shingles, min(found) AS component_id FROM sizes JOIN reached US
 SUFFIX_DEDUP = """
 WITH split AS (SELECT doc_id, regexp_extract_all(hex(coalesce(text, '')), '..') AS bytes FROM documents),
 places AS (
-    SELECT doc_id, generate_subscripts(bytes, 1) AS place, unnest(bytes) AS byte,
-        unnest([array_to_string(bytes[i:i + 49], '') FOR i IN range(1, len(bytes) - 48)]) AS following
-    FROM split
+    SELECT *, CASE WHEN place + 49 <= size THEN string_agg(byte, '')
+        OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) END AS following
+    FROM (SELECT doc_id, len(bytes) AS size, generate_subscripts(bytes, 1) AS place, unnest(bytes) AS byte FROM split)
 ),
 marked AS (
     SELECT doc_id, place, byte, bool_or(coalesce(first < doc_id, false))
