@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.arrays import Ragged, binary_column, byte_rows, offsets_of, ranges
+from reelmart.llm.arrays import Ragged, binary_column, byte_rows, offsets_of
 from reelmart.llm.corpus import bounded_batches, doc_id, whole_text
 from reelmart.llm.sharding import prefix_sums
 from reelmart.llm.tokens import Encoder, read_vocabulary
