@@ -52,7 +52,8 @@ def _sliced_acting(credits: DataFrame, large_casts: DataFrame) -> DataFrame:
     """Raw acting credits, each in a ``slice`` and ``lane`` of its title that all spellings of a name share."""
     acting = credits.where(F.isnotnull("id") & (F.col("role") == ACTOR)).join(F.broadcast(large_casts), "id", "left")
     place = F.pmod(F.xxhash64(normal_name("name")), F.coalesce("_slices", F.lit(1)).cast("bigint") * LANES)
-    return acting.withColumn("at", place).selectExpr(*CREDIT_COLUMNS, f"at DIV {LANES} slice", f"int(at % {LANES}) lane")
+    placed = acting.withColumn("place", place)
+    return placed.selectExpr(*CREDIT_COLUMNS, f"place DIV {LANES} AS slice", f"int(place % {LANES}) AS lane")
 
 
 def _source_checksums(export: Export, large_casts: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def _source_checksums(export: Export, large_casts: DataFrame) -> DataFrame:
 
 
 def remember_sources(tx: Transaction, export: Export) -> None:
-    """Store beside the actors fact what :func:`refresh_actors` must know of the export that it was built from."""
+    """Store what :func:`refresh_actors` must know of an export. Call it whenever the fact is rebuilt from one."""
     tx.replace(LARGE_CASTS, hot_keys(export.credits, ["id"], CREDITS_PER_SLICE))
     tx.replace(SOURCE_CHECKSUMS, _source_checksums(export, tx.read(LARGE_CASTS)))
 

@@ -2,7 +2,7 @@
 
 Spark's ``multiLine`` option gives a whole file to one task, because a reader that starts in the
 middle cannot know whether it is inside quotes. Here files are read as splittable text. Each line
-keeps, flips or fixes the state "inside quotes", and so does each block of lines. A survey with one
+keeps, flips or fixes the state "inside quotes", and so does each block of lines. A summary with one
 row per block thus tells which lines finish a record of the block before, and which quotes never close.
 """
 
@@ -20,7 +20,7 @@ _CARRY_SCHEMA = "file_id bigint, piece string, offset bigint, carried_until bigi
 _LAST_LINE = 2**63 - 1
 
 
-class Survey(NamedTuple):
+class BlockSummary(NamedTuple):
     """What lies across the borders of blocks: the lines to be carried back, and the files left ``unclosed``."""
 
     carries: tuple[tuple, ...] = ()
@@ -44,7 +44,7 @@ def _with_quote_effect(lines: DataFrame) -> DataFrame:
     return tried.selectExpr("*", "if(opens != closes, int(opens), NULL) AS fixes", "int(opens AND closes) AS flips")
 
 
-def survey_blocks(lines: DataFrame) -> Survey:
+def summarise_blocks(lines: DataFrame) -> BlockSummary:
     """Follow the quotes from block to block. As many rows are collected as the scan has splits."""
     # Blocks depend on the cluster's size unless this is set, and the next scan must see the same ones.
     spark, setting = lines.sparkSession, "spark.sql.files.minPartitionNum"
@@ -59,7 +59,7 @@ def survey_blocks(lines: DataFrame) -> Survey:
     later_flips = F.expr("size(filter(flips, flip -> flip > coalesce(last_fix.line_no, -1)))")
     blocks = sorted(blocks.withColumn("flips", later_flips).collect())
     if not any(block.opens for block in blocks):
-        return Survey(first_lines=[block.first_line for block in blocks if not block.offset])
+        return BlockSummary(first_lines=[block.first_line for block in blocks if not block.offset])
 
     carries, unclosed = [], set()
     for (file_id, _), piece in groupby(blocks, lambda block: block[:2]):
@@ -73,23 +73,23 @@ def survey_blocks(lines: DataFrame) -> Survey:
             inside = ((block.last_fix.fixes if block.last_fix else inside) + block.flips) % 2
         if inside:
             unclosed.add(file_id)
-    return Survey(tuple(carries), frozenset(unclosed))
+    return BlockSummary(tuple(carries), frozenset(unclosed))
 
 
-def join_lines(lines: DataFrame, survey: Survey) -> DataFrame:
+def join_lines(lines: DataFrame, summary: BlockSummary) -> DataFrame:
     """Each ``record`` with its ``file_id`` and ``piece``, and whether it ``is_first`` there.
 
     ``lines`` comes straight from a text scan, with each line's ``text``, its rising ``line_no`` and
     the ``offset`` of its block. A task holds one block and the rest of its last record. Files that the
-    survey found unclosed give no records, so a runaway quote never gathers the rest of one.
+    summary found unclosed give no records, so a runaway quote never gathers the rest of one.
     """
-    if survey.first_lines is not None:
-        is_first = F.col("line_no").isin(survey.first_lines).alias("is_first")
+    if summary.first_lines is not None:
+        is_first = F.col("line_no").isin(summary.first_lines).alias("is_first")
         return lines.select("file_id", "piece", F.col("text").alias("record"), is_first)
 
-    lines = lines.where(~F.col("file_id").isin(list(survey.unclosed))).withColumn("chunk", F.col("offset"))
-    if survey.carries:
-        carries = F.broadcast(small_frame(lines.sparkSession, survey.carries, _CARRY_SCHEMA))
+    lines = lines.where(~F.col("file_id").isin(list(summary.unclosed))).withColumn("chunk", F.col("offset"))
+    if summary.carries:
+        carries = F.broadcast(small_frame(lines.sparkSession, summary.carries, _CARRY_SCHEMA))
         chunk = F.expr("if(line_no <= carried_until, carried_to, offset)")
         lines = lines.join(carries, _BLOCK, "left").withColumn("chunk", chunk)
 

@@ -19,7 +19,7 @@ from reelmart.frames import quoted, small_frame, union_all
 from reelmart.functions.text import has_text
 from reelmart.schemas import text_schema
 from reelmart.session import concurrently
-from reelmart.sources.csv_lines import Survey, join_lines, smallest_block, survey_blocks
+from reelmart.sources.csv_lines import BlockSummary, join_lines, smallest_block, summarise_blocks
 from reelmart.sources.csv_syntax import (
     BYTE_ORDER_MARK,
     ends_inside_quotes,
@@ -179,11 +179,11 @@ def read_deliveries(
     frames, broken = [], [(delivery.file_id, NO_CONTENT) for delivery, file in inspected.items() if not file]
     if files:
         lines = _lines(landing, files)
-        # A piece that is a single block has no borders to survey.
+        # A piece that is a single block has no borders to look across.
         has_borders = max(file.largest_piece for file in files) > smallest_block(landing.spark)
-        survey = survey_blocks(lines) if has_borders else Survey()
-        broken += [(file_id, UNCLOSED_QUOTE) for file_id in survey.unclosed]
-        frames.append(_parse(join_lines(lines, survey), files, columns, null_tokens))
+        summary = summarise_blocks(lines) if has_borders else BlockSummary()
+        broken += [(file_id, UNCLOSED_QUOTE) for file_id in summary.unclosed]
+        frames.append(_parse(join_lines(lines, summary), files, columns, null_tokens))
     if broken:
         rows = [(file_id, *[None] * len(columns), fault, 0) for file_id, fault in broken]
         schema = f"file_id bigint, {text_schema(map(quoted, columns))}, fault string, checksum bigint"
