@@ -9,7 +9,7 @@ import unicodedata
 import zlib
 from bisect import bisect_left, bisect_right
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 from hashlib import blake2b
 from typing import NamedTuple
 
@@ -34,17 +34,21 @@ _LINE_BREAK = re.compile(rb"\r?\n")
 _BASE64 = re.compile(rb"(?=[\w+/-]{19})(?:(?P<wrapped>(?:[\w+/-]{60,}+\r?\n)+[\w+/-]*)|[\w+/-]+)")
 _URL_SAFE = bytes.maketrans(b"-_", b"+/")
 
-# The first bytes of each compressed format, and how to read at most so many bytes from it.
+# The first bytes of each compressed format.
 _MAGIC = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<zstd>\x28\xb5\x2f\xfd)"
     rb"|(?P<bzip2>BZh[1-9]1AY&SY)|(?P<xz>\xfd7zXZ\x00)"
 )
-_INFLATE = {
-    "gzip": lambda data, most: zlib.decompressobj(31).decompress(data, most),
-    "zlib": lambda data, most: zlib.decompressobj().decompress(data, most),
-    "zstd": lambda data, most: zstandard.ZstdDecompressor().stream_reader(data).read(most),
-    "bzip2": lambda data, most: bz2.BZ2Decompressor().decompress(data, most),
-    "xz": lambda data, most: lzma.LZMADecompressor().decompress(data, most),
+# Streams are read in steps so small that even a decompressor without a limit gives only a few megabytes.
+_STEP_BYTES = 256
+# What breaks off sooner than this merely began like a stream.
+_SHORTEST_STREAM = 20
+_DECOMPRESSORS = {
+    "gzip": lambda: zlib.decompressobj(31),
+    "zlib": zlib.decompressobj,
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lzma.LZMADecompressor,
 }
 
 
@@ -136,22 +140,48 @@ def _base64_runs(data: bytes) -> Iterator[Decoded]:
             yield "base64", binascii.a2b_base64(whole + b"=="), _from_base64(match.start() + skipped)
 
 
-def _compressed_streams(data: bytes, most: int) -> Iterator[Decoded]:
-    """Every compressed stream. No part of one can be told from the rest, so all maps to all."""
-    for match in _MAGIC.finditer(data):
+def _inflate(encoding: str, data: memoryview, room: int, step: int = _STEP_BYTES) -> tuple[bytes, int, bool]:
+    """The content of the stream that opens ``data``, the bytes read of it, and whether it ended there.
+
+    Reading stops once the content exceeds ``room``. A damaged stream gives all that precedes the damage.
+    """
+    stream, content, read = _DECOMPRESSORS[encoding](), bytearray(), 0
+    while read < len(data) and len(content) <= room and not stream.eof:
+        piece = data[read : read + step]
+        limit = () if encoding == "zstd" else (room + 1 - len(content),)
         try:
-            inflated = _INFLATE[match.lastgroup](memoryview(data)[match.start() :], most)
+            content += stream.decompress(piece, *limit)
         except (zlib.error, zstandard.ZstdError, lzma.LZMAError, OSError):
-            continue
-        yield match.lastgroup, inflated, lambda *_, span=(match.start(), len(data)): span
+            # A step that fails takes its output with it, which single bytes bring back.
+            if step > 1:
+                return _inflate(encoding, data, room, 1)
+            return bytes(content) if read >= _SHORTEST_STREAM else b"", read, False
+        read += len(piece)
+    return bytes(content), read - len(stream.unused_data), stream.eof
+
+
+def _compressed_streams(data: bytes, room: Callable[[], int]) -> Generator[Decoded, None, bytes]:
+    """Every compressed stream. No part of one can be told from the rest, so all maps to all.
+
+    Returns the data with blanks in place of the sound streams, whose bytes are no text.
+    """
+    outside, searched = bytearray(data), 0
+    while match := _MAGIC.search(data, searched):
+        start, rest = match.start(), memoryview(data)[match.start() :]
+        # Without any room, the rest is too much even unopened.
+        content, read, ended = _inflate(match.lastgroup, rest, room()) if room() else (bytes(rest), len(rest), False)
+        yield match.lastgroup, content, lambda *_, span=(start, start + read if ended else len(data)): span
+        searched = start + (read if ended else max(read - _STEP_BYTES, 1))
+        if ended:
+            outside[start:searched] = b" " * read
+    return bytes(outside)
 
 
-def _decodings(layer: Layer, most: int) -> Iterator[Decoded]:
-    yield from _escaped_lines(layer.data, "url", _PERCENT, lambda match: binascii.a2b_hex(match[1]))
-    yield from _escaped_lines(layer.data, "unicode", _UNICODE, _unicode_value)
-    yield from _base64_runs(layer.data)
-    if layer.origin:
-        yield from _compressed_streams(layer.data, most)
+def _decodings(layer: Layer, room: Callable[[], int]) -> Iterator[Decoded]:
+    text = (yield from _compressed_streams(layer.data, room)) if layer.origin else layer.data
+    yield from _escaped_lines(text, "url", _PERCENT, lambda match: binascii.a2b_hex(match[1]))
+    yield from _escaped_lines(text, "unicode", _UNICODE, _unicode_value)
+    yield from _base64_runs(text)
 
 
 def layers(data: bytes, budget: int) -> Iterator[Layer]:
@@ -159,14 +189,15 @@ def layers(data: bytes, budget: int) -> Iterator[Layer]:
 
     The same bytes from the same place are followed once. That ends cycles, and joins paths that
     undo the same encodings in another order. There is no limit on depth, but all layers together
-    may hold ``budget`` bytes; one that does not fit is given without data, never passed over.
+    may hold ``budget`` bytes; one that does not fit is given without data, never passed over. It
+    also costs half of what is left, so that any number of bombs takes the work of two.
     """
     worklist = deque([Layer(data, None)])
     seen = set()
     while worklist:
         layer = worklist.popleft()
         yield layer
-        for encoding, decoded, locate in _decodings(layer, budget + 1):
+        for encoding, decoded, locate in _decodings(layer, lambda: budget):
             if not decoded:
                 continue
             inner = Layer(decoded, Origin(encoding, locate, layer.origin))
@@ -176,6 +207,7 @@ def layers(data: bytes, budget: int) -> Iterator[Layer]:
                 continue
             seen.add(identity)
             if len(decoded) > budget:
+                budget //= 2
                 yield Layer(None, Origin(encoding, lambda *_, span=place: span, None))
             else:
                 budget -= len(decoded)
