@@ -41,6 +41,9 @@ K1, B = 1.2, 0.75
 SHARD_WORDS = 2_000_000
 
 _FOLD = folding(ASCII_NON_ALPHANUMERIC)
+# Normalising takes time quadratic in a run of combining marks. As in Unicode's stream-safe text format,
+# a grapheme joiner breaks such a run after thirty.
+_MARKS, _BROKEN_MARKS = r"[\pM\x{FF9E}\x{FF9F}]{30}", "\\0\u034f"
 _LEAK = pa.schema(
     dict.fromkeys(("doc_id", "fingerprint", "item_id"), pa.int64())
     | dict.fromkeys(("score", "question_overlap", "answer_overlap"), pa.float64())
@@ -49,7 +52,8 @@ _LEAK = pa.schema(
 
 def plain_words(texts: pa.Array) -> Ragged:
     """The hashed runs of letters and digits of each text, whatever their case and Unicode form."""
-    folded = pa.array([unicodedata.normalize("NFKC", text).casefold() for text in texts.to_pylist()], pa.large_string())
+    safe = pc.replace_substring_regex(texts, _MARKS, _BROKEN_MARKS).to_pylist()
+    folded = pa.array([unicodedata.normalize("NFKC", text).casefold() for text in safe], pa.large_string())
     words, _ = split_words(byte_rows(pc.replace_substring_regex(folded, r"[^\x00-\x7f\pL\pM\pN]", " ")), _FOLD)
     return Ragged(words.values.view(np.int64), words.offsets)
 
@@ -136,8 +140,9 @@ class _Detector:
         return shingles(Ragged(words.view(np.uint64), np.array([0, len(words)])), self.phrase).values
 
     def _verify(self, item: int, phrases: np.ndarray) -> list[float | None] | None:
-        """The quoted shares of an item's question and answer, if a text with these phrases gives it away."""
-        shared = np.isin(self._phrases(self.words.row(item)), phrases)
+        """The quoted shares of an item's question and answer, if a text with these sorted phrases gives it away."""
+        own = self._phrases(self.words.row(item))
+        shared = phrases.take(phrases.searchsorted(own), mode="clip") == own
         quoted = np.convolve(shared, np.ones(self.phrase)) > 0
         overlaps = [part.mean() if len(part) else None for part in np.split(quoted, [self.asked[item]])]
         beyond_chance = quoted.sum() >= min(len(quoted), 2 * self.phrase)
@@ -146,7 +151,7 @@ class _Detector:
     def leaks(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         words = plain_words(batch["text"])
         for row, scores in self._retrieve(words).items():
-            phrases = self._phrases(words.row(row))
+            phrases = np.sort(self._phrases(words.row(row)))
             keys = batch["doc_id"][row].as_py(), batch["fingerprint"][row].as_py()
             for item, score in scores.items():
                 if overlaps := self._verify(item, phrases):
@@ -186,15 +191,17 @@ def find_leaks(
 
     def search(shard: int) -> DataFrame:
         in_shard = F.pmod(F.xxhash64("item"), F.lit(shards)) == shard
-        index = spark.sparkContext.broadcast([rows.where(in_shard).toArrow() for rows in (items, parts)])
+        tables = [rows.where(in_shard).toArrow() for rows in (items, parts)]
+        if not len(tables[0]):
+            return nothing
+        index = spark.sparkContext.broadcast(tables)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             detector = _Detector(*index.value, min_score, min_overlap, phrase)
             for batch in bounded_batches(batches):
                 yield pa.RecordBatch.from_struct_array(pa.array(list(detector.leaks(batch)), pa.struct(_LEAK)))
 
-        texts = docs.select(doc_id(), fingerprint(), whole_text())
-        return texts.mapInArrow(scan, nothing.schema) if len(index.value[0]) else nothing
+        return docs.select(doc_id(), fingerprint(), whole_text()).mapInArrow(scan, nothing.schema)
 
     return union_all([search(shard) for shard in range(shards)])
 

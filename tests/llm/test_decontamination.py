@@ -1,5 +1,6 @@
 import math
 import random
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -70,6 +71,21 @@ def test_quotes_are_found_at_every_offset_and_only_quotes(spark):
     assert sorted(found) == [(key, *leak) for key, (_, leak) in enumerate(cases) if leak]
 
 
+def test_a_dump_of_the_whole_benchmark_gives_away_every_item(spark):
+    rng = random.Random(5)
+    items = [(key, prose(rng, 30), prose(rng, 10)) for key in range(3000)]
+    dump = "\n".join(f"{question} {answer}" for _, question, answer in items)
+    report = contamination_report(numbered(spark, [dump]), spark.createDataFrame(items, ITEMS))
+    assert report.first().item_ids == list(range(3000))
+
+
+def test_a_quote_is_found_beside_an_endless_run_of_accents(spark):
+    leak = prose(random.Random(6), 30)
+    # The text is garbled on purpose.
+    docs = numbered(spark, ["a" + "\u0316\u0301" * 500_000 + f" {unicodedata.normalize('NFD', leak)}"])
+    assert find_leaks(docs, spark.createDataFrame([(1, leak, None)], ITEMS)).first().question_overlap == 1
+
+
 def test_single_texts_are_split_into_question_and_answer(spark):
     texts = [(1, "Who? Or what? This one."), (2, "a b c d"), (3, None)]
     benchmark = spark.createDataFrame(texts, "item_id long, text string")
