@@ -7,6 +7,7 @@ them go to the much slower bounded-error matcher. Nothing is shuffled.
 
 import re
 from collections.abc import Mapping
+from functools import cache
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -67,31 +68,37 @@ class NoticeFinder:
     """The seeds of all notices, and the search of one text for them."""
 
     def __init__(self, notices: Mapping[str, str], chars_per_edit: int, max_edits: int):
-        self.seeds = ahocorasick.Automaton()
+        self.seeds, self.patterns = ahocorasick.Automaton(), {}
         for text, label in notices.items():
             words = b" ".join(_words(text)).decode()
             if not words:
                 raise ValueError(f"the notice {text!r} has no words")
             edits = min(len(words) // chars_per_edit, max_edits) if len(words) >= SHORTEST_FUZZY else 0
+            notice, escaped = _Notice(label, words, edits), regex.escape(words)
+            bounded = (f" (?! )((?:{escaped}){{e<={most}}})(?<! ) " for most in range(edits + 1))
+            self.patterns[notice] = list(map(regex.compile, bounded))
             for start, end in pairwise(len(words) * part // (edits + 1) for part in range(edits + 2)):
                 seed = words[start:end]
-                self.seeds.add_word(seed, [*self.seeds.get(seed, []), (_Notice(label, words, edits), end)])
+                self.seeds.add_word(seed, [*self.seeds.get(seed, []), (notice, end)])
         self.seeds.make_automaton()
 
-    @staticmethod
-    def _verify(line: str, notice: _Notice, expected: int) -> tuple[int, int, int] | None:
-        """Start, end and edits of the closest run of whole words near where a seed puts the notice."""
-        first, last = max(expected - notice.edits - 1, 0), expected + len(notice.words) + notice.edits + 1
-        for edits in range(notice.edits + 1):
-            pattern = f" (?! )((?:{regex.escape(notice.words)}){{e<={edits}}})(?<! ) "
-            if match := regex.search(pattern, line, pos=first, endpos=last):
+    def _verify(self, notice: _Notice, window: str) -> tuple[int, int, int] | None:
+        """Start, end and edits of the run of whole words in a window that is closest to the notice."""
+        for edits, pattern in enumerate(self.patterns[notice]):
+            if match := pattern.search(window):
                 return *match.span(1), edits
         return None
 
     def _hits(self, line: str) -> list[tuple[int, int, int, _Notice]]:
         """The verified places in a line of words; of those that overlap for one notice, the closest."""
         places = {(notice, last + 1 - end) for last, uses in self.seeds.iter(line) for notice, end in uses}
-        verified = {(notice, *hit) for notice, start in places if (hit := self._verify(line, notice, start))}
+        # Repetitive text has very many seeds, but few different windows around them.
+        verify, verified = cache(self._verify), set()
+        for notice, expected in places:
+            first = max(expected - notice.edits - 1, 0)
+            if hit := verify(notice, line[first : expected + len(notice.words) + notice.edits + 1]):
+                start, end, edits = hit
+                verified.add((notice, first + start, first + end, edits))
         hits = []
         for notice, start, end, edits in sorted(verified):
             if not hits or hits[-1][3] != notice or hits[-1][1] <= start:

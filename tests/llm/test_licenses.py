@@ -1,4 +1,5 @@
 import random
+from unittest.mock import Mock
 
 import pytest
 
@@ -44,6 +45,14 @@ def test_seeds_lose_no_match_that_trying_every_run_of_words_finds(notice):
         assert [hit[5] for hit in finder.scan(" ".join(found))[1]] == ([least] if least <= allowed else []), found
 
 
+def test_a_flood_of_seeds_is_verified_once_per_window_and_loses_no_place(monkeypatch):
+    verify = Mock(wraps=FINDER._verify)
+    monkeypatch.setattr(FINDER, "_verify", verify)
+    found = hits("license " * 5000 + "all rihts reserved " * 5000)
+    assert found == [("reserved", "all rihts reserved", word, 1) for word in range(5000, 20_000, 3)]
+    assert verify.call_count < 100
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(2), 200_000) + " cc by"
     docs = documents(spark, [(1, None), (2, " - "), (None, "cc by"), (3, long), (4, "a b"), (4, "a b")])
