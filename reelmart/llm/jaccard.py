@@ -9,12 +9,16 @@ bring together only sets that may be similar, and :mod:`.skipping` then joins ea
 3. For every other prefix shingle, a set takes a seat in the *cell* of the first set that holds the
    shingle. Near copies agree on that set, so they meet in a few cells, not once per shingle.
 4. A cell too large for one task is cut into tiles.
+5. A large cell of sets that are alike but not linked, such as pages from one template, is seated again
+   by the rarity of all its shingles. Of two linked sets, one has the first common shingle *early*, within
+   about half its prefix, so sets that both come late never meet.
 
 Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -45,6 +49,8 @@ TILE_SHINGLES = 2**19
 LEAST_WEIGHT = 2**9
 # Tiles that only have to connect a flood are smaller still, as its cost is its size times theirs.
 INTERLOCKING_SETS = 128
+# A cell whose unconnected sets fill more tiles than this is cheaper to seat again than to join tile by tile.
+RESEATED_TILES = 4
 # Any common order gives the same links, so only shingles with low hashes are ranked by their holders, and the
 # others follow by hash. That share is larger by this much than the share of a set that its prefix takes.
 RANKED_SURPLUS = Fraction(3, 20)
@@ -79,19 +85,23 @@ class _Rule(NamedTuple):
 
 
 def _seats(sets: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``weight`` of each set, once for every ``cell`` in which it may have a partner."""
+    """The ``doc_id`` and ``weight`` of each set, once for every ``cell`` in which it may have a partner.
+
+    A seat is ``early`` unless it is owed only to the last ``late`` shingles of the set's ``prefix``.
+    """
     leading = sets.select("doc_id", F.explode("leading").alias("shingle")).where("shingle IS NOT NULL")
     lists = leading.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("cell"))
     own = lists.where("holders = 1").groupBy(F.col("cell").alias("doc_id")).agg(F.count("*").alias("own"))
     undecided = sets.join(own, "doc_id", "left").selectExpr("*", "prefix - coalesce(own, 0) AS open").where("open > 0")
-    entries = undecided.select("doc_id", "size", "open", F.explode("leading").alias("shingle"))
+    entries = undecided.select("doc_id", "size", "open", "late", F.explode("leading").alias("shingle"))
     shared = lookup_join(entries, lists.where("holders > 1"), ["shingle"])
-    ranked = shared.groupBy("doc_id", "size", "open").agg(
+    ranked = shared.groupBy("doc_id", "size", "open", "late").agg(
         F.expr("sort_array(collect_list(struct(holders, shingle, cell))).cell AS cells")
     )
-    return ranked.selectExpr(
-        "doc_id", f"greatest(size, {LEAST_WEIGHT}) AS weight", "explode(array_distinct(slice(cells, 1, open))) AS cell"
-    )
+    early = "array_distinct(slice(cells, 1, greatest(open - late, 0)))"
+    halves = ranked.selectExpr("*", f"posexplode(array({early}, array_except(slice(cells, 1, open), {early})))")
+    weight = f"greatest(size, {LEAST_WEIGHT}) AS weight"
+    return halves.selectExpr("doc_id", weight, "pos = 0 AS early", "explode(col) AS cell")
 
 
 def _interlocking_tiles(seats: DataFrame) -> DataFrame:
@@ -100,17 +110,27 @@ def _interlocking_tiles(seats: DataFrame) -> DataFrame:
     return seats.selectExpr("doc_id", "cell", f"explode(if(parts = 1, array(0L), {cuts})) AS tile")
 
 
+def _with_strays(seats: DataFrame, stars: DataFrame) -> DataFrame:
+    """The seats, marked as ``stray`` where their set lies outside the largest group of the cell."""
+    placed = seats.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = placed.withColumn("parent", F.coalesce("parent", "doc_id"))
+    groups = placed.groupBy("cell", "parent").count()
+    largest = groups.groupBy("cell").agg(F.expr("max(struct(count, parent)).parent AS largest"))
+    return stash(lookup_join(placed, largest, ["cell"]).withColumn("stray", F.expr("parent != largest")))
+
+
 def _covering_tiles(seats: DataFrame, tile_shingles: int) -> DataFrame:
-    """Tiles in which every ``stray`` set meets every other set of its cell."""
-    counts = seats.groupBy("cell").agg(
-        F.expr(f"ceil(sum(if(stray, weight, 0)) / {tile_shingles}) AS strays"),
-        F.expr(f"ceil(sum(if(stray, 0, weight)) / {tile_shingles}) AS others"),
-    )
-    parts = lookup_join(seats, counts.where("strays > 0"), ["cell"]).selectExpr(
+    """Tiles in which any two sets of a cell meet, if one of them is ``stray`` and one is ``early``."""
+    # The two marks are the bits of a kind, and a part has its kind as the remainder by 4.
+    kinds = seats.withColumn("kind", F.expr("2 * int(stray) + int(early)"))
+    per_kind = ", ".join(f"ceil(sum(if(kind = {kind}, weight, 0)) / {tile_shingles})" for kind in range(4))
+    counts = kinds.groupBy("cell").agg(F.expr(f"if(count(*) > 1, array({per_kind}), NULL) AS counts"))
+    partners = "if((kind | other) = 3 AND count > 0, sequence(other, 4 * count - 1, 4), array())"
+    parts = lookup_join(kinds, counts.dropna(), ["cell"]).selectExpr(
         "doc_id",
         "cell",
-        "if(stray, pmod(xxhash64(doc_id), strays), strays + pmod(xxhash64(doc_id), others)) AS part",
-        "explode(sequence(0, strays + if(stray, others, 0) - 1)) AS partner",
+        "kind + 4 * pmod(xxhash64(doc_id), counts[kind]) AS part",
+        f"explode(flatten(transform(counts, (count, other) -> {partners}))) AS partner",
     )
     return parts.selectExpr("doc_id", "cell", "shiftleft(least(part, partner), 32) + greatest(part, partner) AS tile")
 
@@ -146,7 +166,8 @@ class JaccardJoin:
             "doc_id", "size AS n_shingles", "coalesce(set_id, doc_id) AS set_id"
         )
 
-        seats = stash(_seats(linkable.join(copies, "doc_id", "left_anti")))
+        # With only some shingles ranked, a place within the prefix proves nothing.
+        seats = stash(_seats(linkable.join(copies, "doc_id", "left_anti").withColumn("late", F.lit(0))))
         parts = F.ceil(F.greatest(F.sum("weight") / tile_shingles, F.count("*") / INTERLOCKING_SETS)).alias("parts")
         cells = seats.groupBy("cell").agg(F.count("*").alias("sets"), parts)
         self._seats = stash(lookup_join(seats, cells.where("sets > 1"), ["cell"]))
@@ -170,24 +191,37 @@ class JaccardJoin:
 
         return self._per_tile(tiles, connect, "node long, parent long")
 
-    def _links_of_strays(self, stars: DataFrame) -> DataFrame:
-        """The links of all sets that lie outside the largest group of a cell that was cut."""
-        placed = self._seats.where("parts > 1").join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        placed = placed.withColumn("parent", F.coalesce("parent", "doc_id"))
-        groups = placed.groupBy("cell", "parent").count()
-        largest = groups.groupBy("cell").agg(F.expr("max(struct(count, parent)).parent AS largest"))
-        marked = stash(lookup_join(placed, largest, ["cell"]).withColumn("stray", F.expr("parent != largest")))
-        return self._stars(_covering_tiles(marked, self._tile_shingles))
+    def _reseated(self, seats: DataFrame) -> DataFrame:
+        """New seats for the sets of these, with every shingle ranked by how many of them hold it."""
+        share, whole = self._threshold.as_integer_ratio()
+        sets = self._sets.join(key_table(seats.select("doc_id").distinct()), "doc_id", "left_semi")
+        sized = sets.selectExpr("doc_id", "shingles AS `leading`", "bigint(size(shingles)) AS size")
+        # What a set may lack in any partner, and in a partner that is no smaller.
+        spare, early = (f"size * {whole - share} DIV {parts}" for parts in (whole, whole + share))
+        return stash(_seats(sized.selectExpr("*", f"{spare} + 1 AS prefix", f"{spare} - {early} AS late")))
+
+    def _meetings(self, seats: DataFrame, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Tiles that hold every link between these seats of which ``mark`` calls an end ``stray``."""
+        marked = mark(seats)
+        strays = marked.where("stray").groupBy("cell").agg(F.sum("weight").alias("weight"))
+        dense = key_table(strays.where(F.col("weight") > RESEATED_TILES * self._tile_shingles).select("cell"))
+        tiles = _covering_tiles(marked.join(dense, "cell", "left_anti"), self._tile_shingles)
+        if dense.isEmpty():
+            return tiles
+        more = _covering_tiles(mark(self._reseated(marked.join(dense, "cell", "left_semi"))), self._tile_shingles)
+        # Old and new cells may have the same number.
+        return tiles.union(more.withColumn("tile", -1 - F.col("tile")))
 
     def components(self) -> DataFrame:
         """Each document's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
         A flood of near copies costs linear work. The overlapping tiles of its cell connect it, and
-        pairs within a connected group can add nothing. Only the sets left outside then meet all others.
+        pairs within a connected group can add nothing. Only the sets left outside then meet others.
         """
         stars = smallest_reachable(stash(self._stars(_interlocking_tiles(self._seats))))
-        if not self._seats.where("parts > 1").isEmpty():
-            more, found = counted_stash(self._links_of_strays(stars))
+        cut = self._seats.where("parts > 1")
+        if not cut.isEmpty():
+            more, found = counted_stash(self._stars(self._meetings(cut, partial(_with_strays, stars=stars))))
             stars = smallest_reachable(stars.union(more)) if found else stars
         labelled = self.members.join(stars.withColumnRenamed("node", "set_id"), "set_id", "left")
         return labelled.selectExpr("doc_id", "n_shingles", "coalesce(parent, set_id) AS component_id")
@@ -202,7 +236,7 @@ class JaccardJoin:
             once = own < other
             return {"set_id": ids[own[once]], "other_id": ids[other[once]], "similarity": np.hstack(similarities)[once]}
 
-        tiles = _covering_tiles(self._seats.withColumn("stray", F.lit(True)), self._tile_shingles)
+        tiles = self._meetings(self._seats, lambda seats: seats.withColumn("stray", F.lit(True)))
         return self._per_tile(tiles, pair_up, "set_id long, other_id long, similarity double").distinct()
 
 

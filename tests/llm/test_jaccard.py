@@ -100,6 +100,25 @@ def test_a_flood_of_near_copies_is_connected_without_comparing_all(spark):
     assert JaccardJoin(docs).components().groupBy("component_id").count().collect() == [(0, 30_000)]
 
 
+def test_pages_of_one_template_meet_only_the_few_that_they_can_link_with(spark, monkeypatch):
+    def page(key, shared, own):
+        return " ".join([*(f"w{at}" for at in range(shared)), *(f"{key}-{at}" for at in range(own))])
+
+    # Five words of their own leave two pages tied with the threshold, and ten tie one with the bare template.
+    shapes = [(40, 0), (39, 1), (40, 4), (40, 5), (40, 5), (38, 5), *((40, 6 + key % 9) for key in range(900))]
+    texts = [page(key, *shape) for key, shape in enumerate(shapes)]
+    sets = [set(text.split()) for text in texts]
+    keys = range(len(sets))
+    links = [(a, b) for a, b in combinations(keys, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+
+    join, sent = JaccardJoin(numbered(spark, texts), 1, 0.8, 2**13), []
+    per_tile = join._per_tile
+    monkeypatch.setattr(join, "_per_tile", lambda tiles, *rest: sent.append(tiles.count()) or per_tile(tiles, *rest))
+    assert dict(join.components().select("doc_id", "component_id").collect()) == smallest_linked(keys, links)
+    assert sorted(join.pairs().select("set_id", "other_id").collect()) == links
+    assert max(sent) < 4 * len(texts)
+
+
 def test_a_long_shuffled_chain_becomes_one_star(spark):
     nodes = random.Random(3).sample(range(200), 200)
     links = spark.createDataFrame([(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])], "node long, parent long")
