@@ -1,16 +1,20 @@
-"""Finding test items in training text: BM25 retrieval for every passage, then a check of the words themselves.
+"""Finding test items in training text: BM25 retrieval for every text, then a check of the words themselves.
 
-The items are indexed in parts of up to ``PART_WORDS`` words. Passages are twice as long and overlap
-by half, so a quoted part lies whole in one of them. A part's BM25 score is divided by the score that
-it gives itself, which lets one threshold serve items of any length and rarity. The index goes to the
-texts, and they are never shuffled.
+The terms of the index are the items' phrases, and a whole text is one query, so a quote may be spread
+all over it. Each item has its own threshold, the least weight of phrases with which the check could
+accept it, so retrieval saves work and never decides. The index goes to the texts, and they are never shuffled.
+
+A leak is then scored by BM25 over single words, with its item in parts of up to ``PART_WORDS`` words.
+Passages are twice as long and overlap by half, so a quoted part lies whole in one of them. A part's
+score is divided by the score that it gives itself, which makes items of any length and rarity comparable.
 """
 
 import math
 import unicodedata
-from collections import defaultdict
 from collections.abc import Iterator
-from typing import Any
+from functools import cached_property
+from itertools import groupby
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +27,10 @@ from reelmart.llm.arrays import (
     ASCII_NON_ALPHANUMERIC,
     Ragged,
     byte_rows,
+    changes,
     folding,
     list_rows,
+    offsets_of,
     ranges,
     shingles,
     split_words,
@@ -107,79 +113,135 @@ def _weighted(parts: DataFrame, count: int, words: int) -> DataFrame:
     return listed.selectExpr("item", "own.term AS terms", "transform(own.weight, weight -> weight / total) AS weights")
 
 
+def _phrases(words: Ragged, width: int) -> Ragged:
+    return shingles(Ragged(words.values.view(np.uint64), words.offsets), width)
+
+
+class _Text:
+    """The words of one text, arranged for looking up many items."""
+
+    def __init__(self, words: np.ndarray, phrases: np.ndarray):
+        self.words, self.phrases = words, np.sort(phrases)
+
+    def holds(self, phrases: np.ndarray) -> np.ndarray:
+        return self.phrases.take(self.phrases.searchsorted(phrases), mode="clip") == phrases
+
+    @cached_property
+    def _postings(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of word and passage, in order. A passage is two steps long and numbered like its last."""
+        steps = np.arange(len(self.words)) // PART_WORDS
+        words, passages = np.tile(self.words, 2), np.append(steps, steps + 1)
+        order = np.lexsort((passages, words))
+        order = order[changes(words[order]) | changes(passages[order])]
+        return words[order], passages[order]
+
+    def score(self, terms: np.ndarray, weights: np.ndarray) -> float:
+        """The most weight that one passage holds of these terms."""
+        words, passages = self._postings
+        firsts = words.searchsorted(terms)
+        counts = words.searchsorted(terms, "right") - firsts
+        return float(np.bincount(passages[ranges(firsts, counts)], np.repeat(weights, counts)).max(initial=0))
+
+
+class _Rule(NamedTuple):
+    """How much of an item makes a leak."""
+
+    min_overlap: float
+    phrase: int
+
+    def fewest_words(self, sizes: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """Per item, a number of quoted words below which :meth:`verify` never accepts it."""
+        share = self.min_overlap * np.where(asked > 0, asked, sizes)
+        return np.maximum(share, np.minimum(sizes, 2 * self.phrase))
+
+    def verify(self, phrases: np.ndarray, asked: int, text: _Text) -> list[float | None] | None:
+        """The quoted shares of an item's question and answer, if the text gives it away."""
+        quoted = np.convolve(text.holds(phrases), np.ones(self.phrase)) > 0
+        if quoted.sum() < min(len(quoted), 2 * self.phrase):
+            return None
+        overlaps = [part.mean() if len(part) else None for part in (quoted[:asked], quoted[asked:])]
+        return overlaps if max(overlaps[0] or 0, quoted.mean()) >= self.min_overlap else None
+
+
+def _phrase_index(phrases: Ragged, needed: np.ndarray) -> BlockMaxIndex:
+    """A BM25 index that returns an item for every text that holds ``needed`` of its phrases, repeats counted."""
+    owners = phrases.owners
+    ordered = Ragged(phrases.values[np.lexsort((phrases.values, owners))], phrases.offsets)
+    first = changes(ordered.values) | changes(owners)
+    terms, owners, tf = ordered.where(first), owners[first], np.diff(np.flatnonzero(first), append=len(first))
+    _, codes, df = np.unique(terms.values, return_inverse=True, return_counts=True)
+    damping = K1 * (1 - B + B * phrases.sizes / phrases.sizes.mean())
+    weights = np.log1p((len(needed) - df + 0.5) / (df + 0.5))[codes] * tf * (K1 + 1) / (tf + damping[owners])
+
+    # No choice of that many occurrences weighs less than the lightest ones.
+    order = np.lexsort((weights / tf, owners))
+    lighter = offsets_of(tf[order])[:-1] - phrases.offsets[owners]
+    least = np.bincount(owners, (weights / tf)[order] * np.clip(needed[owners] - lighter, 0, tf[order]))
+    # A phrase that reaches the threshold alone gains nothing from more weight.
+    return BlockMaxIndex(terms, np.minimum(weights / least[owners], 1), 1)
+
+
 class _Detector:
     """One shard of the index, and the search of a batch of texts with it."""
 
-    def __init__(self, items: pa.Table, parts: pa.Table, min_score: float, min_overlap: float, phrase: int):
-        self.min_overlap, self.phrase = min_overlap, phrase
-        self.ids, self.asked = items["item_id"].to_pylist(), items["asked"].to_pylist()
+    def __init__(self, items: pa.Table, parts: pa.Table, rule: _Rule):
+        self.rule = rule
+        # Items of like length have like weights, which keeps the maxima of their blocks tight.
+        items = items.take(pc.sort_indices(pc.list_value_length(items["words"])))
+        self.ids, self.asked = items["item_id"].to_pylist(), items["asked"].to_numpy()
         self.words = list_rows(items["words"])
-        # Parts of like length have like weights, which keeps the maxima of their blocks tight.
-        parts = parts.take(pc.sort_indices(pc.list_value_length(parts["terms"])))
-        self.item_of = pc.index_in(parts["item"], items["item"]).to_pylist()
-        self.index = BlockMaxIndex(list_rows(parts["terms"]), list_rows(parts["weights"]).values, min_score)
-
-    def _retrieve(self, words: Ragged) -> dict[int, dict[int, float]]:
-        """Per text, the items of which a passage retrieves a part, with the best score."""
-        steps = -(-words.sizes // PART_WORDS)
-        rows = np.repeat(np.arange(len(steps)), steps)
-        terms = self.index.encode(words.values)
-        known = terms >= 0
-        terms, step = terms[known], ranges((np.cumsum(steps) - steps) * PART_WORDS, words.sizes)[known] // PART_WORDS
-        # A passage is two steps long and numbered like its first.
-        place = ranges(0, steps)
-        closes, opens = (place > 0)[step], ((place == 0) | (place < steps[rows] - 1))[step]
-        found = defaultdict(dict)
-        passages = np.append(step[opens], step[closes] - 1)
-        for passage, part, score in self.index.search(passages, np.append(terms[opens], terms[closes])):
-            scores, item = found[rows[passage]], self.item_of[part]
-            scores[item] = max(score, scores.get(item, 0))
-        return found
-
-    def _phrases(self, words: np.ndarray) -> np.ndarray:
-        return shingles(Ragged(words.view(np.uint64), np.array([0, len(words)])), self.phrase).values
-
-    def _verify(self, item: int, phrases: np.ndarray) -> list[float | None] | None:
-        """The quoted shares of an item's question and answer, if a text with these sorted phrases gives it away."""
-        own = self._phrases(self.words.row(item))
-        shared = phrases.take(phrases.searchsorted(own), mode="clip") == own
-        quoted = np.convolve(shared, np.ones(self.phrase)) > 0
-        overlaps = [part.mean() if len(part) else None for part in np.split(quoted, [self.asked[item]])]
-        beyond_chance = quoted.sum() >= min(len(quoted), 2 * self.phrase)
-        return overlaps if beyond_chance and max(overlaps[0] or 0, quoted.mean()) >= self.min_overlap else None
+        self.phrases = _phrases(self.words, rule.phrase)
+        needed = np.ceil(np.floor(rule.fewest_words(self.words.sizes, self.asked)) / rule.phrase)
+        self.index = _phrase_index(self.phrases, needed)
+
+        item_of = pc.index_in(parts["item"], items["item"]).to_numpy()
+        self.parts = Ragged(np.argsort(item_of), offsets_of(np.bincount(item_of)))
+        self.terms, self.weights = list_rows(parts["terms"]), list_rows(parts["weights"])
+
+    def _retrieve(self, phrases: Ragged) -> Iterator[tuple[int, list[int]]]:
+        """Each text that may give items away, with those items."""
+        terms = self.index.encode(phrases.values)
+        known = Ragged(terms, phrases.offsets).where(terms >= 0)
+        for row, hits in groupby(self.index.search(known.owners, known.values), lambda hit: hit[0]):
+            yield row, [item for _, item, _ in hits]
+
+    def _score(self, item: int, text: _Text) -> float:
+        return max(text.score(self.terms.row(part), self.weights.row(part)) for part in self.parts.row(item))
 
     def leaks(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         words = plain_words(batch["text"])
-        for row, scores in self._retrieve(words).items():
-            phrases = np.sort(self._phrases(words.row(row)))
+        phrases = _phrases(words, self.rule.phrase)
+        for row, items in self._retrieve(phrases):
+            text = _Text(words.row(row), phrases.row(row))
             keys = batch["doc_id"][row].as_py(), batch["fingerprint"][row].as_py()
-            for item, score in scores.items():
-                if overlaps := self._verify(item, phrases):
-                    yield *keys, self.ids[item], round(score, 9), *overlaps
+            for item in items:
+                if overlaps := self.rule.verify(self.phrases.row(item), self.asked[item], text):
+                    yield *keys, self.ids[item], round(self._score(item, text), 9), *overlaps
 
 
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
-    min_score: float = 0.45,
     min_overlap: float = 0.5,
     phrase: int = 4,
     shard_words: int = SHARD_WORDS,
 ) -> DataFrame:
     """A row for each row of ``docs`` and each item (``item_id``, ``question``, ``answer``) that it gives away.
 
-    Every part that reaches ``min_score`` for any passage is retrieved; there is no top k. A word of
-    its item then counts as quoted if it lies in ``phrase`` consecutive words that the document has
+    A word of an item counts as quoted if it lies in ``phrase`` consecutive words that the document has
     too. The item has leaked if ``min_overlap`` of its question, or of question and answer together,
-    is quoted, and no less than two phrases' worth of words or the whole item. Columns: ``doc_id``,
-    ``fingerprint``, ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap``.
+    is quoted, and no less than two phrases' worth of words or the whole item.
+
+    The result is that of checking every item against every document. Columns: ``doc_id``,
+    ``fingerprint``, ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap``. The score is
+    the best of any passage for any part of the item, and has no say in the verdict.
 
     Null texts, questions and answers are empty, and the overlap of an empty one is null. Items shorter
     than a phrase cannot be told from chance and are left out. Repeated items count once. Null and
     repeated ids of either side are passed on. ``shard_words`` bounds the broadcast, not the result.
     """
-    if not (0 < min_score <= 1 and 0 < min_overlap <= 1 and phrase > 0):
-        raise ValueError("min_score and min_overlap must be above 0 and at most 1, and phrase positive")
+    if not (0 < min_overlap <= 1 and phrase > 0):
+        raise ValueError("min_overlap must be above 0 and at most 1, and phrase positive")
     spark = docs.sparkSession
     nothing = spark.createDataFrame(_LEAK.empty_table())
     items = stash(_tokenised(items).where(F.size("words") >= phrase))
@@ -197,7 +259,7 @@ def find_leaks(
         index = spark.sparkContext.broadcast(tables)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            detector = _Detector(*index.value, min_score, min_overlap, phrase)
+            detector = _Detector(*index.value, _Rule(min_overlap, phrase))
             for batch in bounded_batches(batches):
                 yield pa.RecordBatch.from_struct_array(pa.array(list(detector.leaks(batch)), pa.struct(_LEAK)))
 

@@ -7,7 +7,7 @@ then be added up at once, and cursors only ever run in the few blocks that stay
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 
@@ -72,9 +72,9 @@ class BlockMaxIndex:
                 postings[term].append((entry, weight))
         return {term: (max(weight for _, weight in own), own) for term, own in postings.items()}
 
-    def _wand(self, terms: list[int], block: int) -> Iterator[tuple[int, float]]:
+    def _wand(self, terms: set[int], block: int) -> Iterator[tuple[int, float]]:
         lists = self._lists(block)
-        cursors = [(lists[term][0], lists[term][1].copy()) for term in terms if term in lists]
+        cursors = [(lists[term][0], lists[term][1].copy()) for term in lists.keys() & terms]
         while True:
             cursors = sorted((cursor for cursor in cursors if cursor[1]), key=lambda cursor: cursor[1][-1])
             bound = 0.0
@@ -101,7 +101,8 @@ class BlockMaxIndex:
         pairs = np.sort(queries << 32 | terms)
         pairs = pairs[changes(pairs)]
         queries, terms = pairs >> 32, pairs & 0xFFFFFFFF
-        for query, block in self._live_blocks(queries, terms):
-            own = terms[queries.searchsorted(query) : queries.searchsorted(query, "right")]
-            for entry, score in self._wand(own.tolist(), block):
-                yield query, entry, score
+        for query, live in groupby(self._live_blocks(queries, terms), lambda pair: pair[0]):
+            own = set(terms[queries.searchsorted(query) : queries.searchsorted(query, "right")].tolist())
+            for _, block in live:
+                for entry, score in self._wand(own, block):
+                    yield query, entry, score

@@ -2,6 +2,7 @@ import math
 import random
 import unicodedata
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,46 @@ def test_quotes_are_found_at_every_offset_and_only_quotes(spark):
     assert sorted(found) == [(key, *leak) for key, (_, leak) in enumerate(cases) if leak]
 
 
+def test_a_whole_question_leaks_however_long_its_answer_is(spark):
+    rng = random.Random(7)
+    items = [(key, prose(rng, 15) + "?", prose(rng, size)) for key, size in enumerate([5, 30, 40, 49, 100, 400])]
+    docs = numbered(spark, [f"{prose(rng, 90)} {question} {prose(rng, 90)}" for _, question, _ in items])
+    leaks = find_leaks(docs, spark.createDataFrame(items, ITEMS)).select("doc_id", "item_id", "question_overlap")
+    assert sorted(leaks.collect()) == [(key, key, 1) for key in range(len(items))]
+
+
+def runs_of(found, width):
+    return [tuple(found[at : at + width]) for at in range(len(found) - width + 1)]
+
+
+def gives_away(text, question, answer, min_overlap=0.5, phrase=4):
+    item, held = question + answer, set(runs_of(text, phrase))
+    quoted = {at + step for at, run in enumerate(runs_of(item, phrase)) if run in held for step in range(phrase)}
+    asked = sum(at < len(question) for at in quoted)
+    share = max(asked / max(len(question), 1), len(quoted) / len(item))
+    return len(quoted) >= min(len(item), 2 * phrase) and share >= min_overlap
+
+
+@pytest.mark.parametrize("rule", [{}, {"min_overlap": 0.2, "phrase": 3}, {"min_overlap": 0.9, "phrase": 7}])
+def test_retrieval_loses_nothing_that_checking_every_item_finds(spark, rule):
+    rng = random.Random(8)
+    template = words(rng, 9)
+    items = [(words(rng, asked), words(rng, size)) for asked in (0, 4, 15, 16, 40, 150) for size in (4, 12, 40, 130)]
+    items += [(template + words(rng, size), words(rng, 30)) for size in (3, 9, 10, 30)]
+    items += [(words(rng, 2) * 10, words(rng, 50)), (["the"] * 12, words(rng, 30))]
+    texts = []
+    for question, answer in items:
+        item = question + answer
+        quotes = [[question], [question[: len(question) // 2]], [answer], [item[-len(item) // 2 :]]]
+        quotes += [runs_of(question, 4)[::8], runs_of(answer, 4)[::8], runs_of(item, 7)[::7], runs_of(item, 13)[1:2]]
+        texts += [[word for piece in pieces for word in (*piece, *words(rng, 30))] for pieces in quotes]
+    table = spark.createDataFrame([(key, *map(" ".join, item)) for key, item in enumerate(items)], ITEMS)
+    leaks = find_leaks(numbered(spark, map(" ".join, texts)), table, shard_words=1500, **rule)
+    pairs = product(enumerate(texts), enumerate(items))
+    expected = [(row, key) for (row, text), (key, item) in pairs if gives_away(text, *item, **rule)]
+    assert expected and sorted(leaks.select("doc_id", "item_id").collect()) == expected
+
+
 def test_a_dump_of_the_whole_benchmark_gives_away_every_item(spark):
     rng = random.Random(5)
     items = [(key, prose(rng, 30), prose(rng, 10)) for key in range(3000)]
