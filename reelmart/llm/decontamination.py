@@ -12,7 +12,7 @@ score is divided by the score that it gives itself, which makes items of any len
 import math
 import unicodedata
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import groupby
 from typing import Any, NamedTuple
 
@@ -117,14 +117,21 @@ def _phrases(words: Ragged, width: int) -> Ragged:
     return shingles(Ragged(words.values.view(np.uint64), words.offsets), width)
 
 
+def _runs(words: np.ndarray, width: int) -> np.ndarray:
+    return _phrases(Ragged(words, np.array([0, len(words)])), width).values
+
+
 class _Text:
     """The words of one text, arranged for looking up many items."""
 
-    def __init__(self, words: np.ndarray, phrases: np.ndarray):
-        self.words, self.phrases = words, np.sort(phrases)
+    def __init__(self, words: np.ndarray):
+        self.words = words
+        self._sorted_runs = cache(lambda width: np.sort(_runs(words, width)))
 
-    def holds(self, phrases: np.ndarray) -> np.ndarray:
-        return self.phrases.take(self.phrases.searchsorted(phrases), mode="clip") == phrases
+    def holds(self, runs: np.ndarray, width: int) -> np.ndarray:
+        """Which of these hashed runs of ``width`` words the text has."""
+        own = self._sorted_runs(width)
+        return own.take(own.searchsorted(runs), mode="clip") == runs
 
     @cached_property
     def _postings(self) -> tuple[np.ndarray, np.ndarray]:
@@ -148,19 +155,29 @@ class _Rule(NamedTuple):
 
     min_overlap: float
     phrase: int
+    long_run: int
 
     def fewest_words(self, sizes: np.ndarray, asked: np.ndarray) -> np.ndarray:
         """Per item, a number of quoted words below which :meth:`verify` never accepts it."""
-        share = self.min_overlap * np.where(asked > 0, asked, sizes)
-        return np.maximum(share, np.minimum(sizes, 2 * self.phrase))
+        question = np.where(asked > 0, asked, sizes)
+        answer = np.where(sizes - asked > 2 * self.phrase, sizes - asked, sizes)
+        fewest = np.minimum(self.min_overlap * np.minimum(question, answer), self.long_run)
+        return np.maximum(fewest, np.minimum(sizes, 2 * self.phrase))
 
-    def verify(self, phrases: np.ndarray, asked: int, text: _Text) -> list[float | None] | None:
+    def verify(self, words: np.ndarray, phrases: np.ndarray, asked: int, text: _Text) -> list[float | None] | None:
         """The quoted shares of an item's question and answer, if the text gives it away."""
-        quoted = np.convolve(text.holds(phrases), np.ones(self.phrase)) > 0
-        if quoted.sum() < min(len(quoted), 2 * self.phrase):
+        quoted = np.convolve(text.holds(phrases, self.phrase), np.ones(self.phrase)) > 0
+        beyond_chance = 2 * self.phrase
+        if quoted.sum() < min(len(quoted), beyond_chance):
             return None
-        overlaps = [part.mean() if len(part) else None for part in (quoted[:asked], quoted[asked:])]
-        return overlaps if max(overlaps[0] or 0, quoted.mean()) >= self.min_overlap else None
+        question, answer = quoted[:asked], quoted[asked:]
+        overlaps = [part.mean() if len(part) else None for part in (question, answer)]
+        leaked = (
+            max(overlaps[0] or 0, quoted.mean()) >= self.min_overlap
+            or (len(answer) > beyond_chance and answer.sum() >= beyond_chance and overlaps[1] >= self.min_overlap)
+            or (quoted.sum() >= self.long_run and text.holds(_runs(words, self.long_run), self.long_run).any())
+        )
+        return overlaps if leaked else None
 
 
 def _phrase_index(phrases: Ragged, needed: np.ndarray) -> BlockMaxIndex:
@@ -212,10 +229,10 @@ class _Detector:
         words = plain_words(batch["text"])
         phrases = _phrases(words, self.rule.phrase)
         for row, items in self._retrieve(phrases):
-            text = _Text(words.row(row), phrases.row(row))
+            text = _Text(words.row(row))
             keys = batch["doc_id"][row].as_py(), batch["fingerprint"][row].as_py()
             for item in items:
-                if overlaps := self.rule.verify(self.phrases.row(item), self.asked[item], text):
+                if overlaps := self.rule.verify(self.words.row(item), self.phrases.row(item), self.asked[item], text):
                     yield *keys, self.ids[item], round(self._score(item, text), 9), *overlaps
 
 
@@ -225,12 +242,16 @@ def find_leaks(
     min_overlap: float = 0.5,
     phrase: int = 4,
     shard_words: int = SHARD_WORDS,
+    long_run: int = 13,
 ) -> DataFrame:
     """A row for each row of ``docs`` and each item (``item_id``, ``question``, ``answer``) that it gives away.
 
     A word of an item counts as quoted if it lies in ``phrase`` consecutive words that the document has
-    too. The item has leaked if ``min_overlap`` of its question, or of question and answer together,
-    is quoted, and no less than two phrases' worth of words or the whole item.
+    too. The item has leaked if no less than two phrases' worth of words or the whole item is quoted, and
+
+    * ``min_overlap`` of its question, or of question and answer together, or
+    * ``min_overlap`` and two phrases' worth of an answer that is longer than two phrases, or
+    * any ``long_run`` consecutive words, which stand together in the document as well.
 
     The result is that of checking every item against every document. Columns: ``doc_id``,
     ``fingerprint``, ``item_id``, ``score``, ``question_overlap`` and ``answer_overlap``. The score is
@@ -240,8 +261,8 @@ def find_leaks(
     than a phrase cannot be told from chance and are left out. Repeated items count once. Null and
     repeated ids of either side are passed on. ``shard_words`` bounds the broadcast, not the result.
     """
-    if not (0 < min_overlap <= 1 and phrase > 0):
-        raise ValueError("min_overlap must be above 0 and at most 1, and phrase positive")
+    if not (0 < min_overlap <= 1 and 0 < phrase <= long_run):
+        raise ValueError("min_overlap must be above 0 and at most 1, and phrase positive and at most long_run")
     spark = docs.sparkSession
     nothing = spark.createDataFrame(_LEAK.empty_table())
     items = stash(_tokenised(items).where(F.size("words") >= phrase))
@@ -259,7 +280,7 @@ def find_leaks(
         index = spark.sparkContext.broadcast(tables)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            detector = _Detector(*index.value, _Rule(min_overlap, phrase))
+            detector = _Detector(*index.value, _Rule(min_overlap, phrase, long_run))
             for batch in bounded_batches(batches):
                 yield pa.RecordBatch.from_struct_array(pa.array(list(detector.leaks(batch)), pa.struct(_LEAK)))
 

@@ -80,6 +80,24 @@ def test_a_whole_question_leaks_however_long_its_answer_is(spark):
     assert sorted(leaks.collect()) == [(key, key, 1) for key in range(len(items))]
 
 
+def test_a_long_run_or_most_of_a_long_answer_is_a_leak(spark):
+    rng = random.Random(9)
+    question, answer = words(rng, 388), words(rng, 12)
+    cases = [
+        (question[100:240], True),
+        (question[50:63], True),
+        (question[-7:] + answer[:6], True),
+        (answer, True),
+        (answer[2:10], True),
+        (question[50:62], False),
+        ([*question[50:60], "gap", *question[57:67]], False),
+        (answer[:7], False),
+    ]
+    docs = numbered(spark, [f"{prose(rng, 90)} start {' '.join(quote)} end {prose(rng, 90)}" for quote, _ in cases])
+    leaks = find_leaks(docs, spark.createDataFrame([(1, " ".join(question), " ".join(answer))], ITEMS))
+    assert sorted(row.doc_id for row in leaks.collect()) == [key for key, (_, leak) in enumerate(cases) if leak]
+
+
 def runs_of(found, width):
     return [tuple(found[at : at + width]) for at in range(len(found) - width + 1)]
 
@@ -89,7 +107,11 @@ def gives_away(text, question, answer, min_overlap=0.5, phrase=4):
     quoted = {at + step for at, run in enumerate(runs_of(item, phrase)) if run in held for step in range(phrase)}
     asked = sum(at < len(question) for at in quoted)
     share = max(asked / max(len(question), 1), len(quoted) / len(item))
-    return len(quoted) >= min(len(item), 2 * phrase) and share >= min_overlap
+    if len(answer) > 2 * phrase and len(quoted) - asked >= 2 * phrase:
+        share = max(share, (len(quoted) - asked) / len(answer))
+    if len(quoted) < min(len(item), 2 * phrase):
+        return False
+    return share >= min_overlap or not set(runs_of(text, 13)).isdisjoint(runs_of(item, 13))
 
 
 @pytest.mark.parametrize("rule", [{}, {"min_overlap": 0.2, "phrase": 3}, {"min_overlap": 0.9, "phrase": 7}])
