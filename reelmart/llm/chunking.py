@@ -58,9 +58,12 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = 16, max_bytes: int = 2
     """Per document: ``doc_id``, ``n_bytes``, the removed byte ``spans`` and the ``kept`` bytes, which are UTF-8.
 
     A chunk belongs to the smallest ``doc_id`` that holds its 64-bit digest. Other documents lose
-    every run of such chunks of ``min_run`` bytes or more; shorter runs are turns of phrase. Chunks
-    average ``2 * radius + 1`` bytes. Owners are found by aggregation and nothing is joined on a
-    digest, so a chunk that most documents hold costs one row per task.
+    every run of such chunks that has ``min_run`` bytes or is their whole text; other runs are turns of
+    phrase. Chunks average ``2 * radius + 1`` bytes. Owners are found by aggregation and nothing is
+    joined on a digest, so a chunk that most documents hold costs one row per task.
+
+    Only whole chunks go, so the edges of a repeated passage stay. One word said over and over may stay
+    altogether, as its hash has no peak. ``remove_repeated_substrings`` is exact to the byte.
 
     A null text is empty. A document may repeat itself. Of rows that share an id, the smallest text
     stands for it; rows without an id are compared with nothing and come back whole.
@@ -83,8 +86,9 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = 16, max_bytes: int = 2
         foreign = ~pc.is_in(digests + rows, pa.array(own.values + own.owners)).to_numpy(zero_copy_only=False)
         starts, ends = merge_spans(texts, starts[foreign], ends[foreign])
         starts, ends = _character_bound(texts.values, starts, 1), _character_bound(texts.values, ends, -1)
-        long = ends - starts >= min_run
-        return cut_spans(batch["doc_id"], texts, starts[long], ends[long])
+        sizes = texts.sizes[np.searchsorted(texts.offsets[:-1], starts, "right") - 1]
+        goes = (ends > starts) & (ends - starts >= np.minimum(sizes, min_run))
+        return cut_spans(batch["doc_id"], texts, starts[goes], ends[goes])
 
     texts = one_per_id(docs.select(doc_id(), whole_text()))
     numbered = texts.where(F.col("doc_id").isNotNull())

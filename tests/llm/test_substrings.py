@@ -103,11 +103,19 @@ def test_chunk_removal_matches_a_set_of_all_chunks(spark):
     for key, text in sorted(rows):
         chunks = plain_chunks(text.encode())
         spans = runs([chunk in earlier for chunk in chunks for _ in chunk])
-        expected[key] = cut(text.encode(), [(start, end) for start, end in spans if end - start >= 96])
+        expected[key] = cut(text.encode(), [(start, end) for start, end in spans if end - start >= min(96, len(text))])
         earlier.update(chunks)
     assert outcome(remove_repeated_chunks(documents(spark, rows))) == expected
 
 
+def test_a_copy_goes_whole_however_short_but_a_short_shared_opening_stays(spark):
+    rng = random.Random(8)
+    texts = ["a", "語é", *("".join(rng.choices("abcdefgh ", k=size)) for size in (20, 60, 95))]
+    others = ["", f"{texts[-1]} {prose(rng, 40)}"]
+    result = outcome(remove_repeated_chunks(numbered(spark, texts * 2 + others)))
+    assert [result[key][2].decode() for key in sorted(result)] == texts + [""] * len(texts) + others
+
+
 def test_chunks_catch_shifted_passages_and_leave_whole_characters(spark):
     rng = random.Random(6)
     passages = [prose(rng, 51) for _ in range(100)]
