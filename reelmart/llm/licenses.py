@@ -44,8 +44,9 @@ NOTICES = {
     "mozilla public license": "mpl",
     "released into the public domain": "public-domain",
 }
-# Below this length one edit turns a notice into everyday words, so it must match exactly.
-SHORTEST_FUZZY = 14
+# Up to these lengths, a notice is told from everyday words and other licenses only by its short words:
+# "mit license" is one edit from "it license", and "bsd 2 clause" from "bsd 4 clause".
+SHORT_NOTICE, SHORT_WORD = 13, 3
 
 _FOLD = folding(ASCII_NON_ALPHANUMERIC)
 _WORD = re.compile("[^ ]+")
@@ -64,6 +65,13 @@ def _words(text: str) -> list[bytes]:
     return text.encode().translate(_FOLD).split()
 
 
+def _keeps_short_words(notice: str, found: str) -> bool:
+    """Whether a match has the words that a short notice depends on, or differs from it in spaces only."""
+    if len(notice) > SHORT_NOTICE or notice.replace(" ", "") == found.replace(" ", ""):
+        return True
+    return {word for word in notice.split(" ") if len(word) <= SHORT_WORD} <= set(found.split(" "))
+
+
 class NoticeFinder:
     """The seeds of all notices, and the search of one text for them."""
 
@@ -73,7 +81,7 @@ class NoticeFinder:
             words = b" ".join(_words(text)).decode()
             if not words:
                 raise ValueError(f"the notice {text!r} has no words")
-            edits = min(len(words) // chars_per_edit, max_edits) if len(words) >= SHORTEST_FUZZY else 0
+            edits = min(len(words) // chars_per_edit, max_edits)
             notice, escaped = _Notice(label, words, edits), regex.escape(words)
             bounded = (f" (?! )((?:{escaped}){{e<={most}}})(?<! ) " for most in range(edits + 1))
             self.patterns[notice] = list(map(regex.compile, bounded))
@@ -85,8 +93,9 @@ class NoticeFinder:
     def _verify(self, notice: _Notice, window: str) -> tuple[int, int, int] | None:
         """Start, end and edits of the run of whole words in a window that is closest to the notice."""
         for edits, pattern in enumerate(self.patterns[notice]):
-            if match := pattern.search(window):
-                return *match.span(1), edits
+            for match in pattern.finditer(window, overlapped=True):
+                if _keeps_short_words(notice.words, match[1]):
+                    return *match.span(1), edits
         return None
 
     def _hits(self, line: str) -> list[tuple[int, int, int, _Notice]]:
@@ -135,6 +144,9 @@ def find_notices(
     ``notice``, its ``start`` and ``end`` in code points of the text, the number of its first
     ``word``, its ``edits``, and as ``score`` the share of the notice that needed none.
 
+    In a notice of up to ``SHORT_NOTICE`` characters, words of up to ``SHORT_WORD``, such as "mit" or
+    "2", must be spelt exactly. A notice shorter than ``chars_per_edit`` gets no edit at all.
+
     A null or empty text has no words and no notices. Ids are only passed on, so null and repeated
     ones keep their rows.
     """

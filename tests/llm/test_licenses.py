@@ -30,6 +30,17 @@ def test_spans_survive_case_comment_marks_and_typos():
     assert hits("acc by, cc bye, cc be, écc by, submit license") == []
 
 
+def test_short_notices_take_an_edit_outside_their_short_words():
+    # The misspellings are made up for the test.
+    assert hits("Released under the MIT Licence.") == [("mit", "MIT Licence", 3, 1)]
+    for text in ("MIT lcense", "MIT-licensed", "MITLicense", "MIT icense"):
+        assert hits(f"a {text} b") == [("mit", text, 1, 1)]
+    for text in ("BSD 2-Clase", "BSD 3-clauses", "BSD3-Clause"):
+        assert hits(text) == [("bsd", text, 0, 1)]
+    assert hits("BSD 3-Clause") == [("bsd", "BSD 3-Clause", 0, 0)]
+    assert hits("it license, kit license, omit license, mitt license, BSD 4-Clause, LSD 2 clause, MIT lisence") == []
+
+
 @pytest.mark.parametrize("notice", ["all rights reserved", "permission is hereby granted free of charge"])
 def test_seeds_lose_no_match_that_trying_every_run_of_words_finds(notice):
     rng, finder, allowed = random.Random(1), NoticeFinder({notice: "label"}, 9, 3), min(len(notice) // 9, 3)
