@@ -11,7 +11,7 @@ from reelmart.llm.jaccard import JaccardJoin
 from reelmart.llm.licenses import find_notices
 from reelmart.llm.outliers import COUNTS, judge_outliers
 from reelmart.llm.packing import cut_pieces, pack_pieces
-from reelmart.llm.secrets import RULES, find_secrets
+from reelmart.llm.secrets import KINDS, RULES, find_secrets
 from reelmart.llm.sharding import assign_shards, record_bytes
 from reelmart.llm.suffixes import remove_repeated_substrings
 
@@ -27,12 +27,16 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the credentials in every document, in plain sight or encoded.
 
-    ``spans`` lists them all as ``kind:start:end``. The counts and ``base_sha256``, the digest of
-    such a list, cover those in plain sight, and ``n_decoded`` counts the others.
+    ``spans`` lists their whole matches as ``kind:start:end``, so an assignment starts at its key. The counts
+    and ``base_sha256``, the digest of such a list, cover those in plain sight, and ``n_decoded`` counts the others.
     """
 
+    def whole_match(hit: Column) -> Column:
+        span = F.concat_ws(":", hit.kind, hit.match_start, hit.end).alias("span")
+        return F.struct(hit.match_start, F.array_position(F.lit(list(KINDS)), hit.kind), hit.end, span)
+
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda hit: F.concat_ws(":", hit.kind, hit.start, hit.end)), ",")
+        return F.array_join(F.sort_array(F.transform(secrets, whole_match))["span"], ",")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda hit: hit.kind.isin(*kinds))

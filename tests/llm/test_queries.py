@@ -51,7 +51,7 @@ def test_secret_scan(spark, folder, texts):
     found = by_id(queries.secret_scan(spark, folder))
     assert any(row.spans for row in found.values())
     for key, text in texts.items():
-        listed = ",".join("%s:%d:%d" % secret for secret in plain_secrets(text))
+        listed = ",".join("%s:%d:%d" % secret for secret in plain_secrets(text, group=0))
         counts = map(listed.count, ("assign", "access", "hex"))
         assert found[key] == (key, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0)
 
