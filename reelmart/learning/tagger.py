@@ -4,13 +4,31 @@ The model is a table with one row per word, so it has room for any number of wor
 the plain variant, this one does not favour the common genres.
 """
 
+import sys
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmart.operators.skew import lookup_join
 from reelmart.storage.scratch import stash
 
-_WORDS = r"explode(array_distinct(regexp_extract_all(lower(description), r'[\p{L}\p{M}\p{N}]+', 0))) AS word"
+# Task code travels with its job, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# These affect the cost of scoring, never its result: how much text shares one copy of its words'
+# weights, what a title counts for besides its text, and how many sums a task works on at once.
+CHARACTERS_PER_BLOCK = 4_000_000
+CHARACTERS_PER_TITLE = 32
+SUMS_PER_STEP = 250_000
+
+_WORD_LIST = r"array_distinct(regexp_extract_all(lower(description), r'[\p{L}\p{M}\p{N}]+', 0))"
+_WORDS = f"explode({_WORD_LIST}) AS word"
 
 
 def fit_word_weights(training: DataFrame) -> DataFrame:
@@ -30,16 +48,46 @@ def fit_word_weights(training: DataFrame) -> DataFrame:
     return listed.selectExpr("word", f"transform(own, one -> struct(one.genre, one.base, {gain} AS gain)) AS weights")
 
 
+def _score_block(titles: pa.Table, model: pa.Table) -> pa.Table:
+    """The best ``genre`` for each ``id`` of a block, from its ``words`` and the model's rows for those."""
+    ids, weights = pc.unique(titles["id"]), pc.list_flatten(model["weights"]).combine_chunks()
+    if not len(weights):
+        return pa.table({"id": ids[:0], "genre": weights.field("genre")})
+    genres = pc.unique(weights.field("genre")).sort()
+    genre_of, gains = pc.index_in(weights.field("genre"), genres).to_numpy(), weights.field("gain").to_numpy()
+    bases = np.zeros(len(genres))
+    bases[genre_of] = weights.field("base").to_numpy()
+    widths = pc.list_value_length(model["weights"]).to_numpy()
+    ends = np.cumsum(widths)
+
+    owners = pc.index_in(titles["id"], ids).take(pc.list_parent_indices(titles["words"]))
+    words = pc.index_in(pc.list_flatten(titles["words"]), model["word"])
+    known = pa.table({"owner": owners, "word": words}).drop_null().sort_by("owner")
+    scored, lengths = np.unique(known["owner"].to_numpy(), return_counts=True)
+    words, starts = known["word"].to_numpy(), np.append(0, np.cumsum(lengths))
+
+    steps = np.cumsum(np.add.reduceat(widths[words], starts[:-1]) + len(genres)) // SUMS_PER_STEP
+    best = []
+    for first, last in pairwise([0, *(np.flatnonzero(np.diff(steps)) + 1), len(scored)]):
+        used, size = words[starts[first] : starts[last]], (last - first) * len(genres)
+        spread = widths[used]
+        places = np.repeat(ends[used] - np.cumsum(spread), spread) + np.arange(spread.sum())
+        cells = np.arange(0, size, len(genres)).repeat(lengths[first:last]).repeat(spread) + genre_of[places]
+        scores = np.bincount(cells, gains[places], size) + np.outer(lengths[first:last], bases).ravel()
+        shared = np.where(np.bincount(cells, minlength=size), scores.round(9), -np.inf)
+        best.append(shared.reshape(-1, len(genres)).argmax(axis=1))
+    return pa.table({"id": ids.take(scored), "genre": genres.take(np.concatenate(best))})
+
+
 def likeliest_genres(described: DataFrame, model: DataFrame) -> DataFrame:
-    """Each ``id`` whose description has a known word, with the best ``genre`` of those that share a word with it."""
-    # A title's words come together before they are multiplied by their genres.
-    known = described.selectExpr("id", _WORDS).join(model, "word").repartition("id")
-    evidence = known.selectExpr("id", "posexplode(weights) AS (place, weight)")
-    per_genre = evidence.groupBy("id", "weight.genre", "weight.base").agg(
-        F.sum("weight.gain").alias("gain"), F.expr("count_if(place = 0) AS words")
-    )
-    per_title = per_genre.groupBy("id").agg(
-        F.sum("words").alias("words"), F.collect_list(F.struct("genre", "base", "gain")).alias("own")
-    )
-    best = "array_min(transform(own, one -> struct(-round(one.gain + words * one.base, 9), one.genre))).genre"
-    return per_title.selectExpr("id", f"{best} AS genre")
+    """Each ``id`` whose description has a known word, with the best ``genre`` of those that share a word with it.
+
+    A common word has a weight for nearly every genre. Titles are therefore scored in blocks, and the
+    weights of a word travel once to each block that uses it, not once to each title.
+    """
+    characters = described.agg(F.sum(F.length("description") + CHARACTERS_PER_TITLE)).first()[0] or 0
+    block = f"pmod(xxhash64(id), {characters // CHARACTERS_PER_BLOCK + 1}) AS block"
+    titles = described.where(F.isnotnull("description")).selectExpr(block, "id", f"{_WORD_LIST} AS words")
+    needed = described.selectExpr(block, _WORDS).distinct().join(model, "word")
+    schema = StructType().add("id", described.schema["id"].dataType).add("genre", "string")
+    return titles.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(_score_block, schema)

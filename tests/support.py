@@ -97,6 +97,22 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Compute a frame, and add up the uncompressed sizes of the shuffles in its plan."""
+
+    def below(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def sql_definition(job_name: str) -> str | None:
     """The SQL that defines a job's result, from the ``sql`` module of its package, if it has any."""
     package = JOBS[job_name].__module__.rpartition(".")[0]
