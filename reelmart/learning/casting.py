@@ -10,6 +10,10 @@ the first ten places, plus one for each name ruled out, of one of their pools. T
 it reads no further. A title with many directors and a large cast is *crowded*, and the two are never
 paired. The casts of all of a director's crowded titles form a *troupe*, which is struck from the lists once
 for all directors who share it. Other titles make only a few pairs per credit.
+
+Any one list, read that far, holds ten new actors. The score at its last place is thus a *floor* for the director,
+and lower offers are dropped before they are shuffled. Titles, people and pools are numbers throughout the search,
+ordered like their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,12 +23,13 @@ from reelmart.models.stage import named_titles
 from reelmart.models.views import credited_people, per_genre
 from reelmart.operators.graph import propagate_labels
 from reelmart.operators.merge import count_on_both_sides
+from reelmart.operators.numbering import Numbering
 from reelmart.operators.ordered import into_bands, with_preceding
 from reelmart.operators.skew import lookup_join, salted_join
-from reelmart.schemas import ACTOR, DIRECTOR
+from reelmart.schemas import DIRECTOR
 from reelmart.session import side_by_side
 from reelmart.sources.tables import current_export
-from reelmart.storage.scratch import stash
+from reelmart.storage.scratch import counted_stash, stash
 
 SUGGESTIONS = 10
 CIRCLE_ITERATIONS = 6
@@ -36,41 +41,72 @@ PRIOR_TITLES = 10
 CROWDED_PAIRS_PER_CREDIT = 4
 PLACES_PER_PAGE = 16
 DIRECTORS_PER_SLICE = 10_000
+PLACES_PER_SLICE = 10_000
 
 _NO_TROUPE = "none"
 _LIST = ["pool", "troupe"]
-_PAIR = ["director_name", "actor_name"]
 
 
-def title_pools(titles: DataFrame, credits: DataFrame) -> DataFrame:
-    """Each credited title's ``id`` with every ``pool`` that it belongs to. A circle is called after a title."""
+def title_pools(titles: DataFrame, credits: DataFrame, ids: Numbering | None = None) -> DataFrame:
+    """Each credited title's ``id`` with every ``pool`` that it belongs to. A circle is called after a title.
+
+    If the credits have numbers in place of title ids, ``ids`` is their numbering.
+    """
     links = credits.select(F.col("id").alias("member"), F.col("name").alias("group")).distinct()
-    circles = stash(propagate_labels(links, CIRCLE_ITERATIONS).toDF("id", "circle"))
-    genres = per_genre(named_titles(titles), "id").distinct().join(circles, "id", "left_semi")
+    circles = propagate_labels(links, CIRCLE_ITERATIONS).toDF("id", "circle")
+    circles = stash(ids.decode(circles, "circle", "id") if ids else circles)
+    genres = per_genre(named_titles(titles), "id").join(circles, "id", "left_semi").distinct()
     pools = circles.selectExpr("id", "explode(array('circle of ' || circle, 'catalogue')) AS pool")
     return pools.union(genres.selectExpr("id", "'genre ' || genre"))
 
 
-def _with_troupes(directing: DataFrame, acting: DataFrame) -> DataFrame:
-    """Add the size of each title's ``cast``, whether it is ``crowded``, and a name for the director's ``troupe``."""
+def _with_troupes(directing: DataFrame, acting: DataFrame, suggestions: int) -> DataFrame:
+    """Add the size of each title's ``cast``, whether it is ``crowded``, and three things about its director.
+
+    These are a name for their ``troupe``, how many titles they ``directed``, and the ``depth`` to
+    which their lists must be read.
+    """
     sizes = count_on_both_sides(directing.select("id"), acting.select("id")).toDF("id", "directors", "cast")
     crowded = F.expr(f"double(directors) * `cast` > {CROWDED_PAIRS_PER_CREDIT} * (directors + `cast`)")
-    sized = lookup_join(directing, sizes.withColumn("crowded", crowded), ["id"])
-    name = F.expr("hex(bit_xor(xxhash64(id))) || '-' || hex(bit_xor(xxhash64(1, id))) AS troupe")
-    troupes = sized.where("crowded").groupBy("director_name").agg(name)
-    return lookup_join(sized, troupes, ["director_name"], "left").fillna({"troupe": _NO_TROUPE})
-
-
-def _leanings(directing: DataFrame, pools: DataFrame, suggestions: int) -> DataFrame:
-    """Per director and pool: the ``leaning`` towards it, and the ``depth`` to which its list must be read."""
-    # A director's other casts, and their own name, bound how many listed names can be ruled out.
-    other_casts = F.sum(F.when(F.col("crowded"), 0).otherwise(F.col("cast")))
-    directors = directing.groupBy("director_name").agg(
-        F.count("*").alias("directed"), (other_casts + 1 + suggestions).alias("depth")
+    sized = stash(lookup_join(directing, sizes.select("id", "cast", crowded.alias("crowded")), ["id"]))
+    name = " || '-' || ".join(f"hex(bit_xor(xxhash64({key})) FILTER (WHERE crowded))" for key in ("id", "1, id"))
+    directors = sized.groupBy("director").agg(
+        F.expr(f"coalesce({name}, '{_NO_TROUPE}') AS troupe"),
+        F.count("*").alias("directed"),
+        # A director's other casts, and their own name, bound how many listed names can be ruled out.
+        F.expr(f"sum(if(crowded, 0, `cast`)) + 1 + {suggestions} AS depth"),
     )
-    in_pool = directing.join(pools, "id").groupBy("director_name", *_LIST).count()
-    leaning = (F.col("count") / F.col("directed")).alias("leaning")
-    return lookup_join(in_pool, directors, ["director_name"]).select("director_name", *_LIST, leaning, "depth")
+    return lookup_join(sized, directors, ["director"])
+
+
+def _leanings(directing: DataFrame, pools: DataFrame) -> DataFrame:
+    """Per director and pool: the ``leaning`` towards it, and the ``pool_titles`` that presence is a share of."""
+    sizes = pools.selectExpr("explode(pools) AS pool").groupBy("pool").agg(F.count("*").alias("size"))
+    listed = directing.join(pools, "id").withColumn("pool", F.explode("pools"))
+    in_pool = listed.groupBy("director", *_LIST, "directed", "depth").count()
+    figures = "count / directed AS leaning", f"size + {PRIOR_TITLES} AS pool_titles"
+    return lookup_join(in_pool, sizes, ["pool"]).selectExpr("director", *_LIST, "depth", *figures)
+
+
+def _contenders(acting: DataFrame, troupes: DataFrame, pools: DataFrame, leanings: DataFrame) -> DataFrame:
+    """Per pool, the ``standing`` of the actors whom some director might reach.
+
+    An actor in no troupe is struck from no list. Once enough of those have more titles in a pool
+    to fill its deepest reading, all other actors are out of reach and need no place.
+    """
+    in_troupe = troupes.selectExpr("actor", "true AS in_troupe").distinct()
+    # A credit is shuffled once with all its pools, which also brings each actor's titles together for counting.
+    credited = acting.join(pools, "id").join(in_troupe.hint("shuffle_hash"), "actor", "left")
+    listed = credited.withColumn("pool", F.explode("pools"))
+    counts = stash(listed.groupBy("actor", "in_troupe", "pool").agg(F.count("*").alias("titles")))
+
+    # Counts that add up to n take at most sqrt(2n) distinct values, so a pool's histogram fits one window.
+    histogram = counts.where(F.isnull("in_troupe")).groupBy("pool", "titles").count()
+    through = histogram.withColumn("places", F.sum("count").over(Window.partitionBy("pool").orderBy(F.desc("titles"))))
+    filled = through.join(leanings.groupBy("pool").agg(F.max("depth").alias("depth")), "pool").where("places >= depth")
+    bars = stash(filled.groupBy("pool").agg(F.max("titles").alias("bar")).where("bar > 1"))
+    reachable = counts.join(bars, "pool", "left").where("titles >= coalesce(bar, 1)")
+    return reachable.selectExpr("pool", "struct(-titles AS negated_titles, actor) AS standing")
 
 
 def _numbered(listed: DataFrame, key: list[str]) -> DataFrame:
@@ -82,57 +118,88 @@ def _numbered(listed: DataFrame, key: list[str]) -> DataFrame:
 def _read_to_depth(readers: DataFrame, lists: DataFrame, key: list[str]) -> DataFrame:
     """Each reader beside the first ``depth`` places of its list.
 
-    Lists are joined page by page, so that a reader meets little more than the places within reach.
+    Lists are joined page by page, and each page is as long as all before it together. A reader thus
+    needs few pages, and meets at most twice the places within reach.
     """
+
+    def page_of(place: str) -> str:
+        return f"length(bin({place} DIV {PLACES_PER_PAGE}))"
+
     reaching = lookup_join(readers, lists.groupBy(key).agg(F.count("*").alias("places")), key)
-    pages = F.expr(f"explode(sequence(0, (least(depth, places) - 1) DIV {PLACES_PER_PAGE}))")
-    paged = lists.withColumn("page", F.expr(f"ahead DIV {PLACES_PER_PAGE}"))
-    read = salted_join(reaching.withColumn("page", pages), paged, [*key, "page"], rows_per_slice=DIRECTORS_PER_SLICE)
-    return read.where("ahead < depth").withColumn("actor_name", F.col("standing.actor_name"))
+    pages = F.expr(f"explode(sequence(1, {page_of('(least(depth, places) - 1)')}))")
+    paged = lists.withColumn("page", F.expr(page_of("ahead")))
+    wanted = reaching.withColumn("page", pages).drop("places")
+    read = salted_join(wanted, paged, [*key, "page"], rows_per_slice=DIRECTORS_PER_SLICE)
+    return read.where("ahead < depth").withColumn("actor", F.col("standing.actor"))
 
 
 def _actor_lists(acting: DataFrame, directing: DataFrame, pools: DataFrame, leanings: DataFrame) -> DataFrame:
-    """Per pool and troupe, the other actors with their ``standing``, ``presence`` and how many are ``ahead``."""
-    sizes = pools.groupBy("pool").agg((F.count("*") + PRIOR_TITLES).alias("pool_titles"))
-    counts = lookup_join(acting.join(pools, "id").groupBy("actor_name", "pool").count(), sizes, ["pool"])
-    figures = "struct(-count, actor_name) AS standing", "count / pool_titles AS presence"
-    everyone = _numbered(counts.selectExpr("pool", *figures), ["pool"])
+    """Per pool and troupe, the other actors with their ``standing`` and how many are ``ahead``."""
+    crowded = stash(directing.where("crowded").select("troupe", "id", "cast").distinct())
+    in_crowds = acting.join(crowded, "id", "left_semi")
+    troupes, struck = counted_stash(salted_join(in_crowds, crowded, ["id"]).select("actor", "troupe"))
+    everyone = _numbered(_contenders(acting, troupes, pools, leanings), ["pool"])
     lists = everyone.withColumn("troupe", F.lit(_NO_TROUPE))
-    crowded = directing.where("crowded").select("troupe", "id", "cast").distinct()
-    if crowded.isEmpty():
+    if not struck:
         return lists
 
     deepest = leanings.groupBy(_LIST).agg(F.max("depth").alias("depth"))
     wanted = lookup_join(deepest, crowded.groupBy("troupe").agg(F.sum("cast").alias("struck")), ["troupe"])
     read = _read_to_depth(wanted.selectExpr(*_LIST, "depth + struck AS depth"), everyone, ["pool"])
-    others = read.join(salted_join(acting, crowded, ["id"]), ["actor_name", "troupe"], "left_anti")
-    return lists.unionByName(_numbered(others.select(*_LIST, "standing", "presence"), _LIST))
+    others = read.join(troupes, ["actor", "troupe"], "left_anti")
+    return lists.unionByName(_numbered(others.select(*_LIST, "standing"), _LIST))
 
 
 def _offers(leanings: DataFrame, actor_lists: DataFrame) -> DataFrame:
-    """The actors within each director's depth of a list, with their ``best`` score and its pool."""
-    chance = F.struct((F.col("leaning") * F.col("presence")).alias("score"), F.col("pool").alias("reason"))
-    read = _read_to_depth(leanings, actor_lists, _LIST).where("actor_name <> director_name")
-    return read.groupBy(_PAIR).agg(F.max(chance).alias("best"))
+    """The actors within each director's depth of a list, with their ``score`` there, unless it is below the floor."""
+    score = F.expr("leaning * (-standing.negated_titles / pool_titles)")
+    last_places = leanings.withColumn("ahead", F.col("depth") - 1).join(actor_lists, [*_LIST, "ahead"])
+    floors = last_places.groupBy("director").agg(F.max(score).alias("floor"))
+    read = _read_to_depth(leanings.join(stash(floors), "director", "left"), actor_lists, _LIST)
+    offers = read.withColumn("score", score).where("actor <> director AND score >= coalesce(floor, 0)")
+    return offers.select("director", "depth", "actor", "score", "pool")
+
+
+def _best_new(offers: DataFrame, known: DataFrame, suggestions: int) -> DataFrame:
+    """The ``place`` of each director's best offered actors among those not ``known`` to them.
+
+    One shuffle brings offers and known pairs together. A director with very many is cut into slices by actor.
+    """
+
+    def leading(rows: DataFrame, *key: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("score"), "actor"))
+        return rows.withColumn("place", place).where(F.col("place") <= suggestions)
+
+    part = F.expr(f"pmod(xxhash64(actor), depth DIV {PLACES_PER_SLICE} + 1)")
+    pairs = offers.unionByName(known, allowMissingColumns=True).withColumn("slice", part).drop("depth")
+    by_actor = pairs.repartition("director", "slice").groupBy("director", "slice", "actor")
+    rated = by_actor.agg(F.expr("max(struct(score, pool)) AS best"), F.expr("bool_or(score IS NULL) AS known"))
+    new = rated.where("NOT known").select("director", "slice", "actor", "best.*")
+    return leading(leading(new, "director", "slice"), "director").select("director", "place", "actor", "score", "pool")
 
 
 def recommend_actors(titles: DataFrame, credits: DataFrame, suggestions: int = SUGGESTIONS) -> DataFrame:
     """For each director the best new actors: ``place``, ``actor_name``, ``score`` and the pool as ``reason``."""
-    credits = stash(credited_people(credits).select("id", "name", "role").distinct())
-    acting = credits.where(F.col("role") == ACTOR).select("id", F.col("name").alias("actor_name"))
-    directors = credits.where(F.col("role") == DIRECTOR).select("id", F.col("name").alias("director_name"))
-    pools, directing = side_by_side(
-        credits.sparkSession,
-        lambda: stash(title_pools(titles, credits)),
-        lambda: stash(_with_troupes(directors, acting)),
+    spark, people = credits.sparkSession, credited_people(credits)
+    ids, names = side_by_side(spark, lambda: Numbering(people.select("id")), lambda: Numbering(people.select("name")))
+    jobs = people.select("id", "name", (F.col("role") == DIRECTOR).alias("directs"))
+    credits = stash(ids.encode(names.encode(jobs, "name"), "id").distinct())
+    acting = credits.where("NOT directs").select("id", F.col("name").alias("actor"))
+    directors = credits.where("directs").select("id", F.col("name").alias("director"))
+    named_pools, directing = side_by_side(
+        spark,
+        lambda: stash(title_pools(titles, credits, ids)),
+        lambda: stash(_with_troupes(directors, acting, suggestions)),
     )
-    leanings = stash(_leanings(directing, pools, suggestions))
+    reasons = Numbering(named_pools.select("pool"))
+    listed = reasons.encode(named_pools, "pool").groupBy("id").agg(F.sort_array(F.collect_list("pool")).alias("pools"))
+    pools = stash(ids.encode(listed, "id"))
+    leanings = stash(_leanings(directing, pools))
     offers = _offers(leanings, _actor_lists(acting, directing, pools, leanings))
 
-    known = salted_join(acting, directing.where("NOT crowded").select("id", "director_name"), ["id"])
-    place = F.row_number().over(Window.partitionBy("director_name").orderBy(F.desc("best.score"), "actor_name"))
-    placed = offers.join(known, _PAIR, "left_anti").withColumn("place", place).where(F.col("place") <= suggestions)
-    return placed.select("director_name", "place", "actor_name", "best.*")
+    known = salted_join(acting, directing.where("NOT crowded").select("id", "director", "depth"), ["id"]).drop("id")
+    placed = names.decode(reasons.decode(_best_new(offers, known, suggestions), "pool"), "actor", "director")
+    return placed.toDF("director_name", "place", "actor_name", "score", "reason")
 
 
 def casting_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

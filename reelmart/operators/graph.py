@@ -45,20 +45,32 @@ def _commonest_label(votes: DataFrame, voter: str) -> DataFrame:
     return tally.groupBy(voter).agg(F.expr("min(struct(-count, label)).label AS label"))
 
 
+def _elected_label(votes: DataFrame, voter: str, hot: DataFrame | None) -> DataFrame:
+    """:func:`_commonest_label` in one shuffle. Only the ``hot`` voters, too large for a task, take two."""
+    if hot is None:
+        return _commonest_label(votes.repartition(voter), voter)
+    few, many = (votes.join(F.broadcast(hot), voter, how) for how in ("left_anti", "left_semi"))
+    return _commonest_label(few.repartition(voter), voter).union(_commonest_label(many, voter))
+
+
 def propagate_labels(links: DataFrame, iterations: int) -> DataFrame:
     """Each ``member`` with its ``label`` after groups and members have taken turns adopting the majority's.
 
     Every member starts as its own label, and ties go to the smallest, so the result is repeatable.
     """
-    numbered = number_nodes(links)
-    with Graph(numbered.links) as graph:
-
-        def step(members: DataFrame) -> DataFrame:
-            groups = _commonest_label(graph.to_groups(members), "group")
-            return _commonest_label(graph.to_members(groups), "member")
-
-        labels = graph.result(_iterate(step, graph.members().selectExpr("member", "member AS label"), iterations))
-    return numbered.with_names(labels, "member", "label")
+    links = links.select("member", "group")
+    if any(data_type != "bigint" for _, data_type in links.dtypes):
+        numbered = number_nodes(links)
+        return numbered.with_names(propagate_labels(numbered.links, iterations), "member", "label")
+    with Graph(links.dropna()) as graph:
+        members = graph.members().selectExpr("member", "member AS label")
+        for done in range(iterations):
+            # Votes are read twice where some voters are hot, so the plan would double with every iteration.
+            if done:
+                members = stash(members)
+            groups = _elected_label(graph.to_groups(members), "group", graph.to_members.hot)
+            members = _elected_label(graph.to_members(groups), "member", graph.to_groups.hot)
+        return graph.result(members)
 
 
 def distances(links: DataFrame, origin: object = None) -> DataFrame:

@@ -71,17 +71,17 @@ class _Direction:
 
     def __init__(self, links: DataFrame, sender: str, links_per_slice: int | None):
         self._sender = sender
-        self._hot = None
+        self.hot = None
         if links_per_slice:
             hot, found = counted_checkpoint(hot_keys(links, [sender], links_per_slice))
             if found:
-                self._hot, links = hot, scatter(links, hot, [sender])
-        self._key = [sender] if self._hot is None else [sender, SLICE]
+                self.hot, links = hot, scatter(links, hot, [sender])
+        self._key = [sender] if self.hot is None else [sender, SLICE]
         self.links = links.repartition(*self._key).sortWithinPartitions(*self._key).persist()
 
     def __call__(self, values: DataFrame) -> DataFrame:
-        if self._hot is not None:
-            values = replicate(values, self._hot, [self._sender])
+        if self.hot is not None:
+            values = replicate(values, self.hot, [self._sender])
         return self.links.join(values, self._key).drop(*self._key)
 
 
