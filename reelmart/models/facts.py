@@ -47,8 +47,11 @@ def genre_listings(details: DataFrame) -> DataFrame:
 
 
 def popularity(details: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each title's details beside its scores; a title without scores is kept."""
-    return details.select("id", *_POPULARITY_DETAILS).join(scores, "id", "left")
+    """Each title's details beside its scores; a title without scores is kept.
+
+    Both sides grow with the catalogue, so neither is broadcast. A merge by id reuses their shuffle.
+    """
+    return details.select("id", *_POPULARITY_DETAILS).join(scores.hint("merge"), "id", "left")
 
 
 def spread_popularity(details: DataFrame, scores: DataFrame) -> DataFrame:
@@ -101,9 +104,10 @@ def performances(details: DataFrame, credits: DataFrame) -> DataFrame:
     """Each acting credit beside each genre of its title.
 
     Both sides are shuffled for this join, so adaptive execution splits a title with a huge cast.
+    Left to itself, the planner would judge the credits by their compressed size and broadcast them all.
     """
     acting = credits.where(F.col("role") == ACTOR).withColumnRenamed("name", "actor_name")
-    return acting.join(genre_listings(details), "id")
+    return acting.join(genre_listings(details).hint("merge"), "id")
 
 
 def actor_appearances(details: DataFrame, credits: DataFrame, *figures: Column) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from reelmart.incremental.watermark import loaded_since
 from reelmart.jobs import JOB_GROUPS
 from reelmart.models.facts import actors_of, shares_of
-from reelmart.models.lineage import ACTORS, CREDITS, DETAILS, SCORES, STAGE_MODELS
+from reelmart.models.lineage import ACTORS, CREDITS, DETAILS, POPULARITY, SCORES, STAGE_MODELS
 from reelmart.models.views import title_versions
 from reelmart.operators.merge import classify_merge
+from reelmart.plans.layers import stage_export, unique_source
 from reelmart.quality.declarations import CATALOGUE_TESTS
 from reelmart.quality.testing import failure_counts
 from reelmart.reports.rankings import top_titles_per_genre
@@ -63,6 +64,16 @@ def test_a_merge_adds_only_the_shuffle_of_its_target(spark, odd_dir, plan_of):
     assert (shuffles(plan_of(source)), shuffles(plan_of(merged))) == (5, 6)
 
 
+@pytest.mark.parametrize("model", [ACTORS, POPULARITY], ids=lambda model: model.name)
+def test_facts_broadcast_no_stage_table_however_small_its_files(spark, warehouse, odd_dir, model):
+    export = current_export(spark, odd_dir)
+    with warehouse.transaction() as tx:
+        stage_export(tx, export)
+        for frame in (model.source_keys(tx.read, export.run_at), unique_source(tx, model, export.run_at)):
+            assert frame.collect()
+            assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
+
+
 def test_data_tests_scan_each_table_once_in_the_tested_columns(spark, odd_dir, plan_of):
     plan = plan_of(failure_counts(current_export(spark, odd_dir).raw_tables, CATALOGUE_TESTS))
     assert columns_read(plan) == [["id", "name", "role"], ["id", "title", "type", "release_year"]]
