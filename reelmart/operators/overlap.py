costar_pairs: count shared titles on narrow rows of numbers

Symptom: costar_pairs wrote 557 MB of shuffle and read 592 MB for 0.03 GB of credits.
Evidence: every two actors who met were shuffled twice with both names, title counts and largest titles (149 and 128 MB), because each actor's largest title was left out of the pairing and looked up afterwards.
Fix: actors are paired as numbers and get their names back at the end; only casts of over 64 are left out, so other pairs need no look-up. The pairing runs in twice the session's shuffle partitions, as it now counts more pairs. actor_director_pairs uses the same search.
Effect: at 1 GB of input CPU 697 -> 583 s, shuffle 6.37 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.20 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 671 -> 369 MB; at 6 GB of input CPU 2948 -> 2250 s, shuffle 39.92 -> 17.55 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 682 -> 606 s, shuffle 5.90 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 772 -> 369 MB.

@@ -10,33 +10,75 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import lookup_join, salted_join
-from reelmart.storage.scratch import checkpoint
+from reelmart.storage.scratch import checkpoint, stash
 
 # Pairing multiplies rows, so it is sliced much finer than an ordinary join.
 OWNERS_PER_SLICE = 1_000
 
+# Up to this many owners, pairing them all moves less data than leaving their element out and looking it up.
+FEW_OWNERS = 64
 
-def _with_frequency(members: DataFrame) -> DataFrame:
-    return lookup_join(members, members.groupBy("element").agg(F.count("*").alias("frequency")), ["element"])
+
+def _with_frequency(members: DataFrame, above: int = 0) -> DataFrame:
+    """The rows whose element has a ``frequency`` above the given one."""
+    counts = members.groupBy("element").agg(F.count("*").alias("frequency"))
+    if above:
+        # The planner then knows how many these are, and shuffles the members only if it has to.
+        counts = stash(counts.where(F.col("frequency") > above))
+    return lookup_join(members, counts, ["element"])
 
 
 def _side(rows: DataFrame, suffix: str, *columns: str) -> DataFrame:
     return rows.select("element", *[F.col(column).alias(f"{column}_{suffix}") for column in columns])
 
 
-def _meetings(first: DataFrame, second: DataFrame, *columns: str) -> DataFrame:
+def _meetings(first: DataFrame, second: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
     """The given columns of two owners, suffixed ``_a`` and ``_b``, once per element that they share."""
     sides = _side(first, "a", *columns), _side(second, "b", *columns)
-    return salted_join(*sides, ["element"], rows_per_slice=OWNERS_PER_SLICE).drop("element")
+    return salted_join(*sides, ["element"], rows_per_slice=OWNERS_PER_SLICE, tasks=tasks).drop("element")
+
+
+def _numbered_sets(members: DataFrame) -> DataFrame:
+    """The sets with a ``size`` of two or more, each with a ``number`` that is cheaper to shuffle than its owner.
+
+    ``last`` is a set's commonest element, or null if even that has few owners.
+    """
+    key = ["in_first", "owner"]
+    sizes = members.groupBy(key).agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    lasts = _with_frequency(members, FEW_OWNERS).groupBy(key).agg(F.max(F.struct("frequency", "element")).alias("last"))
+    sets = sizes.join(lasts.hint("merge"), key, "left")
+    # The numbers are stored, so that every later task sees the same ones.
+    return checkpoint(sets.withColumn("number", F.monotonically_increasing_id()))
 
 
 def _all_but_commonest(members: DataFrame) -> DataFrame:
-    """Each set's elements except the commonest, which every row names as ``last``, and the set's ``size``."""
-    sets = members.groupBy("in_first", "owner").agg(
-        F.count("*").alias("size"), F.max(F.struct("frequency", "element")).alias("last")
+    """Each set's elements except its ``last``, if it has one."""
+    return members.where("NOT element <=> last.element")
+
+
+def _count_shared(meetings: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of numbered sets with two or more elements ``shared``, be they met or left out."""
+    # A left-out element can be shared only if both sets have one, and only the rarer; look it up in the other set.
+    meetings = meetings.selectExpr(
+        "number_a",
+        "number_b",
+        """CASE WHEN last_a <= last_b THEN struct(number_b AS number, last_a.element)
+            WHEN last_b < last_a THEN struct(number_a AS number, last_b.element) END AS probe""",
     )
-    sized = lookup_join(members, sets.where(F.col("size") > 1), ["in_first", "owner"])
-    return sized.where(F.col("element") != F.col("last.element"))
+    candidates = meetings.groupBy(meetings.columns).count().where("count > 1 OR probe IS NOT NULL")
+    held = members.where("last IS NOT NULL").select("number", "element", F.lit(1).alias("found"))
+    probes = candidates.selectExpr("*", "coalesce(probe.number, number_a) AS number", "probe.element")
+    checked = probes.join(held.hint("merge"), ["number", "element"], "left")
+    return checked.selectExpr("number_a", "number_b", "count + coalesce(found, 0) AS shared").where("shared > 1")
+
+
+def _with_owners(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the ``owner`` and ``size`` behind ``number_a`` and ``number_b``, as structs ``a`` and ``b``."""
+    owners = sets.select("number", "owner", "size").hint("merge")
+    for side in "ab":
+        pairs = pairs.join(owners.withColumnRenamed("number", f"number_{side}"), f"number_{side}")
+        pairs = pairs.withColumn(side, F.struct("owner", "size")).drop("owner", "size")
+    return pairs
 
 
 def repeated_overlaps(first: DataFrame, second: DataFrame | None = None) -> DataFrame:
@@ -49,25 +91,26 @@ def repeated_overlaps(first: DataFrame, second: DataFrame | None = None) -> Data
     members = first.withColumn("in_first", F.lit(True))
     if not one_input:
         members = members.unionByName(second.withColumn("in_first", F.lit(False)))
-    members = checkpoint(_with_frequency(members))
+    members = checkpoint(members.where(F.isnotnull("owner") & F.isnotnull("element")))
+    sets = _numbered_sets(members)
+    numbered = checkpoint(members.join(sets.hint("merge"), ["in_first", "owner"]).drop("owner", "size"))
 
-    # Two shared elements cannot both be the commonest, so each set leaves that one out of the pairing.
-    prefixes = checkpoint(_all_but_commonest(members))
+    # Two shared elements cannot both be the commonest, so a set may leave that one out of the pairing.
+    prefixes = _all_but_commonest(numbered)
     partners = prefixes if one_input else prefixes.where("NOT in_first")
-    meetings = _meetings(prefixes.where("in_first"), partners, "owner", "size", "last")
-    meetings = meetings.where("owner_a < owner_b" if one_input else "owner_a <> owner_b")
-    candidates = meetings.groupBy(meetings.columns).count()
-
-    # Only the rarer of the two left-out elements can be shared; look it up in the other set.
-    probes = candidates.selectExpr(
-        "*",
-        f"if(last_a <= last_b, {one_input}, true) AS in_first",
-        "if(last_a <= last_b, owner_b, owner_a) AS owner",
-        "least(last_a, last_b).element AS element",
-    )
-    checked = probes.join(members, ["owner", "element", "in_first"], "left")
-    shared = (F.col("count") + F.isnotnull("frequency").cast("int")).alias("shared")
-    return checked.select("owner_a", "owner_b", "size_a", "size_b", shared).where(F.col("shared") > 1)
+    # A task counts many times more pairs than it reads rows, so this join is cut finer than others.
+    tasks = 2 * int(first.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    meetings = _meetings(prefixes.where("in_first"), partners, "number", "last", tasks=tasks)
+    if one_input:
+        meetings = meetings.where("number_a < number_b")
+
+    pairs = _with_owners(_count_shared(meetings, numbered), sets)
+    if one_input:
+        pairs = pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+    else:
+        pairs = pairs.where("a.owner <> b.owner")
+    columns = [F.col(side)[field].alias(f"{field}_{side}") for field in ("owner", "size") for side in "ab"]
+    return pairs.select(*columns, "shared")
 
 
 def _jaccard_prefixes(members: DataFrame, similarity: float, min_shared: int) -> DataFrame:

@@ -53,15 +53,23 @@ def replicate(rows: DataFrame, hot: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def salted_join(
-    skewed: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner", rows_per_slice: int | None = None
+    skewed: DataFrame,
+    other: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    rows_per_slice: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``skewed.join(other, key, how)`` with the hot keys of ``skewed`` cut into slices.
 
-    Identical rows share a slice, so count copies instead of passing them in.
+    Identical rows share a slice, so count copies instead of passing them in. Unless their number is given,
+    adaptive execution sizes the ``tasks`` by the join's input, however large its output.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched rows of the replicated side")
     hot = hot_keys(skewed, key, rows_per_slice)
+    sliced = scatter(skewed, hot, key)
+    if tasks:
+        sliced = sliced.repartition(tasks, *key, SLICE)
     # Only a shuffle spreads the slices. A broadcast would leave a hot key's output to one task again.
-    sliced = scatter(skewed, hot, key).hint("merge")
-    return sliced.join(replicate(other, hot, key), [*key, SLICE], how).drop(SLICE)
+    return sliced.hint("merge").join(replicate(other, hot, key), [*key, SLICE], how).drop(SLICE)

@@ -5,10 +5,10 @@ from itertools import combinations, product
 import pytest
 
 from reelmart.frames import small_frame
-from reelmart.network.pairs import spelling_variants
-from reelmart.operators import edits
+from reelmart.network.pairs import costars, spelling_variants
+from reelmart.operators import edits, overlap
 from tests.support import credit, input_frame, rows_of, shuffled_bytes
-from tests.test_operators import one_edit_apart
+from tests.test_operators import grouped, one_edit_apart, random_links, sets_frame
 
 
 @pytest.fixture
@@ -70,3 +70,40 @@ def test_spelling_variants_pass_over_missing_values_and_repeats(spark):
         ("ANN", "ANNA", 2, 1, True),
     ]
     assert spelling_variants(input_frame(spark, "credits_raw", [])).isEmpty()
+
+
+def test_names_are_not_shuffled_with_every_two_who_meet(spark, all_shuffled_bytes):
+    """Actors stand in a grid with one title per row and per column, so all have two titles and no two share both."""
+    side = 40
+    titles = f"explode(array(concat('row', id div {side}), concat('column', id % {side}))) AS id"
+    credits = spark.range(side * side).selectExpr("md5(string(id)) AS name", "'ACTOR' AS role", titles)
+    meetings = side * side * (side - 1)
+    # Two of these names alone make a row of 88 bytes.
+    assert all_shuffled_bytes(costars(credits)) < meetings * 88
+
+
+@pytest.mark.parametrize("few_owners, two_inputs", [(1, False), (4, False), (4, True)])
+def test_overlaps_are_the_same_whichever_elements_are_left_out(spark, monkeypatch, few_owners, two_inputs):
+    monkeypatch.setattr(overlap, "FEW_OWNERS", few_owners)
+    monkeypatch.setattr(overlap, "OWNERS_PER_SLICE", 3)
+    first, second = random_links(7), random_links(7 + two_inputs)
+    expected = [
+        (a, b, len(own), len(other), len(own & other))
+        for (a, own), (b, other) in product(grouped(first).items(), grouped(second).items())
+        if (a != b if two_inputs else a < b) and len(own & other) > 1
+    ]
+    result = overlap.repeated_overlaps(sets_frame(spark, first), sets_frame(spark, second) if two_inputs else None)
+    assert expected and rows_of(result) == sorted(expected)
+
+
+def test_null_is_neither_an_owner_nor_an_element(spark):
+    rows = [*product(["a", "b", None], ["x", "y", None]), ("c", "x"), ("c", None)]
+    members = small_frame(spark, rows, "owner string, element string")
+    assert rows_of(overlap.repeated_overlaps(members)) == [("a", "b", 2, 2, 2)]
+
+
+def test_costars_pass_over_missing_values_and_repeats(spark):
+    credits = [credit(title, name) for title in ("t1", "t1", "", None) for name in ("Bob", " ann", "Ann", " ", None)]
+    credits += [credit("t2", "Bob"), credit("t2", "Ann", "DIRECTOR"), credit("t2", "Ann", None)]
+    assert rows_of(costars(input_frame(spark, "credits_raw", credits))) == [("ANN", "BOB", 2, 2 / 3)]
+    assert costars(input_frame(spark, "credits_raw", [])).isEmpty()
