name_spelling_variants: keep tasks small when many names are alike

Symptom: since names are grouped by their halves, some tasks needed more memory than before: 68 MB against 51 MB in many small partitions, and more too where a fifth of the names begin alike.
Evidence: repeated pairs were removed in the task that also holds the join's two sorts, and names that begin alike compress so well that adaptive execution packed them into four tasks just before they become characters.
Fix: repeats are removed after the shuffle, groups over 5,000 names leave the single task, and those names are dealt over twice the session's shuffle partitions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 797 -> 723 s, shuffle 7.19 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 705 -> 268 MB; at 6 GB of input CPU 3810 -> 2915 s, shuffle 43.87 -> 19.64 GB, spill 9.66 -> 0.00 GB, read 2.70 -> 2.70 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 1309 -> 470 MB; with hot keys, at 1 GB of input CPU 794 -> 704 s, shuffle 7.20 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 705 -> 235 MB.

@@ -11,7 +11,7 @@ from reelmart.operators.skew import hot_keys
 from reelmart.storage.scratch import checkpoint, counted_checkpoint
 
 # A block with more texts, or longer halves, is too much for one task and is dealt out character by character.
-MAX_BLOCK_TEXTS = 20_000
+MAX_BLOCK_TEXTS = 5_000
 MAX_HALF_LENGTH = 32
 
 
@@ -19,6 +19,11 @@ def _as_struct(rows: DataFrame, column: str) -> Column:
     return F.struct(column, *[other for other in rows.columns if other != column])
 
 
+def _dealt_finely(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle rows that are about to multiply, which adaptive execution cannot foresee, into smaller partitions."""
+    return rows.repartition(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def _with_company(rows: DataFrame, *key: str) -> DataFrame:
     """The rows that are not alone with their key."""
     return rows.withColumn("peers", F.count("*").over(Window.partitionBy(*key))).where("peers > 1").drop("peers")
@@ -39,9 +44,7 @@ def _halves(rows: DataFrame, column: str) -> DataFrame:
 
 def _pairs_within_blocks(halves: DataFrame, column: str) -> DataFrame:
     """The pairs that share a block, some more than once. They meet in a variant with at most one character deleted."""
-    # Rows multiply after this shuffle, which adaptive execution cannot foresee, so it is cut finer than others.
-    tasks = 2 * int(halves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = _with_company(halves.repartition(tasks, "block"), "block")
+    blocks = _with_company(_dealt_finely(halves, "block"), "block")
 
     text = F.col("row")[column]
     remaining = F.length(text) - F.col("half")
@@ -66,7 +69,7 @@ def _pairs_by_signature(rows: DataFrame, column: str) -> DataFrame:
     texts = rows.select(F.xxhash64(column).alias("text_hash"), F.array_remove(F.split(column, ""), "").alias("chars"))
     signature = "aggregate(transform(chars, (char, gap) -> xxhash64(char, gap)), 0L, (all, one) -> all ^ one)"
     # Dealt out whole, a text's characters need no shuffle for the window.
-    texts = texts.withColumn("whole", F.expr(signature)).repartition("text_hash")
+    texts = _dealt_finely(texts.withColumn("whole", F.expr(signature)), "text_hash")
     chars = texts.selectExpr("text_hash", "whole", "posexplode(chars) AS (gap, char)")
     blanked = chars.withColumn("rest", F.expr("whole ^ xxhash64(char, gap)"))
     later = Window.partitionBy("text_hash").orderBy(F.desc("gap")).rowsBetween(Window.unboundedPreceding, -1)
@@ -103,4 +106,5 @@ def one_edit_pairs(rows: DataFrame, column: str) -> DataFrame:
     oversized, count = counted_checkpoint(halves.where(is_oversized).select("row.*").distinct())
     if count:
         pairs = pairs.unionByName(_pairs_by_signature(oversized, column))
-    return pairs.distinct()
+    # Copies of a pair come from different tasks, so looking for them before the shuffle would only cost memory.
+    return pairs.repartition("a", "b").distinct()

@@ -1,5 +1,6 @@
 """What the pair searches shuffle, and what they make of awkward rows. All names and credits are made up."""
 
+import re
 from itertools import combinations, product
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from reelmart.frames import small_frame
 from reelmart.network.pairs import costars, spelling_variants
 from reelmart.operators import edits, overlap
-from tests.support import credit, input_frame, rows_of, shuffled_bytes
+from tests.support import credit, input_frame, rows_of, settings, shuffled_bytes
 from tests.test_operators import grouped, one_edit_apart, random_links, sets_frame
 
 
@@ -55,6 +56,13 @@ def test_texts_with_a_very_common_half_are_not_left_to_one_task(spark, monkeypat
     assert largest == [1]
 
 
+def test_texts_are_not_packed_into_few_tasks_before_they_become_characters(spark):
+    texts = spark.range(2).selectExpr("repeat('x', 100 + int(id)) AS text")
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        plan = edits.one_edit_pairs(texts, "text")._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\(text_hash#\w+, (\d+)\), (\w+)", plan)) == {("6", "REPARTITION_BY_NUM")}
+
+
 def test_spelling_variants_pass_over_missing_values_and_repeats(spark):
     credits = [
         *[credit("t1", "Ann", person_id=1)] * 2,
